@@ -1,0 +1,25 @@
+"""The scheduled job: ingest new files, then bring the index up to date."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from passagework.operators.relational import without_keys
+from passagework.search.vector_index import VectorIndex
+from passagework.streaming.ingestion import Ingestion
+
+
+class StaleIndexError(RuntimeError):
+    """The index lacks chunks after a sync."""
+
+
+def refresh(files: DataFrame, ingestion: Ingestion, index: VectorIndex) -> None:
+    """Ingest a stream of files, sync the index, and confirm that it has every new chunk.
+
+    Any failure raises, and the sync starts only after ingestion has succeeded. The index records
+    how far it has followed the chunk table, so the next run completes whatever this one left.
+    """
+    ingestion.run(files)
+    synced = index.follow(ingestion.chunks).select("chunk_id")
+    if lacking := without_keys(synced, index.entries(), "chunk_id").count():
+        raise StaleIndexError(f"{lacking} chunks are missing from {index.table.path}")

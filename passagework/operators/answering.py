@@ -1,0 +1,80 @@
+"""Question answering: embed, retrieve, prompt, generate."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from passagework.functions.formatting import distinct_sources
+from passagework.functions.payloads import EXCEPTION_TEXT
+from passagework.operators.generation import Generation
+from passagework.operators.passages import fetch_hit_columns, with_passages
+from passagework.operators.relational import join_lookup
+from passagework.search.ranking import DEFAULT_K
+from passagework.search.vector_index import VectorIndex
+from passagework.sources.workspace import materialize
+
+
+@dataclass(frozen=True)
+class Answerer:
+    """Answers the `query` column of any table from an index.
+
+    Each distinct text is searched for and answered once. That saves model calls, and equal
+    questions get equal answers even from a generator that samples.
+    """
+
+    index: VectorIndex
+    generation: Generation = field(default_factory=Generation)
+    k: int = DEFAULT_K
+
+    def retrieve(self, questions: DataFrame) -> DataFrame:
+        """Each distinct non-null `query` with its `passages`.
+
+        A passage has `rank`, `chunk_id`, `source`, `content` and `score`.
+        """
+        texts = questions.select("query").dropna().distinct()
+        asked = materialize(texts.withColumn("query_id", F.unhex(F.sha2("query", 256))))
+        hits = self.index.search(asked, self.k)
+        fetched = fetch_hit_columns(hits, self.index.entries(), "source", "content")
+        return with_passages(asked, fetched, "chunk_id", "source", "content", "score").drop("query_id")
+
+    def answer(
+        self, questions: DataFrame, key: Sequence[str] = ("query_id",), *details: Column | str
+    ) -> DataFrame:
+        """The rows with a non-null `query`, plus its `result` or the generator's `error`.
+
+        `key` tells the rows apart. `details` are further columns made from the `passages`.
+        `questions` is read several times, so it should be stored or cached.
+        """
+        generated = self.generation.apply(self.retrieve(questions))
+        answers = materialize(generated.select("query", "result", "error", *details))
+        return join_lookup(questions, answers, "query", key, "inner")
+
+
+def sources_used() -> Column:
+    """The distinct sources of an answer's `passages`, in the order first retrieved."""
+    return distinct_sources(F.col("passages.source"))
+
+
+def result_or_error() -> Column:
+    """What a user is shown: the result, or else why there is none."""
+    return F.coalesce("result", F.format_string(EXCEPTION_TEXT, "error"))
+
+
+def revise_answers(before: DataFrame, after: DataFrame, generation: Generation) -> DataFrame:
+    """`old_result` and `new_result` of each `query` whose passages differ between two retrievals.
+
+    The generator sees no other query.
+    """
+
+    def evidence(passages: str) -> Column:
+        return F.transform(passages, lambda p: F.struct(p["chunk_id"], p["content"]))
+
+    both = before.toDF("query", "old").join(after.toDF("query", "new"), "query")
+    affected = both.where(evidence("old") != evidence("new"))
+    generated = generation.apply(affected.unpivot("query", ["old", "new"], "corpus", "passages"))
+    results = generated.groupBy("query").pivot("corpus", ["old", "new"]).agg(F.max("result"))
+    return materialize(results.toDF("query", "old_result", "new_result"))

@@ -1,0 +1,50 @@
+"""Moving vectors between Arrow columns and NumPy matrices inside tasks."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+ArrowColumn = pa.Array | pa.ChunkedArray
+
+
+def to_matrix(vectors: ArrowColumn) -> np.ndarray:
+    """One row per dense vector. There must be some, none null, all of one width."""
+    widths = pc.unique(pc.list_value_length(vectors))
+    if len(widths) != 1 or widths.null_count:
+        raise ValueError(f"vectors must have one width, got {widths.to_pylist()}")
+    return np.asarray(pc.list_flatten(vectors)).reshape(len(vectors), -1)
+
+
+def dense_column(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as dense vectors."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32).ravel())
+
+
+def sparse_column(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as sparse vectors."""
+    rows, columns = np.nonzero(matrix)
+    offsets = np.searchsorted(rows, np.arange(len(matrix) + 1)).astype(np.int32)
+    fields = (columns.astype(np.int32), matrix[rows, columns].astype(np.float32))
+    return pa.StructArray.from_arrays(
+        [pa.ListArray.from_arrays(offsets, values) for values in fields], ["indices", "values"]
+    )
+
+
+def row_lengths(matrix: np.ndarray) -> np.ndarray:
+    """The Euclidean length of each row, in double precision."""
+    return np.sqrt(np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64))
+
+
+def unit_rows(matrix: np.ndarray, dtype: type = np.float64) -> np.ndarray:
+    """Each row scaled to length 1; a zero row stays zero."""
+    lengths = row_lengths(matrix)
+    return (matrix / np.where(lengths > 0, lengths, 1)[:, None]).astype(dtype, copy=False)
+
+
+def row_slices(rows: int, columns: int) -> list[slice]:
+    """Cut `rows` into strips whose product with `columns` vectors stays in the CPU's cache."""
+    height = min(max((1 << 19) // max(columns, 1), 32), 128)
+    return [slice(start, min(start + height, rows)) for start in range(0, rows, height)]
