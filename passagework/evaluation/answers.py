@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.text import distinct_tokens
 from passagework.operators.answering import Answerer
+from passagework.operators.generation import Generation
 from passagework.operators.relational import join_lookup
+from passagework.session import shuffle_partitions
 from passagework.sources.workspace import materialize
 
+GRADES = ("correctness", "faithfulness")
+GRADING_PROMPT = """Grade a help desk's answer against the passages, from 1 (worst) to 5 (best).
+correctness: does it answer the question rightly and completely?
+faithfulness: does it claim only what the passages say?
+
+Passages:
+{context}
+
+Question: {question}
+
+Reply with JSON only, in the form {"correctness": <grade>, "faithfulness": <grade>}."""
+
 
 def grounding(answers: DataFrame, answerer: Answerer) -> DataFrame:
     """Per `event_id`, `query` and `answer`: the share of its tokens found in its passages."""
@@ -24,3 +42,36 @@ def grounding(answers: DataFrame, answerer: Answerer) -> DataFrame:
         .select("event_id", claimed.alias("answer_tokens"), supported.alias("supported_tokens"))
         .withColumn("support", F.try_divide("supported_tokens", "answer_tokens"))
     )
+
+
+def grade(answers: DataFrame, answerer: Answerer, grader: Generation) -> DataFrame:
+    """Per `event_id`, a language model's `correctness` and `faithfulness` grades, from 1 to 5.
+
+    Each distinct `query` and `answer` is graded once. Where the model fails or its reply holds
+    no such grades, they are null and `error` says why.
+    """
+    exchange = F.concat("query", F.lit("\n\nAnswer to grade: "), "answer")
+    answers = materialize(answers.select("event_id", "query", exchange.alias("exchange")))
+    exchanges = answers.select("query", "exchange").distinct()
+    cases = join_lookup(exchanges, answerer.retrieve(answers), "query", ["exchange"])
+    prompts = cases.select(F.col("exchange").alias("query"), "passages")
+    replies = replace(grader, template=GRADING_PROMPT, temperature=0.0).apply(
+        prompts.repartition(shuffle_partitions(answers.sparkSession), "query")
+    )
+    grades = materialize(_read_grades(replies).withColumnRenamed("query", "exchange"))
+    graded = join_lookup(answers, grades, "exchange", ["event_id"])
+    return graded.select("event_id", *GRADES, "error")
+
+
+def _read_grades(replies: DataFrame) -> DataFrame:
+    """Models like to wrap their JSON in prose or code fences, so the grades are searched for."""
+    found = {
+        name: F.regexp_extract("result", rf'"{name}"\s*:\s*"?([1-5])(?![\d.])', 1).try_cast("int")
+        for name in GRADES
+    }
+    is_complete = reduce(and_, (value.isNotNull() for value in found.values()))
+    return replies.select(
+        "query",
+        *(F.when(is_complete, value).alias(name) for name, value in found.items()),
+        F.coalesce("error", F.when(~is_complete, "unreadable_grades")).alias("error"),
+    )

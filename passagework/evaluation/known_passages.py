@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passagework.functions.chunking import ChunkSettings, chunk_text
+from passagework.functions.chunking import ChunkSettings, chunk_text_each_way
 from passagework.models.embedders import DEFAULT_EMBEDDER, Embedder
 from passagework.operators.embedding import embed
 from passagework.operators.relational import join_lookup, narrow_to_keys
@@ -33,7 +32,7 @@ def settings_recall(
     Documents have `doc_id` and `text`; items have `item_id` and `text`.
     """
     hits = materialize(_search_chunks(documents, items, settings, embedder, k))
-    texts = narrow_to_keys(documents, hits, "doc_id").select("doc_id", F.col("text").alias("document"))
+    texts = narrow_to_keys(documents, hits, "doc_id").withColumnRenamed("text", "document")
     ranked = (
         join_lookup(hits.join(items, "item_id"), texts, "doc_id", ["item_id"])
         .groupBy("item_id", "setting")
@@ -71,15 +70,9 @@ def _search_chunks(
     embedder: Embedder,
     k: int,
 ) -> DataFrame:
-    chunkings = (
-        documents.select(
-            "doc_id",
-            F.lit(setting.label).alias("setting"),
-            F.posexplode(chunk_text("text", setting)["chunk_text"]).alias("position", "content"),
-        )
-        for setting in settings
-    )
-    entries = embed(reduce(DataFrame.union, chunkings), embedder)
+    chunkings = documents.select("doc_id", F.inline(chunk_text_each_way("text", settings)))
+    chunks = F.posexplode("chunks.chunk_text").alias("position", "content")
+    entries = embed(chunkings.select("doc_id", "setting", chunks), embedder)
     asked = materialize(embed(items, embedder, "text").drop("text"))
     questions = _per_setting(asked, settings).withColumn("query_id", F.struct("item_id", "setting"))
     hits = nearest(questions, entries, Ranking(k, key=("doc_id", "position"), same=("setting",)))

@@ -70,7 +70,8 @@ def compare_hits(questions: DataFrame, old: DataFrame, new: DataFrame) -> DataFr
 
     def summary(hits: DataFrame, name: str) -> DataFrame:
         return hits.groupBy("query_id").agg(
-            F.min_by("chunk_id", "rank").alias(f"{name}_top"), F.collect_list("chunk_id").alias(name)
+            F.min_by("chunk_id", "rank").alias(f"{name}_top"),
+            F.collect_list("chunk_id").alias(name),
         )
 
     shared = F.zeroifnull(F.array_size(F.array_intersect("old", "new")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -41,23 +42,22 @@ EARLIER_SETTINGS = ChunkSettings(512, 64)
 
 def chunk_text(text: Column | str, settings: ChunkSettings = CURRENT_SETTINGS) -> Column:
     """A text's overlapping word windows; an empty list if it is null or has no words."""
-    return let(words(text), lambda word_list: chunk_words(word_list, settings))
+    return let(words(text), lambda word_list: _chunk_words(word_list, settings))
 
 
-def chunk_words(word_list: Column, settings: ChunkSettings) -> Column:
-    """Overlapping windows over a list of words. The first to reach the end is the last."""
-    count = F.array_size(word_list)
-    # A window is only worth starting if it holds more than the overlap with the one before.
-    last_start = F.greatest(count - settings.overlap - 1, F.lit(0))
-    starts = F.when(count > 0, F.sequence(F.lit(0), last_start, F.lit(settings.step)))
-    return F.transform(
-        starts.otherwise(F.array()),
-        lambda start, position: _chunk(
-            F.array_join(F.slice(word_list, start + 1, settings.size), " "), position
-        ),
+def chunk_text_each_way(text: Column | str, settings: Sequence[ChunkSettings]) -> Column:
+    """One struct of `setting` label and `chunks` for each of `settings`, splitting words once."""
+    return let(
+        words(text),
+        lambda split: F.array(*(labelled(way.label, _chunk_words(split, way)) for way in settings)),
     )
 
 
+def labelled(setting: str, chunks: Column) -> Column:
+    """A list of `chunks` with the name of the `setting` that made it."""
+    return F.struct(F.lit(setting).alias("setting"), chunks.alias("chunks"))
+
+
 def chunk_lines(text: Column | str) -> Column:
     """One chunk for each line that has words. Lines end at U+000A only."""
     lines = F.array_remove(F.transform(F.split(text, "\n"), squeeze), "")
@@ -69,5 +69,19 @@ def chunk_id(source: Column | str, chunk_index: Column | str) -> Column:
     return F.concat(source, F.lit("::"), chunk_index)
 
 
+def _chunk_words(word_list: Column, settings: ChunkSettings) -> Column:
+    """Overlapping windows over a list of words. The first to reach the end is the last."""
+    count = F.array_size(word_list)
+    # A window is only worth starting if it holds more than the overlap with the one before.
+    last_start = F.greatest(count - settings.overlap - 1, F.lit(0))
+    starts = F.when(count > 0, F.sequence(F.lit(0), last_start, F.lit(settings.step)))
+    return F.transform(
+        starts.otherwise(F.array()),
+        lambda start, position: _chunk(
+            F.array_join(F.slice(word_list, start + 1, settings.size), " "), position
+        ),
+    )
+
+
 def _chunk(text: Column, position: Column) -> Column:
     return F.struct(text.alias("chunk_text"), position.cast("string").alias("chunk_index"))

@@ -22,6 +22,20 @@ def is_sparse(rows: DataFrame, column: str = "embedding") -> bool:
     return isinstance(rows.schema[column].dataType, StructType)
 
 
+def vector_width(rows: DataFrame, column: str = "embedding") -> int:
+    """The width of a column's non-null dense vectors, read from one row; 1 if there is none."""
+    first = rows.select(F.array_size(column)).first()
+    return first[0] if first else 1
+
+
+def vector_bytes(rows: DataFrame, column: str = "embedding") -> Column:
+    """About how many bytes each row's dense or sparse vector takes."""
+    if is_sparse(rows, column):
+        indices = F.col(f"{column}.indices")
+        return F.octet_length(indices.cast("string")) + F.array_size(indices) * 8
+    return F.array_size(column) * 4
+
+
 def has_direction(vector: Column | str) -> Column:
     """Whether a dense vector has a cosine with others: false if all zero, null for null."""
     return F.exists(vector, lambda value: value != 0)
@@ -37,11 +51,6 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return _total(F.zip_with(left, right, lambda x, y: x.cast("double") * y))
 
 
-def squared_distance(left: Column | str, right: Column | str) -> Column:
-    """Squared Euclidean distance between two dense vectors."""
-    return _total(F.zip_with(left, right, lambda x, y: (x - y) * (x - y)))
-
-
 def cosine(left: Column | str, right: Column | str) -> Column:
     """Cosine of two dense vectors; null if either is null or all zero."""
     return F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from passagework.functions.chunking import CURRENT_SETTINGS, ChunkSettings
 from passagework.jobs.refresh import refresh
-from passagework.jobs.serving import answer_questions
+from passagework.jobs.serving import answer_questions, serve_requests
 from passagework.models.embedders import DEFAULT_EMBEDDER, Embedder
 from passagework.operators.answering import Answerer
 from passagework.operators.generation import Generation
@@ -40,6 +40,8 @@ class Application:
         self.index = VectorIndex(spark, f"{output}/index", embedder)
         self.answerer = Answerer(self.index, generation or Generation(), k)
         self.answers = Table(spark, f"{output}/answers")
+        self.responses = Table(spark, f"{output}/responses")
+        self.quarantine = Table(spark, f"{output}/quarantine")
 
     def refresh(self, files: DataFrame) -> None:
         """Ingest the new files of a stream and index their chunks."""
@@ -49,6 +51,10 @@ class Application:
         """Store an answer for each new question. Fails unless the index is ready."""
         answer_questions(questions, self.answerer, self.answers)
 
+    def serve(self, requests: DataFrame) -> None:
+        """Store a response for each new JSON request, and quarantine the invalid ones."""
+        serve_requests(requests, self.answerer, self.responses, self.quarantine)
+
     def run(self, files: DataFrame, questions: DataFrame) -> None:
         """Run all stages."""
         self.refresh(files)

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from passagework.functions.text import strip
 from passagework.operators.answering import Answerer, result_or_error
 from passagework.operators.chat import calls, event_order, is_clear, shown_reply
-from passagework.operators.relational import join_lookup, with_preceding_total
+from passagework.operators.relational import (
+    KeyProfile,
+    join_lookup,
+    profile_key,
+    with_preceding_total,
+)
 from passagework.sources.tables import Table
 from passagework.sources.workspace import materialize
 
@@ -43,7 +48,8 @@ class ChatHistory:
 
     def record_replies(self, events: DataFrame) -> None:
         """Apply events with the replies, or failures, that the log holds for them."""
-        replied = calls(events, "conv_id", "sent_at", "message", shown_reply()["answer"].alias("answer"))
+        answer = shown_reply()["answer"].alias("answer")
+        replied = calls(events, "conv_id", "sent_at", "message", answer)
         self._apply(events, replied, lambda new_calls: new_calls)
 
     def answer_messages(self, events: DataFrame, answerer: Answerer) -> None:
@@ -61,8 +67,9 @@ class ChatHistory:
         self._record_clears(events)
         stored = self._turns.create(_TURN_SCHEMA).read()
         new_calls = sent.join(stored.dropna(subset="event_id"), "event_id", "left_anti")
-        new_turns = _two_turns(answer(self._after_last_clear(new_calls, "event_id")))
-        kept = self._after_last_clear(stored, "turn")
+        skew = profile_key(events.select("conv_id").union(stored.select("conv_id")), "conv_id")
+        new_turns = _two_turns(answer(self._after_last_clear(new_calls, "event_id", skew)))
+        kept = self._after_last_clear(stored, "turn", skew)
         older = kept.where(F.col("event_id").isNull())
         logged = kept.dropna(subset="event_id").drop("turn").unionByName(new_turns)
         self._turns.replace(older.unionByName(_number_after(older, logged)))
@@ -72,10 +79,10 @@ class ChatHistory:
         clears = known.union(events.where(is_clear()).select("conv_id", event_order()))
         self._clears.replace(clears.groupBy("conv_id").agg(F.max("last_clear").alias("last_clear")))
 
-    def _after_last_clear(self, rows: DataFrame, row_id: str) -> DataFrame:
+    def _after_last_clear(self, rows: DataFrame, row_id: str, skew: KeyProfile) -> DataFrame:
         """Turns from before the log have no place in it, which sorts before every clear."""
         survives = F.col("last_clear").isNull() | (event_order() > F.col("last_clear"))
-        joined = join_lookup(rows, self._clears.read(), "conv_id", [row_id])
+        joined = join_lookup(rows, self._clears.read(), "conv_id", [row_id], profile=skew)
         return joined.where(survives).drop("last_clear")
 
 

@@ -69,7 +69,9 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
         new.select("chunk_id", row.alias("new")), "chunk_id", "full"
     )
     change_type = (
-        F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+        F.when(F.col("old").isNull(), "insert")
+        .when(F.col("new").isNull(), "delete")
+        .otherwise("update")
     )
     return (
         both.where(~F.col("old.content").eqNullSafe(F.col("new.content")))

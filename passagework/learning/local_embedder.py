@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.text import distinct_tokens
-from passagework.functions.vectors import DENSE_TYPE, dot, per_dimension, unit
+from passagework.functions.vectors import DENSE_TYPE, dot, per_dimension, unit, vector_width
 from passagework.models.tokens import token_set
-from passagework.search.clustering import count_and_width
 from passagework.search.matrices import to_matrix, unit_rows
 from passagework.sources.tables import Table
 
@@ -55,10 +54,10 @@ class TokenEmbedder:
 
 def train_token_embedder(examples: DataFrame, table: Table, model_id: str) -> TokenEmbedder:
     """Learn from stored or cached rows with `content` and a usable `embedding`, into `table`."""
-    count, width = count_and_width(examples)
+    width = vector_width(examples)
     directions = examples.select("content", unit("embedding").alias("direction"))
     overall = directions.agg(per_dimension("avg", "direction", width)).first()[0]
-    mean, texts = F.lit(overall if count else [0.0]), F.col("texts")
+    mean, texts = F.lit([value or 0.0 for value in overall]), F.col("texts")
 
     def shrunk_offset(total: Column, centre: Column) -> Column:
         """As if each token were also in one average text, which tempers the rare ones."""
@@ -71,7 +70,8 @@ def train_token_embedder(examples: DataFrame, table: Table, model_id: str) -> To
         .agg(F.count("*").alias("texts"), per_dimension("sum", "direction", width).alias("total"))
         .withColumn("offset", F.zip_with("total", mean, shrunk_offset))
         .withColumn("weight", dot("offset", "offset"))
-        .select("token", (texts * F.col("weight")).alias("worth"), vector.cast(DENSE_TYPE).alias("vector"))
+        .withColumn("worth", texts * F.col("weight"))
+        .select("token", "worth", vector.cast(DENSE_TYPE).alias("vector"))
     )
     kept = vocabulary.orderBy(F.desc("worth"), "token").limit(MAX_MODEL_VALUES // width)
     table.replace(kept, model_id=model_id, width=width)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def with_probability(rows: DataFrame, model: PipelineModel, *keep: str) -> DataFrame:
     """The `keep` columns and the model's `probability` of a yes."""
-    return model.transform(rows).select(*keep, vector_to_array("probability")[1].alias("probability"))
+    chance_of_yes = vector_to_array("probability")[1]
+    return model.transform(rows).select(*keep, chance_of_yes.alias("probability"))
 
 
 def with_prior(examples: DataFrame, features: str, neutral: Column) -> DataFrame:

@@ -18,8 +18,11 @@ VOCABULARY_SIZE = 1 << 20
 
 def train_refusal_model(examples: DataFrame) -> PipelineModel:
     """Fit a logistic regression to rows with `message` and `refused`."""
-    outcomes = examples.groupBy("message", F.col("refused").cast("int").alias("label"))
-    counted = outcomes.agg(F.count("*").alias("weight")).withColumn("tokens", distinct_tokens("message"))
+    counted = (
+        examples.groupBy("message", F.col("refused").cast("int").alias("label"))
+        .agg(F.count("*").alias("weight"))
+        .withColumn("tokens", distinct_tokens("message"))
+    )
     training = materialize(with_prior(counted, "tokens", F.array(F.lit(""))))
     total = training.agg(F.sum("weight")).first()[0]
     presence = CountVectorizer(

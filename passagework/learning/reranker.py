@@ -12,7 +12,7 @@ from passagework.functions.text import distinct_tokens
 from passagework.functions.vectors import cosine
 from passagework.learning.logistic import with_prior
 from passagework.operators.chunk_table import current_chunks
-from passagework.operators.relational import join_lookup, narrow_to_keys
+from passagework.operators.relational import join_lookup, narrow_to_keys, profile_key
 from passagework.sources.workspace import materialize
 
 
@@ -35,14 +35,12 @@ def with_features(
         "query_id",
         F.struct(distinct_tokens("query").alias("tokens"), "embedding", "model_id").alias("asked"),
     )
-    texts = current_chunks(narrow_to_keys(chunks, pairs, "chunk_id"))
-    vectors = narrow_to_keys(entries, pairs, "chunk_id").select("chunk_id", "embedding", "model_id")
-    held = texts.select("chunk_id", distinct_tokens("content").alias("tokens")).join(
-        vectors, "chunk_id", "full"
-    )
-    joined = join_lookup(
-        join_lookup(pairs, asked, "query_id", ["chunk_id"]), held, "chunk_id", ["query_id"]
-    )
+    profile = profile_key(pairs, "chunk_id")
+    chunks, entries = (narrow_to_keys(t, pairs, "chunk_id", profile) for t in (chunks, entries))
+    texts = current_chunks(chunks).select("chunk_id", distinct_tokens("content").alias("tokens"))
+    held = texts.join(entries.select("chunk_id", "embedding", "model_id"), "chunk_id", "full")
+    with_question = join_lookup(pairs, asked, "query_id", ["chunk_id"])
+    joined = join_lookup(with_question, held, "chunk_id", ["query_id"], profile=profile)
     same_model = F.col("asked.model_id") == F.col("model_id")
     shared = F.array_size(F.array_intersect("tokens", "asked.tokens"))
     measured = joined.select(
@@ -57,8 +55,9 @@ def train_reranker(examples: DataFrame) -> PipelineModel:
     """Fit a logistic regression to pairs with `features` and `label`."""
     unknown = F.lit(None).cast("double")
     weighted = examples.withColumn("weight", F.lit(1.0))
+    training = with_prior(weighted, "features", _features(unknown, unknown))
     regression = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=25, tol=1e-4)
-    return Pipeline(stages=[regression]).fit(with_prior(weighted, "features", _features(unknown, unknown)))
+    return Pipeline(stages=[regression]).fit(training)
 
 
 def _features(*measures: Column) -> Column:

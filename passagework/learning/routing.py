@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.text import folder_of
-from passagework.functions.vectors import has_direction, per_dimension, unit
-from passagework.search.clustering import count_and_width
+from passagework.functions.vectors import has_direction, per_dimension, unit, vector_width
 from passagework.search.exact import nearest
 from passagework.search.ranking import Ranking
 
@@ -19,11 +18,10 @@ from passagework.search.ranking import Ranking
 def train_router(entries: DataFrame) -> DataFrame:
     """Per `model_id` and `folder`, the mean of its entries' unit vectors as `embedding`."""
     usable = entries.where(has_direction("embedding"))
-    _, width = count_and_width(usable)
     return (
         usable.withColumn("direction", unit("embedding"))
         .groupBy("model_id", folder_of("chunk_id").alias("folder"))
-        .agg(per_dimension("avg", "direction", width).alias("embedding"))
+        .agg(per_dimension("avg", "direction", vector_width(usable)).alias("embedding"))
     )
 
 

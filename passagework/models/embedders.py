@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from typing import Protocol
 
 import numpy as np
+import pyarrow as pa
 
-from passagework.models.tokens import token_set
+from passagework.models.tokens import token_occurrences
 
 
 class Embedder(Protocol):
@@ -38,11 +39,10 @@ class HashingEmbedder:
 
     def embed(self, texts: Sequence[str]) -> np.ndarray:
         """One 0/1 row per text; all zero for a text without tokens."""
-        token_sets = [token_set(text) for text in texts]
-        slots = {token: self.slot(token) for token in set().union(*token_sets)}
+        found = token_occurrences(pa.array(texts, pa.string()))
+        slots = np.fromiter(map(self.slot, found.vocabulary.to_pylist()), np.int64)
         vectors = np.zeros((len(texts), self.width), np.float32)
-        for vector, tokens in zip(vectors, token_sets):
-            vector[[slots[token] for token in tokens]] = 1
+        vectors[found.text, slots[found.token]] = 1
         return vectors
 
     def slot(self, token: str) -> int:

@@ -1,11 +1,37 @@
 """The tokens that the offline models work on; the same as `functions.text.tokens`."""
 
+from __future__ import annotations
+
 import re
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _TOKEN = re.compile(r"[^\W_]+")
 
 
+class Occurrences(NamedTuple):
+    """All tokens of a batch, in order: the `text` each is in, and its `token` in `vocabulary`."""
+
+    text: np.ndarray
+    token: np.ndarray
+    vocabulary: pa.Array
+
+
 def token_set(text: str) -> set[str]:
     """The distinct runs of letters and numbers in the lower-cased text."""
-    # Prose repeats its words, and dropping the repeats first is far cheaper than matching them.
-    return set(_TOKEN.findall(" ".join(set(text.lower().split()))))
+    return set(_TOKEN.findall(text.lower()))
+
+
+def token_occurrences(texts: pa.Array) -> Occurrences:
+    """Tokenize a batch. Prose repeats its words, so Python only looks at the distinct ones."""
+    split = pc.split_pattern(texts, " ")
+    words = split.flatten().dictionary_encode()
+    per_word = [_TOKEN.findall(word.lower()) for word in words.dictionary.to_pylist()]
+    word_tokens = pa.array(per_word, pa.list_(pa.string()))
+    encoded = word_tokens.flatten().dictionary_encode()
+    found = pa.ListArray.from_arrays(word_tokens.offsets, encoded.indices).take(words.indices)
+    text = np.repeat(split.value_parent_indices(), found.value_lengths())
+    return Occurrences(text, np.asarray(found.flatten()), encoded.dictionary)

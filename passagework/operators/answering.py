@@ -13,7 +13,8 @@ from passagework.functions.payloads import EXCEPTION_TEXT
 from passagework.operators.generation import Generation
 from passagework.operators.passages import fetch_hit_columns, with_passages
 from passagework.operators.relational import join_lookup
-from passagework.search.ranking import DEFAULT_K
+from passagework.search.exact import nearest
+from passagework.search.ranking import DEFAULT_K, Ranking
 from passagework.search.vector_index import VectorIndex
 from passagework.sources.workspace import materialize
 
@@ -36,10 +37,13 @@ class Answerer:
         A passage has `rank`, `chunk_id`, `source`, `content` and `score`.
         """
         texts = questions.select("query").dropna().distinct()
-        asked = materialize(texts.withColumn("query_id", F.unhex(F.sha2("query", 256))))
-        hits = self.index.search(asked, self.k)
-        fetched = fetch_hit_columns(hits, self.index.entries(), "source", "content")
-        return with_passages(asked, fetched, "chunk_id", "source", "content", "score").drop("query_id")
+        keyed = texts.withColumn("query_id", F.unhex(F.sha2("query", 256)))
+        asked = materialize(self.index.embed_questions(keyed))
+        entries = self.index.entries()
+        hits = nearest(asked, entries, Ranking(self.k))
+        fetched = fetch_hit_columns(hits, entries, "source", "content")
+        found = with_passages(asked, fetched, "chunk_id", "source", "content", "score")
+        return found.select("query", "passages")
 
     def answer(
         self, questions: DataFrame, key: Sequence[str] = ("query_id",), *details: Column | str

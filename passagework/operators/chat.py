@@ -63,6 +63,12 @@ def logged_answers(events: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
+def given_answers(events: DataFrame) -> DataFrame:
+    """`event_id`, `query` and `answer` of the logged replies that are not refusals."""
+    answers = logged_answers(events, F.col("message").alias("query"), "answer", "refused")
+    return answers.where(~F.col("refused")).drop("refused")
+
+
 def frequent_questions(events: DataFrame, n: int = 6) -> DataFrame:
     """Each UTC week's `n` questions that were typed in most conversations."""
     typed = calls(
@@ -74,7 +80,8 @@ def frequent_questions(events: DataFrame, n: int = 6) -> DataFrame:
     counted = typed.groupBy("week", "question").agg(
         F.count_distinct("conv_id").alias("conversations"), F.count("*").alias("asks")
     )
-    leading = top_per_key(counted, ["week"], F.desc("conversations"), F.desc("asks"), "question", n=n)
+    order = [F.desc("conversations"), F.desc("asks"), "question"]
+    leading = top_per_key(counted, ["week"], *order, n=n)
     return leading.select("week", "rank", "question", "conversations", "asks")
 
 

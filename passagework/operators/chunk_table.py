@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from passagework.functions.chunking import CURRENT_SETTINGS, ChunkSettings, chunk_id
 from passagework.functions.text import content_hash, passage_words
-from passagework.operators.relational import first_per_key, join_lookup, with_preceding_total
+from passagework.operators.relational import (
+    first_per_key,
+    join_lookup,
+    profile_key,
+    with_preceding_total,
+)
 
 
 def current_chunks(chunks: DataFrame) -> DataFrame:
@@ -22,7 +27,8 @@ def current_chunks(chunks: DataFrame) -> DataFrame:
 def newest_loads(chunks: DataFrame) -> DataFrame:
     """Each source's newest load, repeated rows once."""
     newest = chunks.groupBy("source").agg(F.max("ingested_at").alias("newest"))
-    dated = join_lookup(current_chunks(chunks), newest, "source", ["chunk_id"], "inner")
+    skew = profile_key(chunks, "source")
+    dated = join_lookup(current_chunks(chunks), newest, "source", ["chunk_id"], "inner", skew)
     return dated.where(F.col("ingested_at") == F.col("newest")).select(chunks.columns)
 
 
@@ -59,7 +65,7 @@ def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def audit_keys(chunks: DataFrame) -> DataFrame:
-    """Per source: repeated rows, keys with several texts, and gaps and leftovers of its last load."""
+    """Per source: repeated rows, keys with several texts, gaps in its last load, leftovers."""
     keys = (
         hashed(chunks)
         .groupBy("source", "chunk_id")
@@ -84,7 +90,15 @@ def audit_keys(chunks: DataFrame) -> DataFrame:
         (F.sum("keys") - F.max_by("keys", "last_loaded")).alias("leftover_keys"),
     )
     loads = chunks.groupBy("source").agg(F.count_distinct("ingested_at").alias("loads"))
-    return sources.join(loads, "source").select("source", "row_count", "loads", *sources.columns[2:])
+    return sources.join(loads, "source").select(
+        "source",
+        "row_count",
+        "loads",
+        "surplus_rows",
+        "conflicting_keys",
+        "missing_chunks",
+        "leftover_keys",
+    )
 
 
 def version_history(chunks: DataFrame, feed: DataFrame) -> DataFrame:
@@ -124,7 +138,7 @@ def rechunk(
     and sends them to the new chunks that cover them.
     """
     size, step = settings.size, settings.step
-    placed = loads.select("chunk_id", "content").join(_place_words(loads, stored_overlap), "chunk_id")
+    places = _place_words(loads, stored_overlap)
     start, end = F.col("start"), F.col("start") + F.col("length")
     covering = F.sequence(
         F.greatest(F.floor((start - size) / step) + 1, F.lit(0)), F.floor((end - 1) / step)
@@ -135,8 +149,9 @@ def rechunk(
     piece = F.slice(F.split("content", " "), (skipped + 1).cast("int"), count.cast("int"))
     chunk_index = F.col("number").cast("string")
     return (
-        placed.withColumn("number", F.explode(covering))
-        .select("source", "number", start, count.alias("words"), F.array_join(piece, " ").alias("text"))
+        places.join(loads.select("chunk_id", "content"), "chunk_id")
+        .withColumn("number", F.explode(covering))
+        .withColumns({"words": count, "text": F.array_join(piece, " ")})
         .groupBy("source", "number")
         .agg(
             F.sum("words").alias("words"),
@@ -156,7 +171,9 @@ def rechunk(
 def _place_words(loads: DataFrame, stored_overlap: Column) -> DataFrame:
     """Per chunk with new words: how many are `repeated`, and the others' `length` and `start`."""
     position = F.col("chunk_index").cast("bigint")
-    followers = loads.select("source", (position + 1).alias("position"), F.lit(True).alias("follows"))
+    followers = loads.select(
+        "source", (position + 1).alias("position"), F.lit(True).alias("follows")
+    )
     repeated = F.when(F.col("follows"), F.col("overlap")).otherwise(0)
     sized = (
         loads.select(

@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passagework.functions.binding import let
 from passagework.functions.chunking import (
     CHUNK_LIST_TYPE,
     CURRENT_SETTINGS,
@@ -20,7 +19,8 @@ from passagework.functions.chunking import (
     chunk_id,
     chunk_lines,
     chunk_text,
-    chunk_words,
+    chunk_text_each_way,
+    labelled,
 )
 from passagework.functions.text import decode_utf8, folder_of, passage_words, words
 from passagework.models.splitters import Splitter
@@ -103,18 +103,11 @@ def audit_decoding(files: DataFrame) -> DataFrame:
 
 def compare_chunkings(documents: DataFrame, settings: Sequence[ChunkSettings]) -> DataFrame:
     """Per folder, the number and size of chunks under each of `settings` and line by line."""
-
-    def labelled(label: str, chunks: Column) -> Column:
-        return F.struct(F.lit(label).alias("setting"), chunks["chunk_text"].alias("texts"))
-
-    windows = let(
-        words("content"),
-        lambda word_list: F.array(*(labelled(s.label, chunk_words(word_list, s)) for s in settings)),
-    )
+    windows = chunk_text_each_way("content", settings)
     chunkings = F.array_append(windows, labelled("lines", chunk_lines("content")))
     return (
         documents.select(folder_of("source").alias("folder"), F.inline(chunkings))
-        .select("folder", "setting", F.posexplode("texts").alias("position", "text"))
+        .select("folder", "setting", F.posexplode("chunks.chunk_text").alias("position", "text"))
         .groupBy("folder", "setting")
         .agg(
             F.count_if(F.col("position") == 0).alias("files"),

@@ -14,7 +14,7 @@ from passagework.functions.vectors import DENSE_TYPE, SPARSE_TYPE
 from passagework.models.embedders import Embedder
 from passagework.search.matrices import dense_column, sparse_column
 
-TEXTS_PER_CALL = 1024
+TEXTS_PER_CALL = 4096
 
 
 def embed(rows: DataFrame, embedder: Embedder, text: str = "content") -> DataFrame:

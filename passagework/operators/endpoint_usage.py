@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from passagework.functions.payloads import is_http_error
 from passagework.functions.text import strip
-from passagework.functions.times import micros, time_bucket, utc_day
+from passagework.functions.times import micros, seconds_between, time_bucket, utc_day
 from passagework.operators.chat import calls, event_order
 
 # The endpoint goes to sleep after more than this without a call.
@@ -30,9 +30,10 @@ def cold_start_report(events: DataFrame, idle_limit: timedelta = IDLE_LIMIT) ->
         F.min(event_order()).alias("first"), F.max("sent_at").alias("last_call")
     )
     before = slots.select((F.col("slot") + 1).alias("slot"), F.col("last_call").alias("previous"))
+    was_idle = seconds_between("previous", "first.sent_at") > idle_limit.total_seconds()
     cold = (
         slots.join(before, "slot", "left")
-        .where(F.col("previous").isNull() | (F.col("first.sent_at") > F.col("previous") + idle_limit))
+        .where(F.col("previous").isNull() | was_idle)
         .select("first.event_id", F.lit(True).alias("cold"))
     )
     return (
@@ -65,18 +66,16 @@ def latency_percentiles(events: DataFrame) -> DataFrame:
 
 def daily_distinct_usage(events: DataFrame) -> DataFrame:
     """Per UTC day, estimated distinct conversations and questions, the latter also over 7 days."""
-    used = calls(
-        events, "conv_id", utc_day("sent_at").alias("day"), F.xxhash64(strip("message")).alias("text")
-    )
+    text = F.xxhash64(strip("message")).alias("text")
+    used = calls(events, "conv_id", utc_day("sent_at").alias("day"), text)
     days = used.groupBy("day").agg(
         F.count("*").alias("calls"),
         F.hll_sketch_estimate(F.hll_sketch_agg("conv_id", SKETCH_BITS)).alias("conversations"),
         F.hll_sketch_agg("text", SKETCH_BITS).alias("sketch"),
     )
     # Each day lends its sketch to itself and the six days after it.
-    lent = days.withColumns(
-        {"questions": F.hll_sketch_estimate("sketch"), "age": F.explode(F.sequence(F.lit(0), F.lit(6)))}
-    )
+    ages = F.explode(F.sequence(F.lit(0), F.lit(6)))
+    lent = days.withColumns({"questions": F.hll_sketch_estimate("sketch"), "age": ages})
     own = [
         F.max(F.when(F.col("age") == 0, F.col(name))).alias(name)
         for name in ("calls", "conversations", "questions")

@@ -28,16 +28,16 @@ def index_status(chunks: DataFrame, entries: DataFrame, model_id: str) -> DataFr
     )
     overall = folders.agg(F.lit(ALL_FOLDERS), *(F.zeroifnull(F.sum(name)) for name in STANDINGS))
     behind = F.col("missing") + F.col("stale") + F.col("orphaned")
-    return folders.union(overall).withColumn("state", F.when(behind == 0, "ONLINE").otherwise("PENDING"))
+    state = F.when(behind == 0, "ONLINE").otherwise("PENDING")
+    return folders.union(overall).withColumn("state", state)
 
 
 def plan_repairs(chunks: DataFrame, entries: DataFrame, model_id: str) -> DataFrame:
     """Per key that is not indexed: 'delete' it, 'reuse' the vector of `donor_id`, or 'embed' it."""
     broken = _standings(chunks, entries, model_id).where(F.col("standing") != "indexed")
-    donors = entries.where(_is_usable(model_id)).groupBy("content_hash")
-    matched = join_lookup(
-        materialize(broken), donors.agg(F.min("chunk_id").alias("donor_id")), "content_hash", ["chunk_id"]
-    )
+    usable = entries.where(_is_usable(model_id))
+    donors = usable.groupBy("content_hash").agg(F.min("chunk_id").alias("donor_id"))
+    matched = join_lookup(materialize(broken), donors, "content_hash", ["chunk_id"])
     action = (
         F.when(F.col("standing") == "orphaned", "delete")
         .when(F.col("donor_id").isNotNull(), "reuse")

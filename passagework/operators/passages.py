@@ -13,7 +13,8 @@ from passagework.functions.chunking import chunk_id
 from passagework.functions.formatting import one_per_line
 from passagework.functions.text import passage_words, source_or_unknown
 from passagework.operators.chunk_table import current_chunks
-from passagework.operators.relational import join_lookup, narrow_to_keys
+from passagework.operators.relational import join_lookup, narrow_to_keys, profile_key
+from passagework.session import shuffle_partitions
 from passagework.sources.workspace import materialize
 
 
@@ -26,11 +27,14 @@ def fetch_hit_columns(
     that a large share of all questions hit does not end up in one task.
     """
     hits = materialize(hits)
-    wanted = narrow_to_keys(chunks, hits, "chunk_id")
+    profile = profile_key(hits, "chunk_id")
+    wanted = narrow_to_keys(chunks, hits, "chunk_id", profile)
     if newest:
-        wanted = current_chunks(wanted.select("chunk_id", "ingested_at", *columns))
-        return join_lookup(hits, wanted.drop("ingested_at"), "chunk_id", ["query_id"])
-    return join_lookup(hits, wanted.select("chunk_id", *columns), "chunk_id", ["query_id"])
+        versions = wanted.select("chunk_id", *columns, "ingested_at")
+        found = current_chunks(versions).drop("ingested_at")
+    else:
+        found = wanted.select("chunk_id", *columns)
+    return join_lookup(hits, found, "chunk_id", ["query_id"], profile=profile)
 
 
 def collect_passages(hits: DataFrame, *columns: str, order: str = "rank") -> DataFrame:
@@ -40,7 +44,13 @@ def collect_passages(hits: DataFrame, *columns: str, order: str = "rank") -> Dat
 
 
 def with_passages(questions: DataFrame, hits: DataFrame, *columns: str) -> DataFrame:
-    """Add each question's `passages` in rank order; an empty list if it has no hits."""
+    """Add each question's `passages` in rank order; an empty list if it has no hits.
+
+    Model calls usually follow, whose cost has nothing to do with the bytes by which Spark would
+    merge partitions. So the result has a fixed number of them.
+    """
+    partitions = shuffle_partitions(questions.sparkSession)
+    questions, hits = (rows.repartition(partitions, "query_id") for rows in (questions, hits))
     joined = questions.join(collect_passages(hits, *columns), "query_id", "left")
     return joined.withColumn("passages", F.coalesce("passages", F.array()))
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,8 +13,8 @@ from passagework.session import shuffle_partitions
 from passagework.sources.workspace import materialize
 
 # At most this many 8-byte key hashes are broadcast to thin out a scan.
-MAX_BROADCAST_KEYS = 4_000_000
-# Any key beyond the most frequent ones has too small a share of the rows to need salt.
+MAX_BROADCAST_KEYS = 2_000_000
+# Beyond the most frequent ones a key has under 0.4% of the rows; adaptive execution splits those.
 MAX_HOT_KEYS = 256
 
 
@@ -33,41 +35,67 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) ->
     return top_per_key(rows, key, *order, n=1, rank="_position").drop("_position")
 
 
-def narrow_to_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop rows of a large `table` that cannot match `wanted`, before a join shuffles them.
+@dataclass(frozen=True)
+class KeyProfile:
+    """A table's number of rows, and for the hash of each hot key the salts it needs."""
 
-    This only saves work: rows that do not match may remain, and all do if `wanted` is too large
-    to broadcast its key hashes. `wanted` is read twice, so it should be stored or cached.
-    """
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return table
-    hashes = wanted.select(F.xxhash64(key).alias("_wanted"))
-    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    rows: int
+    salts: dict[int, int]
 
 
-def without_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The stored or cached `rows` whose key is not in `table`, which may be far larger."""
-    return rows.join(narrow_to_keys(table.select(key), rows, key).distinct(), key, "left_anti")
+def profile_key(rows: DataFrame, key: str) -> KeyProfile:
+    """Find the keys that would fill half a partition or more, in one pass with a sketch."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    hashes = rows.select(F.xxhash64(key).alias("key_hash")).coalesce(partitions)
+    sketch = F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})")
+    total, frequent = hashes.agg(F.count("*"), sketch).first()
+    fills = {key_hash: count * partitions / total for key_hash, count in frequent if count > 1}
+    return KeyProfile(total, {key_hash: ceil(4 * n) for key_hash, n in fills.items() if n >= 0.5})
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "left",
+    profile: KeyProfile | None = None,
 ) -> DataFrame:
-    """Join `rows` to a `lookup` with one row per key, splitting hot keys over all partitions.
+    """Join `rows` to a `lookup` with one row per key, splitting hot keys over several tasks.
 
-    One pass with a frequent-items sketch finds the keys that would overfill a partition. Their
-    rows are salted by the `spread_by` columns, and only their lookup rows are replicated.
+    Rows of a hot key are salted by the `spread_by` columns, and only their lookup rows are
+    replicated. If `rows` is costly to compute, pass the `profile` of a table with the same skew.
     """
-    salts = shuffle_partitions(rows.sparkSession)
-    hot_hashes = _hot_key_hashes(rows, key, salts)
-    if not hot_hashes:
+    salts = (profile or profile_key(rows, key)).salts
+    if not salts:
         return rows.join(lookup, key, how)
-    copies = F.when(F.xxhash64(key).isin(hot_hashes), salts).otherwise(1)
+    hot_hashes = F.lit(list(salts)).cast("array<bigint>")
+    salts_by_hash = F.map_from_arrays(hot_hashes, F.lit(list(salts.values())))
+    copies = F.coalesce(salts_by_hash[F.xxhash64(key)], F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), copies))
     replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(replicated, [key, "_salt"], how).drop("_salt")
 
 
+def narrow_to_keys(
+    table: DataFrame, wanted: DataFrame, key: str, profile: KeyProfile | None = None
+) -> DataFrame:
+    """Drop rows of a large `table` that cannot match `wanted`, before a join shuffles them.
+
+    This only saves work: rows that do not match may remain, and all do if `wanted` is too large
+    to broadcast its key hashes. `wanted` is read twice, so it should be stored or cached.
+    """
+    if (profile.rows if profile else wanted.count()) > MAX_BROADCAST_KEYS:
+        return table
+    hashes = wanted.select(F.xxhash64(key).alias("_wanted"))
+    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
+def without_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The stored or cached `rows` whose key is not in `table`, which may be far larger."""
+    return rows.join(narrow_to_keys(table.select(key), rows, key).distinct(), key, "left_anti")
+
+
 def with_preceding_total(
     rows: DataFrame, group: str, order: Sequence[str], weight: str, name: str
 ) -> DataFrame:
@@ -77,7 +105,8 @@ def with_preceding_total(
     the sort order, and a group that spans several ranges carries its subtotals forward.
     `order` must tell the rows of a group apart.
     """
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), group, *order)
+    partitions = shuffle_partitions(rows.sparkSession)
+    ranges = rows.repartitionByRange(partitions, group, *order)
     ranged = materialize(ranges.withColumn("_range", F.spark_partition_id()))
 
     def preceding(value: str, partition: Sequence[str], by: Sequence[str]) -> Column:
@@ -94,15 +123,7 @@ def with_preceding_total(
     within_range = preceding(weight, [group, "_range"], order)
     return (
         ranged.join(F.broadcast(carried), [group, "_range"], "left")
+        .repartitionById(partitions, "_range")
         .withColumn(name, F.coalesce("_carried", F.lit(0)) + F.coalesce(within_range, F.lit(0)))
         .drop("_range", "_carried")
     )
-
-
-def _hot_key_hashes(rows: DataFrame, key: str, partitions: int) -> list[int]:
-    total, frequent = (
-        rows.select(F.xxhash64(key).alias("key_hash"))
-        .agg(F.count("*"), F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS})"))
-        .first()
-    )
-    return [key_hash for key_hash, count in frequent if count > max(total / partitions / 2, 1)]

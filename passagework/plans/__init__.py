@@ -4,3 +4,18 @@ Each takes a session and that folder and returns a DataFrame. Those that store t
 also take a `work_dir` for them; without it they use a new folder below `spark.checkpoint.dir`.
 A `*_sql` module beside a module states the same results as DuckDB SQL, for the tests.
 """
+
+__all__ = [
+    "answering",
+    "approximate",
+    "chat",
+    "chunk_table",
+    "evaluation",
+    "indexing",
+    "ingestion",
+    "learning",
+    "own_models",
+    "requests",
+    "retrieval",
+    "streams",
+]

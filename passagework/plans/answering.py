@@ -5,6 +5,8 @@ They run the offline models: hashed words as vectors, and the best-matching sent
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,12 @@ from passagework.sources.workspace import work_folder
 LIMITED_GENERATION = Generation(ExtractiveGenerator(context_words=2800))
 
 
-def answer_with_sources(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def answer_with_sources(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Answer every question from four passages, store the answers, and list what they rest on."""
-    data, folder = Dataset(spark, data_dir), work_folder(spark, work_dir)
+    data = Dataset(spark, data_dir)
+    folder = work_folder(spark, work_dir)
     answers = Table(spark, f"{folder}/answers")
     answer_questions(data.table("questions"), Answerer(corpus_index(data, folder)), answers)
     return answers.read().select(
@@ -47,7 +52,8 @@ def answer_with_sources(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def files_to_answers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the whole application on the delivered files; return each answer with its best hit."""
-    data, app = Dataset(spark, data_dir), Application(spark, work_folder(spark, work_dir))
+    data = Dataset(spark, data_dir)
+    app = Application(spark, work_folder(spark, work_dir))
     app.run(data.stream("raw_files"), data.table("questions"))
     best = F.get("passages", 0)
     return app.answers.read().select(
@@ -63,7 +69,8 @@ def answer_reports(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """For every question, a text with the question, its answer and its sources."""
     data = Dataset(spark, data_dir)
     answerer = Answerer(corpus_index(data, work_folder(spark, work_dir)))
-    answers = answerer.answer(data.table("questions"), ["query_id"], sources_used().alias("sources"))
+    sources = sources_used().alias("sources")
+    answers = answerer.answer(data.table("questions"), ["query_id"], sources)
     report = format_answer_report(F.col("query"), result_or_error(), F.col("sources"))
     return answers.select("query_id", report.alias("report"))
 
@@ -84,7 +91,9 @@ def answers_affected_by_changes(
     )
 
 
-def render_prompts(spark: SparkSession, data_dir: str, template: str = GROUNDING_PROMPT) -> DataFrame:
+def render_prompts(
+    spark: SparkSession, data_dir: str, template: str = GROUNDING_PROMPT
+) -> DataFrame:
     """Every question's prompt, filled with the passages that its stored embedding retrieves."""
     data = Dataset(spark, data_dir)
     prompt = render_prompt(F.col("passages.content"), F.col("query"), template)
@@ -100,10 +109,10 @@ def generate_answers(
     generation: Generation = LIMITED_GENERATION,
 ) -> DataFrame:
     """Run a generator over all prompts and store each `result` or `error`; a rerun resumes."""
-    data, results = Dataset(spark, data_dir), Table(spark, f"{work_folder(spark, work_dir)}/results")
-    generate_resumably(
-        asked_questions(data), lambda asked: _with_nearest_passages(asked, data), generation, results
-    )
+    data = Dataset(spark, data_dir)
+    results = Table(spark, f"{work_folder(spark, work_dir)}/results")
+    add_passages = partial(_with_nearest_passages, data=data)
+    generate_resumably(asked_questions(data), add_passages, generation, results)
     return results.read()
 
 
@@ -122,4 +131,5 @@ def fit_context_to_budget(spark: SparkSession, data_dir: str, max_words: int = 2
 
 def _with_nearest_passages(questions: DataFrame, data: Dataset) -> DataFrame:
     hits = nearest(questions, data.table("chunk_vectors", spread=True), Ranking())
-    return passages.with_stored_passages(questions.select("query_id", "query"), hits, data.table("doc_chunks"))
+    texts = questions.select("query_id", "query")
+    return passages.with_stored_passages(texts, hits, data.table("doc_chunks"))

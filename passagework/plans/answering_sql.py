@@ -43,7 +43,8 @@ WITH old AS MATERIALIZED (
 ), new AS MATERIALIZED (
     SELECT query_id, rank, chunk_id, content FROM ({hashed_passages(ASKED, MERGED_CHUNKS)})
 )
-SELECT query_id, a.result AS old_result, b.result AS new_result, a.result <> b.result AS answer_changed
+SELECT query_id, a.result AS old_result, b.result AS new_result,
+       a.result <> b.result AS answer_changed
 FROM ({extracted(ASKED, "FROM old")}) a JOIN ({extracted(ASKED, "FROM new")}) b USING (query_id)
 SEMI JOIN ((FROM old EXCEPT FROM new) UNION ALL (FROM new EXCEPT FROM old)) USING (query_id)
 """
@@ -76,7 +77,8 @@ GROUP BY query_id, name
 """
 
 PACKED_CONTEXTS = f"""
-SELECT query_id, coalesce(string_agg(chunk_id, chr(10) ORDER BY rank) FILTER (fits), '') AS chunk_ids,
+SELECT query_id,
+       coalesce(string_agg(chunk_id, chr(10) ORDER BY rank) FILTER (fits), '') AS chunk_ids,
        coalesce(sum(words) FILTER (fits), 0)::BIGINT AS kept_words,
        coalesce(sum(words) FILTER (NOT fits), 0)::BIGINT AS dropped_words
 FROM questions

@@ -5,18 +5,22 @@ The scores they return are true cosines; only the choice of candidates is approx
 
 from __future__ import annotations
 
+from math import ceil, sqrt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.evaluation.search_effort import effort_curve
+from passagework.functions.binding import fields_of
+from passagework.functions.vectors import has_direction
 from passagework.operators.chunk_table import final_changes
 from passagework.plans.common import HOSTED_MODEL_ID, midnight, stored_vectors
 from passagework.search.cell_index import DEFAULT_PROBES, CellIndex
-from passagework.search.clustering import divide_into_cells
+from passagework.search.clustering import train_cells
 from passagework.search.compressed import CompressedIndex
 from passagework.sources.datasets import Dataset
 from passagework.sources.tables import Table
-from passagework.sources.workspace import work_folder
+from passagework.sources.workspace import materialize, work_folder
 
 FIRST_BUILD_TIME = midnight(2025, 3, 1)
 
@@ -29,7 +33,9 @@ def retrieve_indexed(
     return _cell_index(spark, work_dir).build(entries).search(questions, probes=probes)
 
 
-def update_search_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def update_search_index(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Build a cell index from the early entries, update it without training, and search it.
 
     The update adds the later entries and removes the keys that the change feed deletes.
@@ -48,13 +54,17 @@ def related_chunks(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return _cell_index(spark, work_dir, "sourced_cell_index").build(entries).related()
 
 
-def search_effort_curve(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def search_effort_curve(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Recall and share of pairs compared at four efforts, the last of which visits every cell."""
     questions, entries = stored_vectors(Dataset(spark, data_dir))
     return effort_curve(_cell_index(spark, work_dir).build(entries), questions)
 
 
-def retrieve_compressed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def retrieve_compressed(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Four near entries per question, shortlisted by 16-byte codes and confirmed in full."""
     questions, entries = stored_vectors(Dataset(spark, data_dir))
     index = CompressedIndex(spark, f"{work_folder(spark, work_dir)}/codes")
@@ -62,13 +72,16 @@ def retrieve_compressed(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def train_index_cells(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Divide the current model's entries into cells; store the centres and each entry's cell."""
+    """Divide the current model's n entries into about sqrt(n) cells; store cells and centres."""
     entries = Dataset(spark, data_dir).table("chunk_vectors", spread=True)
-    cells = divide_into_cells(entries.where(F.col("model_id") == HOSTED_MODEL_ID))
+    is_usable = (F.col("model_id") == HOSTED_MODEL_ID) & has_direction("embedding")
+    usable = materialize(entries.where(is_usable).select("chunk_id", "embedding"))
+    count = usable.count()
+    cells = train_cells(usable, count, cells=ceil(sqrt(count)))
     folder = work_folder(spark, work_dir)
-    Table(spark, f"{folder}/cell_centres").replace(cells.centres)
+    Table(spark, f"{folder}/cell_centres").replace(cells.centre_table(spark))
     members = Table(spark, f"{folder}/cell_members")
-    members.replace(cells.members)
+    members.replace(usable.select("chunk_id", fields_of(cells.membership("embedding"))))
     return members.read()
 
 

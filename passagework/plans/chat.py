@@ -17,13 +17,16 @@ def chat_sessions(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     data = Dataset(spark, data_dir)
     history = ChatHistory(spark, f"{work_folder(spark, work_dir)}/history")
     history.start_from(data.table("chat_turns"))
-    history.record_replies(data.table("chat_events"))
+    history.record_replies(data.table("chat_events", spread=True))
     return history.read()
 
 
-def answer_chat_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def answer_chat_messages(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Build the histories anew, answering every message from the corpus instead of the log."""
-    data, folder = Dataset(spark, data_dir), work_folder(spark, work_dir)
+    data = Dataset(spark, data_dir)
+    folder = work_folder(spark, work_dir)
     history = ChatHistory(spark, f"{folder}/answered_history")
     history.answer_messages(data.table("chat_events"), Answerer(corpus_index(data, folder)))
     return history.read()

@@ -38,7 +38,9 @@ def audit_chunk_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunk_table.audit_keys(Dataset(spark, data_dir).table("doc_chunks"))
 
 
-def compact_chunk_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def compact_chunk_table(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Rewrite a stored copy of the chunk table with only each document's newest load."""
     table = Table(spark, f"{work_folder(spark, work_dir)}/chunks")
     compact(table.load_once(Dataset(spark, data_dir).table("doc_chunks")))

@@ -49,7 +49,7 @@ SELECT source, array_to_string(flatten(list(words[repeated + 1:] ORDER BY place)
 FROM (
     SELECT source, chunk_index::BIGINT AS place, string_split(content, ' ') AS words,
            CASE WHEN lag(place) OVER (PARTITION BY source ORDER BY place) = place - 1
-                THEN CASE WHEN ingested_at < TIMESTAMPTZ '2025-01-27 00:00:00+00' THEN 64 ELSE 100 END
+                THEN if(ingested_at < TIMESTAMPTZ '2025-01-27 00:00:00+00', 64, 100)
                 ELSE 0 END AS repeated
     FROM ({NEWEST_LOADS})
 )

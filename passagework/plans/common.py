@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.vectors import slot_list
+from passagework.models.embedders import DEFAULT_EMBEDDER, Embedder
 from passagework.search.vector_index import VectorIndex
 from passagework.sources.datasets import Dataset
 
@@ -20,9 +21,9 @@ def midnight(year: int, month: int, day: int) -> datetime:
     return datetime(year, month, day, tzinfo=UTC)
 
 
-def corpus_index(data: Dataset, folder: str) -> VectorIndex:
+def corpus_index(data: Dataset, folder: str, embedder: Embedder = DEFAULT_EMBEDDER) -> VectorIndex:
     """The vector index of `doc_chunks` below `folder`, built first if it is not there."""
-    index = VectorIndex(data.spark, f"{folder}/index")
+    index = VectorIndex(data.spark, f"{folder}/index", embedder)
     index.build(data.table("doc_chunks"))
     return index
 

@@ -130,7 +130,8 @@ def extracted(questions: str, passages: str) -> str:
     WITH sentences AS (
         SELECT query_id, rank, unnest(parts) AS sentence, generate_subscripts(parts, 1) AS place
         FROM (
-            SELECT *, string_split(regexp_replace(content, '([.!?]) ', E'\\1\n', 'g'), E'\n') AS parts
+            SELECT query_id, rank,
+                   string_split(regexp_replace(content, '([.!?]) ', E'\\1\n', 'g'), E'\n') AS parts
             FROM ({passages})
         )
     ), quoted AS (
@@ -169,12 +170,9 @@ def results_by_text(rows: str) -> str:
 
 HAS_DIRECTION = "(list_max(embedding) > 0 OR list_min(embedding) < 0)"
 
-FIRST_DOCUMENTS = decoded(
-    "FROM raw_files QUALIFY row_number() OVER (PARTITION BY path ORDER BY modification_time) = 1"
-)
-NEWEST_DOCUMENTS = decoded(
-    "FROM raw_files QUALIFY row_number() OVER (PARTITION BY path ORDER BY modification_time DESC) = 1"
-)
+_FIRST_BY = "FROM raw_files QUALIFY row_number() OVER (PARTITION BY path ORDER BY {}) = 1"
+FIRST_DOCUMENTS = decoded(_FIRST_BY.format("modification_time"))
+NEWEST_DOCUMENTS = decoded(_FIRST_BY.format("modification_time DESC"))
 INGESTED_CHUNKS = windows(FIRST_DOCUMENTS)
 
 CURRENT_CHUNKS = """
@@ -184,7 +182,8 @@ FINAL_CHANGES = """
 FROM chunk_feed QUALIFY row_number() OVER (PARTITION BY chunk_id ORDER BY commit_version DESC) = 1
 """
 MERGED_CHUNKS = f"""
-SELECT *, NULL::BIGINT AS commit_version FROM ({CURRENT_CHUNKS}) ANTI JOIN chunk_feed USING (chunk_id)
+SELECT *, NULL::BIGINT AS commit_version
+FROM ({CURRENT_CHUNKS}) ANTI JOIN chunk_feed USING (chunk_id)
 UNION ALL
 SELECT * EXCLUDE (change_type, commit_time) FROM ({FINAL_CHANGES}) WHERE change_type <> 'delete'
 """

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from passagework.evaluation import answers, known_passages, retrieval
 from passagework.functions.chunking import CURRENT_SETTINGS, EARLIER_SETTINGS
 from passagework.operators.answering import Answerer
-from passagework.operators.chat import logged_answers
+from passagework.operators.chat import given_answers
 from passagework.plans.common import corpus_index, stored_vectors
 from passagework.search.exact import retrieve
 from passagework.sources.datasets import Dataset
@@ -20,13 +19,15 @@ MEASURED_KS = (1, 2, 3, 4, 8, 16)
 def retrieval_quality_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hit rate, recall and mean reciprocal rank against raters' judgments, to choose k."""
     data = Dataset(spark, data_dir)
-    return retrieval.quality_by_k(*stored_vectors(data), data.table("relevance_labels"), MEASURED_KS)
+    labels = data.table("relevance_labels")
+    return retrieval.quality_by_k(*stored_vectors(data), labels, MEASURED_KS)
 
 
 def chunk_settings_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each known passage and chunk size, how high search ranks a document that contains it."""
     data = Dataset(spark, data_dir)
-    documents, items = data.table("documents", spread=True), data.table("benchmark")
+    documents = data.table("documents", spread=True)
+    items = data.table("benchmark")
     return known_passages.settings_recall(documents, items, [EARLIER_SETTINGS, CURRENT_SETTINGS])
 
 
@@ -47,10 +48,4 @@ def answer_grounding_audit(
     """For each logged answer but refusals, the share of its words that its passages back."""
     data = Dataset(spark, data_dir)
     answerer = Answerer(corpus_index(data, work_folder(spark, work_dir)))
-    return answers.grounding(given_answers(data), answerer)
-
-
-def given_answers(data: Dataset) -> DataFrame:
-    """`event_id`, `query` and `answer` of the logged replies that are not refusals."""
-    events, query = data.table("chat_events", spread=True), F.col("message").alias("query")
-    return logged_answers(events, query, "answer", "refused").where("NOT refused").drop("refused")
+    return answers.grounding(given_answers(data.table("chat_events", spread=True)), answerer)

@@ -35,7 +35,8 @@ def _recall_of(size: int, overlap: int) -> str:
     SELECT {{'doc_id': source, 'place': chunk_index::INT}} AS chunk_id, content
     FROM ({windows("SELECT doc_id AS source, text AS content FROM documents", size, overlap)})
     """
-    hits = best(hashed_scores("SELECT item_id AS query_id, text AS query FROM benchmark", chunks), 4)
+    items = "SELECT item_id AS query_id, text AS query FROM benchmark"
+    hits = best(hashed_scores(items, chunks), 4)
     return f"""
     SELECT item_id, '{size}/{overlap}' AS setting,
            (SELECT count(*) FROM documents held WHERE contains(held.text, item.text)) AS holders,
@@ -66,9 +67,10 @@ WHERE {HAS_DIRECTION} AND (score IS NULL OR score < 0.6)
 
 ANSWER_GROUNDING = f"""
 WITH given AS MATERIALIZED (FROM ({LOGGED_ANSWERS}) WHERE answer <> {REFUSAL_TEXT}),
+     messages AS (SELECT DISTINCT message AS query_id, message AS query FROM given),
      contexts AS (
          SELECT query_id AS message, flatten(list({tokens("content")})) AS context
-         FROM ({hashed_passages("SELECT DISTINCT message query_id, message query FROM given", CURRENT_CHUNKS)})
+         FROM ({hashed_passages("FROM messages", CURRENT_CHUNKS)})
          GROUP BY query_id
      )
 SELECT event_id, len(claimed)::INT AS answer_tokens,

@@ -16,7 +16,9 @@ from passagework.sources.tables import Table
 from passagework.sources.workspace import work_folder
 
 
-def build_vector_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def build_vector_index(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Embed the newest row of each chunk key, store the index and read it back."""
     index = corpus_index(Dataset(spark, data_dir), work_folder(spark, work_dir))
     return index.entries().select("chunk_id", "source", "content_hash", "model_id", slots())
@@ -28,15 +30,17 @@ def sync_vector_index(spark: SparkSession, data_dir: str, work_dir: str | None =
     index = corpus_index(data, work_folder(spark, work_dir))
     before = index.entries()
     index.sync_feed(data.table("chunk_feed"))
-    return sync_actions(before, index.entries()).select("chunk_id", "action", "content_hash", slots())
+    actions = sync_actions(before, index.entries())
+    return actions.select("chunk_id", "action", "content_hash", slots())
 
 
 def switch_embedding_model(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Re-embed the index with twice as many slots; compare each question's hits before and after."""
+    """Re-embed the index with twice the slots; compare each question's hits before and after."""
     data = Dataset(spark, data_dir)
-    questions, index = asked_questions(data), corpus_index(data, work_folder(spark, work_dir))
+    questions = asked_questions(data)
+    index = corpus_index(data, work_folder(spark, work_dir))
     old_hits = index.search(questions)
     new_hits = index.switch_model(HashingEmbedder(2048)).search(questions)
     return compare_hits(questions, old_hits, new_hits)
@@ -60,7 +64,8 @@ def embed_questions(
 def index_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many keys of the exported index are current, missing, stale or orphaned, per folder."""
     data = Dataset(spark, data_dir)
-    chunks, entries = data.table("doc_chunks"), data.table("chunk_vectors")
+    chunks = data.table("doc_chunks")
+    entries = data.table("chunk_vectors")
     return index_health.index_status(chunks, entries, HOSTED_MODEL_ID)
 
 
@@ -69,8 +74,10 @@ def reconcile_index(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
     Stores the plan, and beside it each distinct text that still has to be embedded.
     """
-    data, folder = Dataset(spark, data_dir), work_folder(spark, work_dir)
-    chunks, repairs = data.table("doc_chunks"), Table(spark, f"{folder}/repairs")
+    data = Dataset(spark, data_dir)
+    folder = work_folder(spark, work_dir)
+    chunks = data.table("doc_chunks")
+    repairs = Table(spark, f"{folder}/repairs")
     repairs.replace(index_health.plan_repairs(chunks, data.table("chunk_vectors"), HOSTED_MODEL_ID))
     texts = index_health.texts_to_embed(repairs.read(), chunks)
     Table(spark, f"{folder}/texts_to_embed").replace(texts)
@@ -85,7 +92,8 @@ def index_sync_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_actions(before: DataFrame, after: DataFrame) -> DataFrame:
     """The entries after a sync and the keys it removed, each with the `action` taken on it."""
-    old_hash, new_hash = F.col("old_hash"), F.col("content_hash")
+    old_hash = F.col("old_hash")
+    new_hash = F.col("content_hash")
     action = (
         F.when(old_hash.isNull(), "inserted")
         .when(new_hash.isNull(), "deleted")

@@ -36,7 +36,8 @@ def hourly_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
     `is_new` marks the keys that this run added. Paths that are already stored are not read again.
     """
-    data, app = Dataset(spark, data_dir), Application(spark, work_folder(spark, work_dir))
+    data = Dataset(spark, data_dir)
+    app = Application(spark, work_folder(spark, work_dir))
     app.index.follow(app.chunks.load_once(data.table("doc_chunks")))
     before = app.index.entries().select("chunk_id", F.lit(False).alias("is_new"))
     app.refresh(data.stream("raw_files"))
@@ -64,8 +65,10 @@ def upsert_rewritten_files(
     Returns the resulting table; `action` is 'inserted', 'updated', 'same' or, for the chunks of
     files that were not delivered, 'untouched'.
     """
-    data, folder = Dataset(spark, data_dir), work_folder(spark, work_dir)
-    files, feed = data.table("raw_files"), Table(spark, f"{folder}/chunk_feed")
+    data = Dataset(spark, data_dir)
+    folder = work_folder(spark, work_dir)
+    files = data.table("raw_files")
+    feed = Table(spark, f"{folder}/chunk_feed")
     chunks = KeyedTable(spark, f"{folder}/keyed_chunks", "chunk_id")
     upsert_files(files, chunks.load_once(current_chunks(data.table("doc_chunks"))), feed)
 

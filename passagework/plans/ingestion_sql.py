@@ -13,7 +13,9 @@ from passagework.plans.common_sql import (
     words,
 )
 
-CHUNKS_OF_FIRST_DELIVERIES = f"SELECT chunk_id, source, content, chunk_index FROM ({INGESTED_CHUNKS})"
+CHUNKS_OF_FIRST_DELIVERIES = f"""
+SELECT chunk_id, source, content, chunk_index FROM ({INGESTED_CHUNKS})
+"""
 
 REFRESHED_INDEX = f"""
 SELECT chunk_id, source, sha256(content) AS content_hash, {slots("content")} AS slots, is_new

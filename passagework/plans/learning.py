@@ -49,13 +49,16 @@ def route_questions_to_folders(
 ) -> DataFrame:
     """Learn folders from the indexed passages, route the questions, and check against raters."""
     data = Dataset(spark, data_dir)
-    questions, entries = (t.where(F.col("model_id") == HOSTED_MODEL_ID) for t in stored_vectors(data))
+    questions, entries = stored_vectors(data)
     router = Table(spark, f"{work_folder(spark, work_dir)}/router")
-    router.replace(routing.train_router(entries))
-    return routing.judge_routes(routing.route(questions, router.read()), data.table("relevance_labels"))
+    router.replace(routing.train_router(entries.where(F.col("model_id") == HOSTED_MODEL_ID)))
+    routes = routing.route(questions, router.read())
+    return routing.judge_routes(routes, data.table("relevance_labels"))
 
 
-def train_local_embedder(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def train_local_embedder(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Learn to imitate the hosted embedder; compare with its vectors on held-out texts.
 
     Texts are held out by their hash, so that no copy of one is trained on.

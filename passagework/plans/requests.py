@@ -16,8 +16,10 @@ from passagework.sources.workspace import materialize, work_folder
 
 def serve_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store and return one JSON response per request; invalid ones get 400 and are quarantined."""
-    data, folder = Dataset(spark, data_dir), work_folder(spark, work_dir)
-    responses, quarantine = Table(spark, f"{folder}/responses"), Table(spark, f"{folder}/quarantine")
+    data = Dataset(spark, data_dir)
+    folder = work_folder(spark, work_dir)
+    responses = Table(spark, f"{folder}/responses")
+    quarantine = Table(spark, f"{folder}/quarantine")
     answerer = Answerer(corpus_index(data, folder))
     serving.serve_requests(data.table("api_requests"), answerer, responses, quarantine)
     return responses.read()
@@ -25,8 +27,9 @@ def serve_requests(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 def validate_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store accepted and rejected requests apart, and return the verdict on each."""
+    data = Dataset(spark, data_dir)
     folder = work_folder(spark, work_dir)
-    checked = materialize(requests.validate_requests(Dataset(spark, data_dir).table("api_requests")))
+    checked = materialize(requests.validate_requests(data.table("api_requests")))
     Table(spark, f"{folder}/accepted_requests").replace(requests.accepted(checked))
     Table(spark, f"{folder}/rejected_requests").replace(requests.rejected(checked))
     return checked.select("request_id", "error", "bad_position", "records")

@@ -62,7 +62,8 @@ FROM (
         WHEN status BETWEEN 400 AND 599 THEN 'http_error'
         WHEN reply IS NULL THEN 'not_json'
         WHEN json_type(reply) = 'OBJECT'
-             AND coalesce((reply -> '$.predictions')::VARCHAR, 'null') IN ('null', '[]') THEN 'empty'
+             AND coalesce((reply -> '$.predictions')::VARCHAR, 'null') IN ('null', '[]')
+            THEN 'empty'
         WHEN json_type(reply, '$.predictions[0]') IN ('VARCHAR', 'NULL') THEN 'answered'
         ELSE 'bad_shape' END AS outcome
     FROM ({CALLS})

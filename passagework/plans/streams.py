@@ -24,7 +24,8 @@ from passagework.streaming.conversations import ConversationStates
 def sync_continuous(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Index chunk rows as they come; each key ends up with its newest row, in any order."""
     folder = work_folder(spark, work_dir)
-    chunks, index = Dataset(spark, data_dir).stream("doc_chunks"), VectorIndex(spark, f"{folder}/index")
+    chunks = Dataset(spark, data_dir).stream("doc_chunks")
+    index = VectorIndex(spark, f"{folder}/index")
     indexing.start_chunk_sync(chunks, index, Progress(f"{folder}/chunk_sync")).awaitTermination()
     return index.entries().select("chunk_id", "ingested_at", "content_hash", slots())
 
@@ -32,7 +33,8 @@ def sync_continuous(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def sync_feed_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Follow the change feed into an index; return every key's last change, deletes included."""
     folder = work_folder(spark, work_dir)
-    feed, index = Dataset(spark, data_dir).stream("chunk_feed"), VectorIndex(spark, f"{folder}/index")
+    feed = Dataset(spark, data_dir).stream("chunk_feed")
+    index = VectorIndex(spark, f"{folder}/index")
     indexing.start_feed_sync(feed, index, Progress(f"{folder}/feed_sync")).awaitTermination()
     keys = index.table.read_with_deleted()
     return keys.select("chunk_id", "commit_version", "deleted", "content_hash", slots())
@@ -40,7 +42,8 @@ def sync_feed_stream(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def answer_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Answer questions as they arrive; those without a text are quarantined."""
-    data, folder = Dataset(spark, data_dir), work_folder(spark, work_dir)
+    data = Dataset(spark, data_dir)
+    folder = work_folder(spark, work_dir)
     answers = Table(spark, f"{folder}/streamed_answers")
     serving.start_answering(
         data.stream("questions").select("query_id", "query", "asked_at"),
@@ -57,15 +60,19 @@ def standing_questions_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Keep each saved question's four best entries while the index entries stream in."""
-    data, folder = Dataset(spark, data_dir), work_folder(spark, work_dir)
-    entries, hits = data.stream("chunk_vectors", spread=True), Table(spark, f"{folder}/standing_hits")
+    data = Dataset(spark, data_dir)
+    folder = work_folder(spark, work_dir)
+    entries = data.stream("chunk_vectors", spread=True)
+    hits = Table(spark, f"{folder}/standing_hits")
     indexing.start_standing_questions(
         entries, data.table("questions"), hits, Progress(f"{folder}/standing_search")
     ).awaitTermination()
     return hits.read()
 
 
-def chat_history_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def chat_history_stream(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Each conversation's clears, and its turns, start and last message since the last clear."""
     folder = work_folder(spark, work_dir)
     states = ConversationStates(spark, f"{folder}/conversations")
@@ -103,5 +110,6 @@ def endpoint_busy_periods_stream(
     folder = work_folder(spark, work_dir)
     activity = KeyedTable(spark, f"{folder}/endpoint_slots", "slot")
     events = Dataset(spark, data_dir).stream("chat_events")
-    endpoint.start_activity_slots(events, activity, Progress(f"{folder}/activity")).awaitTermination()
+    progress = Progress(f"{folder}/activity")
+    endpoint.start_activity_slots(events, activity, progress).awaitTermination()
     return busy_periods(activity.read())

@@ -42,7 +42,8 @@ GROUP BY conv_id, clears
 
 REQUESTS_BY_CLIENT = f"""
 SELECT timezone('UTC', received_at)::DATE AS day, client_id, count(*) AS requests,
-       count(error) AS rejected, coalesce(sum(records) FILTER (error IS NULL), 0)::BIGINT AS questions
+       count(error) AS rejected,
+       coalesce(sum(records) FILTER (error IS NULL), 0)::BIGINT AS questions
 FROM ({CHECKED_REQUESTS}) GROUP BY ALL
 """
 

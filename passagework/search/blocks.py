@@ -23,6 +23,7 @@ from passagework.session import shuffle_partitions, task_slots
 BLOCK_ROWS = 16_384
 BLOCK_ROWS_SETTING = "spark.passagework.blockRows"
 BLOCK_BYTES = 64 << 20
+MAX_COPIES_PER_SCAN = 8
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -51,7 +52,14 @@ class Comparison:
         if left_blocks <= 1:
             return self._scan(left.toArrow(), right)
         right_blocks = max(ceil(right.count() / block_rows(spark)), 1)
-        left_blocks = max(left_blocks, ceil(task_slots(spark) / right_blocks))
+        # Cut finer where that fills the last wave of tasks.
+        waves = ceil(left_blocks * right_blocks / task_slots(spark))
+        right_blocks = waves * task_slots(spark) // left_blocks
+        # A side is copied once per block of the other; no single task should write many copies.
+        if right_blocks > MAX_COPIES_PER_SCAN:
+            left = left.repartition(shuffle_partitions(spark), *self.left_id)
+        if left_blocks > MAX_COPIES_PER_SCAN:
+            right = right.repartition(shuffle_partitions(spark), *self.right_id)
         grid = {"first_tile": 0, "left_blocks": left_blocks, "right_blocks": right_blocks}
         columns = {name: F.lit(value) for name, value in grid.items()}
         return self.in_grids(left.withColumns(columns), right.withColumns(columns))

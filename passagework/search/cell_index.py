@@ -6,6 +6,7 @@ cells. So a question costs in the order of sqrt(n) comparisons instead of n.
 
 from __future__ import annotations
 
+from functools import cached_property
 from math import ceil, sqrt
 
 import numpy as np
@@ -14,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagework.functions.vectors import has_direction, unit
+from passagework.functions.vectors import has_direction
 from passagework.operators.relational import top_per_key
 from passagework.search.blocks import block_rows
-from passagework.search.clustering import SEED, count_and_width, fit_centres, nearest_centre
-from passagework.search.matrices import dense_column, row_slices, to_matrix, unit_rows
+from passagework.search.clustering import SEED, Cells, train_cells
+from passagework.search.matrices import row_slices, to_matrix, unit_rows
 from passagework.search.ranking import DEFAULT_K, Ranking
 from passagework.search.scorers import dense_cosine
 from passagework.sources.tables import DELETED, KeyedTable, Table
@@ -28,7 +29,7 @@ DEFAULT_PROBES = 24
 CELLS_PER_ROOT = 2
 # Centres only steer the search, so a few passes over this many vectors per cell are enough.
 TRAINING_ROWS_PER_CELL = 64
-TRAINING_ITERATIONS = 5
+TRAINING_ITERATIONS = 3
 # A cell this many times the mean size is checked for copies of one vector.
 CROWDED = 16
 # The directory of (model, cell) pairs is broadcast and may not grow beyond this.
@@ -51,27 +52,27 @@ class CellIndex:
         if self._entries.exists():
             return self
         usable = entries.where(has_direction("embedding"))
-        count, width = count_and_width(usable)
-        cells = min(count, ceil(CELLS_PER_ROOT * sqrt(count)))
-        training = usable.sample(min(cells * TRAINING_ROWS_PER_CELL / max(count, 1), 1.0), SEED)
-        directions = training.select(unit("embedding").alias("embedding"))
-        centres = unit_rows(fit_centres(directions, cells, width, TRAINING_ITERATIONS), np.float32)
-        stored = pa.table({"cell": range(len(centres)), "centre": dense_column(centres)})
-        self._centres.replace(self._spark.createDataFrame(stored).coalesce(1))
-        self._entries.replace(_filed(usable, centres).sortWithinPartitions("cell"))
+        self._train(usable)
+        self._entries.replace(self._filed(usable).sortWithinPartitions("cell"))
         return self
 
     def update(self, added: DataFrame, removed: DataFrame) -> None:
-        """Add or replace entries and remove `chunk_id`s, without training again. Removal wins."""
+        """Add or replace entries and remove `chunk_id`s, in one commit. Removal wins.
+
+        The centres stay as they are, unless the index was built without any entries.
+        """
         usable = has_direction("embedding").eqNullSafe(True)
         gone = removed.select("chunk_id").union(added.where(~usable).select("chunk_id")).distinct()
-        kept = _filed(added.where(usable).join(gone, "chunk_id", "left_anti"), self.centres())
+        kept = added.where(usable).join(gone, "chunk_id", "left_anti")
+        if not len(self.centres):
+            self._train(kept)
         deletes = gone.withColumn(DELETED, F.lit(True))
-        self._entries.merge(kept.unionByName(deletes, allowMissingColumns=True))
+        self._entries.merge(self._filed(kept).unionByName(deletes, allowMissingColumns=True))
 
+    @cached_property
     def centres(self) -> np.ndarray:
         """One unit vector per cell."""
-        return to_matrix(self._centres.read().toArrow().sort_by("cell")["centre"])
+        return unit_rows(to_matrix(self._centres.read().toArrow().sort_by("cell")["centre"]))
 
     def entries(self) -> DataFrame:
         """The filed entries."""
@@ -89,13 +90,26 @@ class CellIndex:
         hits = CellSearch(self, Ranking(k, different="source")).hits(questions, probes)
         return hits.toDF("chunk_id", "rank", "related_id", "score")
 
+    def _train(self, entries: DataFrame) -> None:
+        count = max(entries.count(), 1)
+        wanted = ceil(CELLS_PER_ROOT * sqrt(count))
+        share = min(wanted * TRAINING_ROWS_PER_CELL / count, 1.0)
+        training = materialize(entries.select("embedding").sample(share, SEED))
+        cells = train_cells(training, training.count(), wanted, TRAINING_ITERATIONS)
+        self._centres.replace(cells.centre_table(self._spark))
+        self.centres = unit_rows(cells.centres.astype(np.float32))
+
+    def _filed(self, entries: DataFrame) -> DataFrame:
+        cell = Cells(self.centres, self.centres).membership("embedding")["cell"]
+        return entries.select("chunk_id", "source", "model_id", "embedding", cell.alias("cell"))
+
 
 class CellSearch:
     """A search of the index as it stands, in steps that can also be measured one by one."""
 
     def __init__(self, index: CellIndex, ranking: Ranking) -> None:
         self._ranking = ranking
-        self._centres = index.centres()
+        self._centres = index.centres.astype(np.float32)
         self._entries = index.entries()
         self.directory = _directory(self._entries)
         sizes = self.directory.groupby("cell")["entries"].sum()
@@ -157,11 +171,6 @@ class CellSearch:
         return self._entries.where(~F.col("cell").isin(cells)).unionByName(thinned)
 
 
-def _filed(entries: DataFrame, centres: np.ndarray) -> DataFrame:
-    cell = nearest_centre("embedding", centres.astype(np.float64)).alias("cell")
-    return entries.select("chunk_id", "source", "model_id", "embedding", cell)
-
-
 def _directory(entries: DataFrame) -> pd.DataFrame:
     """Per model and cell: its number of `entries`, and their `sole_source` if they share one."""
     sole_source = F.when(F.min("source") == F.max("source"), F.min("source"))

@@ -1,83 +1,103 @@
-"""Dividing dense vectors into cells of similar direction with k-means."""
+"""Dividing dense vectors into cells of similar direction with k-means (Lloyd, 1982).
+
+Indexes need thousands of cells. Assigning a batch to that many is a matrix product, which is far
+faster than the row-by-row distances of `pyspark.ml.clustering.KMeans`.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagework.functions.vectors import has_direction, per_dimension, squared_distance, unit
-from passagework.search.matrices import row_slices, to_matrix, unit_rows
-from passagework.sources.workspace import materialize
+from passagework.functions.vectors import vector_width
+from passagework.search.matrices import dense_column, row_slices, to_matrix, unit_rows
 
-# Centres are broadcast, so there are never more of them than hold this many numbers in all.
+# Centres travel to every task, so there are never more than hold this many numbers (64 MB).
 MAX_CENTRE_VALUES = 1 << 23
+# Training has converged once no more than this share of the vectors would change their cell.
+SETTLED_SHARE = 0.03
 SEED = 7
 
 
 @dataclass(frozen=True)
 class Cells:
-    """`centres` has `cell` and `centre`; `members` has `chunk_id`, `cell` and `distance`."""
-
-    centres: DataFrame
-    members: DataFrame
-
-
-def count_and_width(entries: DataFrame) -> tuple[int, int]:
-    """The number of entries and the width of their embeddings; a width of 1 if there are none."""
-    count, width = entries.agg(F.count("*"), F.max(F.array_size("embedding"))).first()
-    return count, width or 1
+    """A unit vector belongs to the nearest of the `guides`; `centres` are the cells' means."""
 
+    guides: np.ndarray
+    centres: np.ndarray
 
-def fit_centres(directions: DataFrame, cells: int, width: int, iterations: int) -> np.ndarray:
-    """Up to `cells` centres for an `embedding` column of unit vectors.
-
-    Training stops when the centres no longer move, or after `iterations`.
-    """
-    cells = min(cells, MAX_CENTRE_VALUES // width)
-    if cells < 2:
-        return np.zeros((1, width))
-    kmeans = KMeans(k=cells, maxIter=iterations, initMode="random", seed=SEED)
-    features = directions.select(array_to_vector("embedding").alias("features"))
-    return np.array(kmeans.fit(features).clusterCenters())
-
+    def membership(self, embedding: Column | str) -> Column:
+        """Struct of the embedding's `cell`, and its squared `distance` to that cell's centre."""
 
-def nearest_centre(embedding: Column | str, centres: np.ndarray) -> Column:
-    """The row of `centres` that lies nearest to the embedding's direction."""
-    half_squares = np.einsum("ij,ij->i", centres, centres) / 2
+        @F.arrow_udf("struct<cell: int, distance: double>")
+        def place(vectors: pa.Array) -> pa.Array:
+            directions = unit_rows(to_matrix(vectors))
+            cells = _nearest(directions, self.guides)
+            distances = np.square(directions - self.centres[cells]).sum(axis=1)
+            return pa.StructArray.from_arrays([cells, distances], ["cell", "distance"])
 
-    @F.arrow_udf("int")
-    def assign(vectors: pa.Array) -> pa.Array:
-        directions = unit_rows(to_matrix(vectors))
-        strips = row_slices(len(directions), len(centres))
-        cells = [(directions[s] @ centres.T - half_squares).argmax(axis=1) for s in strips]
-        return pa.array(np.concatenate(cells), pa.int32())
+        return place(embedding)
 
-    return assign(embedding)
+    def centre_table(self, spark: SparkSession) -> DataFrame:
+        """One row of `cell` and `centre` per cell."""
+        numbers = np.arange(len(self.centres), dtype=np.int32)
+        table = pa.table({"cell": numbers, "centre": dense_column(self.centres)})
+        return spark.createDataFrame(table).coalesce(1)
 
 
-def divide_into_cells(entries: DataFrame, iterations: int = 15) -> Cells:
-    """Divide n entries of one model into at most ceil(sqrt(n)) cells, numbered from 0.
+def train_cells(vectors: DataFrame, count: int, cells: int, iterations: int = 30) -> Cells:
+    """Divide `count` stored rows with a usable `embedding` into at most that many `cells`.
 
-    A centre is the mean of its members' unit vectors; `distance` is the squared distance to it.
+    Training stops when it has converged, or after `iterations` passes. No cell is empty.
     """
-    usable = entries.where(has_direction("embedding"))
-    directions = materialize(usable.select("chunk_id", unit("embedding").alias("embedding")))
-    count, width = count_and_width(directions)
-    trained = fit_centres(directions, ceil(sqrt(count)), width, iterations)
-    assigned = materialize(directions.withColumn("cluster", nearest_centre("embedding", trained)))
-
-    mean = per_dimension("avg", "embedding", width).alias("centre")
-    means = assigned.groupBy("cluster").agg(mean).toArrow().sort_by("cluster")
-    numbered = means.append_column("cell", pa.array(range(means.num_rows), pa.int32()))
-    centres = entries.sparkSession.createDataFrame(numbered)
-    members = assigned.join(F.broadcast(centres), "cluster").select(
-        "chunk_id", "cell", squared_distance("embedding", "centre").alias("distance")
-    )
-    return Cells(centres.select("cell", "centre"), members)
+    guides = centres = _starting_points(vectors, count, cells)
+    for iteration in range(iterations if count else 0):
+        sums, members, movers = _cell_totals(vectors, centres, guides)
+        if iteration and movers.sum() <= SETTLED_SHARE * count:
+            break
+        guides, centres = centres[members > 0], sums[members > 0] / members[members > 0, None]
+    return Cells(guides, centres)
+
+
+def _starting_points(vectors: DataFrame, count: int, cells: int) -> np.ndarray:
+    """Distinct vectors drawn at random; copies would all start the same cell."""
+    if not count:
+        return np.empty((0, 0))
+    cells = min(cells, MAX_CENTRE_VALUES // vector_width(vectors))
+    drawn = vectors.select("embedding").sample(min((4 * cells + 100) / count, 1.0), SEED).distinct()
+    return unit_rows(to_matrix(drawn.orderBy(F.xxhash64("embedding")).limit(cells).toArrow()[0]))
+
+
+def _cell_totals(
+    vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per centre: the sum and number of its vectors, and how many had another `earlier` one."""
+    shape = (len(centres), centres.shape[1] + 2)
+
+    def subtotals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(shape)
+        for batch in batches:
+            directions = unit_rows(to_matrix(batch["embedding"]))
+            cells = _nearest(directions, centres)
+            moved = cells != _nearest(directions, earlier)
+            np.add.at(table, cells, np.column_stack([directions, np.ones(len(cells)), moved]))
+        places = np.flatnonzero(table)
+        yield pa.record_batch({"place": places, "value": table.flat[places]})
+
+    parts = vectors.select("embedding").mapInArrow(subtotals, "place bigint, value double")
+    places, values = parts.groupBy("place").sum("value").toArrow().columns
+    totals = np.zeros(shape)
+    totals.flat[np.asarray(places)] = values
+    return totals[:, :-2], totals[:, -2], totals[:, -1]
+
+
+def _nearest(directions: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    half_squares = np.square(centres).sum(axis=1) / 2
+    strips = row_slices(len(directions), len(centres))
+    cells = [(directions[strip] @ centres.T - half_squares).argmax(axis=1) for strip in strips]
+    return np.concatenate(cells).astype(np.int32)

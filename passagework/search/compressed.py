@@ -20,7 +20,7 @@ from passagework.sources.tables import Table
 
 # The four levels that best represent a standard normal variable (Max, 1960).
 NORMAL_LEVELS = (-1.510, -0.4528, 0.4528, 1.510)
-MIN_CANDIDATES = 50
+MIN_CANDIDATES = 32
 
 _BIT_OFFSETS = np.array([0, 2, 4, 6], np.uint8)
 
@@ -57,16 +57,14 @@ class CompressedIndex:
         By default the shortlist grows with the root of the index size.
         """
         levels = np.array(self._codes.properties["levels"], np.float32)
-        candidates = candidates or max(MIN_CANDIDATES, isqrt(self.codes().count()) // 2)
+        candidates = candidates or max(MIN_CANDIDATES, isqrt(self.codes().count()) // 8)
 
         def by_code(asked: ArrowColumn, codes: ArrowColumn) -> Scorer:
             return DenseCosine(to_matrix(asked), _decode(codes, levels))
 
-        shortlist = Ranking(max(candidates, k))
-        asked = questions.where(has_direction("embedding")).select(shortlist.question_columns)
+        asked = questions.where(has_direction("embedding"))
         coded = self.codes().withColumnRenamed("code", "embedding")
-        comparison = shortlist.comparison(asked, coded, by_code)
-        listed = shortlist.best(comparison.between(asked, coded, F.array_size("embedding") * 4))
+        listed = Ranking(max(candidates, k)).search_all(asked, coded, by_code)
         confirmed = (
             fetch_hit_columns(listed.select("query_id", "chunk_id"), entries, "embedding")
             .join(asked.select("query_id", F.col("embedding").alias("asked")), "query_id")

@@ -17,14 +17,11 @@ from passagework.search.scorers import dense_cosine, sparse_cosine
 
 def nearest(questions: DataFrame, entries: DataFrame, ranking: Ranking) -> DataFrame:
     """Each question's best entries under the rules of `ranking`."""
-    questions = questions.where(is_searchable(questions)).select(ranking.question_columns)
-    entries = entries.where(is_searchable(entries)).select(ranking.entry_columns)
-    if is_sparse(entries):
-        scorer, question_bytes = sparse_cosine, F.array_size("embedding.indices") * 8
-    else:
-        scorer, question_bytes = dense_cosine, F.array_size("embedding") * 4
-    comparison = ranking.comparison(questions, entries, scorer)
-    return ranking.best(comparison.between(questions, entries, question_bytes))
+    return ranking.search_all(
+        questions.where(is_searchable(questions)),
+        entries.where(is_searchable(entries)),
+        sparse_cosine if is_sparse(entries) else dense_cosine,
+    )
 
 
 def retrieve(questions: DataFrame, entries: DataFrame, k: int = DEFAULT_K) -> DataFrame:

@@ -10,7 +10,9 @@ ArrowColumn = pa.Array | pa.ChunkedArray
 
 
 def to_matrix(vectors: ArrowColumn) -> np.ndarray:
-    """One row per dense vector. There must be some, none null, all of one width."""
+    """One row per dense vector. None may be null, and all must have one width."""
+    if not len(vectors):
+        return np.empty((0, 0), np.float32)
     widths = pc.unique(pc.list_value_length(vectors))
     if len(widths) != 1 or widths.null_count:
         raise ValueError(f"vectors must have one width, got {widths.to_pylist()}")

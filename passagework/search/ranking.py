@@ -9,13 +9,14 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from passagework.functions.vectors import SCORE_DECIMALS
+from passagework.functions.vectors import SCORE_DECIMALS, vector_bytes
 from passagework.operators.relational import top_per_key
 from passagework.search.blocks import Comparison
 from passagework.search.matrices import ArrowColumn, row_slices
@@ -55,6 +56,8 @@ class Ranking:
     def __post_init__(self) -> None:
         if self.k < 1:
             raise ValueError(f"k must be at least 1, got {self.k}")
+        if sum(rule is not None for rule in (self.different, self.up_to, self.one_per)) > 1:
+            raise ValueError("choose at most one of different, up_to and one_per")
         if self.one_per and self.one_per not in self.carry:
             raise ValueError(f"one_per column {self.one_per} must be carried")
 
@@ -64,16 +67,31 @@ class Ranking:
         return ["query_id", *self._shared_columns]
 
     @property
-    def entry_columns(self) -> list[str]:
+    def entry_columns(self) -> list[Column | str]:
         """All that a search reads of the entries."""
-        return list(dict.fromkeys([*self.key, *self.carry, *self._shared_columns]))
+        names = dict.fromkeys([*self.key, *self.carry, *self._shared_columns])
+        return [*names, F.xxhash64("embedding").alias("fingerprint")]
 
-    def comparison(self, questions: DataFrame, entries: DataFrame, scorer: MakeScorer) -> Comparison:
+    @property
+    def useful_copies(self) -> int:
+        """How many copies of a vector can be hits. Up to k may be barred as not `different`."""
+        return 2 * self.k if self.different else self.k
+
+    def search_all(self, questions: DataFrame, entries: DataFrame, scorer: MakeScorer) -> DataFrame:
+        """Score every question against every entry, and return the hits."""
+        questions = questions.select(self.question_columns)
+        entries = entries.select(self.entry_columns)
+        comparison = self.comparison(questions, entries, scorer)
+        return self.best(comparison.between(questions, entries, vector_bytes(questions)))
+
+    def comparison(
+        self, questions: DataFrame, entries: DataFrame, scorer: MakeScorer
+    ) -> Comparison:
         """The block comparison that yields candidates for these tables."""
         returned = [questions.schema["query_id"], *entries.select(*self.key, *self.carry).schema]
         return Comparison(
             lambda asked, held: self.candidates(asked, held, scorer),
-            StructType(returned).toNullable().add("score", "double"),
+            StructType(returned).add("score", "double"),
             ["query_id"],
             self.key,
         )
@@ -84,6 +102,7 @@ class Ranking:
         none = np.empty(0, np.int64)
         found = [self._hits(questions, none, entries, none, np.empty(0))]
         for asked, held in scopes(questions, entries, self.same):
+            held = self._without_surplus_copies(held)
             picks = self._pick(asked, held, scorer(asked["embedding"], held["embedding"]))
             rows, columns, scores = map(np.concatenate, zip(*picks))
             found.append(self._hits(asked, rows, held, columns, scores))
@@ -101,6 +120,22 @@ class Ranking:
     def _shared_columns(self) -> list[str]:
         return ["embedding", *self.same, *filter(None, (self.different, self.up_to))]
 
+    def _without_surplus_copies(self, entries: pa.Table) -> pa.Table:
+        """Leave out the copies of a vector that always lose to k copies with smaller keys.
+
+        They cannot change the result, but every one of them would have to be confirmed.
+        """
+        if len(pc.unique(entries["fingerprint"])) > 0.9 * entries.num_rows:
+            return entries
+        group = self.one_per or self.different
+        copies = entries.select(["fingerprint", *filter(None, (group, self.up_to))]).to_pandas()
+        if self.up_to:
+            return entries.filter(_among_first_available(copies, self.up_to, self.k))
+        if group:
+            per_group = copies.groupby(["fingerprint", group], dropna=False)
+            copies = per_group.head(1 if self.one_per else self.k)
+        return entries.take(copies.groupby("fingerprint").head(self.useful_copies).index.to_numpy())
+
     def _pick(
         self, questions: pa.Table, entries: pa.Table, scorer: Scorer
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -177,6 +212,15 @@ def _codes(asked: ArrowColumn, held: ArrowColumn) -> tuple[np.ndarray, np.ndarra
     )
 
 
+def _among_first_available(copies: pd.DataFrame, since: str, k: int) -> np.ndarray:
+    """False only for copies that come after k copies available `since` as early or earlier."""
+    behind = copies
+    for _ in range(k):
+        earliest = behind.groupby("fingerprint")[since].cummin()
+        behind = behind[behind.assign(earliest=earliest).duplicated(["fingerprint", "earliest"])]
+    return ~copies.index.isin(behind.index)
+
+
 def _at_most_kth_best(scores: np.ndarray, k: int) -> np.ndarray:
     """A close lower bound of each row's k-th best score, from the maxima of column groups."""
     rows, columns = scores.shape

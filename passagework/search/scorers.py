@@ -46,8 +46,8 @@ class DenseCosine:
 class SparseProduct:
     """Inner products of sparse vectors, whose indices may be numbers or words.
 
-    Terms that many entries hold are multiplied as a dense matrix; the others add up their
-    posting lists. As a cosine, entries that share no term score 0; otherwise they do not match.
+    Each term of a question adds up its posting list within the block. As a cosine, entries that
+    share no term score 0; otherwise they do not match.
     """
 
     error = 0.0
@@ -55,40 +55,31 @@ class SparseProduct:
     def __init__(self, questions: ArrowColumn, entries: ArrowColumn, cosine: bool = False) -> None:
         asked = pc.unique(pc.list_flatten(pc.struct_field(questions, "indices")))
         self._cosine, self._entry_count = cosine, len(entries)
-        self._asker, self._term, self._weight = _coordinates(questions, asked, cosine)
-        holder, term, value = _coordinates(entries, asked, cosine)
-
-        self._is_common = np.bincount(term, minlength=len(asked)) > len(entries) / 4
-        self._dense_row = np.cumsum(self._is_common) - 1
-        self._dense = np.zeros((self._is_common.sum(), len(entries)))
-        common = self._is_common[term]
-        self._dense[self._dense_row[term[common]], holder[common]] = value[common]
-
-        postings = np.flatnonzero(~common)[np.argsort(term[~common])]
-        self._holder, self._value = holder[postings], value[postings]
-        self._first_posting = np.searchsorted(term[postings], np.arange(len(asked) + 1))
+        self._askers, self._terms, self._weights = _coordinates(questions, asked, cosine)
+        holders, terms, values = _coordinates(entries, asked, cosine)
+        by_term = np.asarray(pc.sort_indices(terms))
+        ends = np.cumsum(np.bincount(terms, minlength=len(asked)))
+        self._postings = [self._posting(holders[p], values[p]) for p in np.split(by_term, ends)]
 
     def score(self, strip: slice) -> tuple[np.ndarray, Refine]:
         """See `Scorer`."""
-        span = slice(*np.searchsorted(self._asker, [strip.start, strip.stop]))
-        asker, term, weight = self._asker[span] - strip.start, self._term[span], self._weight[span]
-        common = self._is_common[term]
-
-        used, column = np.unique(self._dense_row[term[common]], return_inverse=True)
-        weights = np.zeros((strip.stop - strip.start, len(used)))
-        weights[asker[common], column] = weight[common]
-        scores = weights @ self._dense[used]
-
-        starts = self._first_posting[term]
-        sizes = self._first_posting[term + 1] - starts
-        postings = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        cells = np.repeat(asker * self._entry_count, sizes) + self._holder[postings]
-        np.add.at(scores.reshape(-1), cells, np.repeat(weight, sizes) * self._value[postings])
-
+        span = slice(*np.searchsorted(self._askers, [strip.start, strip.stop]))
+        scores = np.zeros((strip.stop - strip.start, self._entry_count))
+        for asker, term, weight in zip(self._askers[span], self._terms[span], self._weights[span]):
+            holders, values = self._postings[term]
+            scores[asker - strip.start][holders] += weight * values
         if not self._cosine:
             np.putmask(scores, scores == 0, -np.inf)
         return scores, lambda chosen: scores[:, chosen]
 
+    def _posting(
+        self, holders: np.ndarray, values: np.ndarray
+    ) -> tuple[np.ndarray | slice, np.ndarray]:
+        """For a term that many entries hold, adding a whole row beats scattering its values."""
+        if len(holders) < self._entry_count / 4:
+            return holders, values
+        return slice(None), np.bincount(holders, values, self._entry_count)
+
 
 def dense_cosine(questions: ArrowColumn, entries: ArrowColumn) -> Scorer:
     """The cosine of dense vectors."""

@@ -46,7 +46,9 @@ class VectorIndex:
     Every change is one commit, so a failed build or sync leaves the index as it was.
     """
 
-    def __init__(self, spark: SparkSession, path: str, embedder: Embedder = DEFAULT_EMBEDDER) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, embedder: Embedder = DEFAULT_EMBEDDER
+    ) -> None:
         self.table = KeyedTable(spark, path, "chunk_id")
         self.embedder = embedder
 
@@ -129,7 +131,7 @@ class VectorIndex:
         self._merge(newer, **properties)
 
     def apply_changes(self, feed: DataFrame) -> None:
-        """Apply feed rows in any order. Deleted keys are remembered, so nothing late revives them."""
+        """Apply feed rows in any order. Deletes are remembered, so nothing late revives a key."""
         self._merge(self._newer_than_stored(final_changes(feed), feed, "commit_version"))
 
     def switch_model(self, embedder: Embedder) -> VectorIndex:
@@ -144,10 +146,10 @@ class VectorIndex:
         self._check_model()
         return embed(questions, self.embedder, "query")
 
-    def search(self, questions: DataFrame, k: int = DEFAULT_K, carry: Sequence[str] = ()) -> DataFrame:
-        """The k nearest entries for each `query_id` and `query`, with short `carry` columns."""
+    def search(self, questions: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+        """The k nearest entries for each `query_id` and `query`."""
         embedded = self.embed_questions(questions.select("query_id", "query")).drop("query")
-        return nearest(materialize(embedded), self.entries(), Ranking(k, carry=tuple(carry)))
+        return nearest(materialize(embedded), self.entries(), Ranking(k))
 
     def similarity_search(
         self, query: str, columns: Sequence[str] = ("source", "content"), num_results: int = 3
@@ -171,7 +173,8 @@ class VectorIndex:
     def _newer_than_stored(self, rows: DataFrame, batch: DataFrame, order: str) -> DataFrame:
         self._check_model()
         stored = narrow_to_keys(self.table.read_with_deleted(), batch, "chunk_id")
-        compared = rows.join(stored.select("chunk_id", F.col(order).alias("stored")), "chunk_id", "left")
+        versions = stored.select("chunk_id", F.col(order).alias("stored"))
+        compared = rows.join(versions, "chunk_id", "left")
         return compared.where(F.col("stored").isNull() | (F.col(order) > F.col("stored")))
 
     def _merge(self, rows: DataFrame, **properties: Any) -> None:
@@ -179,7 +182,8 @@ class VectorIndex:
 
     def _to_entries(self, rows: DataFrame) -> DataFrame:
         defaults = {"commit_version": F.lit(None).cast("bigint"), DELETED: F.lit(False)}
-        rows = rows.withColumns({c: value for c, value in defaults.items() if c not in rows.columns})
+        absent = {name: value for name, value in defaults.items() if name not in rows.columns}
+        rows = rows.withColumns(absent)
         content = F.when(~F.col(DELETED), F.col("content"))
         described = rows.select(
             "chunk_id",

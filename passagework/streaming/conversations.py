@@ -80,7 +80,8 @@ class ConversationStates:
         cleared = touched.where("cleared")
         earliest_clear = cleared.agg(F.unix_micros(F.min("last_clear.sent_at"))).first()[0]
         since = F.timestamp_micros(F.lit(earliest_clear))
-        logged = narrow_to_keys(self._calls.read().where(F.col("sent_at") >= since), cleared, "conv_id")
+        recent = self._calls.read().where(F.col("sent_at") >= since)
+        logged = narrow_to_keys(recent, cleared, "conv_id")
         calls = new_calls.withColumn("is_new", F.lit(True)).unionByName(
             logged.withColumn("is_new", F.lit(False))
         )

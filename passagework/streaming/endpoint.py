@@ -19,7 +19,9 @@ def start_hourly_health(events: DataFrame, hours: KeyedTable, progress: Progress
     return progress.start_upserts(hourly_health(_distinct_calls(events)), hours)
 
 
-def start_activity_slots(events: DataFrame, slots: KeyedTable, progress: Progress) -> StreamingQuery:
+def start_activity_slots(
+    events: DataFrame, slots: KeyedTable, progress: Progress
+) -> StreamingQuery:
     """Keep the input of `busy_periods` in a table keyed by `slot`.
 
     Storing slots instead of periods lets a late call merge two periods without any retraction.

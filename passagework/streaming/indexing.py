@@ -40,4 +40,4 @@ def start_standing_questions(
         once_each = rivals.repartition("query_id").groupBy("query_id", "chunk_id")
         hits.replace(ranking.best(once_each.agg(F.max("score").alias("score"))))
 
-    return progress.start(entries.select(ranking.entry_columns), update)
+    return progress.start(entries.select("chunk_id", "model_id", "embedding"), update)

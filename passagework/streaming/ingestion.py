@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from passagework.functions.chunking import CURRENT_SETTINGS, ChunkSettings
 from passagework.operators.documents import chunk_files, earliest_deliveries
-from passagework.operators.relational import without_keys
+from passagework.operators.relational import narrow_to_keys
 from passagework.sources.datasets import CHUNK_SCHEMA
 from passagework.sources.tables import Table
+from passagework.sources.workspace import materialize
 from passagework.streaming.batches import Batch, Progress
 
 DEFAULT_INTERVAL = "5 minutes"
@@ -42,10 +44,18 @@ class Ingestion:
         return Progress(self._offsets, every).start(files, self._ingest)
 
     def _ingest(self, batch: Batch) -> None:
-        files = earliest_deliveries(self._unseen(batch.rows))
+        paths = batch.rows.select("path")
+        seen = self._wordless.read().union(self.chunks.read().select("source"))
+        fresh = materialize(_only_in(paths, narrow_to_keys(seen, paths, "path")))
+        if fresh.isEmpty():
+            return
+        before = self.chunks.latest().number
+        files = earliest_deliveries(batch.rows).join(fresh, "path")
         self.chunks.append(chunk_files(files, self.settings))
-        self._wordless.append(self._unseen(batch.rows.select("path")).distinct())
+        self._wordless.append(_only_in(fresh, self.chunks.appended_since(before).select("source")))
 
-    def _unseen(self, files: DataFrame) -> DataFrame:
-        seen = self._wordless.read().union(self.chunks.read().select("source"))
-        return without_keys(files, seen, "path")
+
+def _only_in(paths: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct `paths` that `others` lacks. Unlike a join, it collapses hot paths early."""
+    both = paths.withColumn("other", F.lit(False)).union(others.withColumn("other", F.lit(True)))
+    return both.groupBy("path").agg(F.max("other").alias("other")).where("NOT other").drop("other")

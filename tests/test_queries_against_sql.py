@@ -97,3 +97,9 @@ each_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__
 @each_query
 def test_on_sample_tables(spark, sample_dir, query):
     assert_matches_sql(query(spark, sample_dir), SQL_OF[query], sample_dir)
+
+
+@each_query
+@pytest.mark.usefixtures("as_if_large")
+def test_on_awkward_tables(spark, awkward_dir, query):
+    assert_matches_sql(query(spark, awkward_dir), SQL_OF[query], awkward_dir)
