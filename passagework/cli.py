@@ -109,6 +109,7 @@ def _application(spark: SparkSession, options: Namespace) -> Application:
         settings=ChunkSettings(options.chunk_size, options.overlap),
         k=options.k,
         chunk_table_name=options.table,
+        approximate=options.approximate,
         **_models(options),
     )
 
@@ -166,6 +167,7 @@ def _application_options(parser: ArgumentParser) -> None:
     parser.add_argument("--chunk-size", type=int, default=CURRENT_SETTINGS.size, help="in words")
     parser.add_argument("--overlap", type=int, default=CURRENT_SETTINGS.overlap, help="in words")
     parser.add_argument("-k", type=int, default=DEFAULT_K, help="passages per question")
+    parser.add_argument("--approximate", action="store_true", help="keep and use a cell index")
 
 
 def _query_options(parser: ArgumentParser) -> None:

@@ -21,7 +21,8 @@ def quality_by_k(
     A chunk is relevant if any rater said so. One search to the largest k serves all of them.
     """
     relevant = labels.where(F.col("relevant") == 1).select("query_id", "chunk_id").distinct()
-    hits = nearest(questions.join(relevant, "query_id", "left_semi"), entries, Ranking(max(ks)))
+    asked = questions.join(relevant.select("query_id").distinct(), "query_id")
+    hits = nearest(asked, entries, Ranking(max(ks)))
     judged = (
         relevant.join(hits, ["query_id", "chunk_id"], "left")
         .groupBy("query_id")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagework.functions.vectors import has_direction
-from passagework.search.cell_index import DEFAULT_PROBES, CellIndex, CellSearch
+from passagework.search.cell_index import CellIndex
 from passagework.search.exact import nearest
 from passagework.search.ranking import DEFAULT_K, Ranking
 
@@ -16,68 +18,49 @@ from passagework.search.ranking import DEFAULT_K, Ranking
 def effort_curve(
     index: CellIndex,
     questions: DataFrame,
-    probes: Sequence[int] = (2, 8, DEFAULT_PROBES),
+    cell_shares: Sequence[float] = (0.02, 0.06, 0.18),
     k: int = DEFAULT_K,
 ) -> DataFrame:
-    """One row per effort: each of the growing `probes`, and last a search of every cell.
+    """One row per effort: a search of each of the growing `cell_shares`, and last of all cells.
 
-    `scanned_share` is the share of question-entry pairs compared; `recall` is the share of the
-    exact hits that were matched by a hit at least as good as the last of them. The cells are
-    searched once, for the largest number of probes; smaller efforts use the nearest visits.
+    `scanned_share` is the share of question-entry pairs compared. `recall` counts the hits that
+    are at least as good as their question's last exact hit, as a share of the exact hits.
     """
-    search = CellSearch(index, Ranking(k))
-    visits = search.visits(questions, max(probes))
-    efforts = [F.col("probe") < limit for limit in probes]
-    found = _found(search, visits, nearest(questions, index.entries(), Ranking(k)), efforts)
-    scanned = _scanned(search, visits, _all_pairs(questions, index.entries()), efforts)
+    search, full = index.open(Ranking(k)), len(cell_shares) + 1
+    probes = F.lit([ceil(share * len(search.map.centres)) for share in cell_shares])
+    attempts = questions.select("*", F.posexplode(probes).alias("position", "probes"))
+    attempt = F.struct("query_id", (F.col("position") + 1).alias("effort"))
+    routed = search.route(attempts.withColumn("query_id", attempt), F.col("probes"))
 
-    totals = found.unionByName(scanned, allowMissingColumns=True)
-    exact_hits, pairs = F.sum("exact_hits"), F.sum("pairs")
-    amounts = [(F.sum(f"scanned_{i}"), F.sum(f"found_{i}")) for i in range(len(efforts))]
-    rows = [
-        F.struct(
-            F.lit(effort).alias("effort"),
-            F.zeroifnull(exact_hits).alias("exact_hits"),
-            F.try_divide(compared, pairs).alias("scanned_share"),
-            F.try_divide(matched, exact_hits).alias("recall"),
-        )
-        for effort, (compared, matched) in enumerate([*amounts, (pairs, exact_hits)], start=1)
+    exact = nearest(questions, index.entries(), Ranking(k))
+    hits = search.hits(routed).select("query_id.*", "score")
+    amounts = [
+        _good_hits(hits.union(exact.select("query_id", F.lit(full), "score")), full),
+        routed.select("query_id.effort", F.explode("route.entries").alias("pairs")),
+        _all_pairs(questions, index.entries()).withColumn("effort", F.lit(full)),
     ]
-    return totals.agg(F.array(*rows).alias("curve")).select(F.inline("curve"))
 
+    def total(amount: str, effort: int) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("effort") == effort, F.col(amount))))
 
-def _found(
-    search: CellSearch, visits: DataFrame, exact: DataFrame, efforts: Sequence[Column]
-) -> DataFrame:
-    """Per question, its `exact_hits` and how many of them each effort matches."""
-    by_visit = search.candidates(visits.withColumn("query_id", F.struct("query_id", "probe")))
-    targets = exact.groupBy("query_id").agg(
-        F.count("*").alias("exact_hits"), F.min("score").alias("last_score")
-    )
-    is_good = F.col("score") >= F.col("last_score")
-    matched = [
-        F.least(F.count_if(effort & is_good), "exact_hits").alias(f"found_{i}")
-        for i, effort in enumerate(efforts)
-    ]
-    return (
-        targets.join(by_visit.select("query_id.*", "score"), "query_id", "left")
-        .groupBy("query_id", "exact_hits")
-        .agg(*matched)
-    )
+    def point(effort: int) -> Column:
+        return F.struct(
+            F.lit(effort).alias("effort"),
+            total("good", full).alias("exact_hits"),
+            F.try_divide(total("pairs", effort), total("pairs", full)).alias("scanned_share"),
+            F.try_divide(total("good", effort), total("good", full)).alias("recall"),
+        )
 
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), amounts)
+    curve = F.array(*map(point, range(1, full + 1)))
+    return stacked.agg(curve.alias("curve")).select(F.inline("curve"))
 
-def _scanned(
-    search: CellSearch, visits: DataFrame, all_pairs: DataFrame, efforts: Sequence[Column]
-) -> DataFrame:
-    """Rows whose sums are all `pairs` and the pairs that each effort compares."""
-    sizes = visits.sparkSession.createDataFrame(
-        search.directory[["model_id", "cell", "entries"]], "model_id string, cell int, entries long"
-    )
-    compared = [
-        F.when(effort, F.col("entries")).alias(f"scanned_{i}") for i, effort in enumerate(efforts)
-    ]
-    visited = visits.join(F.broadcast(sizes), ["model_id", "cell"]).select(compared)
-    return visited.unionByName(all_pairs, allowMissingColumns=True)
+
+def _good_hits(hits: DataFrame, exact_effort: int) -> DataFrame:
+    """Each hit's `effort`, and as `good` whether it matches its question's last exact hit."""
+    exact_score = F.when(F.col("effort") == exact_effort, F.col("score"))
+    last_exact = F.min(exact_score).over(Window.partitionBy("query_id"))
+    return hits.select("effort", (F.col("score") >= last_exact).cast("int").alias("good"))
 
 
 def _all_pairs(questions: DataFrame, entries: DataFrame) -> DataFrame:

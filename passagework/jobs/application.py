@@ -9,7 +9,8 @@ from passagework.jobs.refresh import refresh
 from passagework.jobs.serving import answer_questions, serve_requests
 from passagework.models.embedders import DEFAULT_EMBEDDER, Embedder
 from passagework.operators.answering import Answerer
-from passagework.operators.generation import Generation
+from passagework.operators.generation import DEFAULT_GENERATION, Generation
+from passagework.search.cell_index import CellIndex
 from passagework.search.ranking import DEFAULT_K
 from passagework.search.vector_index import VectorIndex
 from passagework.sources.tables import Table
@@ -20,7 +21,8 @@ class Application:
     """The tables of one installation, below an `output` folder.
 
     Each stage reads what the stage before has stored, and does only what is still undone. With
-    `chunk_table_name`, the chunk table can also be read from the catalog.
+    `chunk_table_name`, the chunk table can also be read from the catalog. `approximate` keeps
+    a cell index too and answers through it, which large corpora with dense vectors call for.
     """
 
     def __init__(
@@ -31,14 +33,16 @@ class Application:
         *,
         settings: ChunkSettings = CURRENT_SETTINGS,
         embedder: Embedder = DEFAULT_EMBEDDER,
-        generation: Generation | None = None,
+        generation: Generation = DEFAULT_GENERATION,
         k: int = DEFAULT_K,
         chunk_table_name: str | None = None,
+        approximate: bool = False,
     ) -> None:
         self.chunks = Table(spark, f"{output}/chunks", chunk_table_name)
         self.ingestion = Ingestion(self.chunks, progress or f"{output}/progress", settings)
         self.index = VectorIndex(spark, f"{output}/index", embedder)
-        self.answerer = Answerer(self.index, generation or Generation(), k)
+        self.cells = CellIndex(spark, f"{output}/cells") if approximate else None
+        self.answerer = Answerer(self.index, generation, k, self.cells)
         self.answers = Table(spark, f"{output}/answers")
         self.responses = Table(spark, f"{output}/responses")
         self.quarantine = Table(spark, f"{output}/quarantine")
@@ -46,6 +50,8 @@ class Application:
     def refresh(self, files: DataFrame) -> None:
         """Ingest the new files of a stream and index their chunks."""
         refresh(files, self.ingestion, self.index)
+        if self.cells:
+            self.cells.follow(self.index.table)
 
     def answer(self, questions: DataFrame) -> None:
         """Store an answer for each new question. Fails unless the index is ready."""

@@ -10,12 +10,8 @@ from pyspark.sql import functions as F
 from passagework.functions.text import strip
 from passagework.operators.answering import Answerer, result_or_error
 from passagework.operators.chat import calls, event_order, is_clear, shown_reply
-from passagework.operators.relational import (
-    KeyProfile,
-    join_lookup,
-    profile_key,
-    with_preceding_total,
-)
+from passagework.operators.ordered_groups import OrderedGroups
+from passagework.operators.relational import KeyProfile, join_lookup, profile_key
 from passagework.sources.tables import Table
 from passagework.sources.workspace import materialize
 
@@ -97,11 +93,7 @@ def _number_after(older: DataFrame, turns: DataFrame) -> DataFrame:
     # One row without a place comes first in its conversation and weighs as much as was used up.
     used_up = older.groupBy("conv_id").agg((F.max("turn") + 1).alias("weight"))
     weighted = turns.withColumns({"weight": F.lit(1), "is_answer": F.col("role") == "assistant"})
-    numbered = with_preceding_total(
-        weighted.unionByName(used_up, allowMissingColumns=True),
-        group="conv_id",
-        order=["sent_at", "event_id", "is_answer"],
-        weight="weight",
-        name="turn",
-    )
+    rows = weighted.unionByName(used_up, allowMissingColumns=True)
+    conversations = OrderedGroups.of(rows, "conv_id", ["sent_at", "event_id", "is_answer"])
+    numbered = conversations.with_total_before("turn", F.col("weight")).rows()
     return numbered.dropna(subset="event_id").drop("weight", "is_answer")

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from passagework.functions.text import distinct_tokens
 from passagework.functions.vectors import DENSE_TYPE, dot, per_dimension, unit, vector_width
 from passagework.models.tokens import token_set
+from passagework.operators.relational import top_per_key
 from passagework.search.matrices import to_matrix, unit_rows
 from passagework.sources.tables import Table
 
 # The model travels to every task, so its vocabulary holds no more numbers than this (64 MB).
 MAX_MODEL_VALUES = 1 << 24
+TOKENS_PER_SHELF = 512
 
 
 class TokenEmbedder:
@@ -73,6 +75,9 @@ def train_token_embedder(examples: DataFrame, table: Table, model_id: str) -> To
         .withColumn("worth", texts * F.col("weight"))
         .select("token", "worth", vector.cast(DENSE_TYPE).alias("vector"))
     )
-    kept = vocabulary.orderBy(F.desc("worth"), "token").limit(MAX_MODEL_VALUES // width)
-    table.replace(kept, model_id=model_id, width=width)
+    # Equal quotas for random shelves keep nearly the same tokens as sorting them all in one task.
+    shelves = MAX_MODEL_VALUES // width // TOKENS_PER_SHELF
+    shelved = vocabulary.withColumn("shelf", F.pmod(F.xxhash64("token"), F.lit(shelves)))
+    kept = top_per_key(shelved, ["shelf"], F.desc("worth"), "token", n=TOKENS_PER_SHELF)
+    table.replace(kept.select("token", "vector"), model_id=model_id, width=width)
     return TokenEmbedder.load(table)

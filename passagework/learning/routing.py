@@ -1,7 +1,7 @@
-"""Predicting a question's folder: the one whose mean passage vector lies nearest.
+"""Predicting a question's folder by a vote of its nearest passages.
 
-The model is a table with one vector per folder. It takes one aggregation to train, and predicting
-is an ordinary search, so neither the number of entries nor that of folders limits it.
+A folder may hold many unrelated subjects, which no single direction or linear boundary captures.
+The stored model is therefore a cell index of the passages, which grows with them.
 """
 
 from __future__ import annotations
@@ -10,25 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.text import folder_of
-from passagework.functions.vectors import has_direction, per_dimension, unit, vector_width
-from passagework.search.exact import nearest
-from passagework.search.ranking import Ranking
+from passagework.operators.relational import first_per_key
+from passagework.search.cell_index import CellIndex
 
+VOTERS = 10
+# A passage's vote grows by a factor of e for each this much of cosine.
+VOTE_SCALE = 0.1
 
-def train_router(entries: DataFrame) -> DataFrame:
-    """Per `model_id` and `folder`, the mean of its entries' unit vectors as `embedding`."""
-    usable = entries.where(has_direction("embedding"))
-    return (
-        usable.withColumn("direction", unit("embedding"))
-        .groupBy("model_id", folder_of("chunk_id").alias("folder"))
-        .agg(per_dimension("avg", "direction", vector_width(usable)).alias("embedding"))
-    )
 
-
-def route(questions: DataFrame, router: DataFrame) -> DataFrame:
-    """`query_id` and `predicted_folder` of each question with a usable vector."""
-    hits = nearest(questions, router, Ranking(k=1, key=("folder",)))
-    return hits.select("query_id", F.col("folder").alias("predicted_folder"))
+def route(questions: DataFrame, passages: CellIndex) -> DataFrame:
+    """`query_id` and `predicted_folder` of each question that matches any passage."""
+    votes = (
+        passages.search(questions, VOTERS)
+        .groupBy("query_id", folder_of("chunk_id").alias("predicted_folder"))
+        .agg(F.sum(F.exp(F.col("score") / VOTE_SCALE)).alias("votes"))
+    )
+    return first_per_key(votes, ["query_id"], F.desc("votes"), "predicted_folder").drop("votes")
 
 
 def judge_routes(routes: DataFrame, labels: DataFrame) -> DataFrame:

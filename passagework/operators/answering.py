@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.formatting import distinct_sources
 from passagework.functions.payloads import EXCEPTION_TEXT
-from passagework.operators.generation import Generation
+from passagework.operators.generation import DEFAULT_GENERATION, Generation
 from passagework.operators.passages import fetch_hit_columns, with_passages
 from passagework.operators.relational import join_lookup
+from passagework.search.cell_index import CellIndex
 from passagework.search.exact import nearest
 from passagework.search.ranking import DEFAULT_K, Ranking
 from passagework.search.vector_index import VectorIndex
@@ -24,12 +25,14 @@ class Answerer:
     """Answers the `query` column of any table from an index.
 
     Each distinct text is searched for and answered once. That saves model calls, and equal
-    questions get equal answers even from a generator that samples.
+    questions get equal answers even from a generator that samples. The search is exact, unless
+    `cells` that follow the index are given.
     """
 
     index: VectorIndex
-    generation: Generation = field(default_factory=Generation)
+    generation: Generation = DEFAULT_GENERATION
     k: int = DEFAULT_K
+    cells: CellIndex | None = None
 
     def retrieve(self, questions: DataFrame) -> DataFrame:
         """Each distinct non-null `query` with its `passages`.
@@ -40,8 +43,11 @@ class Answerer:
         keyed = texts.withColumn("query_id", F.unhex(F.sha2("query", 256)))
         asked = materialize(self.index.embed_questions(keyed))
         entries = self.index.entries()
-        hits = nearest(asked, entries, Ranking(self.k))
-        fetched = fetch_hit_columns(hits, entries, "source", "content")
+        if self.cells:
+            hits = self.cells.search(asked, self.k)
+        else:
+            hits = nearest(asked, entries, Ranking(self.k))
+        fetched = fetch_hit_columns(hits, entries, "source", "content").dropna(subset="content")
         found = with_passages(asked, fetched, "chunk_id", "source", "content", "score")
         return found.select("query", "passages")
 

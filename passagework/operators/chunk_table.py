@@ -6,17 +6,13 @@ document again repeats its keys, and leaves trailing chunks behind if it has bec
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.chunking import CURRENT_SETTINGS, ChunkSettings, chunk_id
 from passagework.functions.text import content_hash, passage_words
-from passagework.operators.relational import (
-    first_per_key,
-    join_lookup,
-    profile_key,
-    with_preceding_total,
-)
+from passagework.operators.ordered_groups import OrderedGroups
+from passagework.operators.relational import first_per_key, join_lookup, profile_key
 
 
 def current_chunks(chunks: DataFrame) -> DataFrame:
@@ -25,11 +21,12 @@ def current_chunks(chunks: DataFrame) -> DataFrame:
 
 
 def newest_loads(chunks: DataFrame) -> DataFrame:
-    """Each source's newest load, repeated rows once."""
-    newest = chunks.groupBy("source").agg(F.max("ingested_at").alias("newest"))
-    skew = profile_key(chunks, "source")
-    dated = join_lookup(current_chunks(chunks), newest, "source", ["chunk_id"], "inner", skew)
-    return dated.where(F.col("ingested_at") == F.col("newest")).select(chunks.columns)
+    """Each source's newest load, repeated rows once. The texts are shuffled only once."""
+    keys = chunks.groupBy("source", "chunk_id").agg(F.max("ingested_at").alias("last_loaded"))
+    newest = keys.groupBy("source").agg(F.max("last_loaded").alias("newest"))
+    dated = join_lookup(keys, newest, "source", ["chunk_id"], profile=profile_key(chunks, "source"))
+    kept = dated.where(F.col("last_loaded") == F.col("newest")).select("chunk_id")
+    return current_chunks(chunks).join(kept, "chunk_id")
 
 
 def preview_recent(chunks: DataFrame, n: int = 20, width: int = 120) -> DataFrame:
@@ -102,11 +99,7 @@ def audit_keys(chunks: DataFrame) -> DataFrame:
 
 
 def version_history(chunks: DataFrame, feed: DataFrame) -> DataFrame:
-    """What each key said from when until when: its loads first, then its changes.
-
-    After repeats are removed, a key has at most one step per ingest run and commit. Its window
-    is therefore bounded by the schedule, however many rows carry the key.
-    """
+    """What each key said from when until when: its loads first, then its changes."""
     loads = hashed(chunks).select("chunk_id", F.col("ingested_at").alias("time"), "content_hash")
     changes = feed.select(
         "chunk_id",
@@ -115,17 +108,22 @@ def version_history(chunks: DataFrame, feed: DataFrame) -> DataFrame:
         F.when(F.col("change_type") != "delete", content_hash("content")).alias("content_hash"),
     )
     steps = loads.unionByName(changes, allowMissingColumns=True).distinct()
-    in_order = Window.partitionBy("chunk_id").orderBy(F.asc_nulls_first("commit_version"), "time")
-    turning_points = steps.withColumn("before", F.lag("content_hash").over(in_order)).where(
-        ~F.col("content_hash").eqNullSafe(F.col("before"))
+    has_text = F.col("content_hash").isNotNull()
+    turning_points = (
+        OrderedGroups.of(steps, "chunk_id", ["commit_version", "time"])
+        .with_previous("before", "content_hash")
+        .where(~F.col("content_hash").eqNullSafe(F.col("before")))
+        .with_total_before("earlier_versions", has_text.cast("int"))
+        .with_next("valid_to", "time")
+        .rows()
     )
-    return turning_points.select(
+    return turning_points.where(has_text).select(
         "chunk_id",
-        F.count("content_hash").over(in_order).cast("int").alias("version"),
+        (F.col("earlier_versions") + 1).cast("int").alias("version"),
         "content_hash",
         F.col("time").alias("valid_from"),
-        F.lead("time").over(in_order).alias("valid_to"),
-    ).dropna(subset="content_hash")
+        "valid_to",
+    )
 
 
 def rechunk(
@@ -188,4 +186,5 @@ def _place_words(loads: DataFrame, stored_overlap: Column) -> DataFrame:
         .where(F.col("length") > 0)
         .drop("follows", "overlap", "words")
     )
-    return with_preceding_total(sized, "source", ["position"], "length", "start")
+    documents = OrderedGroups.of(sized, "source", ["position"])
+    return documents.with_total_before("start", F.col("length")).rows()

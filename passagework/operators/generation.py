@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from passagework.models.generators import ExtractiveGenerator, Generator, Prompt
 class Generation:
     """A generator and how to call it. `concurrency` is the calls in flight per task."""
 
-    generator: Generator = field(default_factory=ExtractiveGenerator)
+    generator: Generator
     template: str = GROUNDING_PROMPT
     max_tokens: int = 512
     temperature: float = 0.1
@@ -52,6 +52,9 @@ class Generation:
         return _storable(result), None
 
 
+DEFAULT_GENERATION = Generation(ExtractiveGenerator())
+
+
 def _storable(text: str) -> str:
     """Replace lone surrogates, which decoded JSON may hold but UTF-8 cannot."""
     return text.encode(errors="replace").decode()

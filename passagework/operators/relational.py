@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagework.session import shuffle_partitions
-from passagework.sources.workspace import materialize
 
 # At most this many 8-byte key hashes are broadcast to thin out a scan.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -94,36 +93,3 @@ def narrow_to_keys(
 def without_keys(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """The stored or cached `rows` whose key is not in `table`, which may be far larger."""
     return rows.join(narrow_to_keys(table.select(key), rows, key).distinct(), key, "left_anti")
-
-
-def with_preceding_total(
-    rows: DataFrame, group: str, order: Sequence[str], weight: str, name: str
-) -> DataFrame:
-    """Add the sum of `weight` over the earlier rows of each row's group, 0 for the first.
-
-    A window would put a whole group into one task. Here the rows are cut into equal ranges of
-    the sort order, and a group that spans several ranges carries its subtotals forward.
-    `order` must tell the rows of a group apart.
-    """
-    partitions = shuffle_partitions(rows.sparkSession)
-    ranges = rows.repartitionByRange(partitions, group, *order)
-    ranged = materialize(ranges.withColumn("_range", F.spark_partition_id()))
-
-    def preceding(value: str, partition: Sequence[str], by: Sequence[str]) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(*by)
-        return F.sum(value).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-
-    # Only one group can reach into a range from the range before: at most one row per range.
-    carried = (
-        ranged.groupBy(group, "_range")
-        .agg(F.sum(weight).alias("_subtotal"))
-        .select(group, "_range", preceding("_subtotal", [group], ["_range"]).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
-    )
-    within_range = preceding(weight, [group, "_range"], order)
-    return (
-        ranged.join(F.broadcast(carried), [group, "_range"], "left")
-        .repartitionById(partitions, "_range")
-        .withColumn(name, F.coalesce("_carried", F.lit(0)) + F.coalesce(within_range, F.lit(0)))
-        .drop("_range", "_carried")
-    )

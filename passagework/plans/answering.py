@@ -1,6 +1,6 @@
 """Queries that turn questions into prompts and answers.
 
-They run the offline models: hashed words as vectors, and the best-matching sentence as answer.
+By default they run offline: hashed words as vectors, and the best-matching sentence as answer.
 """
 
 from __future__ import annotations
@@ -17,15 +17,16 @@ from passagework.functions.formatting import (
     render_prompt,
 )
 from passagework.jobs.application import Application
-from passagework.jobs.serving import answer_questions, generate_resumably
+from passagework.jobs.serving import generate_resumably
+from passagework.models.embedders import DEFAULT_EMBEDDER, Embedder
 from passagework.models.generators import ExtractiveGenerator
 from passagework.operators import passages
 from passagework.operators.answering import Answerer, result_or_error, revise_answers, sources_used
-from passagework.operators.generation import Generation
+from passagework.operators.generation import DEFAULT_GENERATION, Generation
 from passagework.operators.relational import join_lookup
-from passagework.plans.common import asked_questions, corpus_index, stored_vectors
+from passagework.plans.common import asked_questions, corpus_index, listed_answers, stored_vectors
 from passagework.search.exact import nearest, retrieve
-from passagework.search.ranking import Ranking
+from passagework.search.ranking import DEFAULT_K, Ranking
 from passagework.sources.datasets import Dataset
 from passagework.sources.tables import Table
 from passagework.sources.workspace import work_folder
@@ -34,20 +35,20 @@ LIMITED_GENERATION = Generation(ExtractiveGenerator(context_words=2800))
 
 
 def answer_with_sources(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    embedder: Embedder = DEFAULT_EMBEDDER,
+    generation: Generation = DEFAULT_GENERATION,
+    k: int = DEFAULT_K,
 ) -> DataFrame:
-    """Answer every question from four passages, store the answers, and list what they rest on."""
+    """Answer every question from k passages, store the answers, and list what they rest on."""
     data = Dataset(spark, data_dir)
     folder = work_folder(spark, work_dir)
-    answers = Table(spark, f"{folder}/answers")
-    answer_questions(data.table("questions"), Answerer(corpus_index(data, folder)), answers)
-    return answers.read().select(
-        "query_id",
-        "query",
-        "result",
-        one_per_line(F.col("passages.chunk_id")).alias("chunk_ids"),
-        one_per_line(sources_used()).alias("sources"),
-    )
+    app = Application(spark, folder, embedder=embedder, generation=generation, k=k)
+    app.index.build(data.table("doc_chunks"))
+    app.answer(data.table("questions"))
+    return listed_answers(app.answers.read())
 
 
 def files_to_answers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from passagework.functions.binding import fields_of
 from passagework.functions.vectors import has_direction
 from passagework.operators.chunk_table import final_changes
 from passagework.plans.common import HOSTED_MODEL_ID, midnight, stored_vectors
-from passagework.search.cell_index import DEFAULT_PROBES, CellIndex
+from passagework.search.cell_index import CellIndex
 from passagework.search.clustering import train_cells
 from passagework.search.compressed import CompressedIndex
 from passagework.sources.datasets import Dataset
@@ -26,11 +26,15 @@ FIRST_BUILD_TIME = midnight(2025, 3, 1)
 
 
 def retrieve_indexed(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, probes: int = DEFAULT_PROBES
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, probes: int | None = None
 ) -> DataFrame:
-    """Four near entries per question, from the `probes` nearest cells of a stored index."""
+    """Four near entries per question, from the `probes` nearest cells of a stored index.
+
+    By default, that many are visited as a trial shows to find 96% of the exact hits.
+    """
     questions, entries = stored_vectors(Dataset(spark, data_dir))
-    return _cell_index(spark, work_dir).build(entries).search(questions, probes=probes)
+    index = CellIndex(spark, f"{work_folder(spark, work_dir)}/cell_index", probes)
+    return index.build(entries).search(questions)
 
 
 def update_search_index(

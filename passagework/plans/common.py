@@ -7,8 +7,10 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from passagework.functions.formatting import one_per_line
 from passagework.functions.vectors import slot_list
 from passagework.models.embedders import DEFAULT_EMBEDDER, Embedder
+from passagework.operators.answering import sources_used
 from passagework.search.vector_index import VectorIndex
 from passagework.sources.datasets import Dataset
 
@@ -38,6 +40,17 @@ def asked_questions(data: Dataset) -> DataFrame:
     return data.table("questions").dropna(subset="query")
 
 
+def listed_answers(answers: DataFrame) -> DataFrame:
+    """Stored answers with their passages' `chunk_ids` and distinct `sources`, one per line."""
+    return answers.select(
+        "query_id",
+        "query",
+        "result",
+        one_per_line(F.col("passages.chunk_id")).alias("chunk_ids"),
+        one_per_line(sources_used()).alias("sources"),
+    )
+
+
 def slots() -> Column:
     """A hashed `embedding` in readable form."""
     return slot_list(F.col("embedding")).alias("slots")

@@ -72,7 +72,7 @@ def upsert_rewritten_files(
     chunks = KeyedTable(spark, f"{folder}/keyed_chunks", "chunk_id")
     upsert_files(files, chunks.load_once(current_chunks(data.table("doc_chunks"))), feed)
 
-    changes = feed.appended_since(feed.latest().number - 1).select("chunk_id", "change_type")
+    changes = feed.written_since(feed.latest().number - 1).select("chunk_id", "change_type")
     delivered = files.select(F.col("path").alias("source"), F.lit(True).alias("delivered"))
     action = (
         F.when(F.col("delivered").isNull(), "untouched")

@@ -1,4 +1,4 @@
-"""Queries that train a model, store it, and return its predictions on rows it has not seen."""
+"""Queries that train and store a model, and then test it on unseen rows or put it to use."""
 
 from __future__ import annotations
 
@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from passagework.functions.text import content_hash
 from passagework.functions.vectors import cosine, has_direction
+from passagework.jobs.application import Application
 from passagework.learning import refusal, reranker, routing
-from passagework.learning.local_embedder import train_token_embedder
+from passagework.learning.local_embedder import TokenEmbedder, train_token_embedder
 from passagework.learning.logistic import with_probability
+from passagework.learning.store import ModelStore
 from passagework.operators.chat import logged_answers
 from passagework.operators.chunk_table import current_chunks
 from passagework.operators.embedding import embed
-from passagework.plans.common import HOSTED_MODEL_ID, midnight, stored_vectors
+from passagework.plans.common import HOSTED_MODEL_ID, listed_answers, midnight, stored_vectors
+from passagework.search.cell_index import CellIndex
 from passagework.sources.datasets import Dataset
 from passagework.sources.tables import Table
 from passagework.sources.workspace import materialize, work_folder
@@ -25,12 +28,14 @@ def train_reranker(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """Learn how likely a passage is to answer a question; every fifth question is held out."""
     data = Dataset(spark, data_dir)
     pairs = reranker.judged_pairs(data.table("relevance_labels"))
-    tables = map(data.table, ("questions", "chunk_vectors", "doc_chunks"))
-    examples = materialize(reranker.with_features(pairs, *tables))
-    held_out = F.col("query_id") % 5 == 0
-    model = reranker.train_reranker(examples.where(~held_out))
-    model.save(f"{work_folder(spark, work_dir)}/reranker")
-    return with_probability(examples.where(held_out), model, "query_id", "chunk_id", "label")
+    described = reranker.with_features(
+        pairs, data.table("questions"), data.table("chunk_vectors"), data.table("doc_chunks")
+    )
+    examples = materialize(described)
+    is_held_out = F.col("query_id") % 5 == 0
+    model = reranker.train_reranker(examples.where(~is_held_out))
+    ModelStore(spark, f"{work_folder(spark, work_dir)}/reranker").save(model)
+    return with_probability(examples.where(is_held_out), model, "query_id", "chunk_id", "label")
 
 
 def predict_refusal(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -39,7 +44,7 @@ def predict_refusal(spark: SparkSession, data_dir: str, work_dir: str | None = N
     examples = materialize(logged_answers(events, "sent_at", "message", "refused"))
     is_earlier = F.col("sent_at") < REFUSALS_TRAINED_UNTIL
     model = refusal.train_refusal_model(examples.where(is_earlier))
-    model.save(f"{work_folder(spark, work_dir)}/refusal_model")
+    ModelStore(spark, f"{work_folder(spark, work_dir)}/refusal_model").save(model)
     predicted = refusal.predict_refusal(examples.where(~is_earlier), model)
     return predicted.select("event_id", "refused", "probability")
 
@@ -50,9 +55,9 @@ def route_questions_to_folders(
     """Learn folders from the indexed passages, route the questions, and check against raters."""
     data = Dataset(spark, data_dir)
     questions, entries = stored_vectors(data)
-    router = Table(spark, f"{work_folder(spark, work_dir)}/router")
-    router.replace(routing.train_router(entries.where(F.col("model_id") == HOSTED_MODEL_ID)))
-    routes = routing.route(questions, router.read())
+    router = CellIndex(spark, f"{work_folder(spark, work_dir)}/router")
+    router.build(entries.where(F.col("model_id") == HOSTED_MODEL_ID))
+    routes = routing.route(questions, router)
     return routing.judge_routes(routes, data.table("relevance_labels"))
 
 
@@ -63,22 +68,44 @@ def train_local_embedder(
 
     Texts are held out by their hash, so that no copy of one is trained on.
     """
+    embedder, held_out = _fit_embedder(Dataset(spark, data_dir), work_folder(spark, work_dir))
+    return embed(held_out.withColumnRenamed("embedding", "hosted"), embedder).select(
+        "chunk_id",
+        F.col("embedding").alias("predicted"),
+        F.zeroifnull(cosine("embedding", "hosted")).alias("similarity"),
+    )
+
+
+def answer_with_local_embedder(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Answer every question the way a large corpus needs: dense vectors and a cell index.
+
+    The vectors come from the local embedder in `work_dir`, which is trained if there is none.
+    """
     data = Dataset(spark, data_dir)
+    folder = work_folder(spark, work_dir)
+    stored = Table(spark, f"{folder}/local_embedder")
+    embedder = TokenEmbedder.load(stored) if stored.exists() else _fit_embedder(data, folder)[0]
+    app = Application(spark, folder, embedder=embedder, approximate=True)
+    app.index.build(data.table("doc_chunks"))
+    app.cells.follow(app.index.table)
+    app.answer(data.table("questions"))
+    return listed_answers(app.answers.read())
+
+
+def _fit_embedder(data: Dataset, folder: str) -> tuple[TokenEmbedder, DataFrame]:
+    """Train and store a local embedder; also return the examples that it has not seen."""
     entries = data.table("chunk_vectors").where(F.col("model_id") == HOSTED_MODEL_ID)
     examples = materialize(
         current_chunks(data.table("doc_chunks"))
         .join(entries.where(has_direction("embedding")), "chunk_id")
         .where(F.col("content_hash") == content_hash("content"))
-        .select("chunk_id", "content", "content_hash", F.col("embedding").alias("hosted"))
-    )
-    held_out = F.col("content_hash").rlike("^[012]")
-    embedder = train_token_embedder(
-        examples.where(~held_out).withColumnRenamed("hosted", "embedding"),
-        Table(spark, f"{work_folder(spark, work_dir)}/local_embedder"),
-        model_id=f"{HOSTED_MODEL_ID}-local",
-    )
-    return embed(examples.where(held_out), embedder).select(
-        "chunk_id",
-        F.col("embedding").alias("predicted"),
-        F.zeroifnull(cosine("embedding", "hosted")).alias("similarity"),
+        .select("chunk_id", "content", "content_hash", "embedding")
     )
+    is_held_out = F.col("content_hash").rlike("^[012]")
+    table = Table(data.spark, f"{folder}/local_embedder")
+    # Every training gives different vectors, which no index may mix.
+    model_id = f"{HOSTED_MODEL_ID}-local-{table.latest().number + 1}"
+    embedder = train_token_embedder(examples.where(~is_held_out), table, model_id)
+    return embedder, examples.where(is_held_out)

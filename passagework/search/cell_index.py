@@ -1,62 +1,73 @@
 """Approximate search through an inverted file (Jégou et al., 2011).
 
-n entries are filed under about 2 * sqrt(n) centres, and a question visits a fixed number of
-cells. So a question costs in the order of sqrt(n) comparisons instead of n.
+n dense vectors are filed under about 2 * sqrt(n) centres, and a question is compared only with
+the entries of the cells nearest to it.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+import logging
+import uuid
 from math import ceil, sqrt
+from typing import Any
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagework.functions.vectors import has_direction
-from passagework.operators.relational import top_per_key
-from passagework.search.blocks import block_rows
+from passagework.functions.vectors import has_direction, is_sparse
+from passagework.search.cell_search import CellSearch
 from passagework.search.clustering import SEED, Cells, train_cells
-from passagework.search.matrices import row_slices, to_matrix, unit_rows
+from passagework.search.matrices import to_matrix, unit_rows
 from passagework.search.ranking import DEFAULT_K, Ranking
-from passagework.search.scorers import dense_cosine
 from passagework.sources.tables import DELETED, KeyedTable, Table
 from passagework.sources.workspace import materialize
 
-DEFAULT_PROBES = 24
+log = logging.getLogger(__name__)
+
+TARGET_RECALL = 0.96
 CELLS_PER_ROOT = 2
 # Centres only steer the search, so a few passes over this many vectors per cell are enough.
 TRAINING_ROWS_PER_CELL = 64
 TRAINING_ITERATIONS = 3
-# A cell this many times the mean size is checked for copies of one vector.
-CROWDED = 16
-# The directory of (model, cell) pairs is broadcast and may not grow beyond this.
-MAX_DIRECTORY_ROWS = 1 << 20
 
 
 class CellIndex:
     """Stored centres, and every entry's `chunk_id`, `source`, `model_id`, vector and cell.
 
-    Vectors of several models may share the index if they have one width; they never meet.
+    `probes` is the search effort, in cells per question. Left open, each search measures what
+    its questions need for `TARGET_RECALL`. Vectors of several models may share the index if they
+    have one width; they never meet.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, probes: int | None = None) -> None:
+        self.probes = probes
         self._spark = spark
-        self._centres = Table(spark, f"{path}/centres")
+        self._path = path
         self._entries = KeyedTable(spark, f"{path}/entries", "chunk_id")
 
     def build(self, entries: DataFrame) -> CellIndex:
         """Train the centres and file all entries, unless the index exists."""
-        if self._entries.exists():
-            return self
-        usable = entries.where(has_direction("embedding"))
-        self._train(usable)
-        self._entries.replace(self._filed(usable).sortWithinPartitions("cell"))
+        if not self._entries.exists():
+            self.rebuild(entries)
         return self
 
-    def update(self, added: DataFrame, removed: DataFrame) -> None:
+    def rebuild(self, entries: DataFrame, **properties: Any) -> None:
+        """Train new centres and file all entries. Searches switch to both at once."""
+        if is_sparse(entries):
+            raise ValueError("a cell index needs an embedder with dense vectors")
+        usable = entries.where(has_direction("embedding"))
+        count = max(usable.count(), 1)
+        wanted = ceil(CELLS_PER_ROOT * sqrt(count))
+        share = min(wanted * TRAINING_ROWS_PER_CELL / count, 1.0)
+        training = materialize(usable.select("embedding").sample(share, SEED))
+        cells = train_cells(training, training.count(), wanted, TRAINING_ITERATIONS)
+        folder = f"centres-{uuid.uuid4().hex}"
+        Table(self._spark, f"{self._path}/{folder}").replace(cells.centre_table(self._spark))
+        filed = _filed(usable, unit_rows(cells.centres))
+        self._entries.replace(filed, centres=folder, **properties)
+
+    def update(self, added: DataFrame, removed: DataFrame, **properties: Any) -> None:
         """Add or replace entries and remove `chunk_id`s, in one commit. Removal wins.
 
         The centres stay as they are, unless the index was built without any entries.
@@ -64,149 +75,54 @@ class CellIndex:
         usable = has_direction("embedding").eqNullSafe(True)
         gone = removed.select("chunk_id").union(added.where(~usable).select("chunk_id")).distinct()
         kept = added.where(usable).join(gone, "chunk_id", "left_anti")
-        if not len(self.centres):
-            self._train(kept)
+        if not len(centres := self._centres()):
+            self.rebuild(kept, **properties)
+            return
         deletes = gone.withColumn(DELETED, F.lit(True))
-        self._entries.merge(self._filed(kept).unionByName(deletes, allowMissingColumns=True))
-
-    @cached_property
-    def centres(self) -> np.ndarray:
-        """One unit vector per cell."""
-        return unit_rows(to_matrix(self._centres.read().toArrow().sort_by("cell")["centre"]))
+        changes = _filed(kept, centres).unionByName(deletes, allowMissingColumns=True)
+        self._entries.merge(changes, **properties)
+
+    def follow(self, source: KeyedTable) -> None:
+        """Catch up with the table of a `VectorIndex`; train anew whenever that was rewritten."""
+        followed = self._entries.properties.get("source_commit")
+        latest = source.latest().number
+        changes = source.written_since(followed)
+        if changes is None:
+            self.rebuild(source.read(), source_commit=latest)
+        elif followed != latest:
+            self.update(changes, changes.where(DELETED), source_commit=latest)
 
     def entries(self) -> DataFrame:
         """The filed entries."""
         return self._entries.read()
 
-    def search(
-        self, questions: DataFrame, k: int = DEFAULT_K, probes: int = DEFAULT_PROBES
-    ) -> DataFrame:
-        """k near entries per question with their true cosine. More `probes` raise the recall."""
-        return CellSearch(self, Ranking(k)).hits(questions, probes)
+    def search(self, questions: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+        """k near entries per question, with their true cosine."""
+        return self._hits(questions, Ranking(k))
 
-    def related(self, k: int = DEFAULT_K, probes: int = DEFAULT_PROBES) -> DataFrame:
+    def related(self, k: int = DEFAULT_K) -> DataFrame:
         """For every entry, k near entries (`related_id`) of other sources."""
         questions = self.entries().withColumnRenamed("chunk_id", "query_id")
-        hits = CellSearch(self, Ranking(k, different="source")).hits(questions, probes)
+        hits = self._hits(questions, Ranking(k, different="source"))
         return hits.toDF("chunk_id", "rank", "related_id", "score")
 
-    def _train(self, entries: DataFrame) -> None:
-        count = max(entries.count(), 1)
-        wanted = ceil(CELLS_PER_ROOT * sqrt(count))
-        share = min(wanted * TRAINING_ROWS_PER_CELL / count, 1.0)
-        training = materialize(entries.select("embedding").sample(share, SEED))
-        cells = train_cells(training, training.count(), wanted, TRAINING_ITERATIONS)
-        self._centres.replace(cells.centre_table(self._spark))
-        self.centres = unit_rows(cells.centres.astype(np.float32))
-
-    def _filed(self, entries: DataFrame) -> DataFrame:
-        cell = Cells(self.centres, self.centres).membership("embedding")["cell"]
-        return entries.select("chunk_id", "source", "model_id", "embedding", cell.alias("cell"))
+    def open(self, ranking: Ranking) -> CellSearch:
+        """The steps of a search on the current state."""
+        return CellSearch(self.entries(), self._centres(), ranking)
 
+    def _hits(self, questions: DataFrame, ranking: Ranking) -> DataFrame:
+        search = self.open(ranking)
+        probes = self.probes or search.probes_for(questions, TARGET_RECALL)
+        log.info("Visiting %d of %d cells per question", probes, len(search.map.centres))
+        return search.hits(search.route(questions, F.lit(probes)))
 
-class CellSearch:
-    """A search of the index as it stands, in steps that can also be measured one by one."""
+    def _centres(self) -> np.ndarray:
+        stored = Table(self._spark, f"{self._path}/{self._entries.properties['centres']}").read()
+        return unit_rows(to_matrix(stored.toArrow().sort_by("cell")["centre"]))
 
-    def __init__(self, index: CellIndex, ranking: Ranking) -> None:
-        self._ranking = ranking
-        self._centres = index.centres.astype(np.float32)
-        self._entries = index.entries()
-        self.directory = _directory(self._entries)
-        sizes = self.directory.groupby("cell")["entries"].sum()
-        if crowded := sizes.index[sizes > CROWDED * sizes.mean()].tolist():
-            self._entries = self._without_surplus_copies(crowded)
-            self.directory = _directory(self._entries)
 
-    def hits(self, questions: DataFrame, probes: int) -> DataFrame:
-        """Each question's best entries in the cells it visits."""
-        return self._ranking.best(self.candidates(self.visits(questions, probes)))
-
-    def visits(self, questions: DataFrame, probes: int) -> DataFrame:
-        """One row per question and `cell` to visit; `probe` counts from 0 at the nearest.
-
-        Only cells that hold a candidate count, and at least k are visited. So a question gets k
-        hits whenever the index has as many candidates.
-        """
-        centres, directory = self._centres, self.directory
-        probes = max(probes, self._ranking.k)
-
-        @F.arrow_udf("array<int>")
-        def route(vectors: pa.Array, models: pa.Array, avoided: pa.Array) -> pa.Array:
-            routes = _route(vectors, models, avoided, centres, directory, probes)
-            return pa.array(routes, pa.list_(pa.int32()))
-
-        own_source = F.col("source") if self._ranking.different else F.lit(None).cast("string")
-        routed = questions.where(has_direction("embedding")).select(
-            *self._ranking.question_columns,
-            route("embedding", "model_id", own_source).alias("cells"),
-        )
-        stops = F.posexplode("cells").alias("probe", "cell")
-        return materialize(routed).select(*self._ranking.question_columns, stops)
-
-    def candidates(self, visits: DataFrame) -> DataFrame:
-        """The best entries of each visit. A large or popular cell is split into several tiles."""
-        spark, ranking = visits.sparkSession, self._ranking
-        cells = visits.groupBy("cell").count().toArrow().to_pandas()
-        sizes = cells["cell"].map(self.directory.groupby("cell")["entries"].sum())
-        heights, widths = (np.ceil(rows / block_rows(spark)) for rows in (cells["count"], sizes))
-        tiles = heights * widths
-        layout = cells[["cell"]].assign(
-            left_blocks=heights, right_blocks=widths, first_tile=tiles.cumsum() - tiles
-        )
-        grids = F.broadcast(spark.createDataFrame(pa.table(layout.astype("int32"))))
-        return ranking.comparison(visits, self._entries, dense_cosine).in_grids(
-            visits.select("cell", *ranking.question_columns).join(grids, "cell"),
-            self._entries.select("cell", *ranking.entry_columns).join(grids, "cell"),
-        )
-
-    def _without_surplus_copies(self, cells: list[int]) -> DataFrame:
-        """Leave out copies of a vector that lose every tie to copies with smaller ids."""
-        vector, k = ["model_id", "embedding"], self._ranking.k
-        crowded = self._entries.where(F.col("cell").isin(cells))
-        if self._ranking.different:
-            # With at most k per source and 2k in all, k are left whichever source is barred.
-            crowded = top_per_key(crowded, [*vector, "source"], "chunk_id", n=k)
-            k *= 2
-        thinned = materialize(top_per_key(crowded, vector, "chunk_id", n=k).drop("rank"))
-        return self._entries.where(~F.col("cell").isin(cells)).unionByName(thinned)
-
-
-def _directory(entries: DataFrame) -> pd.DataFrame:
-    """Per model and cell: its number of `entries`, and their `sole_source` if they share one."""
-    sole_source = F.when(F.min("source") == F.max("source"), F.min("source"))
-    cells = entries.groupBy("model_id", "cell").agg(
-        F.count("*").alias("entries"), sole_source.alias("sole_source")
-    )
-    directory = cells.limit(MAX_DIRECTORY_ROWS + 1).toArrow().to_pandas()
-    if len(directory) > MAX_DIRECTORY_ROWS:
-        raise ValueError("too many models share this index; build one index per model")
-    return directory.sort_values(["model_id", "cell"])
-
-
-def _route(
-    vectors: pa.Array,
-    models: pa.Array,
-    avoided: pa.Array,
-    centres: np.ndarray,
-    directory: pd.DataFrame,
-    probes: int,
-) -> list[np.ndarray | None]:
-    """Per question, the nearest cells that hold its model and not just its `avoided` source."""
-    directions = unit_rows(to_matrix(vectors), np.float32)
-    sources = pd.Index(directory["sole_source"].dropna().unique())
-    avoided_source = sources.get_indexer(avoided.to_pandas())
-    routes = [None] * len(vectors)
-    for model, held in directory.groupby("model_id"):
-        asking = np.flatnonzero(np.asarray(models) == model)
-        cells, sole_source = held["cell"].to_numpy(), sources.get_indexer(held["sole_source"])
-        held_centres, visited = centres[cells].T, min(probes, len(cells))
-        for strip in row_slices(len(asking), len(cells)):
-            rows = asking[strip]
-            distance = -directions[rows] @ held_centres
-            distance[(sole_source >= 0) & (sole_source == avoided_source[rows, None])] = np.inf
-            nearest = np.argpartition(distance, visited - 1, axis=1)[:, :visited]
-            nearest = np.take_along_axis(nearest, np.take_along_axis(distance, nearest).argsort())
-            allowed = np.isfinite(np.take_along_axis(distance, nearest))
-            for row, stops, keep in zip(rows, cells[nearest], allowed):
-                routes[row] = stops[keep]
-    return routes
+def _filed(entries: DataFrame, centres: np.ndarray) -> DataFrame:
+    """The entries with their `cell`, laid out so that a cell fills few row groups."""
+    cell = Cells(centres, centres).membership("embedding")["cell"].alias("cell")
+    filed = entries.select("chunk_id", "source", "model_id", "embedding", cell)
+    return filed.hint("rebalance", "cell").sortWithinPartitions("cell")

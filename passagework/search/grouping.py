@@ -12,8 +12,8 @@ from passagework.operators.components import LINK_SCHEMA, Forest, connected_comp
 from passagework.operators.relational import join_lookup
 from passagework.search.blocks import Comparison
 from passagework.search.matrices import row_slices
-from passagework.search.ranking import scopes
 from passagework.search.scorers import dense_cosine
+from passagework.search.top_k import scopes
 from passagework.sources.workspace import materialize
 
 

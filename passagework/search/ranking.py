@@ -5,31 +5,20 @@ Each block of entries contributes at most k candidates per question; a window me
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from passagework.functions.vectors import SCORE_DECIMALS, vector_bytes
+from passagework.functions.vectors import vector_bytes
 from passagework.operators.relational import top_per_key
 from passagework.search.blocks import Comparison
-from passagework.search.matrices import ArrowColumn, row_slices
-from passagework.search.scorers import Scorer
+from passagework.search.scorers import MakeScorer
+from passagework.search.top_k import BlockTopK
 
 DEFAULT_K = 4
 
-MakeScorer = Callable[[ArrowColumn, ArrowColumn], Scorer]
-
-_SCALE = 10.0**SCORE_DECIMALS
-_NO_MATCH = np.iinfo(np.int64).min
-_NULL_CODE, _UNASKED_CODE = -1, -2
-
 
 @dataclass(frozen=True)
 class Ranking:
@@ -39,7 +28,8 @@ class Ranking:
         k: hits per question.
         key: the entries' id columns. Equal scores go to the smaller key.
         carry: further entry columns to return with each hit.
-        same: columns in which an entry must equal the question; a question's null admits all.
+        same: columns in which an entry must equal the question. A question may also list several
+            values, or admit all with a null.
         different: a column in which an entry must differ from the question.
         up_to: a numeric column in which an entry must not exceed the question.
         one_per: a carried column; of the entries that share a value, only the best competes.
@@ -89,24 +79,8 @@ class Ranking:
     ) -> Comparison:
         """The block comparison that yields candidates for these tables."""
         returned = [questions.schema["query_id"], *entries.select(*self.key, *self.carry).schema]
-        return Comparison(
-            lambda asked, held: self.candidates(asked, held, scorer),
-            StructType(returned).add("score", "double"),
-            ["query_id"],
-            self.key,
-        )
-
-    def candidates(self, questions: pa.Table, entries: pa.Table, scorer: MakeScorer) -> pa.Table:
-        """Each question's best k entries of one block."""
-        entries = entries.sort_by([(column, "ascending") for column in self.key])
-        none = np.empty(0, np.int64)
-        found = [self._hits(questions, none, entries, none, np.empty(0))]
-        for asked, held in scopes(questions, entries, self.same):
-            held = self._without_surplus_copies(held)
-            picks = self._pick(asked, held, scorer(asked["embedding"], held["embedding"]))
-            rows, columns, scores = map(np.concatenate, zip(*picks))
-            found.append(self._hits(asked, rows, held, columns, scores))
-        return pa.concat_tables(found)
+        schema = StructType(returned).add("score", "double")
+        return Comparison(BlockTopK(self, scorer), schema, ["query_id"], self.key)
 
     def best(self, candidates: DataFrame) -> DataFrame:
         """Merge candidates into hits: `query_id`, `rank` from 1, key, carried columns, `score`."""
@@ -119,120 +93,3 @@ class Ranking:
     @property
     def _shared_columns(self) -> list[str]:
         return ["embedding", *self.same, *filter(None, (self.different, self.up_to))]
-
-    def _without_surplus_copies(self, entries: pa.Table) -> pa.Table:
-        """Leave out the copies of a vector that always lose to k copies with smaller keys.
-
-        They cannot change the result, but every one of them would have to be confirmed.
-        """
-        if len(pc.unique(entries["fingerprint"])) > 0.9 * entries.num_rows:
-            return entries
-        group = self.one_per or self.different
-        copies = entries.select(["fingerprint", *filter(None, (group, self.up_to))]).to_pandas()
-        if self.up_to:
-            return entries.filter(_among_first_available(copies, self.up_to, self.k))
-        if group:
-            per_group = copies.groupby(["fingerprint", group], dropna=False)
-            copies = per_group.head(1 if self.one_per else self.k)
-        return entries.take(copies.groupby("fingerprint").head(self.useful_copies).index.to_numpy())
-
-    def _pick(
-        self, questions: pa.Table, entries: pa.Table, scorer: Scorer
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per strip of questions: question row, entry row and rounded score of each pick."""
-        count = entries.num_rows
-        barred = self._barred(questions, entries)
-        groups, rivals = None, slice(None)
-        if self.one_per:
-            groups = _codes(entries[self.one_per], entries[self.one_per])[0]
-            rivals = np.unique(groups, return_index=True)[1]
-        for strip in row_slices(questions.num_rows, count):
-            rough, refine = scorer.score(strip)
-            for compare, asked, held in barred:
-                np.putmask(rough, compare(asked[strip, None], held), -np.inf)
-            floor = _at_most_kth_best(rough[:, rivals], self.k) - 2 * (scorer.error + 1 / _SCALE)
-            contends = rough > floor[:, None]
-            chosen = np.flatnonzero(contends.any(axis=0))
-            # One integer orders by rounded score, then by key, however many scores are equal.
-            exact = np.where(contends[:, chosen], refine(chosen), 0)
-            merit = np.rint(exact * _SCALE).astype(np.int64) * count + (count - 1 - chosen)
-            np.putmask(merit, ~contends[:, chosen], _NO_MATCH)
-            if groups is not None:
-                merit = _best_per_group(merit, groups[chosen])
-            if merit.shape[1] > self.k:
-                merit = np.partition(merit, -self.k, axis=1)[:, -self.k :]
-            rows, places = np.nonzero(merit != _NO_MATCH)
-            scaled, from_end = np.divmod(merit[rows, places], count)
-            yield rows + strip.start, count - 1 - from_end, scaled / _SCALE
-
-    def _barred(
-        self, questions: pa.Table, entries: pa.Table
-    ) -> list[tuple[np.ufunc, np.ndarray, np.ndarray]]:
-        """Comparisons of a question's value with an entry's that rule the entry out."""
-        rules = []
-        if column := self.different:
-            rules.append((np.equal, *_codes(questions[column], entries[column])))
-        if column := self.up_to:
-            rules.append((np.less, np.asarray(questions[column]), np.asarray(entries[column])))
-        return rules
-
-    def _hits(
-        self,
-        questions: pa.Table,
-        rows: np.ndarray,
-        entries: pa.Table,
-        columns: np.ndarray,
-        scores: np.ndarray,
-    ) -> pa.Table:
-        returned = {name: entries[name].take(columns) for name in (*self.key, *self.carry)}
-        return pa.table({"query_id": questions["query_id"].take(rows), **returned, "score": scores})
-
-
-def scopes(
-    questions: pa.Table, entries: pa.Table, same: Sequence[str]
-) -> Iterator[tuple[pa.Table, pa.Table]]:
-    """Split the questions by their values in `same`, each part with the entries it admits."""
-    if not (questions.num_rows and entries.num_rows):
-        return
-    if not same:
-        yield questions, entries
-        return
-    asked, held = _codes(questions[same[0]], entries[same[0]])
-    for code in np.unique(asked):
-        admitted = entries if code == _NULL_CODE else entries.filter(held == code)
-        yield from scopes(questions.filter(asked == code), admitted, same[1:])
-
-
-def _codes(asked: ArrowColumn, held: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
-    """Integers for two columns that are equal exactly where the non-null values are."""
-    values = pc.unique(asked).drop_null()
-    return (
-        np.asarray(pc.index_in(asked, values).fill_null(_NULL_CODE)),
-        np.asarray(pc.index_in(held, values).fill_null(_UNASKED_CODE)),
-    )
-
-
-def _among_first_available(copies: pd.DataFrame, since: str, k: int) -> np.ndarray:
-    """False only for copies that come after k copies available `since` as early or earlier."""
-    behind = copies
-    for _ in range(k):
-        earliest = behind.groupby("fingerprint")[since].cummin()
-        behind = behind[behind.assign(earliest=earliest).duplicated(["fingerprint", "earliest"])]
-    return ~copies.index.isin(behind.index)
-
-
-def _at_most_kth_best(scores: np.ndarray, k: int) -> np.ndarray:
-    """A close lower bound of each row's k-th best score, from the maxima of column groups."""
-    rows, columns = scores.shape
-    if columns < k:
-        return np.full(rows, -np.inf, scores.dtype)
-    groups = min(columns, max(4 * k, 256))
-    maxima = scores[:, : columns - columns % groups].reshape(rows, -1, groups).max(axis=1)
-    return np.partition(maxima, -k, axis=1)[:, -k]
-
-
-def _best_per_group(merit: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Each row's greatest value within each group of columns."""
-    order = np.argsort(groups)
-    starts = np.unique(groups[order], return_index=True)[1]
-    return np.maximum.reduceat(merit[:, order], starts, axis=1)

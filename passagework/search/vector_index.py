@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,10 +77,10 @@ class VectorIndex:
         rows = chunks.select(
             F.col(key).alias("chunk_id"), "source", F.col(text).alias("content"), "ingested_at"
         )
-        entries = self._to_entries(current_chunks(rows))
-        self.table.replace(entries, model_id=self.embedder.model_id, **properties)
         keys = rows.groupBy("chunk_id").count()
         report = BuildReport(*keys.agg(F.count("*"), F.count_if(F.col("count") > 1)).first())
+        properties |= {"model_id": self.embedder.model_id, "build": asdict(report)}
+        self.table.replace(self._to_entries(current_chunks(rows)), **properties)
         log.info("Built the index at %s: %s", self.table.path, report)
         return report
 
@@ -92,7 +92,7 @@ class VectorIndex:
         """
         followed = self.table.properties.get("chunk_table_commit")
         progress = {"chunk_table_commit": chunks.latest().number}
-        appended = None if followed is None else chunks.appended_since(followed)
+        appended = chunks.written_since(followed)
         if appended is None:
             catch_up = self.sync if self.is_ready() else self.build
             catch_up(chunks.read(), **progress)
@@ -127,12 +127,11 @@ class VectorIndex:
 
     def add_chunks(self, chunks: DataFrame, **properties: Any) -> None:
         """Upsert chunk rows in any order: only a newer `ingested_at` replaces an entry."""
-        newer = self._newer_than_stored(current_chunks(chunks), chunks, "ingested_at")
-        self._merge(newer, **properties)
+        self._upsert_newer(current_chunks(chunks), chunks, "ingested_at", **properties)
 
     def apply_changes(self, feed: DataFrame) -> None:
         """Apply feed rows in any order. Deletes are remembered, so nothing late revives a key."""
-        self._merge(self._newer_than_stored(final_changes(feed), feed, "commit_version"))
+        self._upsert_newer(final_changes(feed), feed, "commit_version")
 
     def switch_model(self, embedder: Embedder) -> VectorIndex:
         """Embed every entry with another model; searches see the old index until all are done."""
@@ -170,12 +169,15 @@ class VectorIndex:
                 f"the index was built with {built_with}, not {self.embedder.model_id}"
             )
 
-    def _newer_than_stored(self, rows: DataFrame, batch: DataFrame, order: str) -> DataFrame:
+    def _upsert_newer(
+        self, latest: DataFrame, batch: DataFrame, version: str, **properties: Any
+    ) -> None:
+        """Write those of a batch's `latest` rows per key that the index has no later form of."""
         self._check_model()
-        stored = narrow_to_keys(self.table.read_with_deleted(), batch, "chunk_id")
-        versions = stored.select("chunk_id", F.col(order).alias("stored"))
-        compared = rows.join(versions, "chunk_id", "left")
-        return compared.where(F.col("stored").isNull() | (F.col(order) > F.col("stored")))
+        entries = narrow_to_keys(self.table.read_with_deleted(), batch, "chunk_id")
+        versions = entries.select("chunk_id", F.col(version).alias("stored"))
+        is_newer = F.col("stored").isNull() | (F.col(version) > F.col("stored"))
+        self._merge(latest.join(versions, "chunk_id", "left").where(is_newer), **properties)
 
     def _merge(self, rows: DataFrame, **properties: Any) -> None:
         self.table.merge(self._to_entries(rows), **properties)

@@ -44,6 +44,7 @@ SCHEMAS = {
 
 # Below this many bytes per core, a table may have too few row groups to keep the cores busy.
 SMALL_TABLE_BYTES_PER_CORE = 32 << 20
+BATCH_BYTES_PER_CORE = 512 << 20
 
 
 @dataclass(frozen=True)
@@ -62,12 +63,17 @@ class Dataset:
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
         return self._spread(rows, name) if spread else rows
 
-    def stream(self, name: str, spread: bool = False, **options: str) -> DataFrame:
+    def stream(self, name: str, spread: bool = False) -> DataFrame:
         """Read a table as a stream of its Parquet files, present and future.
 
-        `options` go to Spark's file source, such as `maxBytesPerTrigger`.
+        A backlog is cut into batches that fit the cluster, except for `raw_files`: which delivery
+        of a path is the earliest can only be told from all that are waiting.
         """
-        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**KEEP_OLD_FILES | options)
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = reader.options(recursiveFileLookup="true", **KEEP_OLD_FILES)
+        if name != "raw_files":
+            batch_bytes = task_slots(self.spark) * BATCH_BYTES_PER_CORE
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # The file source refuses a path that is a single file, but takes a pattern matching one.
         rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
         return self._spread(rows, name) if spread else rows

@@ -12,6 +12,11 @@ from passagework.sources.filesystem import Folder
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
 
+# Hadoop's usual local file system looks for checksum files, and fails on names with a colon.
+_PLAIN_LOCAL_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -29,7 +34,7 @@ def scan_files(
     files = (
         reader.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
-        .options(recursiveFileLookup="true", **options)
+        .options(recursiveFileLookup="true", **_PLAIN_LOCAL_FILES, **options)
         .load(folder)
     )
     return files.select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from contextlib import closing
 from typing import Any
 
@@ -46,3 +47,28 @@ class Folder:
 
     def _child(self, name: str) -> Any:
         return self._path_class(self._root, name)
+
+
+class Journal:
+    """JSON entries numbered from 1 without gaps. The last one says what is current."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+
+    def last_number(self) -> int:
+        """0 if there is no entry. Probing by halves is far cheaper than listing many files."""
+        beyond = 1
+        while self._has(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._has(n))
+
+    def read(self, number: int) -> Any:
+        """The entry with that number."""
+        return self._folder.read_json(f"{number}.json")
+
+    def add(self, number: int, entry: Any) -> None:
+        """Add the entry with that number. Fails if another job got there first."""
+        self._folder.create_json(f"{number}.json", entry)
+
+    def _has(self, number: int) -> bool:
+        return self._folder.has(f"{number}.json")

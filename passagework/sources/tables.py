@@ -10,9 +10,8 @@ takes one writer at a time.
 from __future__ import annotations
 
 import uuid
-from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,17 +20,22 @@ from pyspark.sql.types import StructType
 
 from passagework.operators.relational import first_per_key
 from passagework.sources.catalog import publish_view
-from passagework.sources.filesystem import Folder
+from passagework.sources.filesystem import Folder, Journal
 
 DELETED = "deleted"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table. `parts` names its folders, oldest first."""
+    """One state of a table.
+
+    `parts` names its folders, oldest first. `merged` gives the row count of those among them
+    that change rows of earlier ones.
+    """
 
     number: int = 0
     parts: list[str] = field(default_factory=list)
+    merged: dict[str, int] = field(default_factory=dict)
     columns: list[dict[str, Any]] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
 
@@ -51,19 +55,15 @@ class Table:
         self.spark = spark
         self.path = path
         self.name = name
-        self._commits = Folder(spark, f"{path}/_commits")
+        self._journal = Journal(spark, f"{path}/_commits")
 
     def latest(self) -> Commit:
         """The current state; its number is 0 if the table does not exist."""
-        beyond = 1
-        while self._has_commit(beyond):
-            beyond *= 2
-        number = bisect_left(range(1, beyond), True, key=lambda n: not self._has_commit(n))
-        return self._commit_numbered(number)
+        return self._commit_numbered(self._journal.last_number())
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return self._has_commit(1)
+        return self._journal.last_number() > 0
 
     @property
     def properties(self) -> dict[str, Any]:
@@ -76,7 +76,7 @@ class Table:
             self._publish(self.latest())
         else:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._commit(Commit(), [], schema, properties)
+            self._commit(Commit(columns=_columns(schema)), properties)
         return self
 
     def read(self) -> DataFrame:
@@ -84,23 +84,23 @@ class Table:
         commit = self._existing()
         return self._scan(commit, commit.parts).drop("part")
 
-    def appended_since(self, number: int) -> DataFrame | None:
-        """The rows added after commit `number`, or None if the table was rewritten since."""
+    def written_since(self, number: int | None) -> DataFrame | None:
+        """The rows written after commit `number`; None without one, or after a rewrite."""
+        if number is None:
+            return None
         earlier, commit = self._commit_numbered(number), self._existing()
         if commit.parts[: len(earlier.parts)] != earlier.parts:
             return None
-        return self._scan(commit, commit.parts[len(earlier.parts) :]).drop("part")
+        return self._net_rows(commit, commit.parts[len(earlier.parts) :])
 
     def append(self, rows: DataFrame, **properties: Any) -> None:
         """Add rows. New columns widen the table, and older rows read them as null."""
-        commit = self.latest()
-        schema = _widened(commit.schema, rows.schema)
-        self._commit(commit, [*commit.parts, self._write(commit, rows)], schema, properties)
+        self._commit(self._with_part(self.latest(), rows), properties)
 
     def replace(self, rows: DataFrame, **properties: Any) -> None:
         """Swap in `rows`, which may be derived from this table."""
-        commit = self.latest()
-        self._commit(commit, [self._write(commit, rows)], rows.schema, properties)
+        emptied = replace(self.latest(), parts=[], merged={}, columns=[])
+        self._commit(self._with_part(emptied, rows), properties)
 
     def load_once(self, rows: DataFrame) -> Self:
         """Give a new table its first rows; an existing table is left as it is."""
@@ -108,11 +108,8 @@ class Table:
             self.replace(rows)
         return self
 
-    def _has_commit(self, number: int) -> bool:
-        return self._commits.has(f"{number}.json")
-
     def _commit_numbered(self, number: int) -> Commit:
-        return Commit(**self._commits.read_json(f"{number}.json")) if number else Commit()
+        return Commit(**self._journal.read(number)) if number else Commit()
 
     def _existing(self) -> Commit:
         commit = self.latest()
@@ -126,18 +123,19 @@ class Table:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/part={part}" for part in parts))
 
-    def _write(self, base: Commit, rows: DataFrame) -> str:
+    def _net_rows(self, commit: Commit, parts: Sequence[str]) -> DataFrame:
+        return self._scan(commit, parts).drop("part")
+
+    def _with_part(self, state: Commit, rows: DataFrame) -> Commit:
         """Write a part. Its name sorts by commit, and never clashes with a failed attempt's."""
-        part = f"{base.number + 1:010d}-{uuid.uuid4().hex[:8]}"
+        columns = _columns(_widened(state.schema, rows.schema))
+        part = f"{state.number + 1:010d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self.path}/part={part}")
-        return part
-
-    def _commit(
-        self, base: Commit, parts: list[str], schema: StructType, properties: dict[str, Any]
-    ) -> None:
-        columns = schema.toNullable().jsonValue()["fields"]
-        commit = Commit(base.number + 1, parts, columns, base.properties | properties)
-        self._commits.create_json(f"{commit.number}.json", asdict(commit))
+        return replace(state, parts=[*state.parts, part], columns=columns)
+
+    def _commit(self, state: Commit, properties: dict[str, Any]) -> None:
+        commit = replace(state, number=state.number + 1, properties=state.properties | properties)
+        self._journal.add(commit.number, asdict(commit))
         self._publish(commit)
 
     def _publish(self, commit: Commit) -> None:
@@ -147,13 +145,15 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table with one row per key, which takes upserts and deletes.
+    """A table with one row per key, which is changed through `merge`.
 
-    A merge writes only the changed rows; reading lays them over the first part. After
-    `MAX_PARTS` merges the table is rewritten as one part again.
+    A merge writes just the changed rows, and reading lays them over the others. After
+    `MAX_MERGES` of those the table is rewritten. `written_since` gives each key's last change.
     """
 
-    MAX_PARTS = 48
+    MAX_MERGES = 48
+    # Up to this many changed keys are broadcast, so that reading does not shuffle the table.
+    MAX_BROADCAST_CHANGES = 1_000_000
 
     def __init__(self, spark: SparkSession, path: str, *key: str) -> None:
         super().__init__(spark, path)
@@ -161,9 +161,15 @@ class KeyedTable(Table):
 
     def merge(self, changes: DataFrame, **properties: Any) -> None:
         """Apply at most one change per key. A true `deleted` column removes the row's key."""
-        if len(self.latest().parts) >= self.MAX_PARTS:
+        if len(self.latest().merged) >= self.MAX_MERGES:
             self.replace(self.read_with_deleted())
-        self.append(changes, **properties)
+        state = self._with_part(self.latest(), changes)
+        *earlier, part = state.parts
+        count = self._scan(state, [part]).count() if earlier else 0
+        # A part with only new keys, as new files bring them, costs readers nothing extra.
+        if count and not self._join_keys(state, earlier, {part: count}, "left_semi").isEmpty():
+            state = replace(state, merged=state.merged | {part: count})
+        self._commit(state, properties)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -172,15 +178,32 @@ class KeyedTable(Table):
     def read_with_deleted(self) -> DataFrame:
         """The last row written for each key, with a `deleted` flag."""
         commit = self._existing()
-        rows = self._scan(commit, commit.parts[:1])
-        if later := commit.parts[1:]:
-            changes = self._scan(commit, later)
-            keys = changes.select(F.struct(*self.key).alias("changed_key"))
-            # Spark knows the size of these files, and broadcasts the keys while they are few.
-            untouched = rows.join(keys, F.struct(*self.key) == F.col("changed_key"), "left_anti")
-            rows = untouched.unionByName(first_per_key(changes, self.key, F.desc("part")))
-        deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)
-        return rows.withColumn(DELETED, deleted).drop("part")
+        base = [part for part in commit.parts if part not in commit.merged]
+        if not commit.merged:
+            return _flagged(self._scan(commit, base))
+        untouched = self._join_keys(commit, base, commit.merged, "left_anti")
+        return _flagged(untouched).unionByName(self._net_rows(commit, list(commit.merged)))
+
+    def _join_keys(
+        self, commit: Commit, parts: Sequence[str], changes: dict[str, int], how: str
+    ) -> DataFrame:
+        keys = self._scan(commit, list(changes)).select(F.struct(*self.key).alias("changed"))
+        if sum(changes.values()) <= self.MAX_BROADCAST_CHANGES:
+            keys = F.broadcast(keys)
+        return self._scan(commit, parts).join(keys, F.struct(*self.key) == F.col("changed"), how)
+
+    def _net_rows(self, commit: Commit, parts: Sequence[str]) -> DataFrame:
+        rows = self._scan(commit, parts)
+        return _flagged(first_per_key(rows, self.key, F.desc("part")) if parts[1:] else rows)
+
+
+def _flagged(rows: DataFrame) -> DataFrame:
+    deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)
+    return rows.withColumn(DELETED, deleted).drop("part")
+
+
+def _columns(schema: StructType) -> list[dict[str, Any]]:
+    return schema.toNullable().jsonValue()["fields"]
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

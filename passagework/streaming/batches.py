@@ -14,13 +14,14 @@ from passagework.sources.tables import KeyedTable, Table
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. Its `rows` are cached.
+    """One micro-batch. Its `rows`, `size` in number, are cached.
 
     After a failure Spark replays the last batch. A write that would do harm twice passes `stamp`
-    as its properties, and is skipped if the table already `has` it.
+    as its properties, and is skipped if the batch `is_in` the table already.
     """
 
     rows: DataFrame
+    size: int
     stream_id: str
     number: int
 
@@ -58,8 +59,8 @@ class Progress:
             rows.persist()
             try:
                 # State is only saved by reading all rows, which a replayed batch might not do.
-                if rows.count():
-                    handle(Batch(rows, stream_id, number))
+                if size := rows.count():
+                    handle(Batch(rows, size, stream_id, number))
             finally:
                 rows.unpersist()
 

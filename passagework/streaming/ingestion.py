@@ -47,12 +47,15 @@ class Ingestion:
         paths = batch.rows.select("path")
         seen = self._wordless.read().union(self.chunks.read().select("source"))
         fresh = materialize(_only_in(paths, narrow_to_keys(seen, paths, "path")))
-        if fresh.isEmpty():
+        if not (count := fresh.count()):
             return
+        # A folder normally brings each path once and for the first time; then no file is shuffled.
+        files = batch.rows
+        if count < batch.size:
+            files = earliest_deliveries(files).join(fresh, "path")
         before = self.chunks.latest().number
-        files = earliest_deliveries(batch.rows).join(fresh, "path")
         self.chunks.append(chunk_files(files, self.settings))
-        self._wordless.append(_only_in(fresh, self.chunks.appended_since(before).select("source")))
+        self._wordless.append(_only_in(fresh, self.chunks.written_since(before).select("source")))
 
 
 def _only_in(paths: DataFrame, others: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from passagework.plans import approximate, chat
 from passagework.plans.common_sql import CALLS, FINAL_CHANGES, stripped
-from passagework.search.cell_index import CellIndex, CellSearch
+from passagework.search.cell_index import TARGET_RECALL, CellIndex
+from passagework.search.cell_search import TRIAL_QUESTIONS
 from passagework.search.compressed import CompressedIndex
 from passagework.search.ranking import Ranking
 from passagework.sources.datasets import Dataset
@@ -41,16 +42,17 @@ def checked_recall(hits, questions, entries, other_sources=False):
     for query_id, *hit in rows_of(hits):
         found[query_id].append(hit)
     cosines = directions(questions) @ directions(entries).T
-    for question, scores in zip(questions.itertuples(), cosines):
-        allowed = entries["model_id"] == question.model_id
+    column_of = {key: column for column, key in enumerate(entries["chunk_id"])}
+    for question, true in zip(questions.itertuples(), cosines):
+        true[entries["model_id"].to_numpy() != question.model_id] = -np.inf
         if other_sources:
-            allowed &= entries["source"] != question.source
-        true = dict(zip(entries["chunk_id"][allowed], scores[allowed]))
+            true[entries["source"].to_numpy() == question.source] = -np.inf
+        best = np.sort(true[np.isfinite(true)])[-4:]
         own = found.pop(question.query_id, [])
-        assert [rank for rank, _, _ in own] == list(range(1, min(4, len(true)) + 1))
+        assert [rank for rank, _, _ in own] == list(range(1, len(best) + 1))
         assert [(-s, key) for _, key, s in own] == sorted({(-s, key) for _, key, s in own})
-        assert all(abs(score - true[key]) < TOLERANCE for _, key, score in own)
-        good += [score > sorted(true.values())[-len(own)] - TOLERANCE for _, _, score in own]
+        assert all(abs(score - true[column_of[key]]) < TOLERANCE for _, key, score in own)
+        good += [score > best[0] - TOLERANCE for _, _, score in own]
     assert not found
     return np.mean(good)
 
@@ -92,7 +94,7 @@ def test_a_third_of_copies_and_a_third_from_one_source_lose_no_hits(spark, tmp_p
     index = CellIndex(spark, str(tmp_path)).build(spark.createDataFrame(pa.table(entries)))
     asking = entries.rename(columns={"chunk_id": "query_id"})
     assert checked_recall(index.related(), asking, entries, other_sources=True) >= 0.9
-    assert CellSearch(index, Ranking()).directory["entries"].sum() == 2004
+    assert index.open(Ranking()).map.cells["entries"].sum() == 2004
 
 
 def test_codes_take_a_sixteenth_of_the_space(spark, sample_dir, tmp_path):
@@ -110,8 +112,16 @@ def test_a_quarter_of_the_pairs_gives_nine_in_ten(spark, larger_sample_dir, tmp_
     assert shares[3] == recalls[3] == 1
     assert shares[2] <= 0.25 and recalls[2] >= 0.9
 
-    by_default = approximate.retrieve_indexed(spark, larger_sample_dir, str(tmp_path))
-    assert checked_recall(by_default, questions, entries) == pytest.approx(recalls[2])
+    search = CellIndex(spark, f"{tmp_path}/cell_index").open(Ranking())
+    probes = ceil(0.18 * len(search.map.centres))
+    third_effort = approximate.retrieve_indexed(spark, larger_sample_dir, str(tmp_path), probes)
+    assert checked_recall(third_effort, questions, entries) == pytest.approx(recalls[2])
+
+    asked = Dataset(spark, larger_sample_dir).table("questions")
+    by_default = search.route(asked, F.lit(search.probes_for(asked, TARGET_RECALL)))
+    compared = sum(sum(row.entries) for row in by_default.select("route.entries").collect())
+    assert compared / len(entries) + TRIAL_QUESTIONS <= 0.25 * len(questions)
+    assert checked_recall(search.hits(by_default), questions, entries) >= 0.9
 
 
 def test_cells_are_tight_and_settled(spark, data_dir):

@@ -2,16 +2,22 @@
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from passagework.learning.local_embedder import TokenEmbedder
 from passagework.learning.refusal import predict_refusal, train_refusal_model
+from passagework.learning.store import ModelStore
 from passagework.plans import learning
-from passagework.plans.common_sql import CURRENT_CHUNKS, HAS_DIRECTION, LOGGED_ANSWERS, REFUSAL_TEXT
+from passagework.plans.common_sql import (
+    ASKED,
+    CURRENT_CHUNKS,
+    HAS_DIRECTION,
+    LOGGED_ANSWERS,
+    REFUSAL_TEXT,
+)
 from passagework.search.vector_index import VectorIndex
 from passagework.sources.datasets import Dataset
 from passagework.sources.tables import Table
-from tests.comparing import assert_matches_sql, run_sql
+from tests.comparing import assert_matches_sql, rows_of, run_sql
 
 JUDGED_PAIRS = """
 SELECT query_id, chunk_id, max(relevant) AS label
@@ -63,7 +69,7 @@ def test_refusals_are_predicted_and_the_stored_model_agrees(spark, sample_dir, t
     events = learning.predict_refusal(spark, sample_dir, str(tmp_path)).toPandas()
     assert area_under_roc(events["refused"], events["probability"]) >= 0.7
 
-    stored = PipelineModel.load(str(tmp_path / "refusal_model"))
+    stored = ModelStore(spark, f"{tmp_path}/refusal_model").load()
     logged = Dataset(spark, sample_dir).table("chat_events")
     messages = logged.select("event_id", "message").dropna()
     both = events.merge(predict_refusal(messages, stored).toPandas(), on="event_id")
@@ -103,4 +109,15 @@ def test_the_local_embedder_imitates_and_can_build_an_index(spark, sample_dir, t
     index.build(data.table("doc_chunks"))
     text = index.entries().join(predicted.where("similarity > 0"), "chunk_id").first()["content"]
     best = index.similarity_search(text, ["model_id"], num_results=1).first()
-    assert (best["model_id"], best["score"]) == ("emb-v2-local", 1.0)
+    assert (best["model_id"], best["score"]) == ("emb-v2-local-1", 1.0)
+
+
+def test_answers_through_cells_rest_on_nearly_the_exact_passages(spark, sample_dir, tmp_path):
+    answers = learning.answer_with_local_embedder(spark, sample_dir, str(tmp_path))
+    assert_matches_sql(answers.dropna().select("query_id", "query"), ASKED, sample_dir)
+
+    embedder = TokenEmbedder.load(Table(spark, f"{tmp_path}/local_embedder"))
+    index = VectorIndex(spark, f"{tmp_path}/index", embedder)
+    used = {answer.query_id: answer.chunk_ids.split("\n") for answer in answers.collect()}
+    exact = rows_of(index.search(answers), "query_id", "chunk_id")
+    assert np.mean([chunk_id in used[query_id] for query_id, chunk_id in exact]) >= 0.9

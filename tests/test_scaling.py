@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from passagework.operators import relational
 from passagework.operators.components import connected_components
+from passagework.operators.ordered_groups import OrderedGroups
 from passagework.plans import chunk_table, ingestion, retrieval
 from tests.comparing import rows_of
 
@@ -35,11 +36,18 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, skewed):
     assert largest_share(salted) < 0.25 < 1 / 3 < largest_share(plain)
 
 
-def test_a_hot_group_is_numbered_in_several_tasks(skewed):
-    totals = relational.with_preceding_total(skewed, "key", ["id"], "id", "total")
-    expected = skewed.selectExpr("*", "sum(id) OVER (PARTITION BY key ORDER BY id) - id AS total")
-    assert rows_of(totals, *expected.columns) == rows_of(expected)
-    assert largest_share(totals.where("total >= 0")) < 0.25
+def test_a_hot_group_is_windowed_in_several_tasks(skewed):
+    windowed = (
+        OrderedGroups.of(skewed, "key", ["id"])
+        .with_total_before("total", F.col("id"))
+        .with_previous("previous", "id")
+        .with_next("next", "id")
+        .rows()
+    )
+    over = "OVER (PARTITION BY key ORDER BY id)"
+    plain = skewed.selectExpr("id", f"sum(id) {over} - id", f"lag(id) {over}", f"lead(id) {over}")
+    assert rows_of(windowed, "id", "total", "previous", "next") == rows_of(plain)
+    assert largest_share(windowed.where("next IS NULL OR next > id")) < 0.25
 
 
 def test_too_many_keys_are_not_broadcast(spark, skewed, monkeypatch):

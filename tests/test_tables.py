@@ -59,14 +59,14 @@ def test_appended_rows_can_be_followed_until_a_rewrite(spark, tmp_path):
     for number in range(5):
         table.append(spark.range(number, number + 1))
         assert table.latest().number == number + 1
-    assert rows_of(table.appended_since(3)) == [(3,), (4,)]
-    assert rows_of(table.appended_since(5)) == []
+    assert rows_of(table.written_since(3)) == [(3,), (4,)]
+    assert rows_of(table.written_since(5)) == []
     table.replace(table.read())
-    assert table.appended_since(5) is None
+    assert table.written_since(5) is None
 
 
 def test_merges_equal_a_dictionary_across_rewrites(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_PARTS", 3)
+    monkeypatch.setattr(KeyedTable, "MAX_MERGES", 2)
     table, expected = KeyedTable(spark, str(tmp_path), "key"), {}
     keys = [None, "a", "b", "c"]
     for step in range(6):

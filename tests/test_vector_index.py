@@ -6,6 +6,7 @@ from pyspark.errors import PythonException
 from passagework.jobs.chunk_maintenance import compact, merge_feed, upsert_files
 from passagework.models.embedders import HashingEmbedder
 from passagework.plans.indexing import reconcile_index
+from passagework.search.cell_index import CellIndex
 from passagework.search.vector_index import BuildReport, ModelMismatchError, VectorIndex
 from passagework.sources.datasets import SCHEMAS
 from passagework.sources.tables import KeyedTable, Table
@@ -138,3 +139,25 @@ def test_a_repair_plan_lists_each_text_to_embed_once(spark, sample_dir, tmp_path
     texts = Table(spark, f"{tmp_path}/texts_to_embed").read()
     hashes = rows_of(texts.selectExpr("sha2(content, 256)"))
     assert hashes == sorted(set(rows_of(wanted, "content_hash"))) != []
+
+
+def test_a_cell_index_follows_every_change_of_a_dense_index(spark, chunks, tmp_path):
+    def dense(width):
+        embedder = HashingEmbedder(width)
+        embedder.sparse = False
+        return embedder
+
+    index = VectorIndex(spark, str(tmp_path / "index"), dense(16))
+    cells = CellIndex(spark, str(tmp_path / "cells"))
+    feed = feed_rows(spark, ("a", "apricot", "update", 1), ("b", "bread", "delete", 1))
+    changes = [
+        index.create,
+        lambda: index.add_chunks(chunks),
+        lambda: index.sync_feed(feed),
+        lambda: index.switch_model(dense(8)),
+    ]
+    columns = ["chunk_id", "model_id", "embedding"]
+    for change in changes:
+        change()
+        cells.follow(index.table)
+        assert rows_of(cells.entries(), *columns) == rows_of(index.table.read(), *columns)
