@@ -62,6 +62,14 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     ingestion.start(_landing(spark, options), options.every).awaitTermination()
 
 
+def sync(spark: SparkSession, options: Namespace) -> None:
+    """Bring the index up to date with the chunk table."""
+    app = _application(spark, options)
+    app.sync()
+    if options.every:
+        app.start_syncing(options.every).awaitTermination()
+
+
 def answer(spark: SparkSession, options: Namespace) -> None:
     """Answer new questions from the index."""
     _application(spark, options).answer(spark.read.parquet(options.questions))
@@ -139,9 +147,8 @@ def _parser() -> ArgumentParser:
 
     add(run, _landing_options, _question_options, _application_options)
     add(refresh, _landing_options, _application_options)
-    add(ingest, _landing_options, _application_options).add_argument(
-        "--every", nargs="?", const=DEFAULT_INTERVAL, help="keep running at an interval (%(const)s)"
-    )
+    add(ingest, _landing_options, _interval_options, _application_options)
+    add(sync, _interval_options, _application_options)
     add(answer, _question_options, _application_options)
     add(serve, _application_options).add_argument(
         "--requests", required=True, help="Parquet table with request_id and body"
@@ -156,13 +163,19 @@ def _landing_options(parser: ArgumentParser) -> None:
     parser.add_argument("--batch-bytes", default=str(100 << 30), help="bytes of files per commit")
 
 
+def _interval_options(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--every", nargs="?", const=DEFAULT_INTERVAL, help="keep running at an interval (%(const)s)"
+    )
+
+
 def _question_options(parser: ArgumentParser) -> None:
     parser.add_argument("--questions", required=True, help="Parquet table with query_id and query")
 
 
 def _application_options(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="folder for chunks, index and answers")
-    parser.add_argument("--progress", help="folder for ingestion's progress (OUTPUT/progress)")
+    parser.add_argument("--progress", help="folder for the streams' progress (OUTPUT/progress)")
     parser.add_argument("--table", help="also publish the chunk table as NAMESPACE.NAME")
     parser.add_argument("--chunk-size", type=int, default=CURRENT_SETTINGS.size, help="in words")
     parser.add_argument("--overlap", type=int, default=CURRENT_SETTINGS.overlap, help="in words")

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from passagework.functions.chunking import CURRENT_SETTINGS, ChunkSettings
-from passagework.jobs.refresh import refresh
 from passagework.jobs.serving import answer_questions, serve_requests
 from passagework.models.embedders import DEFAULT_EMBEDDER, Embedder
 from passagework.operators.answering import Answerer
 from passagework.operators.generation import DEFAULT_GENERATION, Generation
+from passagework.operators.relational import without_keys
 from passagework.search.cell_index import CellIndex
 from passagework.search.ranking import DEFAULT_K
 from passagework.search.vector_index import VectorIndex
 from passagework.sources.tables import Table
-from passagework.streaming.ingestion import Ingestion
+from passagework.streaming.batches import Progress
+from passagework.streaming.ingestion import DEFAULT_INTERVAL, Ingestion
+
+
+class StaleIndexError(RuntimeError):
+    """The index lacks chunks after a sync."""
 
 
 class Application:
@@ -39,7 +45,8 @@ class Application:
         approximate: bool = False,
     ) -> None:
         self.chunks = Table(spark, f"{output}/chunks", chunk_table_name)
-        self.ingestion = Ingestion(self.chunks, progress or f"{output}/progress", settings)
+        self._progress = progress or f"{output}/progress"
+        self.ingestion = Ingestion(self.chunks, self._progress, settings)
         self.index = VectorIndex(spark, f"{output}/index", embedder)
         self.cells = CellIndex(spark, f"{output}/cells") if approximate else None
         self.answerer = Answerer(self.index, generation, k, self.cells)
@@ -48,11 +55,27 @@ class Application:
         self.quarantine = Table(spark, f"{output}/quarantine")
 
     def refresh(self, files: DataFrame) -> None:
-        """Ingest the new files of a stream and index their chunks."""
-        refresh(files, self.ingestion, self.index)
+        """The scheduled job: ingest the new files of a stream, then sync.
+
+        Any failure raises, and the sync starts only after ingestion has succeeded. The index
+        records how far it has followed the chunk table, so the next run completes what is left.
+        """
+        self.ingestion.run(files)
+        self.sync()
+
+    def sync(self) -> None:
+        """Bring the indexes up to date with the chunk table, and confirm that no chunk is lost."""
+        synced = self.index.follow(self.chunks).select("chunk_id")
+        if lacking := without_keys(synced, self.index.entries(), "chunk_id").count():
+            raise StaleIndexError(f"{lacking} chunks are missing from {self.index.table.path}")
         if self.cells:
             self.cells.follow(self.index.table)
 
+    def start_syncing(self, every: str = DEFAULT_INTERVAL) -> StreamingQuery:
+        """Keep syncing whenever the chunk table has changed, as under a running ingestion."""
+        progress = Progress(f"{self._progress}/sync", every)
+        return progress.start(self.chunks.commit_stream(), lambda _: self.sync())
+
     def answer(self, questions: DataFrame) -> None:
         """Store an answer for each new question. Fails unless the index is ready."""
         answer_questions(questions, self.answerer, self.answers)

@@ -53,7 +53,7 @@ class ChatHistory:
 
         def answer(new_calls: DataFrame) -> DataFrame:
             asked = materialize(new_calls.withColumn("query", strip("message")))
-            return answerer.answer(asked, ["event_id"]).withColumn("answer", result_or_error())
+            return answerer.answer(asked, key=["event_id"]).withColumn("answer", result_or_error())
 
         self._apply(events, calls(events, "conv_id", "sent_at", "message"), answer)
 

@@ -34,7 +34,7 @@ def answer_questions(questions: DataFrame, answerer: Answerer, answers: Table) -
     asked = questions.select("query_id", "query").dropna(subset="query")
     pending = not_yet_in(answers, asked, "query_id")
     if not (answers.exists() and pending.isEmpty()):
-        answers.append(answerer.answer(pending, ["query_id"], "passages"))
+        answers.append(answerer.answer(pending, "passages"))
 
 
 def serve_requests(
@@ -44,7 +44,7 @@ def serve_requests(
     checked = materialize(validate_requests(requests))
     quarantine.append(not_yet_in(quarantine, rejected(checked), "request_id"))
     pending = not_yet_in(responses, checked, "request_id")
-    answered = answerer.answer(decode_requests(pending), ["request_id", "position"])
+    answered = answerer.answer(decode_requests(pending), key=["request_id", "position"])
     responses.append(encode_responses(pending, answered))
 
 

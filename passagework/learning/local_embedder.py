@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.text import distinct_tokens
-from passagework.functions.vectors import DENSE_TYPE, dot, per_dimension, unit, vector_width
+from passagework.functions.vectors import DENSE_TYPE, dot, per_dimension, unit
 from passagework.models.tokens import token_set
 from passagework.operators.relational import top_per_key
 from passagework.search.matrices import to_matrix, unit_rows
@@ -54,9 +54,10 @@ class TokenEmbedder:
         return {token: row for row, token in enumerate(self._tokens)}
 
 
-def train_token_embedder(examples: DataFrame, table: Table, model_id: str) -> TokenEmbedder:
+def train_token_embedder(
+    examples: DataFrame, width: int, table: Table, model_id: str
+) -> TokenEmbedder:
     """Learn from stored or cached rows with `content` and a usable `embedding`, into `table`."""
-    width = vector_width(examples)
     directions = examples.select("content", unit("embedding").alias("direction"))
     overall = directions.agg(per_dimension("avg", "direction", width)).first()[0]
     mean, texts = F.lit([value or 0.0 for value in overall]), F.col("texts")

@@ -15,7 +15,7 @@ class ModelStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = path
-        self._versions = Journal(spark, f"{path}/_versions")
+        self._versions = Journal(spark, f"{path}/versions")
 
     def latest_version(self) -> int:
         """The highest version; 0 if there is none."""

@@ -52,7 +52,7 @@ class Answerer:
         return found.select("query", "passages")
 
     def answer(
-        self, questions: DataFrame, key: Sequence[str] = ("query_id",), *details: Column | str
+        self, questions: DataFrame, *details: Column | str, key: Sequence[str] = ("query_id",)
     ) -> DataFrame:
         """The rows with a non-null `query`, plus its `result` or the generator's `error`.
 

@@ -71,7 +71,7 @@ def answer_reports(spark: SparkSession, data_dir: str, work_dir: str | None = No
     data = Dataset(spark, data_dir)
     answerer = Answerer(corpus_index(data, work_folder(spark, work_dir)))
     sources = sources_used().alias("sources")
-    answers = answerer.answer(data.table("questions"), ["query_id"], sources)
+    answers = answerer.answer(data.table("questions"), sources)
     report = format_answer_report(F.col("query"), result_or_error(), F.col("sources"))
     return answers.select("query_id", report.alias("report"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.functions.text import content_hash
-from passagework.functions.vectors import cosine, has_direction
+from passagework.functions.vectors import cosine, has_direction, vector_width
 from passagework.jobs.application import Application
 from passagework.learning import refusal, reranker, routing
 from passagework.learning.local_embedder import TokenEmbedder, train_token_embedder
@@ -107,5 +107,6 @@ def _fit_embedder(data: Dataset, folder: str) -> tuple[TokenEmbedder, DataFrame]
     table = Table(data.spark, f"{folder}/local_embedder")
     # Every training gives different vectors, which no index may mix.
     model_id = f"{HOSTED_MODEL_ID}-local-{table.latest().number + 1}"
-    embedder = train_token_embedder(examples.where(~is_held_out), table, model_id)
+    training = examples.where(~is_held_out)
+    embedder = train_token_embedder(training, vector_width(examples), table, model_id)
     return embedder, examples.where(is_held_out)

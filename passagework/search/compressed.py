@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from math import isqrt
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -54,10 +54,10 @@ class CompressedIndex:
     ) -> DataFrame:
         """Shortlist `candidates` per question by code, then rank them by the full `entries`.
 
-        By default the shortlist grows with the root of the index size.
+        By default the shortlist grows with the fourth root of the index size.
         """
         levels = np.array(self._codes.properties["levels"], np.float32)
-        candidates = candidates or max(MIN_CANDIDATES, isqrt(self.codes().count()) // 8)
+        candidates = candidates or max(MIN_CANDIDATES, ceil(2 * self.codes().count() ** 0.25))
 
         def by_code(asked: ArrowColumn, codes: ArrowColumn) -> Scorer:
             return DenseCosine(to_matrix(asked), _decode(codes, levels))

@@ -49,7 +49,7 @@ def _link_block(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
         asked_at, held_at = (forest.positions(side["query_id"]) for side in (asked, held))
         for strip in row_slices(asked.num_rows, held.num_rows):
             rough, refine = scorer.score(strip)
-            close = np.flatnonzero(rough.max(axis=0) >= threshold - 2 * scorer.error)
+            close = np.flatnonzero(rough.max(axis=0) >= threshold - 2 * scorer.error[strip].max())
             rows, columns = np.nonzero(np.round(refine(close), SCORE_DECIMALS) >= threshold)
             forest.link(asked_at[strip][rows], held_at[close][columns])
     return forest.links()

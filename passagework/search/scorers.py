@@ -1,9 +1,13 @@
-"""Scores of a block of questions against a block of entries, as matrix products."""
+"""Scores of a block of questions against a block of entries.
+
+All pairs are screened in single precision, which is more than twice as fast. Only the entries
+that may be hits are then scored in double precision.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow.compute as pc
@@ -12,12 +16,14 @@ from passagework.search.matrices import ArrowColumn, row_lengths, to_matrix, uni
 
 Refine = Callable[[np.ndarray], np.ndarray]
 
+_EPSILON = float(np.finfo(np.float32).eps)
+
 
 class Scorer(Protocol):
     """Scores for strips of questions. A score of minus infinity means no match."""
 
-    error: float
-    """How far a rough score can be from the exact one."""
+    error: np.ndarray
+    """Per question, how far a rough score can be from the exact one."""
 
     def score(self, strip: slice) -> tuple[np.ndarray, Refine]:
         """Rough scores against all entries, and a function for exact ones of chosen entries."""
@@ -27,13 +33,13 @@ MakeScorer = Callable[[ArrowColumn, ArrowColumn], Scorer]
 
 
 class DenseCosine:
-    """Screens in single precision, which is twice as fast, and confirms in double."""
+    """Cosines of dense vectors, as matrix products."""
 
     def __init__(self, questions: np.ndarray, entries: np.ndarray) -> None:
         self._questions, self._question_lengths = questions, row_lengths(questions)
         self._entries, self._entry_lengths = entries, row_lengths(entries)
         self._directions = np.ascontiguousarray(unit_rows(entries, np.float32).T)
-        self.error = (entries.shape[1] + 2) * float(np.finfo(np.float32).eps)
+        self.error = np.full(len(questions), (entries.shape[1] + 2) * _EPSILON)
 
     def score(self, strip: slice) -> tuple[np.ndarray, Refine]:
         """See `Scorer`."""
@@ -49,39 +55,51 @@ class DenseCosine:
 class SparseProduct:
     """Inner products of sparse vectors, whose indices may be numbers or words.
 
-    Each term of a question adds up its posting list within the block. As a cosine, entries that
-    share no term score 0; otherwise they do not match.
+    The block is inverted, and each term of a question adds up its posting list. As a cosine,
+    entries that share no term score 0; otherwise they do not match.
     """
 
-    error = 0.0
-
     def __init__(self, questions: ArrowColumn, entries: ArrowColumn, cosine: bool = False) -> None:
-        asked = pc.unique(pc.list_flatten(pc.struct_field(questions, "indices")))
-        self._cosine, self._entry_count = cosine, len(entries)
-        self._askers, self._terms, self._weights = _coordinates(questions, asked, cosine)
-        holders, terms, values = _coordinates(entries, asked, cosine)
-        by_term = np.asarray(pc.sort_indices(terms))
-        ends = np.cumsum(np.bincount(terms, minlength=len(asked)))
-        self._postings = [self._posting(holders[p], values[p]) for p in np.split(by_term, ends)]
+        terms = pc.unique(pc.list_flatten(pc.struct_field(questions, "indices")))
+        self._cosine, self._entry_count, self._term_count = cosine, len(entries), len(terms)
+        self._asked = asked = _Elements.of(questions, terms, cosine)
+        self._held = held = _Elements.of(entries, terms, cosine)
+        by_term = np.asarray(pc.sort_indices(held.term))
+        ends = np.cumsum(np.bincount(held.term, minlength=len(terms)))
+        self._postings = [self._posting(elements) for elements in np.split(by_term, ends)]
+        weights = np.bincount(asked.row, np.abs(asked.value), len(questions))
+        highest_score = weights * np.abs(held.value).max(initial=0)
+        self.error = (np.diff(asked.starts) + 2) * _EPSILON * highest_score
 
     def score(self, strip: slice) -> tuple[np.ndarray, Refine]:
         """See `Scorer`."""
-        span = slice(*np.searchsorted(self._askers, [strip.start, strip.stop]))
-        scores = np.zeros((strip.stop - strip.start, self._entry_count))
-        for asker, term, weight in zip(self._askers[span], self._terms[span], self._weights[span]):
+        askers, terms, weights = self._asked.in_rows(np.arange(strip.start, strip.stop))
+        rough = np.zeros((strip.stop - strip.start, self._entry_count), np.float32)
+        for asker, term, weight in zip(askers.tolist(), terms.tolist(), weights.tolist()):
             holders, values = self._postings[term]
-            scores[asker - strip.start][holders] += weight * values
+            rough[asker][holders] += weight * values
         if not self._cosine:
-            np.putmask(scores, scores == 0, -np.inf)
-        return scores, lambda chosen: scores[:, chosen]
+            np.putmask(rough, rough == 0, -np.inf)
 
-    def _posting(
-        self, holders: np.ndarray, values: np.ndarray
-    ) -> tuple[np.ndarray | slice, np.ndarray]:
+        def refine(chosen: np.ndarray) -> np.ndarray:
+            used = np.unique(terms)
+            # All terms that the strip does not use share a last column, which has no weight.
+            column = np.full(self._term_count, len(used))
+            column[used] = np.arange(len(used))
+            left, right = (np.zeros((len(rows), len(used) + 1)) for rows in (rough, chosen))
+            left[askers, column[terms]] = weights
+            rows, held_terms, values = self._held.in_rows(chosen)
+            right[rows, column[held_terms]] = values
+            return left @ right.T
+
+        return rough, refine
+
+    def _posting(self, elements: np.ndarray) -> tuple[np.ndarray | slice, np.ndarray]:
         """For a term that many entries hold, adding a whole row beats scattering its values."""
-        if len(holders) < self._entry_count / 4:
-            return holders, values
-        return slice(None), np.bincount(holders, values, self._entry_count)
+        holders, values = self._held.row[elements], self._held.value[elements]
+        if len(holders) > self._entry_count / 16:
+            holders, values = slice(None), np.bincount(holders, values, self._entry_count)
+        return holders, values.astype(np.float32)
 
 
 def dense_cosine(questions: ArrowColumn, entries: ArrowColumn) -> Scorer:
@@ -94,15 +112,29 @@ def sparse_cosine(questions: ArrowColumn, entries: ArrowColumn) -> Scorer:
     return SparseProduct(questions, entries, cosine=True)
 
 
-def _coordinates(
-    vectors: ArrowColumn, terms: ArrowColumn, normalize: bool
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, position in `terms` and value of each element whose index is one of `terms`."""
-    indices = pc.struct_field(vectors, "indices")
-    row = np.repeat(np.arange(len(vectors)), np.asarray(pc.list_value_length(indices)))
-    value = np.asarray(pc.list_flatten(pc.struct_field(vectors, "values")), np.float64)
-    if normalize:
-        value = value / np.sqrt(np.bincount(row, value * value))[row]
-    term = np.asarray(pc.index_in(pc.list_flatten(indices), terms).fill_null(-1))
-    wanted = term >= 0
-    return row[wanted], term[wanted], value[wanted]
+class _Elements(NamedTuple):
+    """The elements of sparse vectors, row by row, with the position at which each row `starts`."""
+
+    row: np.ndarray
+    term: np.ndarray
+    value: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: ArrowColumn, terms: ArrowColumn, normalize: bool) -> _Elements:
+        """The elements whose index is among `terms`; `term` is its position there."""
+        indices = pc.struct_field(vectors, "indices")
+        row = np.repeat(np.arange(len(vectors)), np.asarray(pc.list_value_length(indices)))
+        value = np.asarray(pc.list_flatten(pc.struct_field(vectors, "values")), np.float64)
+        if normalize:
+            value = value / np.sqrt(np.bincount(row, value * value))[row]
+        term = np.asarray(pc.index_in(pc.list_flatten(indices), terms).fill_null(-1))
+        row, term, value = (field[term >= 0] for field in (row, term, value))
+        return cls(row, term, value, np.searchsorted(row, np.arange(len(vectors) + 1)))
+
+    def in_rows(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Position in `rows`, term and value of those rows' elements."""
+        sizes = self.starts[rows + 1] - self.starts[rows]
+        skipped = self.starts[rows + 1] - np.cumsum(sizes)
+        elements = np.repeat(skipped, sizes) + np.arange(sizes.sum())
+        return np.repeat(np.arange(len(rows)), sizes), self.term[elements], self.value[elements]

@@ -61,7 +61,8 @@ class BlockTopK:
             rough, refine = scorer.score(strip)
             for compare, asked, held in barred:
                 np.putmask(rough, compare(asked[strip, None], held), -np.inf)
-            floor = _at_most_kth_best(rough[:, rivals], k) - 2 * (scorer.error + 1 / _SCALE)
+            margin = 3 * (scorer.error[strip] + 1 / _SCALE)
+            floor = (_at_most_kth_best(rough[:, rivals], k) - margin).astype(rough.dtype)
             contends = rough > floor[:, None]
             chosen = np.flatnonzero(contends.any(axis=0))
             contends = contends[:, chosen]

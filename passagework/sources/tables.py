@@ -55,7 +55,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.name = name
-        self._journal = Journal(spark, f"{path}/_commits")
+        self._journal = Journal(spark, f"{path}/commits")
 
     def latest(self) -> Commit:
         """The current state; its number is 0 if the table does not exist."""
@@ -93,6 +93,11 @@ class Table:
             return None
         return self._net_rows(commit, commit.parts[len(earlier.parts) :])
 
+    def commit_stream(self) -> DataFrame:
+        """A stream with one row per commit, to wake up jobs that follow this table."""
+        self._existing()
+        return self.spark.readStream.text(f"{self.path}/commits")
+
     def append(self, rows: DataFrame, **properties: Any) -> None:
         """Add rows. New columns widen the table, and older rows read them as null."""
         self._commit(self._with_part(self.latest(), rows), properties)

@@ -14,7 +14,7 @@ from passagework.streaming.batches import Batch, Progress
 
 
 def start_chunk_sync(chunks: DataFrame, index: VectorIndex, progress: Progress) -> StreamingQuery:
-    """Index chunk rows as they are appended. Late and repeated rows change nothing."""
+    """Index any stream of chunk rows. Late and repeated rows change nothing."""
     index.create()
     return progress.start(chunks, lambda batch: index.add_chunks(batch.rows))
 

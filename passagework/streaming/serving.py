@@ -30,7 +30,7 @@ def start_answering(
     def answer(batch: Batch) -> None:
         batch.append_once(quarantine, batch.rows.where(F.col("query").isNull()))
         if not batch.is_in(answers):
-            answered = answerer.answer(batch.rows, ["query_id"], sources_used().alias("sources"))
+            answered = answerer.answer(batch.rows, sources_used().alias("sources"))
             answers.append(answered, **batch.stamp)
 
     return progress.start(questions, answer)

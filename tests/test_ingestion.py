@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PythonException, StreamingQueryException
 
 from passagework.functions.chunking import ChunkSettings
-from passagework.jobs.application import Application
+from passagework.jobs.application import Application, StaleIndexError
 from passagework.sources.files import scan_files
 from passagework.streaming.ingestion import Ingestion
 from tests.comparing import rows_of
@@ -90,6 +90,28 @@ def test_a_running_ingestion_picks_up_files_and_resumes(app, landing, files):
     assert stored(app) == [*FIRST_CHUNKS, ("b.txt::0", "b"), ("c.txt::0", "c")]
 
 
+def test_a_running_sync_indexes_what_ingestion_appends(app, landing, files):
+    app.ingestion.run(files)
+    query = app.start_syncing(every="50 milliseconds")
+    try:
+        query.processAllAvailable()
+        (landing / "b.txt").write_text("b")
+        app.ingestion.run(files)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(app.index.entries(), "chunk_id", "content") == [*FIRST_CHUNKS, ("b.txt::0", "b")]
+    assert app.index.embedder.take_count() == 3
+
+
+def test_refresh_notices_an_index_that_lost_chunks(app, landing, files, monkeypatch):
+    app.refresh(files)
+    (landing / "b.txt").write_text("b")
+    monkeypatch.setattr(app.index, "add_chunks", lambda *_, **__: None)
+    with pytest.raises(StaleIndexError):
+        app.refresh(files)
+
+
 def test_refresh_embeds_only_what_is_new(app, landing, files):
     app.refresh(files)
     assert app.index.embedder.take_count() == 2
