@@ -8,6 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("passagework").setLevel(logging.INFO)
-    options.command(build_session(), options)
+    try:
+        options.command(build_session(), options)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"passagework: {error}") from error
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -112,7 +116,7 @@ def _landing(spark: SparkSession, options: Namespace) -> DataFrame:
 def _application(spark: SparkSession, options: Namespace) -> Application:
     return Application(
         spark,
-        options.output,
+        options.output.rstrip("/"),
         options.progress,
         settings=ChunkSettings(options.chunk_size, options.overlap),
         k=options.k,

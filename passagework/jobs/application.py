@@ -44,6 +44,8 @@ class Application:
         chunk_table_name: str | None = None,
         approximate: bool = False,
     ) -> None:
+        if approximate and embedder.sparse:
+            raise ValueError("approximate search needs an embedder with dense vectors")
         self.chunks = Table(spark, f"{output}/chunks", chunk_table_name)
         self._progress = progress or f"{output}/progress"
         self.ingestion = Ingestion(self.chunks, self._progress, settings)

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Long-running streams checkpoint intermediate results in every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream killed while saving its first offsets leaves a draft that would block its restart.
+    "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false",
     # Recording a Python call site for every column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -69,6 +69,8 @@ class Dataset:
         A backlog is cut into batches that fit the cluster, except for `raw_files`: which delivery
         of a path is the earliest can only be told from all that are waiting.
         """
+        if not Folder(self.spark, self.folder).has(f"{name}.parquet"):
+            raise FileNotFoundError(f"no table at {self._path(name)}")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         reader = reader.options(recursiveFileLookup="true", **KEEP_OLD_FILES)
         if name != "raw_files":

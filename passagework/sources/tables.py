@@ -123,9 +123,11 @@ class Table:
         return commit
 
     def _scan(self, commit: Commit, parts: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(commit.schema.add("part", "string"))
-        if parts:
-            reader = reader.option("basePath", self.path)
+        schema = commit.schema.add("part", "string")
+        if not parts:
+            # The limit tells the optimizer that joins with this table can be skipped.
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/part={part}" for part in parts))
 
     def _net_rows(self, commit: Commit, parts: Sequence[str]) -> DataFrame:

@@ -34,3 +34,8 @@ def test_a_named_query_can_be_saved(spark, awkward_dir, tmp_path):
 def test_a_query_that_needs_a_model_says_so(spark, awkward_dir):
     with pytest.raises(SystemExit, match="needs a model"):
         main(["query", "judge_answer_quality", f"--data={awkward_dir}"])
+
+
+def test_streaming_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no table at"):
+        main(["query", "ingest_documents", f"--data={tmp_path}"])

@@ -69,6 +69,14 @@ def test_a_stop_before_progress_is_recorded_repeats_nothing(app, files, monkeypa
     assert stored(app) == FIRST_CHUNKS
 
 
+def test_a_kill_while_saving_the_first_offsets_does_not_block_the_restart(app, files, tmp_path):
+    offsets = tmp_path / "output" / "progress" / "stream" / "offsets"
+    offsets.mkdir(parents=True)
+    (offsets / ".0.unfinished.tmp").touch()
+    app.ingestion.run(files)
+    assert stored(app) == FIRST_CHUNKS
+
+
 def test_lost_progress_repeats_nothing(app, files, tmp_path):
     app.ingestion.run(files)
     Ingestion(app.chunks, str(tmp_path / "other_progress")).run(files)
