@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.text import distinct_tokens
-from passagework.operators.answering import Answerer
 from passagework.operators.generation import Generation
 from passagework.operators.relational import join_lookup
+from passagework.search.answerer import Answerer
 from passagework.session import shuffle_partitions
 from passagework.sources.workspace import materialize
 

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from passagework.functions.chunking import CURRENT_SETTINGS, ChunkSettings
 from passagework.jobs.serving import answer_questions, serve_requests
 from passagework.models.embedders import DEFAULT_EMBEDDER, Embedder
-from passagework.operators.answering import Answerer
 from passagework.operators.generation import DEFAULT_GENERATION, Generation
 from passagework.operators.relational import without_keys
+from passagework.search.answerer import Answerer
 from passagework.search.cell_index import CellIndex
 from passagework.search.ranking import DEFAULT_K
 from passagework.search.vector_index import VectorIndex

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.functions.text import strip
-from passagework.operators.answering import Answerer, result_or_error
 from passagework.operators.chat import calls, event_order, is_clear, shown_reply
 from passagework.operators.ordered_groups import OrderedGroups
 from passagework.operators.relational import KeyProfile, join_lookup, profile_key
+from passagework.search.answerer import Answerer, result_or_error
 from passagework.sources.tables import Table
 from passagework.sources.workspace import materialize
 

@@ -8,7 +8,6 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passagework.operators.answering import Answerer
 from passagework.operators.generation import Generation
 from passagework.operators.relational import without_keys
 from passagework.operators.requests import (
@@ -17,6 +16,7 @@ from passagework.operators.requests import (
     rejected,
     validate_requests,
 )
+from passagework.search.answerer import Answerer
 from passagework.session import shuffle_partitions
 from passagework.sources.tables import Table
 from passagework.sources.workspace import materialize, work_folder

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from passagework.functions.text import distinct_tokens
 from passagework.functions.vectors import DENSE_TYPE, dot, per_dimension, unit
+from passagework.models.matrices import to_matrix, unit_rows
 from passagework.models.tokens import token_set
 from passagework.operators.relational import top_per_key
-from passagework.search.matrices import to_matrix, unit_rows
 from passagework.sources.tables import Table
 
 # The model travels to every task, so its vocabulary holds no more numbers than this (64 MB).

@@ -9,7 +9,7 @@ from typing import Any, Literal
 
 import numpy as np
 
-from passagework.search.matrices import unit_rows
+from passagework.models.matrices import unit_rows
 
 
 class OnnxEmbedder:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from passagework.functions.text import has_words, strip
 from passagework.functions.vectors import DENSE_TYPE, SPARSE_TYPE
 from passagework.models.embedders import Embedder
-from passagework.search.matrices import dense_column, sparse_column
+from passagework.models.matrices import dense_column, sparse_column
 
 TEXTS_PER_CALL = 4096
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from passagework.session import shuffle_partitions
 
+# Up to this many keys are named in a filter, by which a Parquet scan can skip whole pages.
+MAX_NAMED_KEYS = 32
 # At most this many 8-byte key hashes are broadcast to thin out a scan.
 MAX_BROADCAST_KEYS = 2_000_000
 # Beyond the most frequent ones a key has under 0.4% of the rows; adaptive execution splits those.
@@ -84,7 +86,10 @@ def narrow_to_keys(
     This only saves work: rows that do not match may remain, and all do if `wanted` is too large
     to broadcast its key hashes. `wanted` is read twice, so it should be stored or cached.
     """
-    if (profile.rows if profile else wanted.count()) > MAX_BROADCAST_KEYS:
+    count = profile.rows if profile else wanted.count()
+    if count <= MAX_NAMED_KEYS:
+        return table.where(F.col(key).isin(wanted.select(key).toArrow()[key].unique().to_pylist()))
+    if count > MAX_BROADCAST_KEYS:
         return table
     hashes = wanted.select(F.xxhash64(key).alias("_wanted"))
     return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")

@@ -21,10 +21,10 @@ from passagework.jobs.serving import generate_resumably
 from passagework.models.embedders import DEFAULT_EMBEDDER, Embedder
 from passagework.models.generators import ExtractiveGenerator
 from passagework.operators import passages
-from passagework.operators.answering import Answerer, result_or_error, revise_answers, sources_used
 from passagework.operators.generation import DEFAULT_GENERATION, Generation
 from passagework.operators.relational import join_lookup
 from passagework.plans.common import asked_questions, corpus_index, listed_answers, stored_vectors
+from passagework.search.answerer import Answerer, result_or_error, revise_answers, sources_used
 from passagework.search.exact import nearest, retrieve
 from passagework.search.ranking import DEFAULT_K, Ranking
 from passagework.sources.datasets import Dataset

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from passagework.jobs.chat_history import ChatHistory
 from passagework.operators import chat, endpoint_usage
-from passagework.operators.answering import Answerer
 from passagework.plans.common import corpus_index
+from passagework.search.answerer import Answerer
 from passagework.sources.datasets import Dataset
 from passagework.sources.workspace import work_folder
 

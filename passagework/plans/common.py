@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from passagework.functions.formatting import one_per_line
 from passagework.functions.vectors import slot_list
 from passagework.models.embedders import DEFAULT_EMBEDDER, Embedder
-from passagework.operators.answering import sources_used
+from passagework.search.answerer import sources_used
 from passagework.search.vector_index import VectorIndex
 from passagework.sources.datasets import Dataset
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from passagework.evaluation import answers, known_passages, retrieval
 from passagework.functions.chunking import CURRENT_SETTINGS, EARLIER_SETTINGS
-from passagework.operators.answering import Answerer
 from passagework.operators.chat import given_answers
 from passagework.plans.common import corpus_index, stored_vectors
+from passagework.search.answerer import Answerer
 from passagework.search.exact import retrieve
 from passagework.sources.datasets import Dataset
 from passagework.sources.workspace import work_folder

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from passagework.evaluation.answers import grade
 from passagework.models.embedders import Embedder
-from passagework.operators.answering import Answerer
 from passagework.operators.chat import given_answers
 from passagework.operators.embedding import clean_questions
 from passagework.operators.generation import Generation
 from passagework.plans.answering import generate_answers
 from passagework.plans.common import corpus_index
+from passagework.search.answerer import Answerer
 from passagework.sources.datasets import Dataset
 from passagework.sources.tables import Table
 from passagework.sources.workspace import work_folder

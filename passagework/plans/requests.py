@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from passagework.functions.binding import fields_of
 from passagework.jobs import serving
 from passagework.operators import chat, requests
-from passagework.operators.answering import Answerer
 from passagework.plans.common import corpus_index
+from passagework.search.answerer import Answerer
 from passagework.sources.datasets import Dataset
 from passagework.sources.tables import Table
 from passagework.sources.workspace import materialize, work_folder

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.functions.formatting import one_per_line
-from passagework.operators.answering import Answerer
 from passagework.operators.endpoint_usage import busy_periods
 from passagework.plans.common import corpus_index, slots
+from passagework.search.answerer import Answerer
 from passagework.search.vector_index import VectorIndex
 from passagework.sources.datasets import Dataset
 from passagework.sources.tables import KeyedTable, Table

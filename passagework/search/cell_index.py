@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.functions.vectors import has_direction
+from passagework.models.matrices import to_matrix, unit_rows
 from passagework.search.cell_search import CellSearch
 from passagework.search.clustering import SEED, Cells, train_cells
-from passagework.search.matrices import to_matrix, unit_rows
 from passagework.search.ranking import DEFAULT_K, Ranking
 from passagework.sources.tables import DELETED, KeyedTable, Table
 from passagework.sources.workspace import materialize

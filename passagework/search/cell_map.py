@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from passagework.models.matrices import row_slices, to_matrix, unit_rows
 from passagework.search.blocks import block_rows
-from passagework.search.matrices import row_slices, to_matrix, unit_rows
 from passagework.session import task_slots
 
 # The map travels to every task, and may not list more pairs of model and cell than this.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.functions.vectors import vector_width
-from passagework.search.matrices import dense_column, row_slices, to_matrix, unit_rows
+from passagework.models.matrices import dense_column, row_slices, to_matrix, unit_rows
 
 # Centres travel to every task, so there are never more than hold this many numbers (64 MB).
 MAX_CENTRE_VALUES = 1 << 23

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.functions.vectors import SCORE_DECIMALS, has_direction, unit
+from passagework.models.matrices import ArrowColumn, row_lengths, to_matrix, unit_rows
 from passagework.operators.passages import fetch_hit_columns
-from passagework.search.matrices import ArrowColumn, row_lengths, to_matrix, unit_rows
 from passagework.search.ranking import DEFAULT_K, Ranking
 from passagework.search.scorers import DenseCosine, Scorer
 from passagework.sources.tables import Table

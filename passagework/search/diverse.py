@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.vectors import SCORE_DECIMALS
+from passagework.models.matrices import to_matrix, unit_rows
 from passagework.operators.passages import collect_passages, fetch_hit_columns
 from passagework.search.exact import nearest
-from passagework.search.matrices import to_matrix, unit_rows
 from passagework.search.ranking import DEFAULT_K, Ranking
 
 

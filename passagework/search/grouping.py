@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.vectors import SCORE_DECIMALS, has_direction
+from passagework.models.matrices import row_slices
 from passagework.operators.components import LINK_SCHEMA, Forest, connected_components
 from passagework.operators.relational import join_lookup
 from passagework.search.blocks import Comparison
-from passagework.search.matrices import row_slices
 from passagework.search.scorers import dense_cosine
 from passagework.search.top_k import scopes
 from passagework.sources.workspace import materialize

@@ -12,7 +12,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow.compute as pc
 
-from passagework.search.matrices import ArrowColumn, row_lengths, to_matrix, unit_rows
+from passagework.models.matrices import ArrowColumn, row_lengths, to_matrix, unit_rows
 
 Refine = Callable[[np.ndarray], np.ndarray]
 

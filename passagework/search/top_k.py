@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from passagework.functions.vectors import SCORE_DECIMALS
-from passagework.search.matrices import ArrowColumn, row_slices
+from passagework.models.matrices import ArrowColumn, row_slices
 from passagework.search.scorers import MakeScorer
 
 if TYPE_CHECKING:

@@ -102,7 +102,7 @@ class VectorIndex:
         return appended
 
     def sync(self, chunks: DataFrame, **properties: Any) -> None:
-        """Make the index equal to a rebuild from `chunks`, embedding only what differs."""
+        """Give the index the keys and texts of `chunks`, embedding only what differs."""
         changes = materialize(changes_between(self.entries(), current_chunks(hashed(chunks))))
         texts = current_chunks(narrow_to_keys(chunks, changes, "chunk_id"))
         changed = changes.select("chunk_id", (F.col("change_type") == "delete").alias(DELETED))

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from passagework.functions.times import utc_day
-from passagework.operators.answering import Answerer, sources_used
 from passagework.operators.requests import rejected, validate_requests
+from passagework.search.answerer import Answerer, sources_used
 from passagework.sources.tables import KeyedTable, Table
 from passagework.streaming.batches import Batch, Progress
 

@@ -7,7 +7,7 @@ from pyspark import cloudpickle
 
 from passagework.models.embedders import HashingEmbedder
 from passagework.sources.datasets import SCHEMAS
-from passagework.sources.tables import Table
+from passagework.sources.tables import KeyedTable, Table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -81,3 +81,4 @@ def stop_after_write(monkeypatch, number=1):
 
     monkeypatch.setattr(Table, "append", interrupting(Table.append))
     monkeypatch.setattr(Table, "replace", interrupting(Table.replace))
+    monkeypatch.setattr(KeyedTable, "merge", interrupting(KeyedTable.merge))

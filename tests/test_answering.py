@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from passagework.functions.formatting import REFUSAL
 from passagework.jobs.chat_history import ChatHistory
 from passagework.jobs.serving import answer_questions, generate_resumably, serve_requests
-from passagework.operators.answering import Answerer, revise_answers
 from passagework.operators.generation import Generation
 from passagework.plans.chat_sql import UPDATED_HISTORIES
+from passagework.search.answerer import Answerer, revise_answers
 from passagework.search.vector_index import VectorIndex
 from passagework.sources.datasets import Dataset
 from passagework.sources.tables import Table

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from passagework.plans import approximate, chat
-from passagework.plans.common_sql import CALLS, FINAL_CHANGES, stripped
+from passagework.plans.common_sql import CALLS, FINAL_CHANGES, VECTOR_HITS, stripped
 from passagework.search.cell_index import TARGET_RECALL, CellIndex
 from passagework.search.cell_search import TRIAL_QUESTIONS
 from passagework.search.compressed import CompressedIndex
@@ -103,6 +103,15 @@ def test_codes_take_a_sixteenth_of_the_space(spark, sample_dir, tmp_path):
     assert set(rows_of(index.codes(), F.length("code"))) == {(16,)}
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_effort_curve_counts_every_exact_hit_and_never_falls(spark, awkward_dir):
+    curve = rows_of(approximate.search_effort_curve(spark, awkward_dir))
+    efforts, exact_hits, *measures = zip(*curve)
+    assert efforts == (1, 2, 3, 4)
+    assert set(exact_hits) == {len(run_sql(VECTOR_HITS, awkward_dir))}
+    assert all(0 < a <= b <= c <= d == 1 for a, b, c, d in measures)
+
+
 def test_a_quarter_of_the_pairs_gives_nine_in_ten(spark, larger_sample_dir, tmp_path):
     curve = rows_of(approximate.search_effort_curve(spark, larger_sample_dir, str(tmp_path)))
     efforts, exact_hits, shares, recalls = map(list, zip(*curve))

@@ -34,6 +34,7 @@ HELD_OUT_ROWS = {
     learning.route_questions_to_folders: f"""
         SELECT query_id FROM questions WHERE model_id = 'emb-v2' AND {HAS_DIRECTION}
     """,
+    learning.answer_with_local_embedder: ASKED,
     learning.train_local_embedder: f"""
         SELECT chunk_id FROM chunk_vectors JOIN ({CURRENT_CHUNKS}) USING (chunk_id)
         WHERE model_id = 'emb-v2' AND {HAS_DIRECTION}

@@ -8,6 +8,7 @@ from passagework.operators import relational
 from passagework.operators.components import connected_components
 from passagework.operators.ordered_groups import OrderedGroups
 from passagework.plans import chunk_table, ingestion, retrieval
+from passagework.sources.tables import Table
 from tests.comparing import rows_of
 
 
@@ -50,10 +51,17 @@ def test_a_hot_group_is_windowed_in_several_tasks(skewed):
     assert largest_share(windowed.where("next IS NULL OR next > id")) < 0.25
 
 
-def test_too_many_keys_are_not_broadcast(spark, skewed, monkeypatch):
-    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", 10)
-    assert relational.narrow_to_keys(skewed, spark.range(10), "id").count() == 10
-    assert relational.narrow_to_keys(skewed, spark.range(11), "id") is skewed
+def test_few_keys_reach_the_scan_and_too_many_are_not_broadcast(
+    spark, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", 50)
+    table = Table(spark, str(tmp_path)).load_once(spark.range(99)).read()
+    few, many, too_many = (
+        relational.narrow_to_keys(table, spark.range(count), "id") for count in (2, 50, 51)
+    )
+    assert "PushedFilters: [In(id, [0,1])]" in plan_of(few, capsys)
+    assert (few.count(), many.count()) == (2, 50)
+    assert too_many is table
 
 
 @pytest.mark.parametrize("max_task_links", [0, 10_000])
