@@ -26,6 +26,7 @@ class ChatHistory:
 
     With those, events can be applied twice, in any batches and in any order: a repeated event
     adds nothing, a late one takes its proper place, and one from before a clear stays out.
+    Each run rewrites the table; `streaming.conversations` is the incremental counterpart.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

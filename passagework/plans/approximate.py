@@ -30,7 +30,7 @@ def retrieve_indexed(
 ) -> DataFrame:
     """Four near entries per question, from the `probes` nearest cells of a stored index.
 
-    By default, that many are visited as a trial shows to find 96% of the exact hits.
+    By default, a trial decides how many are needed to find about 95% of the exact hits.
     """
     questions, entries = stored_vectors(Dataset(spark, data_dir))
     index = CellIndex(spark, f"{work_folder(spark, work_dir)}/cell_index", probes)

@@ -55,7 +55,7 @@ def route_questions_to_folders(
     """Learn folders from the indexed passages, route the questions, and check against raters."""
     data = Dataset(spark, data_dir)
     questions, entries = stored_vectors(data)
-    router = CellIndex(spark, f"{work_folder(spark, work_dir)}/router")
+    router = CellIndex(spark, f"{work_folder(spark, work_dir)}/router", routing.PROBES)
     router.build(entries.where(F.col("model_id") == HOSTED_MODEL_ID))
     routes = routing.route(questions, router)
     return routing.judge_routes(routes, data.table("relevance_labels"))

@@ -25,7 +25,6 @@ from passagework.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-TARGET_RECALL = 0.96
 CELLS_PER_ROOT = 2
 # Centres only steer the search, so a few passes over this many vectors per cell are enough.
 TRAINING_ROWS_PER_CELL = 64
@@ -36,8 +35,8 @@ class CellIndex:
     """Stored centres, and every entry's `chunk_id`, `source`, `model_id`, vector and cell.
 
     `probes` is the search effort, in cells per question. Left open, each search measures what
-    its questions need for `TARGET_RECALL`. Vectors of several models may share the index if they
-    have one width; they never meet.
+    its questions need. Vectors of several models may share the index if they have one width; they
+    never meet.
     """
 
     def __init__(self, spark: SparkSession, path: str, probes: int | None = None) -> None:
@@ -110,7 +109,7 @@ class CellIndex:
 
     def _hits(self, questions: DataFrame, ranking: Ranking) -> DataFrame:
         search = self.open(ranking)
-        probes = self.probes or search.probes_for(questions, TARGET_RECALL)
+        probes = self.probes or search.probes_for(questions)
         log.info("Visiting %d of %d cells per question", probes, len(search.map.centres))
         return search.hits(search.route(questions, F.lit(probes)))
 
@@ -120,7 +119,7 @@ class CellIndex:
 
 
 def _filed(entries: DataFrame, centres: np.ndarray) -> DataFrame:
-    """The entries with their `cell`, laid out so that a cell fills few row groups."""
+    """The entries with their `cell`, in ranges that scans can skip and that split a huge cell."""
     cell = Cells(centres, centres).membership("embedding")["cell"].alias("cell")
-    filed = entries.select("chunk_id", "source", "model_id", "embedding", cell)
-    return filed.hint("rebalance", "cell").sortWithinPartitions("cell")
+    filed = materialize(entries.select("chunk_id", "source", "model_id", "embedding", cell))
+    return filed.repartitionByRange("cell", "chunk_id").sortWithinPartitions("cell")

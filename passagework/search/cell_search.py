@@ -21,6 +21,9 @@ from passagework.sources.workspace import materialize
 # This many questions are searched exactly to find out how many cells the others must visit.
 TRIAL_QUESTIONS = 128
 MIN_PROBES = 12
+# A search aims at the first recall, but visits more than that share of cells only for the second.
+TARGET_RECALL, LEAST_RECALL = 0.96, 0.93
+AFFORDABLE_SHARE = 0.2
 # A cell this many times the mean size is checked for copies of one vector.
 CROWDED = 16
 # Up to this many visited cells are named to the scan, which then skips the others' row groups.
@@ -40,8 +43,8 @@ class CellSearch:
             self._entries = self._without_surplus_copies(crowded)
             self.map = CellMap.of(self._entries, centres)
 
-    def probes_for(self, questions: DataFrame, recall: float) -> int:
-        """The cells per question that find that share of the exact hits, on a trial of a few.
+    def probes_for(self, questions: DataFrame) -> int:
+        """The cells per question that reach the wanted recall on a trial of a few questions.
 
         No fixed number would do: it grows with the index and depends on how clustered it is.
         """
@@ -50,7 +53,8 @@ class CellSearch:
         exact = nearest(trial, self._entries, replace(self._ranking, carry=("cell",)))
         needed = self.map.probes_to_reach(self._avoided, F.col("cell"))
         probes = exact.join(F.broadcast(trial), "query_id").select(needed).toArrow()[0].to_pylist()
-        return max(int(np.quantile(probes or [0], recall, method="higher")), MIN_PROBES)
+        wanted, least = np.quantile(probes or [0], [TARGET_RECALL, LEAST_RECALL], method="higher")
+        return int(max(min(wanted, AFFORDABLE_SHARE * len(self.map.centres)), least, MIN_PROBES))
 
     def route(self, questions: DataFrame, probes: Column) -> DataFrame:
         """The usable questions with their `route`, as `CellMap.route` describes it.

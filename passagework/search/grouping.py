@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,33 +22,31 @@ from passagework.sources.workspace import materialize
 def group_similar(questions: DataFrame, threshold: float = 0.85) -> DataFrame:
     """Every `query_id` with its group's smallest id (`group_id`) and `group_size`.
 
-    Questions of one model are linked if their cosine is at least `threshold`. A tile reports
-    only a spanning forest of its links, so a million rewordings of one question give about a
-    million rows per block, not their pairs.
+    Questions of one model are linked if their cosine is at least `threshold`. Of equal vectors
+    only one is compared, and a tile reports only a spanning forest of its links, so a huge group
+    never turns into its pairs.
     """
-    usable = questions.where(has_direction("embedding")).select("query_id", "model_id", "embedding")
-    comparison = Comparison(
-        lambda left, right: _link_block(left, right, threshold),
-        LINK_SCHEMA,
-        ["query_id"],
-        ["query_id"],
-    )
-    members = connected_components(comparison.within(usable)).toDF("query_id", "group_id")
-    grouped = materialize(
-        questions.select("query_id")
-        .join(members, "query_id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "query_id"))
+    vector = F.when(has_direction("embedding"), F.struct("model_id", "embedding"))
+    vectors = questions.select("query_id", vector.alias("vector"))
+    distinct = materialize(vectors.dropna().groupBy("vector").agg(F.min("query_id").alias("node")))
+    kernel = partial(_link_block, threshold=threshold)
+    links = Comparison(kernel, LINK_SCHEMA, ["node"], ["node"]).within(
+        distinct.select("node", "vector.*")
     )
+    roots = distinct.join(connected_components(links), "node", "left")
+    group_id = F.coalesce("parent", "node", "query_id").alias("group_id")
+    placed = join_lookup(vectors, roots, "vector", ["query_id"])
+    grouped = materialize(placed.select("query_id", group_id))
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
     sized = join_lookup(grouped, sizes, "group_id", ["query_id"])
     return sized.select("query_id", "group_id", "group_size")
 
 
 def _link_block(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
-    forest = Forest(np.concatenate([left["query_id"], right["query_id"]]))
+    forest = Forest(np.concatenate([left["node"], right["node"]]))
     for asked, held in scopes(left, right, ["model_id"]):
         scorer = dense_cosine(asked["embedding"], held["embedding"])
-        asked_at, held_at = (forest.positions(side["query_id"]) for side in (asked, held))
+        asked_at, held_at = (forest.positions(side["node"]) for side in (asked, held))
         for strip in row_slices(asked.num_rows, held.num_rows):
             rough, refine = scorer.score(strip)
             close = np.flatnonzero(rough.max(axis=0) >= threshold - 2 * scorer.error[strip].max())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from passagework.plans import approximate, chat
 from passagework.plans.common_sql import CALLS, FINAL_CHANGES, VECTOR_HITS, stripped
-from passagework.search.cell_index import TARGET_RECALL, CellIndex
+from passagework.search.cell_index import CellIndex
 from passagework.search.cell_search import TRIAL_QUESTIONS
 from passagework.search.compressed import CompressedIndex
 from passagework.search.ranking import Ranking
@@ -127,7 +127,7 @@ def test_a_quarter_of_the_pairs_gives_nine_in_ten(spark, larger_sample_dir, tmp_
     assert checked_recall(third_effort, questions, entries) == pytest.approx(recalls[2])
 
     asked = Dataset(spark, larger_sample_dir).table("questions")
-    by_default = search.route(asked, F.lit(search.probes_for(asked, TARGET_RECALL)))
+    by_default = search.route(asked, F.lit(search.probes_for(asked)))
     compared = sum(sum(row.entries) for row in by_default.select("route.entries").collect())
     assert compared / len(entries) + TRIAL_QUESTIONS <= 0.25 * len(questions)
     assert checked_recall(search.hits(by_default), questions, entries) >= 0.9
