@@ -8,6 +8,9 @@ import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
+# About this many scores are computed at a time, so that they stay in the CPU's cache.
+CACHED_SCORES = 1 << 19
+
 
 def to_matrix(vectors: ArrowColumn) -> np.ndarray:
     """One row per dense vector. None may be null, and all must have one width."""
@@ -46,7 +49,13 @@ def unit_rows(matrix: np.ndarray, dtype: type = np.float64) -> np.ndarray:
     return (matrix / np.where(lengths > 0, lengths, 1)[:, None]).astype(dtype, copy=False)
 
 
+def paired_cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The cosine of each row of `left` with the same row of `right`, in double precision."""
+    products = np.einsum("ij,ij->i", left, right, dtype=np.float64)
+    return products / (row_lengths(left) * row_lengths(right))
+
+
 def row_slices(rows: int, columns: int) -> list[slice]:
-    """Cut `rows` into strips whose product with `columns` vectors stays in the CPU's cache."""
-    height = min(max((1 << 19) // max(columns, 1), 32), 128)
+    """Cut `rows` into strips whose product with `columns` vectors has about `CACHED_SCORES`."""
+    height = min(max(CACHED_SCORES // max(columns, 1), 32), 128)
     return [slice(start, min(start + height, rows)) for start in range(0, rows, height)]

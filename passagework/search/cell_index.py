@@ -61,7 +61,7 @@ class CellIndex:
         cells = train_cells(training, training.count(), wanted, TRAINING_ITERATIONS)
         folder = f"centres-{uuid.uuid4().hex}"
         Table(self._spark, f"{self._path}/{folder}").replace(cells.centre_table(self._spark))
-        filed = _filed(usable, unit_rows(cells.centres))
+        filed = _filed(usable, unit_rows(cells.centres.astype(np.float32)))
         self._entries.replace(filed, centres=folder, **properties)
 
     def update(self, added: DataFrame, removed: DataFrame, **properties: Any) -> None:

@@ -68,7 +68,7 @@ class CellSearch:
 
     def hits(self, routed: DataFrame) -> DataFrame:
         """Each question's best entries on its route."""
-        ranking = replace(self._ranking, same=(*self._ranking.same, "cell"))
+        ranking = replace(self._ranking, among="cell")
         visits = routed.select("*", F.inline("route")).select("shard", *ranking.question_columns)
         by_shard, by_cell = self._grids(visits)
         entries = self._entries.select(ranking.entry_columns)

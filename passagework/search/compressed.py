@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.functions.vectors import SCORE_DECIMALS, has_direction, unit
-from passagework.models.matrices import ArrowColumn, row_lengths, to_matrix, unit_rows
+from passagework.models.matrices import ArrowColumn, paired_cosines, to_matrix, unit_rows
 from passagework.operators.passages import fetch_hit_columns
 from passagework.search.ranking import DEFAULT_K, Ranking
 from passagework.search.scorers import DenseCosine, Scorer
@@ -106,8 +106,7 @@ def _paired_cosine(left: str, right: str) -> Column:
 
     @F.arrow_udf("double")
     def paired(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        a, b = to_matrix(lefts), to_matrix(rights)
-        products = np.einsum("ij,ij->i", a, b, dtype=np.float64)
-        return pa.array(np.round(products / (row_lengths(a) * row_lengths(b)), SCORE_DECIMALS))
+        cosines = paired_cosines(to_matrix(lefts), to_matrix(rights))
+        return pa.array(np.round(cosines, SCORE_DECIMALS))
 
     return paired(left, right)

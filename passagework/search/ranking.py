@@ -28,8 +28,8 @@ class Ranking:
         k: hits per question.
         key: the entries' id columns. Equal scores go to the smaller key.
         carry: further entry columns to return with each hit.
-        same: columns in which an entry must equal the question. A question may also list several
-            values, or admit all with a null.
+        same: columns in which an entry must equal the question; a question's null admits all.
+        among: a column whose value in an entry the question must list; for dense vectors only.
         different: a column in which an entry must differ from the question.
         up_to: a numeric column in which an entry must not exceed the question.
         one_per: a carried column; of the entries that share a value, only the best competes.
@@ -39,6 +39,7 @@ class Ranking:
     key: tuple[str, ...] = ("chunk_id",)
     carry: tuple[str, ...] = ()
     same: tuple[str, ...] = ("model_id",)
+    among: str | None = None
     different: str | None = None
     up_to: str | None = None
     one_per: str | None = None
@@ -92,4 +93,5 @@ class Ranking:
 
     @property
     def _shared_columns(self) -> list[str]:
-        return ["embedding", *self.same, *filter(None, (self.different, self.up_to))]
+        compared = filter(None, (self.among, self.different, self.up_to))
+        return ["embedding", *self.same, *compared]

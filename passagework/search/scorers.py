@@ -39,7 +39,7 @@ class DenseCosine:
         self._questions, self._question_lengths = questions, row_lengths(questions)
         self._entries, self._entry_lengths = entries, row_lengths(entries)
         self._directions = np.ascontiguousarray(unit_rows(entries, np.float32).T)
-        self.error = np.full(len(questions), (entries.shape[1] + 2) * _EPSILON)
+        self.error = np.full(len(questions), cosine_error(entries.shape[1]))
 
     def score(self, strip: slice) -> tuple[np.ndarray, Refine]:
         """See `Scorer`."""
@@ -102,6 +102,11 @@ class SparseProduct:
         return holders, values.astype(np.float32)
 
 
+def cosine_error(width: int) -> float:
+    """How far a single-precision cosine of vectors that wide can be off."""
+    return (width + 2) * _EPSILON
+
+
 def dense_cosine(questions: ArrowColumn, entries: ArrowColumn) -> Scorer:
     """The cosine of dense vectors."""
     return DenseCosine(to_matrix(questions), to_matrix(entries))

@@ -12,8 +12,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from passagework.functions.vectors import SCORE_DECIMALS
-from passagework.models.matrices import ArrowColumn, row_slices
-from passagework.search.scorers import MakeScorer
+from passagework.models.matrices import (
+    CACHED_SCORES,
+    ArrowColumn,
+    paired_cosines,
+    row_slices,
+    to_matrix,
+    unit_rows,
+)
+from passagework.search.scorers import MakeScorer, cosine_error
 
 if TYPE_CHECKING:
     from passagework.search.ranking import Ranking
@@ -36,10 +43,10 @@ class BlockTopK:
         questions = _numbered(questions.combine_chunks())
         entries = _numbered(entries.sort_by([(column, "ascending") for column in rules.key]))
         picks = [np.empty((3, 0), np.int64)]
+        pick = self._pick_among if rules.among else self._pick
         for asked, held in scopes(questions, entries, rules.same):
-            picks += self._pick(asked, self._without_surplus_copies(held))
+            picks += pick(asked, self._without_surplus_copies(held))
         found = np.concatenate(picks, axis=1)
-        # A question that lists several values has picks from each of them.
         found = found[:, np.lexsort((found[1], -found[2], found[0]))]
         rank = np.arange(found.shape[1]) - np.searchsorted(found[0], found[0])
         asker, entry, scaled_score = found[:, rank < rules.k]
@@ -77,6 +84,32 @@ class BlockTopK:
             scores, from_end = np.divmod(merit[rows, places], count)
             yield np.stack([question_rows[strip][rows], entry_rows[count - 1 - from_end], scores])
 
+    def _pick_among(self, questions: pa.Table, entries: pa.Table) -> Iterator[np.ndarray]:
+        """Like `_pick`, for questions that each meet a few small groups of dense entries.
+
+        Every group raises its questions' floor, and only pairs above the last are confirmed.
+        """
+        barred = self._barred(questions, entries)
+        asked, held = to_matrix(questions["embedding"]), to_matrix(entries["embedding"])
+        asked_units, held_units = unit_rows(asked, np.float32), unit_rows(held, np.float32)
+        margin = 3 * cosine_error(asked.shape[1])
+        floor = np.full(len(asked), -np.inf, np.float32)
+        contenders = []
+        for rows, columns in _meetings(questions[self.rules.among], entries[self.rules.among]):
+            rough = (held_units[columns] @ asked_units[rows].T).T
+            for compare, own, other in barred:
+                rough[compare(own[rows, None], other[columns])] = -np.inf
+            bound = _at_most_kth_best(rough, self.rules.k, groups=0) - margin
+            floor[rows] = np.maximum(floor[rows], bound)
+            column, row = np.divmod(np.flatnonzero(rough.T > floor[rows]), len(rows))
+            contenders.append((rows[row], columns[column], rough[row, column]))
+        question_rows, entry_rows = np.asarray(questions["row"]), np.asarray(entries["row"])
+        for rows, columns, rough in contenders:
+            stays = rough > floor[rows]
+            rows, columns = rows[stays], columns[stays]
+            scores = np.rint(paired_cosines(asked[rows], held[columns]) * _SCALE).astype(np.int64)
+            yield np.stack([question_rows[rows], entry_rows[columns], scores])
+
     def _barred(
         self, questions: pa.Table, entries: pa.Table
     ) -> list[tuple[np.ufunc, np.ndarray, np.ndarray]]:
@@ -95,14 +128,15 @@ class BlockTopK:
         rules = self.rules
         if len(pc.unique(entries["fingerprint"])) > 0.9 * entries.num_rows:
             return entries
+        alike = ["fingerprint", rules.among] if rules.among else ["fingerprint"]
         group = rules.one_per or rules.different
-        copies = entries.select(["fingerprint", *filter(None, (group, rules.up_to))]).to_pandas()
+        copies = entries.select([*alike, *filter(None, (group, rules.up_to))]).to_pandas()
         if rules.up_to:
-            return entries.filter(_among_first_available(copies, rules.up_to, rules.k))
+            return entries.filter(_among_first_available(copies, alike, rules.up_to, rules.k))
         if group:
-            per_group = copies.groupby(["fingerprint", group], dropna=False)
+            per_group = copies.groupby([*alike, group], dropna=False)
             copies = per_group.head(1 if rules.one_per else rules.k)
-        useful = copies.groupby("fingerprint").head(rules.useful_copies)
+        useful = copies.groupby(alike).head(rules.useful_copies)
         return entries.take(useful.index.to_numpy())
 
 
@@ -115,13 +149,21 @@ def scopes(
     if not same:
         yield questions, entries
         return
-    values, askers = questions[same[0]], np.arange(questions.num_rows)
-    if pa.types.is_list(values.type):
-        values, askers = pc.list_flatten(values), askers.repeat(pc.list_value_length(values))
-    asked, held = _codes(values, entries[same[0]])
+    asked, held = _codes(questions[same[0]], entries[same[0]])
     for code in np.unique(asked):
         admitted = entries if code == _NULL_CODE else entries.filter(held == code)
-        yield from scopes(questions.take(askers[asked == code]), admitted, same[1:])
+        yield from scopes(questions.filter(asked == code), admitted, same[1:])
+
+
+def _meetings(listed: ArrowColumn, values: ArrowColumn) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per value, the rows that list it, in bounded portions, with the rows that have it."""
+    askers = np.arange(len(listed)).repeat(pc.list_value_length(listed))
+    wanted, held = np.asarray(pc.list_flatten(listed)), np.asarray(values)
+    for value in np.intersect1d(wanted, held):
+        rows, columns = askers[wanted == value], np.flatnonzero(held == value)
+        height = max(CACHED_SCORES // len(columns), 64)
+        for start in range(0, len(rows), height):
+            yield rows[start : start + height], columns
 
 
 def _numbered(rows: pa.Table) -> pa.Table:
@@ -137,21 +179,26 @@ def _codes(asked: ArrowColumn, held: ArrowColumn) -> tuple[np.ndarray, np.ndarra
     )
 
 
-def _among_first_available(copies: pd.DataFrame, since: str, k: int) -> np.ndarray:
+def _among_first_available(
+    copies: pd.DataFrame, alike: list[str], since: str, k: int
+) -> np.ndarray:
     """False only for copies that come after k copies available `since` as early or earlier."""
     behind = copies
     for _ in range(k):
-        earliest = behind.groupby("fingerprint")[since].cummin()
-        behind = behind[behind.assign(earliest=earliest).duplicated(["fingerprint", "earliest"])]
+        earliest = behind.groupby(alike)[since].cummin()
+        behind = behind[behind.assign(earliest=earliest).duplicated([*alike, "earliest"])]
     return ~copies.index.isin(behind.index)
 
 
-def _at_most_kth_best(scores: np.ndarray, k: int) -> np.ndarray:
-    """A close lower bound of each row's k-th best score, from the maxima of column groups."""
+def _at_most_kth_best(scores: np.ndarray, k: int, groups: int = 256) -> np.ndarray:
+    """A close lower bound of each row's k-th best score, from the maxima of column groups.
+
+    There are at least 4k `groups`; more suit a matrix whose rows are contiguous.
+    """
     rows, columns = scores.shape
     if columns < k:
         return np.full(rows, -np.inf, scores.dtype)
-    groups = min(columns, max(4 * k, 256))
+    groups = min(columns, max(4 * k, groups))
     maxima = scores[:, : columns - columns % groups].reshape(rows, -1, groups).max(axis=1)
     return np.partition(maxima, -k, axis=1)[:, -k]
 
