@@ -88,7 +88,7 @@ def request_rejects_stream(
     folder = work_folder(spark, work_dir)
     monitor = serving.RequestMonitor(spark, f"{folder}/requests")
     requests = Dataset(spark, data_dir).stream("api_requests")
-    monitor.start(requests, Progress(f"{folder}/request_checks")).awaitTermination()
+    monitor.start(requests, Progress(f"{folder}/validation")).awaitTermination()
     return monitor.counts.read()
 
 
