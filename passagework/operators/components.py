@@ -1,8 +1,9 @@
-"""Connected components by large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by star steps (Kiveris et al., 2014) and contraction within partitions."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagework.operators.relational import join_lookup
-from passagework.sources.workspace import materialize
+from passagework.sources.workspace import store
 
 LINK_SCHEMA = "node bigint, parent bigint"
-# A graph with no more links than this (16 MB) is finished by one task instead of further shuffles.
-MAX_TASK_LINKS = 1_000_000
+# A task contracts about this many links (16 MB) at a time.
+LINKS_AT_ONCE = 1_000_000
 
 
 class Forest:
@@ -43,33 +44,29 @@ class Forest:
         return pa.table({"node": self._ids[below], "parent": roots[below]})
 
 
-def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
+def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:
     """Turn links (`node` > `parent`) into one per node, to the smallest id of its component.
 
     That smallest id itself gets no row. The number of steps grows with the logarithm of the
-    longest chain, and no step gathers a node's neighbours in one place.
+    longest chain, and no step gathers a component or a node's children in one place.
     """
-    links = materialize(links.distinct())
-    while links.count() > max_task_links:
-        if _are_stars(links):
-            return links
-        links = _small_star(_large_star(links))
-    return links.repartition(1).mapInArrow(_finish, LINK_SCHEMA)
+    links = _contract(links, links_at_once)
+    while not _are_stars(links):
+        links = _contract(_large_star(links), links_at_once)
+    return links
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link at the smallest parent of its parent, if it has one."""
     lowest = links.groupBy("node").agg(F.min("parent")).toDF("parent", "lowest")
     raised = join_lookup(links, lowest, "parent", ["node"])
-    return materialize(raised.select("node", F.coalesce("lowest", "parent").alias("parent")))
+    return raised.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Keep each node's smallest parent, and hang its other parents below that one."""
-    lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
-    moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    joined = join_lookup(links, lowest, "node", ["parent"])
-    return materialize(joined.select(moved, "lowest").toDF("node", "parent").distinct())
+def _contract(links: DataFrame, links_at_once: int) -> DataFrame:
+    """Bring each node's parents together, and reduce what every partition holds to stars."""
+    ordered = links.repartition("node").sortWithinPartitions("node", "parent")
+    return store(ordered.mapInArrow(partial(_stars, links_at_once=links_at_once), LINK_SCHEMA))
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -77,12 +74,25 @@ def _are_stars(links: DataFrame) -> bool:
     as_node = links.select(F.col("node").alias("id"), F.lit(True).alias("has_parent"))
     ends = as_node.union(links.select("parent", F.lit(False)))
     roles = ends.groupBy("id").agg((F.max("has_parent") & (F.count("*") > 1)).alias("unsettled"))
-    return roles.where("unsettled").isEmpty()
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        links = pa.Table.from_batches(batches)
-        forest = Forest(np.concatenate(links.columns))
-        forest.link(*map(forest.positions, links.columns))
-        yield from forest.links().to_batches()
+    return roles.where("unsettled").count() == 0
+
+
+def _stars(batches: Iterator[pa.RecordBatch], links_at_once: int) -> Iterator[pa.RecordBatch]:
+    held: list[np.ndarray] = []
+    for batch in batches:
+        held.append(np.stack(batch.columns))
+        if sum(part.shape[1] for part in held) >= links_at_once:
+            stars = _spanning_stars(held)
+            # The last node may have more parents in the next batch, so its link stays behind.
+            unfinished = stars["node"].to_numpy() == held[-1][0, -1]
+            held = [np.stack(stars.columns)[:, unfinished]]
+            yield from stars.filter(~unfinished).to_batches()
+    if held:
+        yield from _spanning_stars(held).to_batches()
+
+
+def _spanning_stars(parts: list[np.ndarray]) -> pa.Table:
+    ends = np.concatenate(parts, axis=1)
+    forest = Forest(ends)
+    forest.link(*forest.positions(ends))
+    return forest.links()

@@ -17,6 +17,9 @@ MAX_NAMED_KEYS = 32
 MAX_BROADCAST_KEYS = 2_000_000
 # Beyond the most frequent ones a key has under 0.4% of the rows; adaptive execution splits those.
 MAX_HOT_KEYS = 256
+# A measured table is broadcast up to this size, unless the session sets BROADCAST_BYTES_SETTING.
+BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES_SETTING = "spark.passagework.broadcastBytes"
 
 
 def top_per_key(
@@ -78,6 +81,13 @@ def join_lookup(
     return salted.join(replicated, [key, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Measure stored `rows`, and mark them for broadcast only if they are within the bound."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    size = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(rows) if size <= limit else rows
+
+
 def narrow_to_keys(
     table: DataFrame, wanted: DataFrame, key: str, profile: KeyProfile | None = None
 ) -> DataFrame:

@@ -7,6 +7,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from passagework.session import using_settings
+
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Parquet buffers a whole row group, and by default checks its size only every 100 rows or more.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "1"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without the setting."""
@@ -30,3 +36,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in shared storage, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table: compressed, measured and readable by column.
+
+    The shuffles that led to the rows are released at once, since nothing can need them again.
+    """
+    spark = rows.sparkSession
+    path = work_folder(spark)
+    with using_settings(spark, RELEASE_SHUFFLES):
+        rows.write.options(**SMALL_ROW_GROUPS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

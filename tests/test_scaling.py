@@ -64,14 +64,15 @@ def test_few_keys_reach_the_scan_and_too_many_are_not_broadcast(
     assert too_many is table
 
 
-@pytest.mark.parametrize("max_task_links", [0, 10_000])
-def test_chains_and_hubs_become_components(spark, max_task_links):
+@pytest.mark.parametrize("links_at_once", [20, 10_000])
+def test_chains_and_hubs_become_components(spark, as_if_large, configure, links_at_once):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ids = np.random.default_rng(0).permutation(400).tolist()
     chain, hub, pair = ids[:60], ids[60:398], ids[398:]
     edges = [*zip(chain, chain[1:]), *((hub[0], spoke) for spoke in hub[1:]), pair, pair]
     links = spark.createDataFrame([(max(e), min(e)) for e in edges], "node long, parent long")
     expected = [(n, min(group)) for group in (chain, hub, pair) for n in group if n != min(group)]
-    assert rows_of(connected_components(links, max_task_links)) == sorted(expected)
+    assert rows_of(connected_components(links, links_at_once)) == sorted(expected)
 
 
 def test_chunking_stays_in_the_jvm_and_splits_words_once(spark, sample_dir, capsys):
