@@ -100,7 +100,7 @@ class LineDedup:
         return self._links(_lines(one_per_id(docs, id_col, text_col), id_col, text_col))
 
     def _links(self, lines: DataFrame) -> DataFrame:
-        measured = lines.withColumn("length", F.length("line"))
+        measured = lines.where(~is_blank(F.col("line"))).withColumn("length", F.length("line"))
         suspects = self._with_candidates(measured.where(F.col("length") >= self.min_chars))
         pairs = self._candidate_pairs(suspects)
         for end in ("earlier", "later"):
