@@ -1,4 +1,4 @@
-"""Checking logged answers against the passages that their questions retrieve."""
+"""Checking answers against the passages that their questions retrieve, and against each other."""
 
 from __future__ import annotations
 
@@ -9,10 +9,11 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from passagework.functions.formatting import REFUSAL
 from passagework.functions.text import distinct_tokens
 from passagework.operators.generation import Generation
 from passagework.operators.relational import join_lookup
-from passagework.search.answerer import Answerer
+from passagework.search.answerer import Answerer, result_or_error
 from passagework.session import shuffle_partitions
 from passagework.sources.workspace import materialize
 
@@ -75,3 +76,18 @@ def _read_grades(replies: DataFrame) -> DataFrame:
         *(F.when(is_complete, value).alias(name) for name, value in found.items()),
         F.coalesce("error", F.when(~is_complete, "unreadable_grades")).alias("error"),
     )
+
+
+def compare_versions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each `query` with its `old_result`, its `new_result` and the kind of `change`."""
+    before, after = F.col("old_result"), F.col("new_result")
+    change = (
+        F.when(before == after, "same")
+        .when(before == REFUSAL, "newly_answered")
+        .when(before.startswith(F.concat(after, F.lit(" "))), "shortened")
+        .otherwise("other")
+    )
+    both = old.select("query", result_or_error().alias("old_result")).join(
+        new.select("query", result_or_error().alias("new_result")), "query"
+    )
+    return both.withColumn("change", change)

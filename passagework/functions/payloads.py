@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.binding import let
@@ -16,15 +16,22 @@ BAD_SHAPE_TEXT = "Unexpected error: bad response"
 QUOTED_BODY_CHARS = 200
 
 
+def reading_json(rows: DataFrame) -> DataFrame:
+    """Have the session of `rows` let the last of repeated JSON field names count.
+
+    Spark offers that only as a session setting. Without it, such a body is not JSON.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows
+
+
 def strict_json(body: Column | str) -> Column:
     """`body` as a variant, or null unless all of it is exactly one standard JSON value.
 
-    Of repeated field names the last counts; Spark offers that only as a session setting, which
-    this function switches on. Spark's parser also stops after the first value and ignores the
-    rest. So the body is parsed inside a list, followed by its own hash, which it cannot contain:
-    finding the hash in second place proves that the body was one value.
+    Spark's parser stops after the first value and ignores the rest. So the body is parsed inside
+    a list, followed by its own hash, which it cannot contain: finding the hash in second place
+    proves that the body was one value.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.md5(body)
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]')))
     return let(sealed, lambda pair: F.when(_get(pair, "[1]", "string") == seal, _get(pair, "[0]")))

@@ -6,29 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from passagework.functions.chunking import CURRENT_SETTINGS, ChunkSettings
+from passagework.jobs.index_upkeep import IndexState, index_state, wait_until_online
 from passagework.jobs.serving import answer_questions, serve_requests
 from passagework.models.embedders import DEFAULT_EMBEDDER, Embedder
 from passagework.operators.generation import DEFAULT_GENERATION, Generation
-from passagework.operators.relational import without_keys
 from passagework.search.answerer import Answerer
 from passagework.search.cell_index import CellIndex
+from passagework.search.inverted import SlotIndex
 from passagework.search.ranking import DEFAULT_K
+from passagework.search.single import SingleSearch
 from passagework.search.vector_index import VectorIndex
-from passagework.sources.tables import Table
+from passagework.sources.catalog import CatalogTable
+from passagework.sources.datasets import CHUNK_SCHEMA
+from passagework.sources.tables import KeyedTable, Table
 from passagework.streaming.batches import Progress
 from passagework.streaming.ingestion import DEFAULT_INTERVAL, Ingestion
 
 
-class StaleIndexError(RuntimeError):
-    """The index lacks chunks after a sync."""
-
-
 class Application:
     """The tables of one installation, below an `output` folder.
 
-    Each stage reads what the stage before has stored, and does only what is still undone. With
-    `chunk_table_name`, the chunk table can also be read from the catalog. `approximate` keeps
-    a cell index too and answers through it, which large corpora with dense vectors call for.
+    Each stage reads what the stage before has stored, and does only what is still undone. The
+    chunk table is a Spark table, by the name `chunk_table_name` if one is given. `approximate`
+    also keeps a `shortcut` through which searches read only part of the index: cells for dense
+    vectors, and posting lists, which serve single searches, for sparse ones.
     """
 
     def __init__(
@@ -44,49 +45,77 @@ class Application:
         chunk_table_name: str | None = None,
         approximate: bool = False,
     ) -> None:
-        if approximate and embedder.sparse:
-            raise ValueError("approximate search needs an embedder with dense vectors")
-        self.chunks = Table(spark, f"{output}/chunks", chunk_table_name)
+        self.chunks = CatalogTable(spark, f"{output}/chunks", CHUNK_SCHEMA, chunk_table_name)
         self._progress = progress or f"{output}/progress"
         self.ingestion = Ingestion(self.chunks, self._progress, settings)
         self.index = VectorIndex(spark, f"{output}/index", embedder)
-        self.cells = CellIndex(spark, f"{output}/cells") if approximate else None
-        self.answerer = Answerer(self.index, generation, k, self.cells)
-        self.answers = Table(spark, f"{output}/answers")
-        self.responses = Table(spark, f"{output}/responses")
+        kind = SlotIndex if embedder.sparse else CellIndex
+        self.shortcut = kind(spark, f"{output}/search_index") if approximate else None
+        cells = None if embedder.sparse else self.shortcut
+        self.answerer = Answerer(self.index, generation, k, cells)
+        self.answers = KeyedTable(spark, f"{output}/answers", "query_id")
+        self.responses = KeyedTable(spark, f"{output}/responses", "request_id")
         self.quarantine = Table(spark, f"{output}/quarantine")
 
-    def refresh(self, files: DataFrame) -> None:
+    def refresh(self, files: DataFrame, unstreamed: DataFrame | None = None) -> None:
         """The scheduled job: ingest the new files of a stream, then sync.
 
         Any failure raises, and the sync starts only after ingestion has succeeded. The index
         records how far it has followed the chunk table, so the next run completes what is left.
         """
-        self.ingestion.run(files)
+        self.ingestion.run(files, unstreamed)
         self.sync()
 
-    def sync(self) -> None:
-        """Bring the indexes up to date with the chunk table, and confirm that no chunk is lost."""
-        synced = self.index.follow(self.chunks).select("chunk_id")
-        if lacking := without_keys(synced, self.index.entries(), "chunk_id").count():
-            raise StaleIndexError(f"{lacking} chunks are missing from {self.index.table.path}")
-        if self.cells:
-            self.cells.follow(self.index.table)
+    def sync(self, full: bool = False) -> None:
+        """Bring the indexes up to date, and raise unless all keys and hashes then agree.
+
+        Only new loads are embedded. `full` first repairs an index that has drifted otherwise.
+        """
+        if full and self.index.is_ready():
+            self.index.sync(self.chunks.read())
+        due = self.chunks.version
+        self._follow()
+        # Loads that a running ingestion has added since are for the next sync.
+        synced = self.chunks.read(max(due, self.index.table.properties["chunks_version"]))
+        wait_until_online(lambda: index_state(synced, self.index), timeout=0)
 
     def start_syncing(self, every: str = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Keep syncing whenever the chunk table has changed, as under a running ingestion."""
+        """Keep following the chunk table, as under a running ingestion, reading only new loads."""
         progress = Progress(f"{self._progress}/sync", every)
-        return progress.start(self.chunks.commit_stream(), lambda _: self.sync())
+        return progress.start_uncached(self.chunks.stream(), lambda _: self._follow(refresh=True))
 
-    def answer(self, questions: DataFrame) -> None:
+    def status(self) -> IndexState:
+        """How the stored index compares with the stored chunks."""
+        self.chunks.refresh()
+        return index_state(self.chunks.read(), self.index)
+
+    def compact(self) -> None:
+        """Fold the changes of earlier syncs into the indexes, without embedding or training."""
+        self._follow()
+        self.index.table.compact()
+        if self.shortcut:
+            self.shortcut.compact(source_version=self.index.table.version)
+
+    def single_search(self) -> SingleSearch:
+        """The search for one question at a time."""
+        return SingleSearch(self.index, self.chunks.read(), self.shortcut)
+
+    def answer(self, questions: DataFrame, retry_failed: bool = False) -> None:
         """Store an answer for each new question. Fails unless the index is ready."""
-        answer_questions(questions, self.answerer, self.answers)
+        answer_questions(questions, self.answerer, self.answers, retry_failed)
 
-    def serve(self, requests: DataFrame) -> None:
+    def serve(self, requests: DataFrame, retry_failed: bool = False) -> None:
         """Store a response for each new JSON request, and quarantine the invalid ones."""
-        serve_requests(requests, self.answerer, self.responses, self.quarantine)
+        serve_requests(requests, self.answerer, self.responses, self.quarantine, retry_failed)
 
     def run(self, files: DataFrame, questions: DataFrame) -> None:
         """Run all stages."""
         self.refresh(files)
         self.answer(questions)
+
+    def _follow(self, refresh: bool = False) -> None:
+        if refresh:
+            self.chunks.refresh()
+        self.index.follow(self.chunks)
+        if self.shortcut:
+            self.shortcut.follow(self.index.table)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.functions.text import strip
-from passagework.operators.chat import calls, event_order, is_clear, shown_reply
+from passagework.operators.chat import calls, event_order, is_clear, with_replies
 from passagework.operators.ordered_groups import OrderedGroups
-from passagework.operators.relational import KeyProfile, join_lookup, profile_key
+from passagework.operators.relational import join_lookup, narrow_to_keys, profile_key
 from passagework.search.answerer import Answerer, result_or_error
-from passagework.sources.tables import Table
+from passagework.sources.tables import DELETED, IS_STORED, KeyedTable
 from passagework.sources.workspace import materialize
 
 _TURN_SCHEMA = (
@@ -26,12 +26,12 @@ class ChatHistory:
 
     With those, events can be applied twice, in any batches and in any order: a repeated event
     adds nothing, a late one takes its proper place, and one from before a clear stays out.
-    Each run rewrites the table; `streaming.conversations` is the incremental counterpart.
+    A run renumbers and writes only the conversations that its events belong to.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._turns = Table(spark, f"{path}/turns")
-        self._clears = Table(spark, f"{path}/clears")
+        self._turns = KeyedTable(spark, f"{path}/turns", "conv_id", "turn")
+        self._clears = KeyedTable(spark, f"{path}/clears", "conv_id")
 
     def start_from(self, turns: DataFrame) -> ChatHistory:
         """Give a new history the turns from before the event log. They keep their numbers."""
@@ -45,8 +45,7 @@ class ChatHistory:
 
     def record_replies(self, events: DataFrame) -> None:
         """Apply events with the replies, or failures, that the log holds for them."""
-        answer = shown_reply()["answer"].alias("answer")
-        replied = calls(events, "conv_id", "sent_at", "message", answer)
+        replied = calls(with_replies(events), "conv_id", "sent_at", "message", "answer")
         self._apply(events, replied, lambda new_calls: new_calls)
 
     def answer_messages(self, events: DataFrame, answerer: Answerer) -> None:
@@ -61,26 +60,33 @@ class ChatHistory:
     def _apply(
         self, events: DataFrame, sent: DataFrame, answer: Callable[[DataFrame], DataFrame]
     ) -> None:
-        self._record_clears(events)
-        stored = self._turns.create(_TURN_SCHEMA).read()
-        new_calls = sent.join(stored.dropna(subset="event_id"), "event_id", "left_anti")
+        touched = materialize(events.select("conv_id").distinct())
+        clears = self._record_clears(events, touched)
+        stored = narrow_to_keys(self._turns.create(_TURN_SCHEMA).read(), touched, "conv_id")
         skew = profile_key(events.select("conv_id").union(stored.select("conv_id")), "conv_id")
-        new_turns = _two_turns(answer(self._after_last_clear(new_calls, "event_id", skew)))
-        kept = self._after_last_clear(stored, "turn", skew)
-        older = kept.where(F.col("event_id").isNull())
-        logged = kept.dropna(subset="event_id").drop("turn").unionByName(new_turns)
-        self._turns.replace(older.unionByName(_number_after(older, logged)))
-
-    def _record_clears(self, events: DataFrame) -> None:
-        known = self._clears.create(_CLEAR_SCHEMA).read()
-        clears = known.union(events.where(is_clear()).select("conv_id", event_order()))
-        self._clears.replace(clears.groupBy("conv_id").agg(F.max("last_clear").alias("last_clear")))
-
-    def _after_last_clear(self, rows: DataFrame, row_id: str, skew: KeyProfile) -> DataFrame:
-        """Turns from before the log have no place in it, which sorts before every clear."""
+
+        def in_touched(rows: DataFrame, row_id: str) -> DataFrame:
+            return join_lookup(rows, clears, "conv_id", [row_id], "inner", skew)
+
+        # Turns from before the log have no place in it, which sorts before every clear.
         survives = F.col("last_clear").isNull() | (event_order() > F.col("last_clear"))
-        joined = join_lookup(rows, self._clears.read(), "conv_id", [row_id], profile=skew)
-        return joined.where(survives).drop("last_clear")
+        stored, is_logged = in_touched(stored, "turn"), F.col("event_id").isNotNull()
+        new_calls = sent.join(stored.where(is_logged), "event_id", "left_anti")
+        new_turns = _two_turns(answer(in_touched(new_calls, "event_id").where(survives)))
+        logged = stored.where(survives & is_logged).select(new_turns.columns).union(new_turns)
+        numbered = _number_after(stored.where(survives & ~is_logged), logged)
+        vacated = stored.where(~survives | is_logged).select(self._turns.key)
+        deletes = vacated.join(numbered, self._turns.key, "left_anti")
+        changes = numbered.unionByName(deletes.withColumn(DELETED, F.lit(True)), True)
+        self._turns.merge(changes.withColumn(IS_STORED, F.lit(True)))
+
+    def _record_clears(self, events: DataFrame, touched: DataFrame) -> DataFrame:
+        """Store and return the `last_clear`, if any, of each touched conversation."""
+        known = self._clears.create(_CLEAR_SCHEMA).read().join(touched, "conv_id", "left_semi")
+        clears = known.union(events.select("conv_id", F.when(is_clear(), event_order())))
+        before = self._clears.version
+        self._clears.merge(clears.groupBy("conv_id").agg(F.max("last_clear").alias("last_clear")))
+        return self._clears.written_since(before).drop(DELETED)
 
 
 def _two_turns(answered: DataFrame) -> DataFrame:

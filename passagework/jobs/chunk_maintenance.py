@@ -10,18 +10,21 @@ from passagework.operators.chunk_table import final_changes, newest_loads
 from passagework.operators.documents import chunk_files, newest_deliveries
 from passagework.operators.relational import join_lookup, narrow_to_keys
 from passagework.search.vector_index import VectorIndex
+from passagework.sources.catalog import CatalogTable
 from passagework.sources.datasets import CHUNK_COLUMNS
 from passagework.sources.tables import DELETED, KeyedTable, Table
 
 
-def compact(chunks: Table) -> None:
-    """Keep only each source's newest load."""
+def compact(chunks: Table | CatalogTable) -> None:
+    """Keep only each source's newest load. Chunks that arrive meanwhile are never lost."""
     chunks.replace(newest_loads(chunks.read()))
 
 
-def reingest(files: DataFrame, settings: ChunkSettings, chunks: Table, index: VectorIndex) -> None:
+def reingest(
+    files: DataFrame, settings: ChunkSettings, chunks: Table | CatalogTable, index: VectorIndex
+) -> None:
     """Replace the chunk table by the newest deliveries cut with `settings`, and sync the index."""
-    chunks.replace(chunk_files(newest_deliveries(files), settings), settings=settings.label)
+    chunks.overwrite(chunk_files(newest_deliveries(files), settings))
     index.follow(chunks)
 
 

@@ -1,11 +1,16 @@
-"""Answering questions and requests in bulk, without paying for any answer twice."""
+"""Answering questions and requests in bulk, without paying for any answer twice.
+
+Every job here commits in slices of `rows_per_commit`, so a stop loses one slice of model calls at
+most. A failed call is stored with its reason; with `retry_failed`, a later run asks those again.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagework.operators.generation import Generation
@@ -16,36 +21,55 @@ from passagework.operators.requests import (
     rejected,
     validate_requests,
 )
-from passagework.search.answerer import Answerer
+from passagework.search.answerer import Answerer, VectorAnswerer, result_or_error
 from passagework.session import shuffle_partitions
-from passagework.sources.tables import Table
-from passagework.sources.workspace import materialize, work_folder
+from passagework.sources.tables import KeyedTable, Table
+from passagework.sources.workspace import materialize, stored_slices
 
 ROWS_PER_COMMIT = 1_000_000
+FAILED_OUTCOMES = ("exception", "http_error", "not_json", "bad_shape")
 
 
-def not_yet_in(table: Table, rows: DataFrame, key: str) -> DataFrame:
-    """The stored or cached `rows` whose key the table, if it exists, does not hold."""
-    return without_keys(rows, table.read(), key) if table.exists() else rows
+def not_yet_in(table: Table, rows: DataFrame, key: str, unless: Column | None = None) -> DataFrame:
+    """The stored or cached `rows` whose key the table lacks, or has only where `unless` holds."""
+    if not table.exists():
+        return rows
+    return without_keys(rows, table.read() if unless is None else table.read().where(~unless), key)
 
 
-def answer_questions(questions: DataFrame, answerer: Answerer, answers: Table) -> None:
-    """Append `query_id`, `query`, `result`, `error` and `passages` of each unanswered question."""
-    asked = questions.select("query_id", "query").dropna(subset="query")
-    pending = not_yet_in(answers, asked, "query_id")
-    if not (answers.exists() and pending.isEmpty()):
-        answers.append(answerer.answer(pending, "passages"))
+def answer_questions(
+    questions: DataFrame,
+    answerer: Answerer | VectorAnswerer,
+    answers: KeyedTable,
+    retry_failed: bool = False,
+    rows_per_commit: int = ROWS_PER_COMMIT,
+) -> None:
+    """Store `query_id`, `query`, `result`, `error` and `passages` of each unanswered question."""
+    asked = questions.select("query_id", *answerer.reads).dropna(subset="query")
+    failed = F.col("error").isNotNull() if retry_failed else None
+    pending = not_yet_in(answers, asked, "query_id", failed)
+    write = answers.merge if retry_failed else answers.append
+    for some in _slices(pending, answerer.slice_by, rows_per_commit, not answers.exists()):
+        write(answerer.answer(some, "passages"))
 
 
 def serve_requests(
-    requests: DataFrame, answerer: Answerer, responses: Table, quarantine: Table
+    requests: DataFrame,
+    answerer: Answerer,
+    responses: KeyedTable,
+    quarantine: Table,
+    retry_failed: bool = False,
+    rows_per_commit: int = ROWS_PER_COMMIT,
 ) -> None:
-    """Append one response per new request. Invalid requests also go to `quarantine`."""
+    """Store one response per new request. Invalid requests also go to `quarantine`."""
     checked = materialize(validate_requests(requests))
     quarantine.append(not_yet_in(quarantine, rejected(checked), "request_id"))
-    pending = not_yet_in(responses, checked, "request_id")
-    answered = answerer.answer(decode_requests(pending), key=["request_id", "position"])
-    responses.append(encode_responses(pending, answered))
+    failed = F.col("status") >= 500 if retry_failed else None
+    pending = not_yet_in(responses, checked, "request_id", failed)
+    write = responses.merge if retry_failed else responses.append
+    for some in _slices(pending, "request_id", rows_per_commit, not responses.exists()):
+        answered = answerer.answer(decode_requests(some), key=["request_id", "position"])
+        write(encode_responses(some, answered))
 
 
 def generate_resumably(
@@ -55,25 +79,67 @@ def generate_resumably(
     results: Table,
     rows_per_commit: int = ROWS_PER_COMMIT,
 ) -> None:
-    """Append `query_id`, `result` and `error` of each question that `results` lacks.
-
-    Results are committed in slices, so a stop loses at most one slice of model calls.
-    """
+    """Append `query_id`, `result` and `error` of each question that `results` lacks."""
     pending = not_yet_in(results, questions, "query_id")
     results.create("query_id bigint, result string, error string")
-    if slices := ceil(pending.count() / rows_per_commit):
-        for prompts in _slices(add_passages(pending), slices):
-            results.append(generation.apply(prompts).select("query_id", "result", "error"))
+    for some in _slices(pending, "query_id", rows_per_commit):
+        results.append(generation.apply(add_passages(some)).select("query_id", "result", "error"))
+
 
+def first_attempts(calls: DataFrame) -> DataFrame:
+    """Calls with `event_id`, `query`, `outcome` and the shown `answer`, as rows for `retry_calls`."""
+    reason = F.when(F.col("outcome").isin(*FAILED_OUTCOMES), F.col("answer"))
+    attempts = calls.withColumns({"attempts": F.lit(1), "error": reason})
+    return attempts.withColumnRenamed("outcome", "first_outcome")
 
-def _slices(rows: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Equal parts of `rows`, which are computed only once."""
+
+def retry_calls(
+    calls: KeyedTable, answerer: Answerer, attempt: int, rows_per_commit: int = ROWS_PER_COMMIT
+) -> None:
+    """Ask again each call that has an `error` and has not had its `attempt`-th attempt yet."""
+    due = calls.read().where(F.col("error").isNotNull() & (F.col("attempts") < attempt))
+    for some in _slices(due.drop("error"), "query", rows_per_commit):
+        outcome = {"attempts": F.col("attempts") + 1, "answer": result_or_error()}
+        calls.merge(answerer.answer(some, key=calls.key).withColumns(outcome).drop("result"))
+
+
+def answer_as_version(
+    questions: DataFrame,
+    answerer: Answerer,
+    version: int,
+    answers: Table,
+    rows_per_commit: int = ROWS_PER_COMMIT,
+) -> DataFrame:
+    """Store and return the answer to each distinct `query` under one version of the settings.
+
+    Rows carry the version's number and settings. What is stored for both is not asked again.
+    """
+    settings = {
+        "version": F.lit(version),
+        "hits": F.lit(answerer.k),
+        "max_tokens": F.lit(answerer.generation.max_tokens),
+        "temperature": F.lit(float(answerer.generation.temperature)),
+    }
+    is_own = F.struct(*settings) == F.struct(*(v.alias(name) for name, v in settings.items()))
+    pending = not_yet_in(answers, questions.select("query"), "query", ~is_own)
+    for some in _slices(pending, "query", rows_per_commit, not answers.exists()):
+        answers.append(answerer.answer_distinct(some).withColumns(settings))
+    return answers.read().where(is_own)
+
+
+def with_settings(answerer: Answerer, k: int, max_tokens: int, temperature: float) -> Answerer:
+    """The same index and generator with other numbers of hits and output tokens."""
+    generation = replace(answerer.generation, max_tokens=max_tokens, temperature=temperature)
+    return replace(answerer, k=k, generation=generation)
+
+
+def _slices(
+    rows: DataFrame, key: str, rows_per_slice: int, even_if_empty: bool = False
+) -> Iterator[DataFrame]:
+    """About equal parts of `rows`. Those with one value of `key` stay together."""
+    count = max(ceil(rows.count() / rows_per_slice), even_if_empty)
     if count == 1:
         yield rows
-        return
-    spark, folder = rows.sparkSession, work_folder(rows.sparkSession)
-    sliced = rows.withColumn("slice", F.pmod(F.xxhash64("query_id"), F.lit(count)))
-    sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(folder)
-    stored = spark.read.schema(sliced.schema).parquet(folder)
-    for number in range(count):
-        yield stored.where(F.col("slice") == number).repartition(shuffle_partitions(spark))
+    elif count:
+        for some in stored_slices(rows, [key], count):
+            yield some.repartition(shuffle_partitions(rows.sparkSession))

@@ -2,62 +2,67 @@
 
 A token's vector is the mean vector of the texts that hold it. It is weighted by its squared
 distance from the mean of all texts, so tokens that say nothing about the subject drop out.
-A text's vector is the sum over its tokens.
+A text's vector is the sum over its tokens. Every token is hashed to one of a fixed number of
+slots, so the model has a bounded size although it leaves no token out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passagework.functions.text import distinct_tokens
 from passagework.functions.vectors import DENSE_TYPE, dot, per_dimension, unit
 from passagework.models.matrices import to_matrix, unit_rows
 from passagework.models.tokens import token_set
-from passagework.operators.relational import top_per_key
 from passagework.sources.tables import Table
 
-# The model travels to every task, so its vocabulary holds no more numbers than this (64 MB).
-MAX_MODEL_VALUES = 1 << 24
-TOKENS_PER_SHELF = 512
+# The model travels to every task, so it has as many slots as hold this many numbers (256 MB).
+MAX_MODEL_VALUES = 1 << 26
 
 
 class TokenEmbedder:
-    """An `Embedder` that adds up stored token vectors."""
+    """An `Embedder` that adds up the stored vectors of the `used` slots, which are ascending."""
 
     sparse = False
 
-    def __init__(self, model_id: str, tokens: Sequence[str], vectors: np.ndarray) -> None:
+    def __init__(self, model_id: str, slots: int, used: np.ndarray, vectors: np.ndarray) -> None:
         self.model_id = model_id
-        self._tokens = tokens
+        self._slots = slots
+        self._used = np.append(used, slots)
         self._vectors = vectors
 
     @classmethod
     def load(cls, table: Table) -> TokenEmbedder:
         """Load what `train_token_embedder` stored."""
-        stored, settings = table.read().toArrow().sort_by("token"), table.properties
+        stored, settings = table.read().toArrow().sort_by("slot"), table.properties
         vectors = to_matrix(stored["vector"]) if len(stored) else np.empty((0, settings["width"]))
-        return cls(settings["model_id"], stored["token"].to_pylist(), vectors)
+        return cls(settings["model_id"], settings["slots"], stored["slot"].to_numpy(), vectors)
 
     def embed(self, texts: Sequence[str]) -> np.ndarray:
-        """One unit vector per text; all zero if none of its tokens is known."""
-        row_of = self._row_of
-        known = (sorted(row_of[t] for t in token_set(text) if t in row_of) for text in texts)
-        return unit_rows(np.array([self._vectors[rows].sum(axis=0) for rows in known]), np.float32)
+        """One unit vector per text; all zero if none of its tokens was ever seen."""
+        return unit_rows(np.array([self._sum(text) for text in texts]), np.float32)
 
-    @cached_property
-    def _row_of(self) -> dict[str, int]:
-        return {token: row for row, token in enumerate(self._tokens)}
+    def _sum(self, text: str) -> np.ndarray:
+        slots = _slots_of(text, self._slots)
+        rows = np.searchsorted(self._used, slots)
+        return self._vectors[rows[self._used[rows] == slots]].sum(axis=0)
 
 
 def train_token_embedder(
     examples: DataFrame, width: int, table: Table, model_id: str
 ) -> TokenEmbedder:
     """Learn from stored or cached rows with `content` and a usable `embedding`, into `table`."""
+    slots = MAX_MODEL_VALUES // width
+
+    @F.arrow_udf("array<int>")
+    def slots_of(texts: pa.Array) -> pa.Array:
+        return pa.array([_slots_of(t, slots) for t in texts.to_pylist()], pa.list_(pa.int32()))
+
     directions = examples.select("content", unit("embedding").alias("direction"))
     overall = directions.agg(per_dimension("avg", "direction", width)).first()[0]
     mean, texts = F.lit([value or 0.0 for value in overall]), F.col("texts")
@@ -67,18 +72,18 @@ def train_token_embedder(
         return (total - texts * centre) / (texts + 1)
 
     vector = F.zip_with("offset", mean, lambda offset, centre: (centre + offset) * F.col("weight"))
-    vocabulary = (
-        directions.select(F.explode(distinct_tokens("content")).alias("token"), "direction")
-        .groupBy("token")
+    model = (
+        materialize(directions.select(slots_of("content").alias("slots"), "direction"))
+        .select(F.explode("slots").alias("slot"), "direction")
+        .groupBy("slot")
         .agg(F.count("*").alias("texts"), per_dimension("sum", "direction", width).alias("total"))
         .withColumn("offset", F.zip_with("total", mean, shrunk_offset))
         .withColumn("weight", dot("offset", "offset"))
-        .withColumn("worth", texts * F.col("weight"))
-        .select("token", "worth", vector.cast(DENSE_TYPE).alias("vector"))
+        .select("slot", vector.cast(DENSE_TYPE).alias("vector"))
     )
-    # Equal quotas for random shelves keep nearly the same tokens as sorting them all in one task.
-    shelves = MAX_MODEL_VALUES // width // TOKENS_PER_SHELF
-    shelved = vocabulary.withColumn("shelf", F.pmod(F.xxhash64("token"), F.lit(shelves)))
-    kept = top_per_key(shelved, ["shelf"], F.desc("worth"), "token", n=TOKENS_PER_SHELF)
-    table.replace(kept.select("token", "vector"), model_id=model_id, width=width)
+    table.overwrite(model, model_id=model_id, width=width, slots=slots)
     return TokenEmbedder.load(table)
+
+
+def _slots_of(text: str, slots: int) -> list[int]:
+    return sorted({crc32(token.encode()) % slots for token in token_set(text)})

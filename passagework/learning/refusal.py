@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +12,11 @@ from passagework.functions.text import distinct_tokens
 from passagework.learning.logistic import with_prior, with_probability
 from passagework.sources.workspace import materialize
 
-# The model has a weight for this many of the most widely used tokens.
-VOCABULARY_SIZE = 1 << 20
+# Every token is hashed to one of this many weights.
+FEATURES = 1 << 18
 
 
-def train_refusal_model(examples: DataFrame) -> PipelineModel:
+def train_refusal_model(examples: DataFrame, features: int = FEATURES) -> PipelineModel:
     """Fit a logistic regression to rows with `message` and `refused`."""
     counted = (
         examples.groupBy("message", F.col("refused").cast("int").alias("label"))
@@ -25,9 +25,7 @@ def train_refusal_model(examples: DataFrame) -> PipelineModel:
     )
     training = materialize(with_prior(counted, "tokens", F.array(F.lit(""))))
     total = training.agg(F.sum("weight")).first()[0]
-    presence = CountVectorizer(
-        inputCol="tokens", outputCol="features", binary=True, vocabSize=VOCABULARY_SIZE
-    )
+    presence = HashingTF(inputCol="tokens", outputCol="features", binary=True, numFeatures=features)
     # A penalty of 1 / total is a standard normal prior on each weight, at any amount of data.
     regression = LogisticRegression(
         weightCol="weight", regParam=1 / total, standardization=False, maxIter=20

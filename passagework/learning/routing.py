@@ -14,8 +14,6 @@ from passagework.operators.relational import first_per_key
 from passagework.search.cell_index import CellIndex
 
 VOTERS = 10
-# A vote needs near passages, not the very nearest, so a small fixed search effort is enough.
-PROBES = 16
 # A passage's vote grows by a factor of e for each this much of cosine.
 VOTE_SCALE = 0.1
 

@@ -51,4 +51,19 @@ class HashingEmbedder:
         return int.from_bytes(digest[:4]) % self.width
 
 
+class FoldedHashingEmbedder(HashingEmbedder):
+    """A stand-in for a hosted model of dense vectors: it counts distinct tokens by folded slot."""
+
+    sparse = False
+
+    def __init__(self, model_id: str, width: int = 64) -> None:
+        super().__init__(width)
+        self.model_id = model_id
+
+    def embed(self, texts: Sequence[str]) -> np.ndarray:
+        """One row of counts per text; all zero for a text without tokens."""
+        slots = (np.fromiter(map(self.slot, token_set(text)), np.int64) for text in texts)
+        return np.array([np.bincount(own, minlength=self.width) for own in slots], np.float32)
+
+
 DEFAULT_EMBEDDER = HashingEmbedder()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from passagework.functions.binding import fields_of
 from passagework.functions.formatting import REFUSAL
-from passagework.functions.payloads import read_reply, request_json
+from passagework.functions.payloads import read_reply, reading_json, request_json
 from passagework.functions.text import has_words, normalized_question, strip
 from passagework.functions.times import utc_week
 from passagework.operators.relational import top_per_key
@@ -32,9 +32,10 @@ def event_order() -> Column:
     return F.struct("sent_at", "event_id")
 
 
-def shown_reply() -> Column:
-    """The `outcome` of an event's call and the `answer` that the user saw."""
-    return read_reply(F.col("status"), F.col("body"), F.col("error"))
+def with_replies(events: DataFrame) -> DataFrame:
+    """Add the `outcome` of each event's call and the `answer` that the user saw."""
+    shown = read_reply(F.col("status"), F.col("body"), F.col("error"))
+    return reading_json(events).select("*", fields_of(shown))
 
 
 def calls(events: DataFrame, *columns: Column | str) -> DataFrame:
@@ -54,8 +55,7 @@ def logged_answers(events: DataFrame, *columns: Column | str) -> DataFrame:
     `columns` may use that text as `answer`, and whether it is the fixed refusal as `refused`.
     """
     return (
-        events.where(F.col("message").isNotNull() & (F.col("status") == 200))
-        .select("*", fields_of(shown_reply()))
+        with_replies(events.where(F.col("message").isNotNull() & (F.col("status") == 200)))
         .where((F.col("outcome") == "answered") & F.col("answer").isNotNull())
         .withColumn("refused", F.col("answer") == REFUSAL)
         .select("event_id", *columns)

@@ -37,7 +37,7 @@ class Generation:
                 outcomes = list(each(self._attempt, prompts))
             return pa.array(outcomes, pa.struct({"result": pa.string(), "error": pa.string()}))
 
-        passages = F.col("passages.content")
+        passages = F.array_compact("passages.content")
         prompt = render_prompt(passages, F.col("query"), self.template)
         outcome = generate.asNondeterministic()(prompt, "query", passages)
         return rows.withColumn("outcome", outcome).select(*rows.columns, "outcome.*")

@@ -19,13 +19,15 @@ ALL_FOLDERS = "/"
 STANDINGS = ("indexed", "missing", "stale", "orphaned")
 
 
+def count_standings(chunks: DataFrame, entries: DataFrame, model_id: str, *by: Column) -> DataFrame:
+    """The number of keys in each of `STANDINGS`, in one row or for each group of `by`."""
+    counts = (F.count_if(F.col("standing") == name).alias(name) for name in STANDINGS)
+    return _standings(chunks, entries, model_id).groupBy(*by).agg(*counts)
+
+
 def index_status(chunks: DataFrame, entries: DataFrame, model_id: str) -> DataFrame:
     """Per folder and for '/': keys in each of `STANDINGS`, and 'ONLINE' if all are indexed."""
-    folders = (
-        _standings(chunks, entries, model_id)
-        .groupBy(folder_of("chunk_id").alias("folder"))
-        .agg(*(F.count_if(F.col("standing") == name).alias(name) for name in STANDINGS))
-    )
+    folders = count_standings(chunks, entries, model_id, folder_of("chunk_id").alias("folder"))
     overall = folders.agg(F.lit(ALL_FOLDERS), *(F.zeroifnull(F.sum(name)) for name in STANDINGS))
     behind = F.col("missing") + F.col("stale") + F.col("orphaned")
     state = F.when(behind == 0, "ONLINE").otherwise("PENDING")

@@ -19,22 +19,25 @@ from passagework.sources.workspace import materialize
 
 
 def fetch_hit_columns(
-    hits: DataFrame, chunks: DataFrame, *columns: Column | str, newest: bool = False
+    hits: DataFrame,
+    chunks: DataFrame,
+    *columns: Column | str,
+    newest: bool = False,
+    key: str = "chunk_id",
 ) -> DataFrame:
     """Add columns of `chunks` to each hit; they are null where the chunk is gone.
 
-    `chunks` has one row per `chunk_id`, or with `newest` is an append-only chunk table. A chunk
-    that a large share of all questions hit does not end up in one task.
+    `chunks` has one row per `key`, or with `newest` is an append-only chunk table. A chunk that
+    a large share of all questions hit does not end up in one task.
     """
     hits = materialize(hits)
-    profile = profile_key(hits, "chunk_id")
-    wanted = narrow_to_keys(chunks, hits, "chunk_id", profile)
+    profile = profile_key(hits, key)
+    wanted = narrow_to_keys(chunks, hits, key, profile)
     if newest:
-        versions = wanted.select("chunk_id", *columns, "ingested_at")
-        found = current_chunks(versions).drop("ingested_at")
+        found = current_chunks(wanted.select(key, *columns, "ingested_at")).drop("ingested_at")
     else:
-        found = wanted.select("chunk_id", *columns)
-    return join_lookup(hits, found, "chunk_id", ["query_id"], profile=profile)
+        found = wanted.select(key, *columns)
+    return join_lookup(hits, found, key, ["query_id"], profile=profile)
 
 
 def collect_passages(hits: DataFrame, *columns: str, order: str = "rank") -> DataFrame:

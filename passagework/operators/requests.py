@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.binding import fields_of
-from passagework.functions.payloads import check_request, response_json
+from passagework.functions.payloads import check_request, reading_json, response_json
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with the `error`, `bad_position`, `records` and `queries` of its body."""
-    return requests.dropDuplicates(["request_id"]).select("*", fields_of(check_request("body")))
+    once_each = reading_json(requests).dropDuplicates(["request_id"])
+    return once_each.select("*", fields_of(check_request("body")))
 
 
 def accepted(checked: DataFrame) -> DataFrame:

@@ -48,14 +48,14 @@ def answer_with_sources(
     app = Application(spark, folder, embedder=embedder, generation=generation, k=k)
     app.index.build(data.table("doc_chunks"))
     app.answer(data.table("questions"))
-    return listed_answers(app.answers.read())
+    return listed_answers(app.answers.read(), "query")
 
 
 def files_to_answers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the whole application on the delivered files; return each answer with its best hit."""
     data = Dataset(spark, data_dir)
     app = Application(spark, work_folder(spark, work_dir))
-    app.run(data.stream("raw_files"), data.table("questions"))
+    app.run(data.deliveries(), data.table("questions"))
     best = F.get("passages", 0)
     return app.answers.read().select(
         "query_id",

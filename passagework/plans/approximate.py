@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from passagework.evaluation.search_effort import effort_curve
 from passagework.functions.binding import fields_of
 from passagework.functions.vectors import has_direction
+from passagework.jobs.serving import answer_questions
 from passagework.operators.chunk_table import final_changes
-from passagework.plans.common import HOSTED_MODEL_ID, midnight, stored_vectors
+from passagework.operators.generation import DEFAULT_GENERATION, Generation
+from passagework.plans.common import HOSTED_MODEL_ID, listed_answers, midnight, stored_vectors
+from passagework.search.answerer import VectorAnswerer
 from passagework.search.cell_index import CellIndex
 from passagework.search.clustering import train_cells
 from passagework.search.compressed import CompressedIndex
 from passagework.sources.datasets import Dataset
-from passagework.sources.tables import Table
+from passagework.sources.tables import KeyedTable, Table
 from passagework.sources.workspace import materialize, work_folder
 
 FIRST_BUILD_TIME = midnight(2025, 3, 1)
@@ -30,13 +33,30 @@ def retrieve_indexed(
 ) -> DataFrame:
     """Four near entries per question, from the `probes` nearest cells of a stored index.
 
-    By default, a trial decides how many are needed to find about 95% of the exact hits.
+    The default is a fixed share of the cells; `search_effort_curve` shows what others give.
     """
     questions, entries = stored_vectors(Dataset(spark, data_dir))
     index = CellIndex(spark, f"{work_folder(spark, work_dir)}/cell_index", probes)
     return index.build(entries).search(questions)
 
 
+def answer_indexed(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    generation: Generation = DEFAULT_GENERATION,
+    probes: int | None = None,
+) -> DataFrame:
+    """Answer every question from the hits of its stored embedding in a cell index, resumably."""
+    data = Dataset(spark, data_dir)
+    folder = work_folder(spark, work_dir)
+    questions, entries = stored_vectors(data)
+    index = CellIndex(spark, f"{folder}/cell_index", probes).build(entries)
+    answers = KeyedTable(spark, f"{folder}/answers", "query_id")
+    answer_questions(questions, VectorAnswerer(index, data.table("doc_chunks"), generation), answers)
+    return listed_answers(answers.read())
+
+
 def update_search_index(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

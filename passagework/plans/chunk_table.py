@@ -28,7 +28,8 @@ def preview_recent_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_changes(spark: SparkSession, data_dir: str, since: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The inserts, updates and deletes that the loads from `since` on amount to."""
-    chunks = chunk_table.hashed(Dataset(spark, data_dir).table("doc_chunks"))
+    texts = Dataset(spark, data_dir).table("doc_chunks").drop("chunk_index")
+    chunks = materialize(chunk_table.hashed(texts))
     old = chunk_table.newest_loads(chunks.where(F.col("ingested_at") < since))
     return chunk_table.changes_between(old, chunk_table.newest_loads(chunks))
 

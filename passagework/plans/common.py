@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from passagework.functions.formatting import one_per_line
 from passagework.functions.vectors import slot_list
 from passagework.models.embedders import DEFAULT_EMBEDDER, Embedder
-from passagework.search.answerer import sources_used
+from passagework.search.answerer import result_or_error, sources_used
 from passagework.search.vector_index import VectorIndex
 from passagework.sources.datasets import Dataset
 
@@ -40,12 +40,15 @@ def asked_questions(data: Dataset) -> DataFrame:
     return data.table("questions").dropna(subset="query")
 
 
-def listed_answers(answers: DataFrame) -> DataFrame:
-    """Stored answers with their passages' `chunk_ids` and distinct `sources`, one per line."""
+def listed_answers(answers: DataFrame, *keep: str) -> DataFrame:
+    """Stored answers with their passages' `chunk_ids` and distinct `sources`, one per line.
+
+    Where the generator failed, `result` says why.
+    """
     return answers.select(
         "query_id",
-        "query",
-        "result",
+        *keep,
+        result_or_error().alias("result"),
         one_per_line(F.col("passages.chunk_id")).alias("chunk_ids"),
         one_per_line(sources_used()).alias("sources"),
     )

@@ -119,12 +119,12 @@ def hashed_scores(questions: str, chunks: str, width: int = 1024) -> str:
     """
 
 
-def hashed_passages(questions: str, chunks: str) -> str:
-    """Each question's four best chunks by hashed vectors, with their columns."""
-    return f"FROM ({best(hashed_scores(questions, chunks), 4)}) JOIN ({chunks}) USING (chunk_id)"
+def hashed_passages(questions: str, chunks: str, k: int = 4) -> str:
+    """Each question's k best chunks by hashed vectors, with their columns."""
+    return f"FROM ({best(hashed_scores(questions, chunks), k)}) JOIN ({chunks}) USING (chunk_id)"
 
 
-def extracted(questions: str, passages: str) -> str:
+def extracted(questions: str, passages: str, max_tokens: int = 512) -> str:
     """Each question's `result`: its passages' sentence with most of its tokens, or the refusal."""
     return rf"""
     WITH sentences AS (
@@ -135,7 +135,7 @@ def extracted(questions: str, passages: str) -> str:
             FROM ({passages})
         )
     ), quoted AS (
-        SELECT query_id, array_to_string(string_split(sentence, ' ')[:512], ' ') AS quote,
+        SELECT query_id, array_to_string(string_split(sentence, ' ')[:{max_tokens}], ' ') AS quote,
                len(list_intersect({tokens("sentence")}, asked)) AS shared
         FROM sentences
         JOIN (SELECT query_id, {tokens("query")} AS asked FROM ({questions})) USING (query_id)
@@ -148,9 +148,14 @@ def extracted(questions: str, passages: str) -> str:
 
 
 def answers(questions: str, chunks: str) -> str:
+    """`answers_from` each question's best chunks by hashed vectors."""
+    return answers_from(questions, hashed_passages(questions, chunks))
+
+
+def answers_from(questions: str, passages: str) -> str:
     """Each question's `result`, `chunk_ids`, distinct `sources` and `top_score`."""
     return f"""
-    WITH passages AS MATERIALIZED ({hashed_passages(questions, chunks)})
+    WITH passages AS MATERIALIZED ({passages})
     SELECT query_id, query, result, coalesce(chunk_ids, []) AS chunk_ids, top_score,
            list_filter(coalesce(cited, []), lambda s, i: list_position(cited, s) = i) AS sources
     FROM ({extracted(questions, "FROM passages")})

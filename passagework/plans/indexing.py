@@ -6,15 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.evaluation.retrieval import compare_hits
-from passagework.models.embedders import DEFAULT_EMBEDDER, Embedder, HashingEmbedder
+from passagework.functions.vectors import dot
+from passagework.jobs.index_upkeep import repair
+from passagework.models.embedders import (
+    DEFAULT_EMBEDDER,
+    Embedder,
+    FoldedHashingEmbedder,
+    HashingEmbedder,
+)
 from passagework.operators import index_health
 from passagework.operators.embedding import clean_questions
 from passagework.plans.common import HOSTED_MODEL_ID, asked_questions, corpus_index, slots
 from passagework.search.vector_index import VectorIndex
 from passagework.sources.datasets import Dataset
-from passagework.sources.tables import Table
+from passagework.sources.tables import KeyedTable, Table
 from passagework.sources.workspace import work_folder
 
+HOSTED_STAND_IN = FoldedHashingEmbedder(HOSTED_MODEL_ID)
+
 
 def build_vector_index(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
@@ -40,10 +49,14 @@ def switch_embedding_model(
     """Re-embed the index with twice the slots; compare each question's hits before and after."""
     data = Dataset(spark, data_dir)
     questions = asked_questions(data)
-    index = corpus_index(data, work_folder(spark, work_dir))
-    old_hits = index.search(questions)
-    new_hits = index.switch_model(HashingEmbedder(2048)).search(questions)
-    return compare_hits(questions, old_hits, new_hits)
+    folder = work_folder(spark, work_dir)
+    switched = VectorIndex(spark, f"{folder}/index", HashingEmbedder(2048))
+    old_hits = Table(spark, f"{folder}/hits_before_switch")
+    if switched.table.properties.get("model_id") != switched.embedder.model_id:
+        index = corpus_index(data, folder)
+        old_hits.overwrite(index.search(questions))
+        index.switch_model(switched.embedder)
+    return compare_hits(questions, old_hits.read(), switched.search(questions))
 
 
 def embed_questions(
@@ -84,6 +97,27 @@ def reconcile_index(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return repairs.read()
 
 
+def repair_index(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    embedder: Embedder = HOSTED_STAND_IN,
+) -> DataFrame:
+    """Store the exported index and repair it until it is online; list its entries afterwards.
+
+    `action` is 'reuse' or 'embed' for the entries that this run wrote, and else 'kept'.
+    `checksum` weighs each number of the stored vector by its place, from 1.
+    """
+    data = Dataset(spark, data_dir)
+    index = KeyedTable(spark, f"{work_folder(spark, work_dir)}/index", "chunk_id", large=True)
+    if not index.exists():
+        index.overwrite(data.table("chunk_vectors"), model_id=HOSTED_MODEL_ID)
+    actions = repair(index, data.table("doc_chunks"), embedder).select("chunk_id", "action")
+    checksum = dot("embedding", F.sequence(F.lit(1), F.size("embedding"))).alias("checksum")
+    entries = index.read().join(actions, "chunk_id", "left").fillna("kept", "action")
+    return entries.select("chunk_id", "action", "source", "content_hash", "model_id", checksum)
+
+
 def index_sync_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how long ingested passages waited until the exported index could find them."""
     data = Dataset(spark, data_dir)

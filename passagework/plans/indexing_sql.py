@@ -8,6 +8,7 @@ from passagework.plans.common_sql import (
     hashed_scores,
     slots,
     stripped,
+    tokens,
 )
 
 INDEX_ENTRIES = f"""
@@ -78,6 +79,23 @@ UNION ALL
 SELECT chunk_id, 'delete', NULL, NULL FROM chunk_vectors ANTI JOIN doc_chunks USING (chunk_id)
 """
 
+REPAIRED_ENTRIES = f"""
+WITH plan AS ({REPAIR_PLAN}), entries AS (
+    SELECT *, list_sum(list_transform(embedding, lambda x, i: x::DOUBLE * i)) AS checksum
+    FROM chunk_vectors
+)
+SELECT chunk_id, 'kept' AS action, source, content_hash, model_id, checksum
+FROM entries ANTI JOIN plan USING (chunk_id)
+UNION ALL
+SELECT plan.chunk_id, action, chunk.source, plan.content_hash, 'emb-v2', coalesce(
+    donor.checksum,
+    list_sum([('0x' || md5(t)[:8])::BIGINT % 64 + 1 FOR t IN list_distinct({tokens("content")})]),
+    0
+)
+FROM plan JOIN ({CURRENT_CHUNKS}) chunk USING (chunk_id)
+LEFT JOIN entries donor ON donor.chunk_id = donor_id
+"""
+
 DAILY_SYNC_LAG = f"""
 WITH arrivals AS (
     SELECT chunk_id, sha256(content) AS content_hash, min(ingested_at) AS arrival

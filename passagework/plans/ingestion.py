@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,9 @@ from passagework.operators.chunk_table import current_chunks
 from passagework.operators.relational import join_lookup
 from passagework.plans.common import slots
 from passagework.plans.indexing import sync_actions
-from passagework.sources.datasets import Dataset
+from passagework.search.vector_index import VectorIndex
+from passagework.sources.catalog import CatalogTable
+from passagework.sources.datasets import CHUNK_SCHEMA, Dataset
 from passagework.sources.tables import KeyedTable, Table
 from passagework.sources.workspace import work_folder
 
@@ -26,8 +26,8 @@ def ingest_documents(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     A path is ingested once, from its earliest delivery, as 800-word passages that overlap by 100.
     """
-    app = _with_named_chunk_table(spark, work_folder(spark, work_dir))
-    app.ingestion.run(Dataset(spark, data_dir).stream("raw_files"))
+    app = Application(spark, work_folder(spark, work_dir))
+    app.ingestion.run(Dataset(spark, data_dir).deliveries())
     return spark.table(app.chunks.name).select("chunk_id", "source", "content", "chunk_index")
 
 
@@ -40,7 +40,7 @@ def hourly_refresh(spark: SparkSession, data_dir: str, work_dir: str | None = No
     app = Application(spark, work_folder(spark, work_dir))
     app.index.follow(app.chunks.load_once(data.table("doc_chunks")))
     before = app.index.entries().select("chunk_id", F.lit(False).alias("is_new"))
-    app.refresh(data.stream("raw_files"))
+    app.refresh(data.deliveries())
     marked = app.index.entries().join(before, "chunk_id", "left").fillna(True, "is_new")
     return marked.select("chunk_id", "source", "content_hash", slots(), "is_new")
 
@@ -50,11 +50,12 @@ def reingest_with_new_settings(
 ) -> DataFrame:
     """Move a corpus from 512-word to 800-word passages; say what became of each index entry."""
     files = Dataset(spark, data_dir).table("raw_files")
-    app = Application(spark, work_folder(spark, work_dir))
-    reingest(files, EARLIER_SETTINGS, app.chunks, app.index)
-    before = app.index.entries()
-    reingest(files, CURRENT_SETTINGS, app.chunks, app.index)
-    return sync_actions(before, app.index.entries()).select("chunk_id", "action", "content_hash")
+    folder = work_folder(spark, work_dir)
+    chunks, index = Table(spark, f"{folder}/chunks"), VectorIndex(spark, f"{folder}/index")
+    reingest(files, EARLIER_SETTINGS, chunks, index)
+    before = index.entries()
+    reingest(files, CURRENT_SETTINGS, chunks, index)
+    return sync_actions(before, index.entries()).select("chunk_id", "action", "content_hash")
 
 
 def upsert_rewritten_files(
@@ -91,12 +92,7 @@ def append_evolving_schema(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Append chunks with two new columns to the stored ones, which then read them as null."""
-    data = Dataset(spark, data_dir)
-    table = _with_named_chunk_table(spark, work_folder(spark, work_dir)).chunks
-    table.load_once(data.table("doc_chunks"))
-    files = documents.earliest_deliveries(data.table("raw_files"))
-    new_columns = [F.col("length").alias("file_length"), "modification_time"]
-    table.append(documents.chunk_files(files, keep=new_columns))
+    table = widened_chunks(Dataset(spark, data_dir), work_folder(spark, work_dir))
     chars = F.length("content").cast("bigint").alias("chars")
     return spark.table(table.name).select("chunk_id", chars, "file_length", "modification_time")
 
@@ -126,11 +122,15 @@ def compare_chunk_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.compare_chunkings(texts, [CURRENT_SETTINGS, EARLIER_SETTINGS])
 
 
-def _first_documents(data: Dataset) -> DataFrame:
-    return documents.decode_documents(documents.earliest_deliveries(data.table("raw_files")))
+def widened_chunks(data: Dataset, folder: str) -> CatalogTable:
+    """A table of two loads: the stored chunks, and those of the files with two more columns."""
+    table = CatalogTable(data.spark, f"{folder}/chunks", CHUNK_SCHEMA)
+    if table.load_once(data.table("doc_chunks")).version == 1:
+        files = documents.earliest_deliveries(data.table("raw_files"))
+        new_columns = [F.col("length").alias("file_length"), "modification_time"]
+        table.append(documents.chunk_files(files, keep=new_columns))
+    return table
 
 
-def _with_named_chunk_table(spark: SparkSession, folder: str) -> Application:
-    """Each work folder gets its own namespace, so that runs do not see each other's tables."""
-    namespace = f"passagework_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
-    return Application(spark, folder, chunk_table_name=f"{namespace}.chunks")
+def _first_documents(data: Dataset) -> DataFrame:
+    return documents.decode_documents(documents.earliest_deliveries(data.table("raw_files")))

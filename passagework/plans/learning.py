@@ -50,12 +50,12 @@ def predict_refusal(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def route_questions_to_folders(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, probes: int | None = None
 ) -> DataFrame:
     """Learn folders from the indexed passages, route the questions, and check against raters."""
     data = Dataset(spark, data_dir)
     questions, entries = stored_vectors(data)
-    router = CellIndex(spark, f"{work_folder(spark, work_dir)}/router", routing.PROBES)
+    router = CellIndex(spark, f"{work_folder(spark, work_dir)}/router", probes)
     router.build(entries.where(F.col("model_id") == HOSTED_MODEL_ID))
     routes = routing.route(questions, router)
     return routing.judge_routes(routes, data.table("relevance_labels"))
@@ -68,8 +68,12 @@ def train_local_embedder(
 
     Texts are held out by their hash, so that no copy of one is trained on.
     """
-    embedder, held_out = _fit_embedder(Dataset(spark, data_dir), work_folder(spark, work_dir))
-    return embed(held_out.withColumnRenamed("embedding", "hosted"), embedder).select(
+    examples = _embedded_texts(Dataset(spark, data_dir))
+    is_held_out = F.col("content_hash").rlike("^[012]")
+    table = Table(spark, f"{work_folder(spark, work_dir)}/local_embedder")
+    embedder = _fit_embedder(examples.where(~is_held_out), vector_width(examples), table)
+    held_out = examples.where(is_held_out).withColumnRenamed("embedding", "hosted")
+    return embed(held_out, embedder).select(
         "chunk_id",
         F.col("embedding").alias("predicted"),
         F.zeroifnull(cosine("embedding", "hosted")).alias("similarity"),
@@ -81,32 +85,34 @@ def answer_with_local_embedder(
 ) -> DataFrame:
     """Answer every question the way a large corpus needs: dense vectors and a cell index.
 
-    The vectors come from the local embedder in `work_dir`, which is trained if there is none.
+    The vectors come from the local embedder in `work_dir`. If there is none, it is trained on
+    all texts.
     """
     data = Dataset(spark, data_dir)
     folder = work_folder(spark, work_dir)
     stored = Table(spark, f"{folder}/local_embedder")
-    embedder = TokenEmbedder.load(stored) if stored.exists() else _fit_embedder(data, folder)[0]
-    app = Application(spark, folder, embedder=embedder, approximate=True)
+    if not stored.exists():
+        examples = _embedded_texts(data)
+        _fit_embedder(examples, vector_width(examples), stored)
+    app = Application(spark, folder, embedder=TokenEmbedder.load(stored), approximate=True)
     app.index.build(data.table("doc_chunks"))
-    app.cells.follow(app.index.table)
+    app.shortcut.follow(app.index.table)
     app.answer(data.table("questions"))
-    return listed_answers(app.answers.read())
+    return listed_answers(app.answers.read(), "query")
 
 
-def _fit_embedder(data: Dataset, folder: str) -> tuple[TokenEmbedder, DataFrame]:
-    """Train and store a local embedder; also return the examples that it has not seen."""
+def _embedded_texts(data: Dataset) -> DataFrame:
+    """The current chunks with the vectors that the hosted model gave them."""
     entries = data.table("chunk_vectors").where(F.col("model_id") == HOSTED_MODEL_ID)
-    examples = materialize(
+    return materialize(
         current_chunks(data.table("doc_chunks"))
         .join(entries.where(has_direction("embedding")), "chunk_id")
         .where(F.col("content_hash") == content_hash("content"))
         .select("chunk_id", "content", "content_hash", "embedding")
     )
-    is_held_out = F.col("content_hash").rlike("^[012]")
-    table = Table(data.spark, f"{folder}/local_embedder")
+
+
+def _fit_embedder(examples: DataFrame, width: int, table: Table) -> TokenEmbedder:
     # Every training gives different vectors, which no index may mix.
-    model_id = f"{HOSTED_MODEL_ID}-local-{table.latest().number + 1}"
-    training = examples.where(~is_held_out)
-    embedder = train_token_embedder(training, vector_width(examples), table, model_id)
-    return embedder, examples.where(is_held_out)
+    model_id = f"{HOSTED_MODEL_ID}-local-{table.version + 1}"
+    return train_token_embedder(examples, width, table, model_id)

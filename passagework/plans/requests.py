@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from passagework.functions.binding import fields_of
+from passagework.evaluation.answers import compare_versions
+from passagework.functions.text import strip
 from passagework.jobs import serving
+from passagework.models.generators import ExtractiveGenerator
 from passagework.operators import chat, requests
+from passagework.operators.generation import DEFAULT_GENERATION, Generation
 from passagework.plans.common import corpus_index
 from passagework.search.answerer import Answerer
 from passagework.sources.datasets import Dataset
-from passagework.sources.tables import Table
+from passagework.sources.tables import KeyedTable, Table
 from passagework.sources.workspace import materialize, work_folder
 
+# A fallback model with a short context, and then the usual one.
+RETRIES = (Generation(ExtractiveGenerator(context_words=800)), DEFAULT_GENERATION)
+
 
 def serve_requests(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store and return one JSON response per request; invalid ones get 400 and are quarantined."""
     data = Dataset(spark, data_dir)
     folder = work_folder(spark, work_dir)
-    responses = Table(spark, f"{folder}/responses")
+    responses = KeyedTable(spark, f"{folder}/responses", "request_id")
     quarantine = Table(spark, f"{folder}/quarantine")
     answerer = Answerer(corpus_index(data, folder))
     serving.serve_requests(data.table("api_requests"), answerer, responses, quarantine)
@@ -49,4 +58,47 @@ def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def responses_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each call of the chat window, how it ended and the text that the user was shown."""
     events = Dataset(spark, data_dir).table("chat_events", spread=True)
-    return chat.calls(events, fields_of(chat.shown_reply()))
+    return chat.calls(chat.with_replies(events), "outcome", "answer")
+
+
+def retry_failed_answers(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    retries: Sequence[Generation] = RETRIES,
+) -> DataFrame:
+    """Store the logged calls, and ask those that are still failed again with each of `retries`."""
+    data = Dataset(spark, data_dir)
+    folder = work_folder(spark, work_dir)
+    replies = chat.with_replies(data.table("chat_events", spread=True))
+    logged = chat.calls(replies, strip("message").alias("query"), "outcome", "answer")
+    calls = KeyedTable(spark, f"{folder}/calls", "event_id")
+    calls.load_once(serving.first_attempts(logged))
+    index = corpus_index(data, folder)
+    for attempt, generation in enumerate(retries, 2):
+        serving.retry_calls(calls, Answerer(index, generation), attempt)
+    return calls.read().select("event_id", "first_outcome", "attempts", "answer")
+
+
+def trial_answer_settings(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    generation: Generation = DEFAULT_GENERATION,
+    k: int = 8,
+    max_tokens: int = 16,
+    temperature: float = 0.0,
+) -> DataFrame:
+    """Replay all logged questions under the current and the given settings; say what changes."""
+    data = Dataset(spark, data_dir)
+    folder = work_folder(spark, work_dir)
+    records = decode_requests(spark, data_dir)
+    asked = materialize(records.groupBy("query").agg(F.count("*").alias("asks")))
+    current = Answerer(corpus_index(data, folder), generation)
+    versions = current, serving.with_settings(current, k, max_tokens, temperature)
+    answers = Table(spark, f"{folder}/answers_by_version")
+    old, new = (
+        serving.answer_as_version(asked, answerer, version, answers)
+        for version, answerer in enumerate(versions, 1)
+    )
+    return asked.join(compare_versions(old, new), "query")

@@ -3,7 +3,17 @@
 DuckDB takes the first of repeated JSON field names, so bodies with those are tested in Python.
 """
 
-from passagework.plans.common_sql import CALLS, results_by_text, strict_json, stripped
+from passagework.plans.common_sql import (
+    CALLS,
+    CURRENT_CHUNKS,
+    REFUSAL_TEXT,
+    extracted,
+    hashed_passages,
+    results_by_text,
+    strict_json,
+    stripped,
+    word_count,
+)
 
 CHECKED_REQUESTS = f"""
 SELECT *, (list_position([kind IS NOT DISTINCT FROM 'VARCHAR' FOR kind IN kinds], false) - 1)::INT
@@ -69,3 +79,29 @@ FROM (
     FROM ({CALLS})
 )
 """
+
+RETRIED_CALLS = f"""
+WITH shown AS MATERIALIZED ({SHOWN_ANSWERS}), failed AS MATERIALIZED (
+    SELECT event_id, {stripped("message")} AS query FROM shown JOIN ({CALLS}) USING (event_id)
+    WHERE outcome NOT IN ('empty', 'answered')
+), texts AS (SELECT DISTINCT query AS query_id, query FROM failed), contexts AS (
+    SELECT query_id AS query, sum({word_count("content")}) AS words
+    FROM ({hashed_passages("FROM texts", CURRENT_CHUNKS)}) GROUP BY query_id
+)
+SELECT event_id, outcome AS first_outcome,
+       CASE WHEN query IS NULL THEN 1 WHEN words > 800 THEN 3 ELSE 2 END AS attempts,
+       coalesce(result, answer) AS answer
+FROM shown LEFT JOIN failed USING (event_id) LEFT JOIN contexts USING (query)
+LEFT JOIN ({results_by_text("FROM failed")}) USING (query)
+"""
+
+ANSWERS_UNDER_BOTH_SETTINGS = f"""
+WITH texts AS MATERIALIZED (
+    SELECT query AS query_id, query, count(*) AS asks FROM ({REQUEST_RECORDS}) GROUP BY query
+), hits AS MATERIALIZED ({hashed_passages("FROM texts", CURRENT_CHUNKS, 8)})
+SELECT query, asks, old.result AS old_result, new.result AS new_result, CASE
+    WHEN old.result = new.result THEN 'same' WHEN old.result = {REFUSAL_TEXT} THEN 'newly_answered'
+    WHEN starts_with(old.result, new.result || ' ') THEN 'shortened' ELSE 'other' END AS change
+FROM texts JOIN ({extracted("FROM texts", "FROM hits WHERE rank <= 4")}) old USING (query)
+JOIN ({extracted("FROM texts", "FROM hits", 16)}) new USING (query)
+"""

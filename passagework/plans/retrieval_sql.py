@@ -3,6 +3,8 @@
 from passagework.plans.common_sql import (
     CURRENT_CHUNKS,
     HAS_DIRECTION,
+    INGESTED_CHUNKS,
+    MERGED_CHUNKS,
     VECTOR_HITS,
     best,
     hashed_passages,
@@ -10,7 +12,7 @@ from passagework.plans.common_sql import (
     vector_scores,
     word_count,
 )
-from passagework.plans.retrieval import SMOKE_TEST_QUESTION
+from passagework.plans.retrieval import EXAMPLE_QUESTIONS, SMOKE_TEST_QUESTION
 
 SMOKE_TEST_HITS = f"""
 SELECT rank, chunk_id, source, content, score,
@@ -20,6 +22,18 @@ FROM ({hashed_passages(f"SELECT 0 AS query_id, '{SMOKE_TEST_QUESTION}' AS query"
 WHERE rank <= 3
 """
 
+_WIDENED_CHUNKS = f"""
+WITH appended AS MATERIALIZED ({INGESTED_CHUNKS})
+SELECT chunk_id, source, content, chunk_index, length AS file_length, modification_time
+FROM (FROM appended UNION ALL BY NAME FROM ({CURRENT_CHUNKS}) ANTI JOIN appended USING (chunk_id))
+"""
+_EXAMPLES = f"SELECT query AS query_id, query FROM unnest({list(EXAMPLE_QUESTIONS)}) t(query)"
+EXAMPLE_HITS = f"""
+SELECT query_id AS query, rank, chunk_id, source, content, chunk_index, file_length,
+       modification_time, score
+FROM ({hashed_passages(_EXAMPLES, _WIDENED_CHUNKS)})
+"""
+
 NEAREST_CHUNKS = f"""
 SELECT query_id, rank, chunk_id, hit.source, content, score
 FROM ({VECTOR_HITS}) hit LEFT JOIN ({CURRENT_CHUNKS}) USING (chunk_id)
@@ -74,22 +88,35 @@ WITH RECURSIVE shortlist AS MATERIALIZED (
 SELECT query_id, rank, chunk_id, score FROM picks
 """
 
+
+def _scored_postings(chunks: str) -> str:
+    """Every token of every chunk, with its count there and the BM25 score that it gives."""
+    return f"""
+    WITH chunks AS (SELECT chunk_id, {tokens("content")} AS tokens FROM ({chunks}))
+    SELECT *, ln(1 + ((SELECT count(*) FROM chunks) - df + 0.5) / (df + 0.5)) * 2.2 * tf
+              / (tf + 1.2 * (0.25 + 0.75 * size / (SELECT avg(len(tokens)) FROM chunks))) AS share
+    FROM (
+        SELECT chunk_id, token, size, count(*) AS tf, count(*) OVER (PARTITION BY token) AS df
+        FROM (SELECT chunk_id, unnest(tokens) AS token, len(tokens) AS size FROM chunks)
+        GROUP BY chunk_id, token, size
+    )
+    """
+
+
 _BM25_SCORES = f"""
-WITH chunks AS (SELECT chunk_id, {tokens("content")} AS tokens FROM ({CURRENT_CHUNKS})),
-     postings AS (
-         SELECT chunk_id, token, size, count(*) AS tf, count(*) OVER (PARTITION BY token) AS df
-         FROM (SELECT chunk_id, unnest(tokens) AS token, len(tokens) AS size FROM chunks)
-         GROUP BY chunk_id, token, size
-     )
-SELECT query_id, chunk_id, round(sum(
-           ln(1 + ((SELECT count(*) FROM chunks) - df + 0.5) / (df + 0.5)) * 2.2 * tf
-           / (tf + 1.2 * (0.25 + 0.75 * size / (SELECT avg(len(tokens)) FROM chunks)))
-       ), 9) AS score
+SELECT query_id, chunk_id, round(sum(share), 9) AS score
 FROM (SELECT query_id, unnest(list_distinct({tokens("query")})) AS token FROM questions)
-JOIN postings USING (token)
+JOIN ({_scored_postings(CURRENT_CHUNKS)}) USING (token)
 GROUP BY query_id, chunk_id
 """
 
+SYNCED_TOKENS = f"""
+SELECT token, count(*) AS chunks, sum(tf)::BIGINT AS occurrences,
+       first(chunk_id ORDER BY round(share, 9) DESC, chunk_id) AS top_chunk_id,
+       round(max(share), 9) AS top_score
+FROM ({_scored_postings(MERGED_CHUNKS)}) GROUP BY token
+"""
+
 KEYWORD_HITS = f"SELECT query_id, rank, chunk_id, score FROM ({best(_BM25_SCORES, 4)})"
 
 _FUSED_SCORES = f"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,10 @@ class Answerer:
     k: int = DEFAULT_K
     cells: CellIndex | None = None
 
+    # The columns that it reads of a question, and the one whose values should share a commit.
+    reads: ClassVar = ("query",)
+    slice_by: ClassVar = "query"
+
     def retrieve(self, questions: DataFrame) -> DataFrame:
         """Each distinct non-null `query` with its `passages`.
 
@@ -59,10 +64,39 @@ class Answerer:
         `key` tells the rows apart. `details` are further columns made from the `passages`.
         `questions` is read several times, so it should be stored or cached.
         """
-        generated = self.generation.apply(self.retrieve(questions))
-        answers = materialize(generated.select("query", "result", "error", *details))
+        answers = materialize(self.answer_distinct(questions, *details))
         return join_lookup(questions, answers, "query", key, "inner")
 
+    def answer_distinct(self, questions: DataFrame, *details: Column | str) -> DataFrame:
+        """One such row for each distinct `query`. Every action on it calls the generator."""
+        generated = self.generation.apply(self.retrieve(questions))
+        return generated.select("query", "result", "error", *details)
+
+
+@dataclass(frozen=True)
+class VectorAnswerer:
+    """Like `Answerer`, for questions that bring their `embedding` and `model_id` along.
+
+    It searches stored `cells` and takes the texts from the append-only `chunks`. A hit whose chunk
+    is gone is still listed, with null `content`, but does not reach the generator.
+    """
+
+    cells: CellIndex
+    chunks: DataFrame
+    generation: Generation = DEFAULT_GENERATION
+    k: int = DEFAULT_K
+
+    reads: ClassVar = ("query", "embedding", "model_id")
+    slice_by: ClassVar = "query_id"
+
+    def answer(self, questions: DataFrame, *details: Column | str) -> DataFrame:
+        """The rows with a non-null `query`, with its `result` or `error` in place of its vector."""
+        asked = questions.dropna(subset="query")
+        texts, hits = asked.drop("embedding", "model_id"), self.cells.search(asked, self.k, "source")
+        fetched = fetch_hit_columns(hits, self.chunks, "content", newest=True)
+        found = with_passages(texts, fetched, "chunk_id", "source", "content", "score")
+        return self.generation.apply(found).select(*texts.columns, "result", "error", *details)
+
 
 def sources_used() -> Column:
     """The distinct sources of an answer's `passages`, in the order first retrieved."""

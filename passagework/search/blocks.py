@@ -2,8 +2,8 @@
 
 An exact search has to score every question against every entry. That is done as matrix products
 inside tasks: a kernel gets one bounded block of each side and returns only the few rows worth
-keeping. Rows are dealt to blocks by the hash of their id, so no model, folder or repeated vector
-can overfill one.
+keeping. The index is scanned where it lies. Only searches that compare parts of both sides, or a
+table with itself, shuffle rows into tiles, by the hash of their id so that none can overfill.
 """
 
 from __future__ import annotations
@@ -13,17 +13,20 @@ from dataclasses import dataclass
 from math import ceil, isqrt
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from passagework.session import shuffle_partitions, task_slots
+from passagework.sources.workspace import stored_slices, work_folder
 
 # A block has about this many rows at most, unless the session sets BLOCK_ROWS_SETTING.
 BLOCK_ROWS = 16_384
 BLOCK_ROWS_SETTING = "spark.passagework.blockRows"
 BLOCK_BYTES = 64 << 20
-MAX_COPIES_PER_SCAN = 8
+# A block that is broadcast to a scan may have this many times the rows, within BLOCK_BYTES.
+BLOCKS_PER_SCAN = 8
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -33,36 +36,34 @@ def block_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Comparison:
-    """A kernel over a left and a right block, its output schema, and each side's id columns."""
+    """A kernel over a left and a right block, its output schema, and each side's id columns.
+
+    `merge` reduces the kernel's outputs for one left block to no more rows than one output has.
+    """
 
     kernel: Callable[[pa.Table, pa.Table], pa.Table]
     schema: StructType | str
     left_id: Sequence[str]
     right_id: Sequence[str]
+    merge: Callable[[pa.Table], pa.Table] | None = None
 
     def between(self, left: DataFrame, right: DataFrame, left_bytes: Column) -> DataFrame:
-        """Let every left row meet every right row once.
+        """Let every left row meet every right row once, without shuffling `right`.
 
-        `left` is measured first, in rows and in `left_bytes` per row. If it fits one block it is
-        broadcast, and `right` is scanned where it lies. Otherwise both are shuffled into tiles.
+        `left` is measured first, in rows and in `left_bytes` per row, and cut into bounded blocks.
+        One at a time is broadcast to a scan of `right`.
         """
         spark = left.sparkSession
         rows, size = left.agg(F.count("*"), F.coalesce(F.sum(left_bytes), F.lit(0))).first()
-        left_blocks = ceil(max(rows / block_rows(spark), size / BLOCK_BYTES))
-        if left_blocks <= 1:
-            return self._scan(left.toArrow(), right)
-        right_blocks = max(ceil(right.count() / block_rows(spark)), 1)
-        # Cut finer where that fills the last wave of tasks.
-        waves = ceil(left_blocks * right_blocks / task_slots(spark))
-        right_blocks = waves * task_slots(spark) // left_blocks
-        # A side is copied once per block of the other; no single task should write many copies.
-        if right_blocks > MAX_COPIES_PER_SCAN:
-            left = left.repartition(shuffle_partitions(spark), *self.left_id)
-        if left_blocks > MAX_COPIES_PER_SCAN:
-            right = right.repartition(shuffle_partitions(spark), *self.right_id)
-        grid = {"first_tile": 0, "left_blocks": left_blocks, "right_blocks": right_blocks}
-        columns = {name: F.lit(value) for name, value in grid.items()}
-        return self.in_grids(left.withColumns(columns), right.withColumns(columns))
+        scans = ceil(max(rows / (BLOCKS_PER_SCAN * block_rows(spark)), size / BLOCK_BYTES))
+        if scans <= 1:
+            return self._scan(spark.sparkContext.broadcast(left.toArrow()), right)
+        folder = work_folder(spark)
+        for number, part in enumerate(stored_slices(left, self.left_id, scans)):
+            block = spark.sparkContext.broadcast(part.toArrow())
+            self._scan(block, right).write.parquet(f"{folder}/{number}")
+            block.destroy()
+        return spark.read.schema(self.schema).parquet(folder, recursiveFileLookup=True)
 
     def in_grids(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Let the rows of each grid meet.
@@ -93,12 +94,19 @@ class Comparison:
             F.sequence(block, diagonal, F.lit(blocks)),
         )
 
-    def _scan(self, left: pa.Table, right: DataFrame) -> DataFrame:
-        kernel, block = self.kernel, right.sparkSession.sparkContext.broadcast(left)
+    def _scan(self, block: Broadcast[pa.Table], right: DataFrame) -> DataFrame:
+        kernel, merge = self.kernel, self.merge
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: list[pa.Table] = []
             for batch in batches:
-                yield from kernel(block.value, pa.Table.from_batches([batch])).to_batches()
+                held.append(kernel(block.value, pa.Table.from_batches([batch])))
+                if merge is None:
+                    yield from held.pop().to_batches()
+                elif len(held) > 1:
+                    held = [merge(pa.concat_tables(held))]
+            for best in held:
+                yield from best.to_batches()
 
         return right.mapInArrow(compare, self.schema)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from passagework.functions.vectors import has_direction
 from passagework.models.matrices import to_matrix, unit_rows
 from passagework.search.cell_search import CellSearch
-from passagework.search.clustering import SEED, Cells, train_cells
+from passagework.search.clustering import Cells, train_cells
 from passagework.search.ranking import DEFAULT_K, Ranking
 from passagework.sources.tables import DELETED, KeyedTable, Table
 from passagework.sources.workspace import materialize
@@ -26,24 +26,32 @@ from passagework.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 CELLS_PER_ROOT = 2
-# Centres only steer the search, so a few passes over this many vectors per cell are enough.
-TRAINING_ROWS_PER_CELL = 64
-TRAINING_ITERATIONS = 3
+TRAINING_PASSES = 10
 
 
 class CellIndex:
     """Stored centres, and every entry's `chunk_id`, `source`, `model_id`, vector and cell.
 
-    `probes` is the search effort, in cells per question. Left open, each search measures what
-    its questions need. Vectors of several models may share the index if they have one width; they
-    never meet.
+    `probes` is the search effort, in cells per question; by default a fixed share of the cells.
+    A question's hits never depend on the other questions. `cells` overrides their number, and
+    `training_passes` limits the passes over all vectors in which the centres may settle. Vectors
+    of several models may share the index if they have one width; they never meet.
     """
 
-    def __init__(self, spark: SparkSession, path: str, probes: int | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        probes: int | None = None,
+        cells: int | None = None,
+        training_passes: int = TRAINING_PASSES,
+    ) -> None:
         self.probes = probes
+        self._cells = cells
+        self._training_passes = training_passes
         self._spark = spark
         self._path = path
-        self._entries = KeyedTable(spark, f"{path}/entries", "chunk_id")
+        self._entries = KeyedTable(spark, f"{path}/entries", "chunk_id", large=True)
 
     def build(self, entries: DataFrame) -> CellIndex:
         """Train the centres and file all entries, unless the index exists."""
@@ -53,16 +61,15 @@ class CellIndex:
 
     def rebuild(self, entries: DataFrame, **properties: Any) -> None:
         """Train new centres and file all entries. Searches switch to both at once."""
-        usable = entries.where(has_direction("embedding"))
-        count = max(usable.count(), 1)
-        wanted = ceil(CELLS_PER_ROOT * sqrt(count))
-        share = min(wanted * TRAINING_ROWS_PER_CELL / count, 1.0)
-        training = materialize(usable.select("embedding").sample(share, SEED))
-        cells = train_cells(training, training.count(), wanted, TRAINING_ITERATIONS)
+        columns = entries.select("chunk_id", "source", "model_id", "embedding")
+        usable = materialize(columns.where(has_direction("embedding")))
+        count = usable.count()
+        wanted = self._cells or ceil(CELLS_PER_ROOT * sqrt(count))
+        cells = train_cells(usable, count, wanted, self._training_passes)
         folder = f"centres-{uuid.uuid4().hex}"
         Table(self._spark, f"{self._path}/{folder}").replace(cells.centre_table(self._spark))
         filed = _filed(usable, unit_rows(cells.centres.astype(np.float32)))
-        self._entries.replace(filed, centres=folder, **properties)
+        self._entries.overwrite(filed, centres=folder, **properties)
 
     def update(self, added: DataFrame, removed: DataFrame, **properties: Any) -> None:
         """Add or replace entries and remove `chunk_id`s, in one commit. Removal wins.
@@ -81,21 +88,25 @@ class CellIndex:
 
     def follow(self, source: KeyedTable) -> None:
         """Catch up with the table of a `VectorIndex`; train anew whenever that was rewritten."""
-        followed = self._entries.properties.get("source_commit")
-        latest = source.latest().number
+        followed = self._entries.properties.get("source_version")
+        latest = source.version
         changes = source.written_since(followed)
         if changes is None:
-            self.rebuild(source.read(), source_commit=latest)
+            self.rebuild(source.read(), source_version=latest)
         elif followed != latest:
-            self.update(changes, changes.where(DELETED), source_commit=latest)
+            self.update(changes, changes.where(DELETED), source_version=latest)
+
+    def compact(self, **properties: Any) -> None:
+        """Fold all updates into one part in the order of cells, without training."""
+        self._entries.replace(_in_cell_order(self._entries.read()), **properties)
 
     def entries(self) -> DataFrame:
         """The filed entries."""
         return self._entries.read()
 
-    def search(self, questions: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-        """k near entries per question, with their true cosine."""
-        return self._hits(questions, Ranking(k))
+    def search(self, questions: DataFrame, k: int = DEFAULT_K, *carry: str) -> DataFrame:
+        """k near entries per question, with their true cosine and the `carry` columns."""
+        return self._hits(questions, Ranking(k, carry=carry))
 
     def related(self, k: int = DEFAULT_K) -> DataFrame:
         """For every entry, k near entries (`related_id`) of other sources."""
@@ -109,7 +120,7 @@ class CellIndex:
 
     def _hits(self, questions: DataFrame, ranking: Ranking) -> DataFrame:
         search = self.open(ranking)
-        probes = self.probes or search.probes_for(questions)
+        probes = self.probes or search.default_probes
         log.info("Visiting %d of %d cells per question", probes, len(search.map.centres))
         return search.hits(search.route(questions, F.lit(probes)))
 
@@ -119,7 +130,12 @@ class CellIndex:
 
 
 def _filed(entries: DataFrame, centres: np.ndarray) -> DataFrame:
-    """The entries with their `cell`, in ranges that scans can skip and that split a huge cell."""
+    """The entries with their `cell`."""
     cell = Cells(centres, centres).membership("embedding")["cell"].alias("cell")
-    filed = materialize(entries.select("chunk_id", "source", "model_id", "embedding", cell))
+    filed = entries.select("chunk_id", "source", "model_id", "embedding", cell)
+    return _in_cell_order(materialize(filed))
+
+
+def _in_cell_order(filed: DataFrame) -> DataFrame:
+    """Ranges that scans can skip, and that split a huge cell."""
     return filed.repartitionByRange("cell", "chunk_id").sortWithinPartitions("cell")

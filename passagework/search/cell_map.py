@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from passagework.functions.vectors import SCORE_DECIMALS
 from passagework.models.matrices import row_slices, to_matrix, unit_rows
 from passagework.search.blocks import block_rows
 from passagework.session import task_slots
@@ -56,44 +57,31 @@ class CellMap:
 
         @F.arrow_udf("array<struct<shard: bigint, cell: array<int>, entries: bigint>>")
         def route(vectors: pa.Array, models: pa.Array, avoided: pa.Array, n: pa.Array) -> pa.Array:
-            questions, visited = [np.empty(0, int)], [np.empty(0, int)]
-            for rows, cells, nearness in self._nearness(vectors, models, avoided):
-                row, column = np.nonzero(nearness <= np.asarray(n)[rows, None])
-                questions.append(rows[row])
-                visited.append(cells[column])
-            return self._by_shard(np.concatenate(questions), np.concatenate(visited), len(vectors))
+            visits = [np.empty((2, 0), int), *self._visits(vectors, models, avoided, np.asarray(n))]
+            return self._by_shard(*np.concatenate(visits, axis=1), len(vectors))
 
         return route("embedding", "model_id", avoided_source, probes)
 
-    def probes_to_reach(self, avoided_source: Column, cell: Column) -> Column:
-        """The least `probes` with which a question's `route` leads through `cell`."""
-
-        @F.arrow_udf("int")
-        def count(vectors: pa.Array, models: pa.Array, avoided: pa.Array, to: pa.Array) -> pa.Array:
-            probes, numbers = np.zeros(len(vectors), np.int32), self.cells["cell"].to_numpy()
-            for rows, cells, nearness in self._nearness(vectors, models, avoided):
-                probes[rows] = nearness[numbers[cells] == np.asarray(to)[rows, None]]
-            return pa.array(probes)
-
-        return count("embedding", "model_id", avoided_source, cell)
-
-    def _nearness(
-        self, vectors: pa.Array, models: pa.Array, avoided: pa.Array
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Strips of question rows, their model's rows of `cells`, and each pair's rank from 1."""
-        directions, models = unit_rows(to_matrix(vectors), np.float32), np.asarray(models)
+    def _visits(
+        self, vectors: pa.Array, models: pa.Array, avoided: pa.Array, probes: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """For each strip of questions, pairs of a question's row and a row of `cells` to visit."""
+        directions, models = unit_rows(to_matrix(vectors)), np.asarray(models)
         sole_source, sources = pd.factorize(self.cells["sole_source"])
         avoided_source = sources.get_indexer(avoided.to_pandas())
         for model, cells in self.cells.groupby("model_id").indices.items():
-            asking = np.flatnonzero(models == model)
-            centres, owners = self.centres[self.cells["cell"].to_numpy()[cells]], sole_source[cells]
+            asking, owners = np.flatnonzero(models == model), sole_source[cells]
+            centres = self.centres[self.cells["cell"].to_numpy()[cells]].astype(np.float64)
             for strip in row_slices(len(asking), len(cells)):
                 rows = asking[strip]
                 is_avoided = (owners >= 0) & (owners == avoided_source[rows, None])
-                order = np.where(is_avoided, np.inf, -directions[rows] @ centres.T).argsort()
-                ranks = np.empty(order.shape)
-                np.put_along_axis(ranks, order, np.arange(1, len(cells) + 1), axis=1)
-                yield rows, cells, np.where(is_avoided, np.inf, ranks)
+                # Rounded, so that the other rows of the matrix product cannot tip a near tie.
+                farness = -np.round(directions[rows] @ centres.T, SCORE_DECIMALS)
+                farness[is_avoided] = np.inf
+                last = np.minimum(probes[rows], len(cells)) - 1
+                reach = np.partition(farness, np.unique(last))[np.arange(len(rows)), last]
+                row, column = np.nonzero((farness <= reach[:, None]) & ~is_avoided)
+                yield np.stack([rows[row], cells[column]])
 
     def _by_shard(self, questions: np.ndarray, cells: np.ndarray, count: int) -> pa.Array:
         """Nest pairs of question and row of `cells` by question, then by shard."""

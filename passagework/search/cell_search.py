@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +14,13 @@ from passagework.functions.vectors import has_direction
 from passagework.operators.relational import top_per_key
 from passagework.search.blocks import block_rows
 from passagework.search.cell_map import CellMap
-from passagework.search.exact import nearest
 from passagework.search.ranking import Ranking
 from passagework.search.scorers import dense_cosine
 from passagework.sources.workspace import materialize
 
-# This many questions are searched exactly to find out how many cells the others must visit.
-TRIAL_QUESTIONS = 128
-MIN_PROBES = 12
-# A search aims at the first recall, but visits more than that share of cells only for the second.
-TARGET_RECALL, LEAST_RECALL = 0.96, 0.93
-AFFORDABLE_SHARE = 0.2
+# By default a question visits this share of the cells, but no fewer than so many.
+DEFAULT_SHARE = 0.15
+MIN_PROBES = 20
 # A cell this many times the mean size is checked for copies of one vector.
 CROWDED = 16
 # Up to this many visited cells are named to the scan, which then skips the others' row groups.
@@ -43,18 +40,10 @@ class CellSearch:
             self._entries = self._without_surplus_copies(crowded)
             self.map = CellMap.of(self._entries, centres)
 
-    def probes_for(self, questions: DataFrame) -> int:
-        """The cells per question that reach the wanted recall on a trial of a few questions.
-
-        No fixed number would do: it grows with the index and depends on how clustered it is.
-        """
-        usable = questions.where(has_direction("embedding")).select(self._ranking.question_columns)
-        trial = materialize(usable.orderBy(F.xxhash64("query_id")).limit(TRIAL_QUESTIONS))
-        exact = nearest(trial, self._entries, replace(self._ranking, carry=("cell",)))
-        needed = self.map.probes_to_reach(self._avoided, F.col("cell"))
-        probes = exact.join(F.broadcast(trial), "query_id").select(needed).toArrow()[0].to_pylist()
-        wanted, least = np.quantile(probes or [0], [TARGET_RECALL, LEAST_RECALL], method="higher")
-        return int(max(min(wanted, AFFORDABLE_SHARE * len(self.map.centres)), least, MIN_PROBES))
+    @property
+    def default_probes(self) -> int:
+        """The cells per question. No fixed number keeps its recall as the index grows."""
+        return max(ceil(DEFAULT_SHARE * len(self.map.centres)), MIN_PROBES)
 
     def route(self, questions: DataFrame, probes: Column) -> DataFrame:
         """The usable questions with their `route`, as `CellMap.route` describes it.

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from passagework.functions.vectors import vector_width
 from passagework.models.matrices import dense_column, row_slices, to_matrix, unit_rows
 
-# Centres travel to every task, so there are never more than hold this many numbers (64 MB).
-MAX_CENTRE_VALUES = 1 << 23
+# Centres travel to every task, so asking for more than this many numbers (256 MB) is refused.
+MAX_CENTRE_VALUES = 1 << 25
 # Training has converged once no more than this share of the vectors would change their cell.
 SETTLED_SHARE = 0.03
 SEED = 7
@@ -68,7 +68,8 @@ def _starting_points(vectors: DataFrame, count: int, cells: int) -> np.ndarray:
     """Distinct vectors drawn at random; copies would all start the same cell."""
     if not count:
         return np.empty((0, 0))
-    cells = min(cells, MAX_CENTRE_VALUES // vector_width(vectors))
+    if cells > (most := MAX_CENTRE_VALUES // vector_width(vectors)):
+        raise ValueError(f"{cells} centres of this width are too large to broadcast; {most} fit")
     drawn = vectors.select("embedding").sample(min((4 * cells + 100) / count, 1.0), SEED).distinct()
     return unit_rows(to_matrix(drawn.orderBy(F.xxhash64("embedding")).limit(cells).toArrow()[0]))
 

@@ -1,12 +1,13 @@
 """Which entries may answer a question, and how its best k are picked.
 
-Each block of entries contributes at most k candidates per question; a window merges them.
+Each task contributes at most k candidates per question; a window merges them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,6 +33,7 @@ class Ranking:
         among: a column whose value in an entry the question must list; for dense vectors only.
         different: a column in which an entry must differ from the question.
         up_to: a numeric column in which an entry must not exceed the question.
+        before: with `up_to`, a numeric column in which an entry must exceed the question.
         one_per: a carried column; of the entries that share a value, only the best competes.
     """
 
@@ -42,6 +44,7 @@ class Ranking:
     among: str | None = None
     different: str | None = None
     up_to: str | None = None
+    before: str | None = None
     one_per: str | None = None
 
     def __post_init__(self) -> None:
@@ -81,7 +84,16 @@ class Ranking:
         """The block comparison that yields candidates for these tables."""
         returned = [questions.schema["query_id"], *entries.select(*self.key, *self.carry).schema]
         schema = StructType(returned).add("score", "double")
-        return Comparison(BlockTopK(self, scorer), schema, ["query_id"], self.key)
+        return Comparison(BlockTopK(self, scorer), schema, ["query_id"], self.key, self.merge)
+
+    def merge(self, candidates: pa.Table) -> pa.Table:
+        """Within a task, what `best` does across tasks."""
+        order = [("score", "descending"), *((column, "ascending") for column in self.key)]
+        ordered = candidates.sort_by(order)
+        rivals = ordered.select(["query_id", *filter(None, [self.one_per])]).to_pandas()
+        if self.one_per:
+            rivals = rivals.drop_duplicates()
+        return ordered.take(rivals.groupby("query_id", sort=False).head(self.k).index.to_numpy())
 
     def best(self, candidates: DataFrame) -> DataFrame:
         """Merge candidates into hits: `query_id`, `rank` from 1, key, carried columns, `score`."""
@@ -93,5 +105,5 @@ class Ranking:
 
     @property
     def _shared_columns(self) -> list[str]:
-        compared = filter(None, (self.among, self.different, self.up_to))
+        compared = filter(None, (self.among, self.different, self.up_to, self.before))
         return ["embedding", *self.same, *compared]

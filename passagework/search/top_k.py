@@ -116,9 +116,12 @@ class BlockTopK:
         """Comparisons of a question's value with an entry's that rule the entry out."""
         if column := self.rules.different:
             return [(np.equal, *_codes(questions[column], entries[column]))]
-        if column := self.rules.up_to:
-            return [(np.less, np.asarray(questions[column]), np.asarray(entries[column]))]
-        return []
+        bounds = {np.less: self.rules.up_to, np.greater_equal: self.rules.before}
+        return [
+            (compare, np.asarray(questions[column]), np.asarray(entries[column]))
+            for compare, column in bounds.items()
+            if column
+        ]
 
     def _without_surplus_copies(self, entries: pa.Table) -> pa.Table:
         """Leave out the copies of a vector that always lose to k copies with smaller keys.
@@ -126,7 +129,7 @@ class BlockTopK:
         They cannot change the result, but every one of them would have to be confirmed.
         """
         rules = self.rules
-        if len(pc.unique(entries["fingerprint"])) > 0.9 * entries.num_rows:
+        if rules.before or len(pc.unique(entries["fingerprint"])) > 0.9 * entries.num_rows:
             return entries
         alike = ["fingerprint", rules.among] if rules.among else ["fingerprint"]
         group = rules.one_per or rules.different

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
-from typing import Any
+from functools import wraps
+from typing import Any, Concatenate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,13 @@ from passagework.functions.text import content_hash
 from passagework.models.embedders import DEFAULT_EMBEDDER, Embedder
 from passagework.operators.chunk_table import changes_between, current_chunks, final_changes, hashed
 from passagework.operators.embedding import embed
-from passagework.operators.passages import fetch_hit_columns
 from passagework.operators.relational import narrow_to_keys
 from passagework.search.exact import nearest
 from passagework.search.ranking import DEFAULT_K, Ranking
+from passagework.sources.catalog import CatalogTable
 from passagework.sources.datasets import CHUNK_SCHEMA
-from passagework.sources.tables import DELETED, KeyedTable, Table
+from passagework.sources.filesystem import Journal
+from passagework.sources.tables import DELETED, IS_STORED, KeyedTable, Table
 from passagework.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -37,28 +39,52 @@ class BuildReport:
     repeated_keys: int
 
 
+def _recorded[**P](
+    sync: Callable[Concatenate[VectorIndex, P], None],
+) -> Callable[Concatenate[VectorIndex, P], None]:
+    """Store why a sync failed, and withdraw that once one succeeds."""
+
+    @wraps(sync)
+    def run(index: VectorIndex, *args: P.args, **kwargs: P.kwargs) -> None:
+        try:
+            sync(index, *args, **kwargs)
+        except Exception as error:
+            index._record_outcome(f"{type(error).__name__}: {error}")
+            raise
+        index._record_outcome(None)
+
+    return run
+
+
 class VectorIndex:
     """One entry per chunk key, all embedded by one model.
 
     An entry has `chunk_id`, `source`, `content`, `content_hash`, `embedding` and `model_id`,
     and the `ingested_at` and `commit_version` of the row it was made from. Keeping the text
     means that a hit always shows what was embedded; searching does not read that column.
-    Every change is one commit, so a failed build or sync leaves the index as it was.
+    Every change is one commit, so a failed build or sync leaves the index as it was. A sync
+    looks up its keys once and writes only what changed; folding that in is left to `compact`.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, embedder: Embedder = DEFAULT_EMBEDDER
     ) -> None:
-        self.table = KeyedTable(spark, path, "chunk_id")
+        self.table = KeyedTable(spark, path, "chunk_id", large=True)
         self.embedder = embedder
+        self._outcomes = Journal(spark, f"{path}/sync_outcomes")
 
     def is_ready(self) -> bool:
         """Whether a build has finished."""
         return self.table.exists()
 
+    def last_failure(self) -> str | None:
+        """Why the last sync, of any session, failed; None if it did not."""
+        number = self._outcomes.last_number()
+        return self._outcomes.read(number) if number else None
+
     def entries(self) -> DataFrame:
         """The searchable entries."""
-        self._check_model()
+        self.check_model()
         return self.table.read()
 
     def create(self) -> VectorIndex:
@@ -72,7 +98,7 @@ class VectorIndex:
     ) -> BuildReport | None:
         """Index the newest row of each key. An existing index is left alone and gives None."""
         if self.is_ready():
-            self._check_model()
+            self.check_model()
             return None
         rows = chunks.select(
             F.col(key).alias("chunk_id"), "source", F.col(text).alias("content"), "ingested_at"
@@ -84,30 +110,32 @@ class VectorIndex:
         log.info("Built the index at %s: %s", self.table.path, report)
         return report
 
-    def follow(self, chunks: Table) -> DataFrame:
-        """Catch up with a stored chunk table, and return the rows that had to be looked at.
+    @_recorded
+    def follow(self, chunks: Table | CatalogTable) -> None:
+        """Catch up with a stored append-only chunk table.
 
         A missing index is built. While the table only grows, just the rows appended since the
         last call are read; after a rewrite, all are compared.
         """
-        followed = self.table.properties.get("chunk_table_commit")
-        progress = {"chunk_table_commit": chunks.latest().number}
+        followed = self.table.properties.get("chunks_version")
+        progress = {"chunks_version": chunks.version}
         appended = chunks.written_since(followed)
         if appended is None:
             catch_up = self.sync if self.is_ready() else self.build
             catch_up(chunks.read(), **progress)
-            return chunks.read()
-        if followed != progress["chunk_table_commit"]:
+        elif followed != progress["chunks_version"]:
             self.add_chunks(appended, **progress)
-        return appended
 
+    @_recorded
     def sync(self, chunks: DataFrame, **properties: Any) -> None:
         """Give the index the keys and texts of `chunks`, embedding only what differs."""
         changes = materialize(changes_between(self.entries(), current_chunks(hashed(chunks))))
         texts = current_chunks(narrow_to_keys(chunks, changes, "chunk_id"))
-        changed = changes.select("chunk_id", (F.col("change_type") == "delete").alias(DELETED))
+        deleted = (F.col("change_type") == "delete").alias(DELETED)
+        changed = changes.select("chunk_id", deleted, F.isnotnull("old_hash").alias(IS_STORED))
         self._merge(changed.join(texts, "chunk_id", "left"), **properties)
 
+    @_recorded
     def sync_feed(self, feed: DataFrame) -> None:
         """Apply the commits of a change feed that follow the last one applied.
 
@@ -119,16 +147,18 @@ class VectorIndex:
         newest = feed.agg(F.max(version)).first()[0]
         if newest is None:
             return
-        stored = narrow_to_keys(self.entries(), feed, "chunk_id").select("chunk_id", "content_hash")
+        stored = self._look_up(feed, "content_hash")
         new_hash = F.when(~F.col(DELETED), content_hash("content"))
         changes = final_changes(feed).join(stored, "chunk_id", "left")
-        effective = changes.where(~new_hash.eqNullSafe(F.col("content_hash")))
+        effective = changes.where(~new_hash.eqNullSafe(F.col("stored")))
         self._merge(effective, commit_version=newest)
 
+    @_recorded
     def add_chunks(self, chunks: DataFrame, **properties: Any) -> None:
         """Upsert chunk rows in any order: only a newer `ingested_at` replaces an entry."""
         self._upsert_newer(current_chunks(chunks), chunks, "ingested_at", **properties)
 
+    @_recorded
     def apply_changes(self, feed: DataFrame) -> None:
         """Apply feed rows in any order. Deletes are remembered, so nothing late revives a key."""
         self._upsert_newer(final_changes(feed), feed, "commit_version")
@@ -142,7 +172,7 @@ class VectorIndex:
 
     def embed_questions(self, questions: DataFrame) -> DataFrame:
         """Add each `query`'s vector, refusing any model but the one that built the index."""
-        self._check_model()
+        self.check_model()
         return embed(questions, self.embedder, "query")
 
     def search(self, questions: DataFrame, k: int = DEFAULT_K) -> DataFrame:
@@ -150,17 +180,8 @@ class VectorIndex:
         embedded = self.embed_questions(questions.select("query_id", "query")).drop("query")
         return nearest(materialize(embedded), self.entries(), Ranking(k))
 
-    def similarity_search(
-        self, query: str, columns: Sequence[str] = ("source", "content"), num_results: int = 3
-    ) -> DataFrame:
-        """The best entries for one question: `rank`, `chunk_id`, `columns` and `score`."""
-        question = self.table.spark.range(1, numPartitions=1).toDF("query_id")
-        hits = self.search(question.withColumn("query", F.lit(query)), num_results)
-        columns = [column for column in columns if column != "chunk_id"]
-        fetched = fetch_hit_columns(hits, self.entries(), *columns)
-        return fetched.select("rank", "chunk_id", *columns, "score")
-
-    def _check_model(self) -> None:
+    def check_model(self) -> None:
+        """Raise unless the index is built, and by this embedder's model."""
         if not self.is_ready():
             raise FileNotFoundError(f"no finished index at {self.table.path}")
         built_with = self.table.properties["model_id"]
@@ -173,12 +194,20 @@ class VectorIndex:
         self, latest: DataFrame, batch: DataFrame, version: str, **properties: Any
     ) -> None:
         """Write those of a batch's `latest` rows per key that the index has no later form of."""
-        self._check_model()
-        entries = narrow_to_keys(self.table.read_with_deleted(), batch, "chunk_id")
-        versions = entries.select("chunk_id", F.col(version).alias("stored"))
+        versions = self._look_up(batch, version)
         is_newer = F.col("stored").isNull() | (F.col(version) > F.col("stored"))
         self._merge(latest.join(versions, "chunk_id", "left").where(is_newer), **properties)
 
+    def _look_up(self, batch: DataFrame, column: str) -> DataFrame:
+        """That column, as `stored`, of at least those keys of a batch that were ever written."""
+        self.check_model()
+        entries = narrow_to_keys(self.table.read_with_deleted(), batch, "chunk_id")
+        return entries.select("chunk_id", column, F.lit(True)).toDF("chunk_id", "stored", IS_STORED)
+
+    def _record_outcome(self, failure: str | None) -> None:
+        if failure != self.last_failure():
+            self._outcomes.add(self._outcomes.last_number() + 1, failure)
+
     def _merge(self, rows: DataFrame, **properties: Any) -> None:
         self.table.merge(self._to_entries(rows), **properties)
 
@@ -194,5 +223,6 @@ class VectorIndex:
             content_hash(content).alias("content_hash"),
             "ingested_at",
             *defaults,
+            *{IS_STORED}.intersection(rows.columns),
         )
         return embed(described, self.embedder)

@@ -1,45 +1,151 @@
-"""Making a stored table readable by name."""
+"""An ordinary Spark table that is added to in loads, and that anyone can read by name."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+import uuid
+from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from passagework.sources.files import KEEP_OLD_FILES
+from passagework.sources.filesystem import Folder
+from passagework.sources.tables import ConcurrentWriteError, new_columns
 
-def publish_view(
-    spark: SparkSession, name: str, location: str, schema: StructType, parts: Sequence[str]
-) -> None:
-    """Point the view `name` at the given parts of a table, creating its namespace if missing.
+LOAD = "load"
+# The name of a load that stands for all loads before it ends like this.
+FULL = "-full"
 
-    Behind the view stands an external table with one partition per committed part. Adding a
-    partition and replacing a view are atomic in the catalog, so readers by name never see
-    unfinished writes either.
+
+class CatalogTable:
+    """A Parquet table in Spark's catalog, with one partition per `load`.
+
+    Spark does the work: it inserts each load as a new partition, which appears whole or not at
+    all, and widens the table with ALTER TABLE. The table is external, so a session whose catalog
+    has forgotten it registers it again from `path`. Without a `name`, it gets a namespace of its
+    own. `schema` is the columns that a new table starts with.
     """
-    *namespace, table = name.split(".")
-    view, backing = _identifier(*namespace, table), _identifier(*namespace, f"{table}_parts")
-    if namespace:
-        parent = _literal(location.rpartition("/")[0])
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(*namespace)} LOCATION {parent}")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {backing} ({schema.toDDL()}, part STRING) "
-        f"USING parquet PARTITIONED BY (part) LOCATION {_literal(location)}"
-    )
-    known = spark.table(backing).columns
-    if added := [column for column in schema if column.name not in known]:
-        spark.sql(f"ALTER TABLE {backing} ADD COLUMNS ({StructType(added).toDDL()})")
-    is_live = "false"
-    if parts:
-        partitions = " ".join(f"PARTITION (part = {_literal(part)})" for part in parts)
-        spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {partitions}")
-        is_live = f"part BETWEEN {_literal(parts[0])} AND {_literal(parts[-1])}"
-    columns = ", ".join(map(_identifier, schema.names))
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {backing} WHERE {is_live}")
-
-
-def _identifier(*names: str) -> str:
-    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, name: str | None = None) -> None:
+        self.spark = spark
+        self.path = Folder(spark, path).qualified_path
+        self.name = name or f"passagework_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}.rows"
+        self._schema = schema
+        self._identifier = ".".join(f"`{part.replace('`', '``')}`" for part in self.name.split("."))
+        self._version_read: int | None = None
+
+    def create(self) -> Self:
+        """Create the namespace and the table, unless the catalog has them."""
+        if self.spark.catalog.tableExists(self._identifier):
+            return self
+        if namespace := self._identifier.rpartition(".")[0]:
+            parent = _literal(self.path.rpartition("/")[0])
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {parent}")
+        folder = Folder(self.spark, self.path).make()
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._identifier} ({self._schema}, {LOAD} STRING) "
+            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({LOAD}) "
+            f"LOCATION {_literal(self.path)}"
+        )
+        if folder.has_any(f"{LOAD}=", ".parquet"):
+            self._widen(self.spark.read.parquet(self.path, mergeSchema=True).drop(LOAD))
+            self.refresh()
+        return self
+
+    def refresh(self) -> None:
+        """Take in the loads that jobs with another catalog have written."""
+        self.create().spark.catalog.recoverPartitions(self._identifier)
+        self._drop_superseded_loads()
+
+    @property
+    def version(self) -> int:
+        """The number of the last load; 0 before the first."""
+        return max(map(_number, self._loads()), default=0)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows up to that load, by default the last. Later appends do not show in them."""
+        self._version_read = self.version if version is None else version
+        return self._between(0, self._version_read)
+
+    def written_since(self, version: int | None) -> DataFrame | None:
+        """The rows appended after `version`; None without one, or after a replacement."""
+        later = [load for load in self._loads() if _number(load) > (version or 0)]
+        if version is None or any(load.endswith(FULL) for load in later):
+            return None
+        return self._between(version, max(map(_number, later), default=version))
+
+    def stream(self) -> DataFrame:
+        """The rows of all loads, present and future."""
+        reader = self.spark.readStream.schema(self.create().read().schema)
+        return reader.options(recursiveFileLookup="true", **KEEP_OLD_FILES).parquet(self.path)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. New columns widen the table, and older rows read them as null."""
+        self._insert(rows, "")
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Load `rows`, and then take the earlier loads out of the catalog. Their files stay."""
+        self._insert(rows, FULL)
+        self._drop_superseded_loads()
+        self._version_read = None
+
+    def replace(self, rows: DataFrame) -> None:
+        """Like `overwrite`, for rows derived from this table: it must not have moved since."""
+        if self._version_read not in (None, self.version):
+            raise ConcurrentWriteError(f"{self.name} was written to after it was read")
+        self.overwrite(rows)
+
+    def load_once(self, rows: DataFrame) -> Self:
+        """Give a new table its first load; a table that has one is left as it is."""
+        if not self.version:
+            self.append(rows)
+        return self
+
+    def _insert(self, rows: DataFrame, suffix: str) -> None:
+        version = self.version
+        load = f"{_prefix(version + 1)}-{uuid.uuid4().hex[:8]}{suffix}"
+        columns = [
+            F.col(name) if name in rows.columns else F.lit(None) for name in self._widen(rows)
+        ]
+        rows.select(*columns, F.lit(load)).write.insertInto(self._identifier, overwrite=True)
+        # A load without rows has no partition yet.
+        self._alter(f"ADD IF NOT EXISTS PARTITION ({LOAD} = '{load}')")
+
+    def _widen(self, rows: DataFrame) -> list[str]:
+        """Add the new columns of `rows` to the table, and return all of its data columns."""
+        stored = self.spark.table(self._identifier).drop(LOAD).schema
+        if added := new_columns(stored, rows.schema):
+            self._alter(f"ADD COLUMNS ({StructType(added).toNullable().toDDL()})")
+            rows.sparkSession.catalog.refreshTable(self._identifier)
+        return [column.name for column in (*stored, *added)]
+
+    def _loads(self) -> list[str]:
+        partitions = self.create().spark.sql(f"SHOW PARTITIONS {self._identifier}").collect()
+        return sorted(partition.removeprefix(f"{LOAD}=") for (partition,) in partitions)
+
+    def _drop_superseded_loads(self) -> None:
+        """A load that raced with a full one has no smaller number, and so it stays."""
+        loads = self._loads()
+        first = max((_number(load) for load in loads if load.endswith(FULL)), default=0)
+        if superseded := [load for load in loads if _number(load) < first]:
+            self._alter("DROP " + ", ".join(f"PARTITION ({LOAD} = '{old}')" for old in superseded))
+
+    def _between(self, after: int, last: int) -> DataFrame:
+        within = (F.col(LOAD) > _prefix(after + 1)) & (F.col(LOAD) < _prefix(last + 1))
+        return self.spark.table(self._identifier).where(within & F.lit(after < last)).drop(LOAD)
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._identifier} {change}")
+
+
+def _prefix(number: int) -> str:
+    return f"{number:010d}"
+
+
+def _number(load: str) -> int:
+    return int(load.partition("-")[0])
 
 
 def _literal(text: str) -> str:

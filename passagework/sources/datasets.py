@@ -5,10 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from passagework.operators.relational import broadcast_if_small
 from passagework.session import task_slots
 from passagework.sources.files import KEEP_OLD_FILES
 from passagework.sources.filesystem import Folder
+from passagework.sources.workspace import materialize
 
 CHUNK_SCHEMA = (
     "chunk_id string, source string, content string, chunk_index string, ingested_at timestamp"
@@ -63,23 +66,38 @@ class Dataset:
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
         return self._spread(rows, name) if spread else rows
 
-    def stream(self, name: str, spread: bool = False) -> DataFrame:
+    def stream(self, name: str, spread: bool = False, batch_bytes: int | None = None) -> DataFrame:
         """Read a table as a stream of its Parquet files, present and future.
 
-        A backlog is cut into batches that fit the cluster, except for `raw_files`: which delivery
-        of a path is the earliest can only be told from all that are waiting.
+        A backlog is cut into batches of `batch_bytes`, by default as much as suits the cluster.
         """
         if not Folder(self.spark, self.folder).has(f"{name}.parquet"):
             raise FileNotFoundError(f"no table at {self._path(name)}")
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        reader = reader.options(recursiveFileLookup="true", **KEEP_OLD_FILES)
-        if name != "raw_files":
-            batch_bytes = task_slots(self.spark) * BATCH_BYTES_PER_CORE
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(
+            recursiveFileLookup="true",
+            maxBytesPerTrigger=batch_bytes or task_slots(self.spark) * BATCH_BYTES_PER_CORE,
+            **KEEP_OLD_FILES,
+        )
         # The file source refuses a path that is a single file, but takes a pattern matching one.
         rows = reader.parquet(f"{self.folder}/{{{name}.parquet}}")
         return self._spread(rows, name) if spread else rows
 
+    def deliveries(self, batch_bytes: int | None = None) -> DataFrame:
+        """Stream `raw_files` without the deliveries that a waiting, earlier one makes pointless.
+
+        Those are told from paths and times alone, so the earliest delivery of a path wins
+        whichever batch of the backlog it falls into.
+        """
+        files = self.stream("raw_files", batch_bytes=batch_bytes)
+        reader = self.spark.read.schema(SCHEMAS["raw_files"]).option("recursiveFileLookup", "true")
+        time = F.col("modification_time")
+        spans = reader.parquet(self._path("raw_files")).groupBy(F.col("path").alias("known"))
+        spans = spans.agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        rewritten = materialize(spans.where("first < last"))
+        rewritten = broadcast_if_small(rewritten, F.octet_length("known") + 48)
+        is_later = (F.col("path") == F.col("known")) & (time > F.col("first"))
+        return self._spread(files.join(rewritten, is_later, "left_anti"), "raw_files")
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -1,16 +1,29 @@
-"""A folder tree of documents, read as one row per whole file."""
+"""A folder tree of documents, read as one row per whole file.
+
+Rows have `path`, `modification_time`, `length` and `content`. `path` is relative to the folder, so
+chunk ids survive a move of the folder. Empty files give no row, and neither do those whose path
+matches the regular expression `unfinished`, under which writers can upload before they rename.
+"""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passagework.session import task_slots
 from passagework.sources.filesystem import Folder
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 KEEP_OLD_FILES = {"maxFileAge": "36500d"}
+# The endings under which browsers and Hadoop keep partial copies and checksums.
+USUAL_UNFINISHED = r"\.(part|tmp|crdownload|_COPYING_|crc)$"
 
 # Hadoop's usual local file system looks for checksum files, and fails on names with a colon.
 _PLAIN_LOCAL_FILES = {
@@ -18,17 +31,23 @@ _PLAIN_LOCAL_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = pa.schema(
+    {"path": pa.string(), "modification_time": pa.timestamp("us", "UTC"), "length": pa.int64()}
+)
+_LISTING_SCHEMA = "path string, modification_time timestamp, length bigint"
+# The names that Spark's file sources pass over, with everything below them.
+_HIDDEN = r"(^|/)[_.]|\._COPYING_(/|$)"
+_ROWS_PER_BATCH = 4096
 
 
 def scan_files(
-    spark: SparkSession, folder: str, streaming: bool = False, **options: str
+    spark: SparkSession,
+    folder: str,
+    streaming: bool = False,
+    unfinished: str | None = None,
+    **options: str,
 ) -> DataFrame:
-    """Read the files below `folder` as `path`, `modification_time`, `length` and `content`.
-
-    `path` is relative to the folder, so chunk ids survive a move of the folder. As with every
-    Spark file source, empty files and names that start with '_' or '.' give no row; upload under
-    such a name and rename to keep a half-written file from being read.
-    """
+    """The files below `folder`. A stream cannot have the `hidden_files`; a batch has them too."""
     root = Folder(spark, folder).qualified_path.rstrip("/") + "/"
     reader = spark.readStream.options(**KEEP_OLD_FILES) if streaming else spark.read
     files = (
@@ -36,10 +55,56 @@ def scan_files(
         .schema(_BINARY_FILE_SCHEMA)
         .options(recursiveFileLookup="true", **_PLAIN_LOCAL_FILES, **options)
         .load(folder)
+        .withColumn("path", F.regexp_replace("path", f"^{re.escape(root)}", ""))
+        .withColumnRenamed("modificationTime", "modification_time")
+    )
+    visible = _finished(files.where(~F.col("path").rlike(_HIDDEN)), unfinished)
+    return visible if streaming else visible.union(hidden_files(spark, folder, unfinished))
+
+
+def hidden_files(spark: SparkSession, folder: str, unfinished: str | None = None) -> DataFrame:
+    """The files that Spark's sources skip, because they or a folder start with '_' or '.'.
+
+    Tasks list them, one top-level folder each, and other tasks read them.
+    """
+    filesystem, root = Folder(spark, folder).for_tasks()
+    expand = partial(_list_folders, filesystem=filesystem, root=root)
+    top = spark.range(1, numPartitions=1).select(
+        F.lit("").alias("path"),
+        F.lit(None).cast("timestamp").alias("modification_time"),
+        F.lit(None).cast("bigint").alias("length"),
     )
-    return files.select(
-        F.regexp_replace("path", f"^{re.escape(root)}", "").alias("path"),
-        F.col("modificationTime").alias("modification_time"),
-        "length",
-        "content",
+    children = top.mapInArrow(partial(expand, recursive=False), _LISTING_SCHEMA)
+    listed = children.repartition(task_slots(spark), "path").mapInArrow(
+        partial(expand, recursive=True), _LISTING_SCHEMA
     )
+    wanted = _finished(listed.where(F.col("path").rlike(_HIDDEN)).where("length > 0"), unfinished)
+    return wanted.repartition(task_slots(spark), "path").mapInArrow(
+        partial(_read_files, filesystem=filesystem, root=root), f"{_LISTING_SCHEMA}, content binary"
+    )
+
+
+def _finished(files: DataFrame, unfinished: str | None) -> DataFrame:
+    return files.where(~F.col("path").rlike(unfinished)) if unfinished else files
+
+
+def _list_folders(
+    batches: Iterator[pa.RecordBatch], filesystem: fs.FileSystem, root: str, recursive: bool
+) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and replace each folder, which has no length, by what it holds."""
+    for batch in batches:
+        yield batch.filter(batch["length"].is_valid()).cast(_LISTING)
+        for folder in batch.filter(batch["length"].is_null())["path"].to_pylist():
+            selector = fs.FileSelector(f"{root}/{folder}".rstrip("/"), recursive=recursive)
+            for entries in batched(filesystem.get_file_info(selector), _ROWS_PER_BATCH):
+                rows = [(e.path[len(root) + 1 :], e.mtime, e.size) for e in entries]
+                yield pa.record_batch([list(column) for column in zip(*rows)], schema=_LISTING)
+
+
+def _read_files(
+    batches: Iterator[pa.RecordBatch], filesystem: fs.FileSystem, root: str
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, path in enumerate(batch["path"].to_pylist()):
+            with filesystem.open_input_file(f"{root}/{path}") as file:
+                yield batch.slice(row, 1).append_column("content", pa.array([file.read()]))

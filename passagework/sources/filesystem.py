@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from contextlib import closing
 from typing import Any
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +26,28 @@ class Folder:
         """The absolute path with its scheme, as Spark's file sources report it."""
         return self._files.makeQualified(self._root).toString()
 
+    def for_tasks(self) -> tuple[fs.FileSystem, str]:
+        """An Arrow file system, which Python tasks can use too, and the folder's path in it."""
+        scheme, path = re.fullmatch(r"(\w+:(?://[^/]*)?)(.*)", self.qualified_path, re.S).groups()
+        if scheme.startswith("file:"):
+            return fs.LocalFileSystem(), path
+        filesystem, bucket = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", scheme))
+        return filesystem, bucket.rstrip("/") + path
+
+    def make(self) -> Folder:
+        """Create the folder, unless it exists."""
+        self._files.mkdirs(self._root)
+        return self
+
+    def has_any(self, folder_prefix: str, file_suffix: str) -> bool:
+        """Whether a subfolder whose name starts like that holds a file whose name ends so."""
+        return any(
+            file.getPath().getName().endswith(file_suffix)
+            for child in self._files.listStatus(self._root)
+            if child.getPath().getName().startswith(folder_prefix)
+            for file in self._files.listStatus(child.getPath())
+        )
+
     def size_in_bytes(self) -> int:
         """The size of everything below the folder."""
         return self._files.getContentSummary(self._root).getLength()

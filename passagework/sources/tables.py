@@ -1,10 +1,9 @@
-"""Parquet tables that readers only ever see whole.
+"""Parquet tables for what Spark's own tables cannot do: an atomic switch, and upserts by key.
 
-Spark's plain `append` and `overwrite` expose half-written results when a job dies. Here every
-write goes to a new `part=...` folder and counts only once a numbered JSON commit lists it. A
-commit also carries the job's progress, so data and progress cannot drift apart. Nothing is
-overwritten or deleted, hence a DataFrame keeps showing the state in which it was read. A table
-takes one writer at a time.
+Every write goes to a new `part=...` folder and counts only once a numbered JSON commit lists it.
+A commit also carries the job's progress, so data and progress cannot drift apart. Nothing is
+overwritten or deleted, hence a DataFrame keeps showing the state in which it was read. Of two
+writers at a time, one fails.
 """
 
 from __future__ import annotations
@@ -16,13 +15,18 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from passagework.operators.relational import first_per_key
-from passagework.sources.catalog import publish_view
 from passagework.sources.filesystem import Folder, Journal
 
 DELETED = "deleted"
+# A change may say in this column whether its key is stored, which spares the merge a lookup.
+IS_STORED = "is_stored"
+
+
+class ConcurrentWriteError(RuntimeError):
+    """A table was to be replaced by rows that were read before its last change."""
 
 
 @dataclass(frozen=True)
@@ -46,24 +50,29 @@ class Commit:
 
 
 class Table:
-    """A table that is appended to or replaced. With a `name`, SQL users can read it too.
+    """A table that is appended to or replaced.
 
     The keyword arguments of a write become `properties`; they stay until a write changes them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, name: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.name = name
         self._journal = Journal(spark, f"{path}/commits")
+        self._version_read: int | None = None
+
+    @property
+    def version(self) -> int:
+        """The number of the last commit; 0 if the table does not exist."""
+        return self._journal.last_number()
 
     def latest(self) -> Commit:
-        """The current state; its number is 0 if the table does not exist."""
-        return self._commit_numbered(self._journal.last_number())
+        """The current state."""
+        return self._commit_numbered(self.version)
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return self._journal.last_number() > 0
+        return self.version > 0
 
     @property
     def properties(self) -> dict[str, Any]:
@@ -72,16 +81,16 @@ class Table:
 
     def create(self, schema: StructType | str, **properties: Any) -> Self:
         """Create the table without rows, unless it exists."""
-        if self.exists():
-            self._publish(self.latest())
-        else:
+        if not self.exists():
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             self._commit(Commit(columns=_columns(schema)), properties)
         return self
 
     def read(self) -> DataFrame:
         """The current rows."""
-        commit = self._existing()
+        commit = self._for_reading()
+        if commit.merged:
+            raise ValueError(f"{self.path} holds upserts; read it as a KeyedTable")
         return self._scan(commit, commit.parts).drop("part")
 
     def written_since(self, number: int | None) -> DataFrame | None:
@@ -93,19 +102,21 @@ class Table:
             return None
         return self._net_rows(commit, commit.parts[len(earlier.parts) :])
 
-    def commit_stream(self) -> DataFrame:
-        """A stream with one row per commit, to wake up jobs that follow this table."""
-        self._existing()
-        return self.spark.readStream.text(f"{self.path}/commits")
-
     def append(self, rows: DataFrame, **properties: Any) -> None:
-        """Add rows. New columns widen the table, and older rows read them as null."""
+        """Add rows."""
         self._commit(self._with_part(self.latest(), rows), properties)
 
-    def replace(self, rows: DataFrame, **properties: Any) -> None:
-        """Swap in `rows`, which may be derived from this table."""
+    def overwrite(self, rows: DataFrame, **properties: Any) -> None:
+        """Swap in `rows`, whatever the table holds."""
         emptied = replace(self.latest(), parts=[], merged={}, columns=[])
         self._commit(self._with_part(emptied, rows), properties)
+        self._version_read = None
+
+    def replace(self, rows: DataFrame, **properties: Any) -> None:
+        """Swap in `rows` that may be derived from this table: it must not have moved since."""
+        if self._version_read not in (None, self.version):
+            raise ConcurrentWriteError(f"{self.path} was written to after it was read")
+        self.overwrite(rows, **properties)
 
     def load_once(self, rows: DataFrame) -> Self:
         """Give a new table its first rows; an existing table is left as it is."""
@@ -122,6 +133,11 @@ class Table:
             raise FileNotFoundError(f"no finished table at {self.path}")
         return commit
 
+    def _for_reading(self) -> Commit:
+        commit = self._existing()
+        self._version_read = commit.number
+        return commit
+
     def _scan(self, commit: Commit, parts: Sequence[str]) -> DataFrame:
         schema = commit.schema.add("part", "string")
         if not parts:
@@ -135,7 +151,8 @@ class Table:
 
     def _with_part(self, state: Commit, rows: DataFrame) -> Commit:
         """Write a part. Its name sorts by commit, and never clashes with a failed attempt's."""
-        columns = _columns(_widened(state.schema, rows.schema))
+        added = new_columns(state.schema, rows.drop(IS_STORED).schema)
+        columns = _columns(StructType([*state.schema, *added]))
         part = f"{state.number + 1:010d}-{uuid.uuid4().hex[:8]}"
         rows.write.parquet(f"{self.path}/part={part}")
         return replace(state, parts=[*state.parts, part], columns=columns)
@@ -143,48 +160,54 @@ class Table:
     def _commit(self, state: Commit, properties: dict[str, Any]) -> None:
         commit = replace(state, number=state.number + 1, properties=state.properties | properties)
         self._journal.add(commit.number, asdict(commit))
-        self._publish(commit)
-
-    def _publish(self, commit: Commit) -> None:
-        if self.name:
-            location = Folder(self.spark, self.path).qualified_path
-            publish_view(self.spark, self.name, location, commit.schema, commit.parts)
 
 
 class KeyedTable(Table):
     """A table with one row per key, which is changed through `merge`.
 
-    A merge writes just the changed rows, and reading lays them over the others. After
-    `MAX_MERGES` of those the table is rewritten. `written_since` gives each key's last change.
+    A merge writes just the changed rows, and reading lays them over the others until `compact`
+    folds them in. That happens by itself after `MAX_MERGES` merges, unless the table is too
+    `large` to be rewritten in passing. `written_since` gives each key's last change.
     """
 
     MAX_MERGES = 48
     # Up to this many changed keys are broadcast, so that reading does not shuffle the table.
     MAX_BROADCAST_CHANGES = 1_000_000
 
-    def __init__(self, spark: SparkSession, path: str, *key: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, *key: str, large: bool = False) -> None:
         super().__init__(spark, path)
         self.key = list(key)
+        self._large = large
 
     def merge(self, changes: DataFrame, **properties: Any) -> None:
         """Apply at most one change per key. A true `deleted` column removes the row's key."""
-        if len(self.latest().merged) >= self.MAX_MERGES:
-            self.replace(self.read_with_deleted())
+        if not self._large and len(self.latest().merged) >= self.MAX_MERGES:
+            self.compact()
         state = self._with_part(self.latest(), changes)
         *earlier, part = state.parts
-        count = self._scan(state, [part]).count() if earlier else 0
+        if IS_STORED in changes.columns:
+            written = self.spark.read.schema(changes.schema).parquet(f"{self.path}/part={part}")
+            count, overlaps = written.agg(F.count("*"), F.max(IS_STORED)).first()
+        else:
+            count = self._scan(state, [part]).count() if earlier else 0
+            stored = self._join_keys(state, earlier, {part: count}, "left_semi")
+            overlaps = count and not stored.isEmpty()
         # A part with only new keys, as new files bring them, costs readers nothing extra.
-        if count and not self._join_keys(state, earlier, {part: count}, "left_semi").isEmpty():
+        if overlaps:
             state = replace(state, merged=state.merged | {part: count})
         self._commit(state, properties)
 
+    def compact(self, **properties: Any) -> None:
+        """Rewrite the table as one part."""
+        self.replace(self.read_with_deleted(), **properties)
+
     def read(self) -> DataFrame:
         """The current rows."""
         return self.read_with_deleted().where(~F.col(DELETED)).drop(DELETED)
 
     def read_with_deleted(self) -> DataFrame:
         """The last row written for each key, with a `deleted` flag."""
-        commit = self._existing()
+        commit = self._for_reading()
         base = [part for part in commit.parts if part not in commit.merged]
         if not commit.merged:
             return _flagged(self._scan(commit, base))
@@ -204,6 +227,16 @@ class KeyedTable(Table):
         return _flagged(first_per_key(rows, self.key, F.desc("part")) if parts[1:] else rows)
 
 
+def new_columns(stored: StructType, incoming: StructType) -> list[StructField]:
+    """The `incoming` columns that are not `stored`. The others must keep their type."""
+    types = {column.name: column.dataType.simpleString() for column in stored}
+    for column in incoming:
+        given = column.dataType.simpleString()
+        if types.get(column.name, given) != given:
+            raise TypeError(f"column {column.name} is stored as {types[column.name]}, not {given}")
+    return [column for column in incoming if column.name not in types]
+
+
 def _flagged(rows: DataFrame) -> DataFrame:
     deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)
     return rows.withColumn(DELETED, deleted).drop("part")
@@ -211,12 +244,3 @@ def _flagged(rows: DataFrame) -> DataFrame:
 
 def _columns(schema: StructType) -> list[dict[str, Any]]:
     return schema.toNullable().jsonValue()["fields"]
-
-
-def _widened(stored: StructType, incoming: StructType) -> StructType:
-    types = {column.name: column.dataType.simpleString() for column in stored}
-    for column in incoming:
-        given = column.dataType.simpleString()
-        if types.get(column.name, given) != given:
-            raise TypeError(f"column {column.name} is stored as {types[column.name]}, not {given}")
-    return StructType([*stored, *(column for column in incoming if column.name not in types)])

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from passagework.session import using_settings
 
@@ -48,3 +50,13 @@ def store(rows: DataFrame) -> DataFrame:
     with using_settings(spark, RELEASE_SHUFFLES):
         rows.write.options(**SMALL_ROW_GROUPS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored_slices(rows: DataFrame, key: Sequence[str], count: int) -> Iterator[DataFrame]:
+    """Cut `rows`, which are computed only once, into `count` parts by the hash of `key`."""
+    spark, folder = rows.sparkSession, work_folder(rows.sparkSession)
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(*key), F.lit(count)))
+    sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet(folder)
+    stored = spark.read.schema(sliced.schema).parquet(folder)
+    for number in range(count):
+        yield stored.where(F.col("slice") == number).drop("slice")

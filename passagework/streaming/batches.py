@@ -8,9 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from passagework.session import using_settings
 from passagework.sources.filesystem import Folder
 from passagework.sources.tables import KeyedTable, Table
 
+# Streams that drop nothing for lateness remember every id, which must not live on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -66,6 +75,12 @@ class Progress:
 
         return self._start(stream, run, "append")
 
+    def start_uncached(
+        self, stream: DataFrame, handle: Callable[[DataFrame], object]
+    ) -> StreamingQuery:
+        """Like `start`, for a stream without state whose rows are too large to cache."""
+        return self._start(stream, lambda rows, _: handle(rows), "append")
+
     def start_upserts(self, aggregates: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Keep `table` equal to a streaming aggregation, writing only the groups that changed."""
         table.create(aggregates.schema)
@@ -76,4 +91,6 @@ class Progress:
     ) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(run).trigger(**trigger)
-        return writer.option("checkpointLocation", self.location).start()
+        # The query takes a copy of the settings when it starts.
+        with using_settings(stream.sparkSession, STATE_ON_DISK):
+            return writer.option("checkpointLocation", self.location).start()

@@ -8,57 +8,82 @@ from pyspark.sql.streaming import StreamingQuery
 
 from passagework.functions.chunking import CURRENT_SETTINGS, ChunkSettings
 from passagework.operators.documents import chunk_files, earliest_deliveries
-from passagework.operators.relational import narrow_to_keys
-from passagework.sources.datasets import CHUNK_SCHEMA
+from passagework.operators.relational import broadcast_if_small, narrow_to_keys
+from passagework.sources.catalog import CatalogTable
 from passagework.sources.tables import Table
 from passagework.sources.workspace import materialize
-from passagework.streaming.batches import Batch, Progress
+from passagework.streaming.batches import Progress
 
 DEFAULT_INTERVAL = "5 minutes"
 
 
 class Ingestion:
-    """Appends the chunks of each path's earliest delivery, once.
+    """Appends the chunks of each path's earliest delivery, once, with one load for each batch.
 
-    Files come from `scan_files(streaming=True)` or from a streamed table of deliveries. A path
-    counts as ingested if the chunk table has it, or the side table of files without words. That
-    alone makes replayed batches harmless, and even the loss of the stream's saved offsets.
+    Files come from `scan_files(streaming=True)` or from `Dataset.deliveries`. They are chunked
+    where they lie and never cached; only those of a path that a batch repeats are shuffled. A
+    side table with one row per file says which paths are done. It catches up with the chunk table
+    before each batch, which makes replays harmless, and even the loss of the whole progress.
     """
 
     def __init__(
-        self, chunks: Table, progress_folder: str, settings: ChunkSettings = CURRENT_SETTINGS
+        self, chunks: CatalogTable, progress_folder: str, settings: ChunkSettings = CURRENT_SETTINGS
     ) -> None:
         self.chunks = chunks
         self.settings = settings
         self._offsets = f"{progress_folder}/stream"
-        self._wordless = Table(chunks.spark, f"{progress_folder}/files_without_words")
+        self._done = Table(chunks.spark, f"{progress_folder}/ingested_paths")
 
-    def run(self, files: DataFrame) -> None:
+    def run(self, files: DataFrame, unstreamed: DataFrame | None = None) -> None:
         """Ingest everything that is available, then return. Raises if the stream fails."""
-        self.start(files, every=None).awaitTermination()
-
-    def start(self, files: DataFrame, every: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Keep looking for new files. The query can be stopped at any time and started again."""
-        self.chunks.create(CHUNK_SCHEMA)
-        self._wordless.create("path string")
-        return Progress(self._offsets, every).start(files, self._ingest)
-
-    def _ingest(self, batch: Batch) -> None:
-        paths = batch.rows.select("path")
-        seen = self._wordless.read().union(self.chunks.read().select("source"))
-        fresh = materialize(_only_in(paths, narrow_to_keys(seen, paths, "path")))
-        if not (count := fresh.count()):
+        self.start(files, None, unstreamed).awaitTermination()
+
+    def start(
+        self,
+        files: DataFrame,
+        every: str | None = DEFAULT_INTERVAL,
+        unstreamed: DataFrame | None = None,
+    ) -> StreamingQuery:
+        """Keep looking for new files. The query can be stopped at any time and started again.
+
+        `unstreamed` are files that the stream cannot see, such as a folder's `hidden_files`. They
+        are read at the start, and with `every` again after each batch.
+        """
+
+        def add_unstreamed() -> None:
+            if unstreamed is not None:
+                self.add(unstreamed)
+
+        def ingest(batch: DataFrame) -> None:
+            self.add(batch)
+            if every:
+                add_unstreamed()
+
+        self.chunks.create()
+        add_unstreamed()
+        return Progress(self._offsets, every).start_uncached(files, ingest)
+
+    def add(self, files: DataFrame) -> None:
+        """Ingest the new ones among a batch of files."""
+        paths = materialize(files.groupBy("path").agg(F.count("*").alias("deliveries")))
+        done = narrow_to_keys(self._done_paths(), paths, "path").withColumn("done", F.lit(True))
+        paths = materialize(paths.join(done.distinct(), "path", "left").fillna(False, "done"))
+        is_new, repeats = ~F.col("done"), F.col("deliveries") > 1
+        new, repeated = paths.agg(F.count_if(is_new), F.count_if(is_new & repeats)).first()
+        if not new:
             return
-        # A folder normally brings each path once and for the first time; then no file is shuffled.
-        files = batch.rows
-        if count < batch.size:
-            files = earliest_deliveries(files).join(fresh, "path")
-        before = self.chunks.latest().number
-        self.chunks.append(chunk_files(files, self.settings))
-        self._wordless.append(_only_in(fresh, self.chunks.written_since(before).select("source")))
-
-
-def _only_in(paths: DataFrame, others: DataFrame) -> DataFrame:
-    """The distinct `paths` that `others` lacks. Unlike a join, it collapses hot paths early."""
-    both = paths.withColumn("other", F.lit(False)).union(others.withColumn("other", F.lit(True)))
-    return both.groupBy("path").agg(F.max("other").alias("other")).where("NOT other").drop("other")
+        special = broadcast_if_small(paths.where(~is_new | repeats), F.octet_length("path") + 48)
+        chosen = files.join(special, "path", "left_anti")
+        if repeated:
+            rivals = files.join(special.where(is_new), "path", "left_semi")
+            chosen = chosen.unionByName(earliest_deliveries(rivals))
+        self.chunks.append(chunk_files(chosen, self.settings))
+        self._done.append(paths.where(is_new).select("path"), chunks_version=self.chunks.version)
+
+    def _done_paths(self) -> DataFrame:
+        followed = self._done.create("path string", chunks_version=0).properties["chunks_version"]
+        if followed != (version := self.chunks.version):
+            unrecorded = self.chunks.written_since(followed) or self.chunks.read()
+            sources = unrecorded.select(F.col("source").alias("path")).distinct()
+            self._done.append(sources, chunks_version=version)
+        return self._done.read()

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from passagework.functions.times import utc_day
 from passagework.operators.requests import rejected, validate_requests
-from passagework.search.answerer import Answerer, sources_used
+from passagework.search.answerer import Answerer, VectorAnswerer, sources_used
 from passagework.sources.tables import KeyedTable, Table
 from passagework.streaming.batches import Batch, Progress
 
@@ -18,11 +18,16 @@ _COUNT_SCHEMA = "day date, client_id bigint, requests bigint, rejected bigint, q
 
 
 def start_answering(
-    questions: DataFrame, answerer: Answerer, answers: Table, quarantine: Table, progress: Progress
+    questions: DataFrame,
+    answerer: Answerer | VectorAnswerer,
+    answers: Table,
+    quarantine: Table,
+    progress: Progress,
 ) -> StreamingQuery:
     """Append each question with its `result`, `error` and `sources` to `answers`.
 
-    Questions whose `query` is null go to `quarantine` instead.
+    Questions whose `query` is null go to `quarantine` instead. Give the answerer a cell index to
+    keep each batch from scanning all vectors.
     """
     answers.create(StructType([*questions.schema, *StructType.fromDDL(_ANSWER_COLUMNS)]))
     quarantine.create(questions.schema)

@@ -5,6 +5,8 @@ import pytest
 from passagework.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
+pytest.register_assert_rewrite("tests.comparing")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -45,6 +47,7 @@ def as_if_large(configure):
     configure(
         {
             "spark.passagework.blockRows": "16",
+            "spark.passagework.broadcastBytes": "-1",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -52,14 +55,20 @@ def as_if_large(configure):
     )
 
 
+def sample_folder(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {size}/")
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark import cloudpickle
 
 from passagework.models.embedders import HashingEmbedder
+from passagework.sources.catalog import CatalogTable
 from passagework.sources.datasets import SCHEMAS
 from passagework.sources.tables import KeyedTable, Table
 
@@ -80,5 +81,6 @@ def stop_after_write(monkeypatch, number=1):
         return write_then_stop
 
     monkeypatch.setattr(Table, "append", interrupting(Table.append))
-    monkeypatch.setattr(Table, "replace", interrupting(Table.replace))
+    monkeypatch.setattr(Table, "overwrite", interrupting(Table.overwrite))
+    monkeypatch.setattr(CatalogTable, "append", interrupting(CatalogTable.append))
     monkeypatch.setattr(KeyedTable, "merge", interrupting(KeyedTable.merge))

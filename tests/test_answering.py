@@ -1,19 +1,26 @@
 """Calling generators, resuming, and chat histories. The chat turns are made up for the tests."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from passagework.functions.formatting import REFUSAL
 from passagework.jobs.chat_history import ChatHistory
-from passagework.jobs.serving import answer_questions, generate_resumably, serve_requests
-from passagework.operators.generation import Generation
+from passagework.jobs.serving import (
+    answer_questions,
+    first_attempts,
+    generate_resumably,
+    retry_calls,
+    serve_requests,
+)
+from passagework.operators.generation import DEFAULT_GENERATION, Generation
 from passagework.plans.chat_sql import UPDATED_HISTORIES
 from passagework.search.answerer import Answerer, revise_answers
 from passagework.search.vector_index import VectorIndex
 from passagework.sources.datasets import Dataset
-from passagework.sources.tables import Table
+from passagework.sources.tables import KeyedTable, Table
 from tests.comparing import assert_matches_sql, rows_of
 from tests.doubles import EchoGenerator, at, chunk_rows, feed_rows, question_rows, stop_after_write
 
@@ -33,7 +40,7 @@ def answerer(spark, tmp_path, generator):
 def test_each_distinct_question_is_generated_once_and_failures_stay_on_their_row(
     spark, answerer, generator, tmp_path
 ):
-    answers = Table(spark, str(tmp_path / "answers"))
+    answers = KeyedTable(spark, str(tmp_path / "answers"), "query_id")
     questions = question_rows(spark, "bread?", "poison", None, "bread?", "?")
     answer_questions(questions, answerer, answers)
     answer_questions(questions, answerer, answers)
@@ -82,7 +89,8 @@ def test_requests_get_one_response_and_bad_ones_never_reach_the_model(
 
     bodies = [request("pie", "rye", "pie"), request("never asked", 7), request("pie", "poison")]
     requests = spark.createDataFrame(2 * list(enumerate(bodies)), "request_id bigint, body string")
-    responses, quarantine = (Table(spark, str(tmp_path / name)) for name in ("good", "bad"))
+    responses = KeyedTable(spark, str(tmp_path / "good"), "request_id")
+    quarantine = Table(spark, str(tmp_path / "bad"))
     serve_requests(requests, answerer, responses, quarantine)
     serve_requests(requests, answerer, responses, quarantine)
 
@@ -95,6 +103,43 @@ def test_requests_get_one_response_and_bad_ones_never_reach_the_model(
     assert rows_of(quarantine.read(), "body", "error") == [(bodies[1], "wrong_type")]
     assert generator.calls.value == 3
 
+    recovered = replace(answerer, generation=DEFAULT_GENERATION)
+    serve_requests(requests, recovered, responses, quarantine, retry_failed=True)
+    assert rows_of(responses.read(), "status", "response") == [
+        (200, f'{{"predictions":[{pie},{rye},{pie}]}}'),
+        (200, f'{{"predictions":["apple pie","{REFUSAL}"]}}'),
+        (400, None),
+    ]
+
+
+def test_answering_resumes_by_slices_and_a_retry_asks_only_what_failed(
+    spark, answerer, generator, tmp_path, monkeypatch
+):
+    answers = KeyedTable(spark, str(tmp_path / "answers"), "query_id")
+    questions = question_rows(spark, "poison", *"abcdefghi")
+    stop_after_write(monkeypatch)
+    with pytest.raises(InterruptedError):
+        answer_questions(questions, answerer, answers, rows_per_commit=5)
+    assert 0 < answers.read().count() < 10
+    answer_questions(questions, answerer, answers)
+    answer_questions(questions, answerer, answers, retry_failed=True)
+    assert rows_of(answers.read(), "query_id") == rows_of(questions, "query_id")
+    assert generator.calls.value == 11
+
+
+def test_each_retry_of_logged_calls_asks_a_failed_one_once(spark, answerer, generator, tmp_path):
+    logged = [(0, "pie", "answered", None), (1, "rye", "not_json", "?"), (2, "poison", "exception", "")]
+    rows = spark.createDataFrame(logged, "event_id long, query string, outcome string, answer string")
+    calls = KeyedTable(spark, str(tmp_path / "calls"), "event_id").load_once(first_attempts(rows))
+    for attempt in (2, 2, 3):
+        retry_calls(calls, answerer, attempt)
+    assert rows_of(calls.read(), "attempts", "answer", "error") == [
+        (1, None, None),
+        (2, "512 0.1 rye bread/rye", None),
+        (3, "Unexpected error: the model is down", "the model is down"),
+    ]
+    assert generator.calls.value == 3
+
 
 def test_only_affected_questions_are_answered_again(spark, answerer, generator):
     questions = question_rows(spark, "pie", "bread")
@@ -137,3 +182,12 @@ def test_a_history_does_not_depend_on_how_events_are_batched(spark, awkward_dir,
     for part in (2, 0, 1, 0):
         history.record_replies(data.table("chat_events").where(F.col("event_id") % 3 == part))
     assert_matches_sql(history.read(), UPDATED_HISTORIES, awkward_dir)
+
+
+def test_only_touched_conversations_are_written(spark, awkward_dir, tmp_path):
+    events = Dataset(spark, awkward_dir).table("chat_events")
+    history, turns = ChatHistory(spark, str(tmp_path)), Table(spark, f"{tmp_path}/turns")
+    history.record_replies(events)
+    before, touched = turns.version, history.read().first()["conv_id"]
+    history.record_replies(events.where(F.col("conv_id") == touched))
+    assert set(rows_of(turns.written_since(before), "conv_id")) == {(touched,)}

@@ -10,12 +10,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from passagework.plans import approximate, chat
-from passagework.plans.common_sql import CALLS, FINAL_CHANGES, VECTOR_HITS, stripped
+from passagework.plans.common_sql import (
+    ASKED,
+    CALLS,
+    FINAL_CHANGES,
+    VECTOR_HITS,
+    VECTOR_PASSAGES,
+    extracted,
+    stripped,
+)
+from passagework.search import clustering
+from passagework.search.answerer import VectorAnswerer
 from passagework.search.cell_index import CellIndex
-from passagework.search.cell_search import TRIAL_QUESTIONS
 from passagework.search.compressed import CompressedIndex
 from passagework.search.ranking import Ranking
 from passagework.sources.datasets import Dataset
+from passagework.sources.tables import Table
+from passagework.streaming.batches import Progress
+from passagework.streaming.serving import start_answering
 from tests.comparing import TOLERANCE, rows_of, run_sql
 
 
@@ -127,10 +139,39 @@ def test_a_quarter_of_the_pairs_gives_nine_in_ten(spark, larger_sample_dir, tmp_
     assert checked_recall(third_effort, questions, entries) == pytest.approx(recalls[2])
 
     asked = Dataset(spark, larger_sample_dir).table("questions")
-    by_default = search.route(asked, F.lit(search.probes_for(asked)))
-    compared = sum(sum(row.entries) for row in by_default.select("route.entries").collect())
-    assert compared / len(entries) + TRIAL_QUESTIONS <= 0.25 * len(questions)
-    assert checked_recall(search.hits(by_default), questions, entries) >= 0.9
+    few = asked.where(F.col("query_id").isin(questions["query_id"][:10].tolist()))
+    together, apart = (search.route(rows, F.lit(search.default_probes)) for rows in (asked, few))
+    for routed in (together, apart):
+        compared = [sum(row.entries) for row in routed.select("route.entries").collect()]
+        assert np.mean(compared) <= 0.25 * len(entries)
+    assert checked_recall(search.hits(together), questions, entries) >= 0.9
+    among_all = search.hits(together).join(few, "query_id", "left_semi")
+    assert rows_of(search.hits(apart)) == rows_of(among_all)
+
+
+def test_centres_are_trained_on_every_vector_and_their_number_is_honoured(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr(
+        "string(id) AS chunk_id", "'s' AS source", "'m' AS model_id", "array(1F, id % 7) AS embedding"
+    )
+    centre = CellIndex(spark, str(tmp_path), cells=1).build(rows).open(Ranking()).map.centres
+    mean = directions(rows.toPandas()).mean(axis=0)
+    assert centre[0] == pytest.approx(mean / np.linalg.norm(mean), abs=1e-6)
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        clustering.train_cells(rows, 20_000, cells=clustering.MAX_CENTRE_VALUES)
+
+
+def test_indexed_answers_are_mostly_the_exact_ones_also_from_a_stream(spark, data_dir, tmp_path):
+    answers = approximate.answer_indexed(spark, data_dir, str(tmp_path))
+    exact = run_sql(f"SELECT query_id, result FROM ({extracted(ASKED, VECTOR_PASSAGES)})", data_dir)
+    ours, theirs = rows_of(answers, "query_id", "result"), sorted(zip(*exact.to_pydict().values()))
+    assert np.mean([one == other for one, other in zip(ours, theirs, strict=True)]) >= 0.9
+
+    data = Dataset(spark, data_dir)
+    answerer = VectorAnswerer(CellIndex(spark, f"{tmp_path}/cell_index"), data.table("doc_chunks"))
+    streamed, rejects = (Table(spark, f"{tmp_path}/{name}") for name in ("streamed", "rejects"))
+    progress = Progress(f"{tmp_path}/progress")
+    start_answering(data.stream("questions"), answerer, streamed, rejects, progress).awaitTermination()
+    assert rows_of(streamed.read(), "query_id", "result") == ours
 
 
 def test_cells_are_tight_and_settled(spark, data_dir):

@@ -1,5 +1,7 @@
 """The command line, from files to answers."""
 
+import json
+
 import pytest
 
 from passagework.cli import main
@@ -25,6 +27,16 @@ def test_files_become_answers_and_a_rerun_does_nothing(spark, tmp_path, capsys):
     main(["search", "badge", f"--output={output}"])
     assert capsys.readouterr().out.startswith("Score: 0.3536 | Source: badges.txt\n  Wear your")
 
+    main(["sync", "--approximate", f"--output={output}"])
+    main(["search", "badge", "--approximate", f"--output={output}", "--columns", "chunk_index"])
+    main(["status", "--wait=0", f"--output={output}"])
+    hit, status = map(json.loads, capsys.readouterr().out.splitlines())
+    assert (hit["chunk_index"], hit["score"], status["state"]) == ("0", 0.353553391, "ONLINE")
+
+    question_rows(spark, None, "lost badge").write.parquet(f"{questions}2")
+    main(["answer", f"--questions={questions}2", f"--output={output}", "--max-tokens=2"])
+    assert ("Report a",) in rows_of(Table(spark, f"{output}/answers").read(), "result")
+
 
 def test_a_named_query_can_be_saved(spark, awkward_dir, tmp_path):
     main(["query", "preview_recent_chunks", f"--data={awkward_dir}", f"--save={tmp_path}/preview"])

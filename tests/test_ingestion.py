@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import PythonException, StreamingQueryException
 
 from passagework.functions.chunking import ChunkSettings
-from passagework.jobs.application import Application, StaleIndexError
-from passagework.sources.files import scan_files
+from passagework.jobs.application import Application
+from passagework.jobs.index_upkeep import StaleIndexError
+from passagework.sources.datasets import SCHEMAS, Dataset
+from passagework.sources.files import USUAL_UNFINISHED, hidden_files, scan_files
 from passagework.streaming.ingestion import Ingestion
 from tests.comparing import rows_of
-from tests.doubles import CountingEmbedder, question_rows, stop_after_write
+from tests.doubles import CountingEmbedder, at, question_rows, stop_after_write
 
 
 @pytest.fixture
@@ -48,6 +50,38 @@ def test_a_folder_tree_is_read_whole_with_plain_relative_paths(spark, landing):
     ]
 
 
+def test_names_that_spark_hides_are_read_and_unfinished_uploads_are_not(spark, app, landing):
+    kept = ["_archive/b.txt", "_top", "a.txt", "hr/.notes é%20.txt", "hr/_index.txt", "hr/_x=1"]
+    for path in [*kept, "hr/_metadata", "hr/c.txt.part", "hr/.d.tmp"]:
+        (landing / path).parent.mkdir(exist_ok=True)
+        (landing / path).write_text(path)
+    (landing / "_empty").touch()
+    kept = sorted([*kept, "hr/_metadata"])
+    scanned = scan_files(spark, str(landing), unfinished=USUAL_UNFINISHED)
+    assert rows_of(scanned, "path", "content") == [(path, path.encode()) for path in kept]
+
+    stream = scan_files(spark, str(landing), streaming=True, unfinished=USUAL_UNFINISHED)
+    app.ingestion.run(stream, hidden_files(spark, str(landing), USUAL_UNFINISHED))
+    assert stored(app) == [(f"{path}::0", path) for path in kept]
+
+
+def test_a_backlog_is_committed_in_slices_and_the_earliest_delivery_still_wins(
+    spark, app, tmp_path, monkeypatch
+):
+    waves = [[("a", 2, "rewritten"), ("b", 0, "b"), ("b", 0, "b")], [("a", 1, "first")]]
+    for wave in waves:
+        rows = [(path, at(hour), len(text), text.encode()) for path, hour, text in wave]
+        deliveries = spark.createDataFrame(rows, SCHEMAS["raw_files"]).coalesce(1)
+        deliveries.write.parquet(f"{tmp_path}/raw_files.parquet", mode="append")
+    backlog = Dataset(spark, str(tmp_path)).deliveries(batch_bytes=1)
+    stop_after_write(monkeypatch)
+    with pytest.raises(StreamingQueryException):
+        app.ingestion.run(backlog)
+    assert stored(app) == [("b::0", "b")]
+    app.ingestion.run(backlog)
+    assert stored(app) == [("a::0", "first"), ("b::0", "b")]
+
+
 def test_reruns_add_only_new_files_however_old(app, landing, files):
     app.ingestion.run(files)
     app.ingestion.run(files)
@@ -112,6 +146,15 @@ def test_a_running_sync_indexes_what_ingestion_appends(app, landing, files):
     assert app.index.embedder.take_count() == 3
 
 
+def test_a_sync_notices_an_index_that_has_drifted_and_a_full_one_mends_it(app, files):
+    app.refresh(files)
+    app.index.table.replace(app.index.entries().limit(1))
+    with pytest.raises(StaleIndexError, match="missing=1"):
+        app.sync()
+    app.sync(full=True)
+    assert rows_of(app.index.entries(), "chunk_id", "content") == FIRST_CHUNKS
+
+
 def test_refresh_notices_an_index_that_lost_chunks(app, landing, files, monkeypatch):
     app.refresh(files)
     (landing / "b.txt").write_text("b")
@@ -123,9 +166,9 @@ def test_refresh_notices_an_index_that_lost_chunks(app, landing, files, monkeypa
 def test_refresh_embeds_only_what_is_new(app, landing, files):
     app.refresh(files)
     assert app.index.embedder.take_count() == 2
-    commits = app.chunks.latest(), app.index.table.latest()
+    commits = app.chunks.version, app.index.table.latest()
     app.refresh(files)
-    assert (app.chunks.latest(), app.index.table.latest()) == commits
+    assert (app.chunks.version, app.index.table.latest()) == commits
 
     (landing / "b.txt").write_text("b")
     app.ingestion.run(files)

@@ -1,8 +1,12 @@
 """Trained models, judged on rows that they have not seen."""
 
+import shutil
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from passagework.learning import local_embedder
 from passagework.learning.local_embedder import TokenEmbedder
 from passagework.learning.refusal import predict_refusal, train_refusal_model
 from passagework.learning.store import ModelStore
@@ -14,6 +18,7 @@ from passagework.plans.common_sql import (
     LOGGED_ANSWERS,
     REFUSAL_TEXT,
 )
+from passagework.search.single import SingleSearch
 from passagework.search.vector_index import VectorIndex
 from passagework.sources.datasets import Dataset
 from passagework.sources.tables import Table
@@ -109,8 +114,48 @@ def test_the_local_embedder_imitates_and_can_build_an_index(spark, sample_dir, t
     index = VectorIndex(spark, f"{tmp_path}/index", embedder)
     index.build(data.table("doc_chunks"))
     text = index.entries().join(predicted.where("similarity > 0"), "chunk_id").first()["content"]
-    best = index.similarity_search(text, ["model_id"], num_results=1).first()
-    assert (best["model_id"], best["score"]) == ("emb-v2-local-1", 1.0)
+    best = SingleSearch(index, data.table("doc_chunks")).search(text, num_results=1).first()
+    assert (index.entries().first()["model_id"], best["score"]) == ("emb-v2-local-1", 1.0)
+
+
+def test_a_full_model_leaves_no_token_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(local_embedder, "MAX_MODEL_VALUES", 64)
+    examples = spark.range(1000).selectExpr("'t' || id AS content", "array(1F, id) AS embedding")
+    embedder = local_embedder.train_token_embedder(examples, 2, Table(spark, str(tmp_path)), "m")
+    assert embedder.embed([f"t{number}" for number in range(1000)]).any(axis=1).all()
+
+
+# For each query: a table, a change to its held-out rows alone, and the columns of the prediction.
+TAMPERINGS = {
+    learning.train_reranker: (
+        "relevance_labels",
+        {"relevant": "if(query_id % 5 = 0, 1 - relevant, relevant)"},
+        ["query_id", "chunk_id", "round(probability, 4)"],
+    ),
+    learning.predict_refusal: (
+        "chat_events",
+        {"body": "if(sent_at >= '2025-03-24', replace(body, 'enough', 'much'), body)"},
+        ["event_id", "round(probability, 4)"],
+    ),
+    learning.train_local_embedder: (
+        "chunk_vectors",
+        {"embedding": "if(content_hash < '3', reverse(embedding), embedding)"},
+        ["chunk_id", "round(predicted[0], 4)"],
+    ),
+}
+
+
+@pytest.mark.parametrize("query", TAMPERINGS, ids=lambda query: query.__name__)
+def test_held_out_rows_do_not_influence_the_model(spark, awkward_dir, tmp_path, query):
+    table, changes, columns = TAMPERINGS[query]
+    data = tmp_path / "data"
+    shutil.copytree(awkward_dir, data, ignore=shutil.ignore_patterns(f"{table}.parquet"))
+    rows = Dataset(spark, awkward_dir).table(table)
+    tampered = rows.withColumns({name: F.expr(change) for name, change in changes.items()})
+    assert not tampered.exceptAll(rows).isEmpty()
+    tampered.write.parquet(f"{data}/{table}.parquet")
+    before, after = (query(spark, folder).selectExpr(columns) for folder in (awkward_dir, str(data)))
+    assert rows_of(before) == rows_of(after)
 
 
 def test_answers_through_cells_rest_on_nearly_the_exact_passages(spark, sample_dir, tmp_path):

@@ -4,7 +4,9 @@ import json
 
 from pyspark.sql import functions as F
 
-from passagework.functions.payloads import check_request, read_reply, request_json, response_json
+from passagework.functions.payloads import check_request, request_json, response_json
+from passagework.operators.chat import with_replies
+from passagework.operators.requests import validate_requests
 
 NOT_JSON = ("not_json", None, None, None)
 NO_RECORDS = ("no_records", None, None, None)
@@ -55,15 +57,14 @@ SHOWN = {
 }
 
 
-def test_each_request_gets_its_verdict(spark):
-    bodies = spark.createDataFrame([(body,) for body in VERDICTS], "body string")
-    assert dict(bodies.select("body", check_request("body")).collect()) == VERDICTS
+def test_each_request_gets_its_verdict_in_any_session(spark):
+    requests = spark.newSession().createDataFrame(enumerate(VERDICTS), "request_id int, body string")
+    assert {row.body: row[2:] for row in validate_requests(requests).collect()} == VERDICTS
 
 
-def test_each_reply_gets_its_text(spark):
-    replies = spark.createDataFrame(list(SHOWN), "status int, body string, error string")
-    shown = read_reply(replies.status, replies.body, replies.error)
-    assert dict(replies.select(F.struct("*"), shown).collect()) == SHOWN
+def test_each_reply_gets_its_text_in_any_session(spark):
+    replies = spark.newSession().createDataFrame([*SHOWN], "status int, body string, error string")
+    assert {row[:3]: row[3:] for row in with_replies(replies).collect()} == SHOWN
 
 
 def test_encoded_text_decodes_to_itself(spark):

@@ -47,8 +47,10 @@ SQL_OF = {
     indexing.embed_questions: indexing_sql.EMBEDDED_QUESTIONS,
     indexing.index_status: indexing_sql.STATUS_BY_FOLDER,
     indexing.reconcile_index: indexing_sql.REPAIR_PLAN,
+    indexing.repair_index: indexing_sql.REPAIRED_ENTRIES,
     indexing.index_sync_lag: indexing_sql.DAILY_SYNC_LAG,
     retrieval.similarity_search: retrieval_sql.SMOKE_TEST_HITS,
+    retrieval.search_on_demand: retrieval_sql.EXAMPLE_HITS,
     retrieval.retrieve_top_chunks: retrieval_sql.NEAREST_CHUNKS,
     retrieval.retrieve_in_folder: retrieval_sql.NEAREST_IN_FOLDER,
     retrieval.retrieve_top_sources: retrieval_sql.NEAREST_SOURCES,
@@ -56,6 +58,7 @@ SQL_OF = {
     retrieval.retrieve_with_neighbours: retrieval_sql.HITS_WITH_NEIGHBOURS,
     retrieval.retrieve_diverse: retrieval_sql.DIVERSE_HITS,
     retrieval.keyword_search: retrieval_sql.KEYWORD_HITS,
+    retrieval.sync_keyword_index: retrieval_sql.SYNCED_TOKENS,
     retrieval.hybrid_search: retrieval_sql.FUSED_HITS,
     retrieval.group_similar_questions: retrieval_sql.QUESTION_GROUPS,
     answering.answer_with_sources: answering_sql.ANSWERS_WITH_SOURCES,
@@ -71,6 +74,8 @@ SQL_OF = {
     requests.decode_requests: requests_sql.REQUEST_RECORDS,
     requests.encode_requests: requests_sql.CHAT_REQUESTS,
     requests.responses_to_answers: requests_sql.SHOWN_ANSWERS,
+    requests.retry_failed_answers: requests_sql.RETRIED_CALLS,
+    requests.trial_answer_settings: requests_sql.ANSWERS_UNDER_BOTH_SETTINGS,
     chat.chat_sessions: chat_sql.UPDATED_HISTORIES,
     chat.answer_chat_messages: chat_sql.ANSWERED_HISTORIES,
     chat.frequent_questions: chat_sql.WEEKLY_TOP_QUESTIONS,
@@ -103,3 +108,13 @@ def test_on_sample_tables(spark, sample_dir, query):
 @pytest.mark.usefixtures("as_if_large")
 def test_on_awkward_tables(spark, awkward_dir, query):
     assert_matches_sql(query(spark, awkward_dir), SQL_OF[query], awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [ingestion.append_evolving_schema, indexing.switch_embedding_model],
+    ids=lambda query: query.__name__,
+)
+def test_a_rerun_in_one_work_folder_gives_the_same(spark, awkward_dir, tmp_path, query):
+    query(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(query(spark, awkward_dir, str(tmp_path)), SQL_OF[query], awkward_dir)

@@ -4,10 +4,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from passagework.functions.vectors import has_direction
 from passagework.operators import relational
 from passagework.operators.components import connected_components
 from passagework.operators.ordered_groups import OrderedGroups
 from passagework.plans import chunk_table, ingestion, retrieval
+from passagework.search.exact import nearest
+from passagework.search.ranking import Ranking
+from passagework.search.scorers import dense_cosine
+from passagework.sources.datasets import Dataset
 from passagework.sources.tables import Table
 from tests.comparing import rows_of
 
@@ -86,12 +91,24 @@ def test_a_preview_does_not_sort_the_table(spark, sample_dir, capsys):
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
 
 
-@pytest.mark.parametrize("block_rows, step", [("1000", "MapInArrow"), ("100", "CoGroupsInArrow")])
-def test_only_few_questions_are_broadcast_and_pairs_are_never_joined(
-    spark, sample_dir, configure, capsys, block_rows, step
-):
-    configure({"spark.passagework.blockRows": block_rows})
+def test_pairs_of_questions_and_entries_are_never_joined(spark, sample_dir, capsys):
     plan = plan_of(retrieval.retrieve_in_folder(spark, sample_dir), capsys)
-    assert step in plan and "WindowGroupLimit" in plan
+    assert "MapInArrow" in plan and "WindowGroupLimit" in plan
     assert "Join" not in plan and "Cartesian" not in plan
     assert "content_hash" not in plan
+
+
+def test_many_blocks_of_questions_meet_the_index_where_it_lies(spark, sample_dir, configure):
+    data, ranking = Dataset(spark, sample_dir), Ranking()
+    questions, entries = (
+        data.table(name).where(has_direction("embedding")) for name in ("questions", "chunk_vectors")
+    )
+    in_one_block = rows_of(nearest(questions, entries, ranking))
+    configure(
+        {"spark.passagework.blockRows": "8", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    )
+    sides = questions.select(ranking.question_columns), entries.select(ranking.entry_columns)
+    candidates = ranking.comparison(*sides, dense_cosine).between(*sides, F.lit(1))
+    # The index is one partition. Had it been cut or copied, each piece would offer its own best.
+    assert candidates.count() == len(in_one_block)
+    assert rows_of(ranking.best(candidates)) == in_one_block

@@ -57,3 +57,5 @@ def test_waves_with_a_stop_after_each_write(spark, awkward_dir, tmp_path, query)
     if query in QUARANTINES:
         folder, rejected = QUARANTINES[query]
         assert_matches_sql(Table(spark, str(work / folder)).read(), rejected, awkward_dir)
+    if table in ("chat_events", "api_requests"):
+        assert any(work.rglob("*.changelog")), "the ids should be kept in RocksDB"

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from passagework.sources.catalog import CatalogTable
 from passagework.sources.filesystem import Folder
-from passagework.sources.tables import KeyedTable, Table
+from passagework.sources.tables import ConcurrentWriteError, KeyedTable, Table
 from passagework.sources.workspace import shared_folder
 from tests.comparing import rows_of
 
@@ -16,49 +17,78 @@ def failing(rows):
     return rows.where(F.assert_true(F.col("id") < 50).isNull())
 
 
-def test_a_failed_write_changes_nothing(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "it's 50% done"), "atomic_writes.numbers")
+@pytest.fixture(params=["switched", "catalog"])
+def table(spark, tmp_path, request):
+    path = str(tmp_path / "it's 50% done")
+    if request.param == "catalog":
+        return CatalogTable(spark, path, "id bigint")
+    return Table(spark, path)
+
+
+def contents(table):
+    """The rows, which for a table of the catalog must be the same by name."""
+    rows = rows_of(table.read())
+    if isinstance(table, CatalogTable):
+        assert rows_of(table.spark.table(table.name).drop("load")) == rows
+    return rows
+
+
+def test_a_failed_first_write_leaves_no_table(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
     with pytest.raises(SparkRuntimeException):
-        table.replace(failing(spark.range(99)))
-    assert not table.exists()
+        table.replace(failing(spark.range(99)), progress=1)
+    assert not table.exists() and table.properties == {}
     with pytest.raises(FileNotFoundError):
         table.read()
 
+
+def test_a_failed_write_changes_nothing(spark, table):
     table.append(spark.range(2))
     for write in (table.append, table.replace):
         with pytest.raises(SparkRuntimeException):
-            write(failing(spark.range(99)), progress=1)
+            write(failing(spark.range(99)))
     table.append(spark.range(2, 3))
-    assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [(0,), (1,), (2,)]
-    assert table.properties == {}
+    assert contents(table) == [(0,), (1,), (2,)]
 
 
 def test_a_reader_keeps_its_state_while_the_table_is_replaced(spark, tmp_path):
-    table = Table(spark, str(tmp_path), "replacing.numbers").load_once(spark.range(2))
+    table = Table(spark, str(tmp_path)).load_once(spark.range(2))
     earlier = table.read()
     table.replace(earlier.withColumn("id", F.col("id") + 10))
     assert rows_of(earlier) == [(0,), (1,)]
-    assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [(10,), (11,)]
+    assert rows_of(table.read()) == [(10,), (11,)]
+
 
+def test_a_replacement_cannot_lose_rows_that_were_added_after_its_read(spark, table):
+    earlier = table.load_once(spark.range(1)).read()
+    table.append(spark.range(1, 2))
+    with pytest.raises(ConcurrentWriteError):
+        table.replace(earlier)
+    table.replace(table.read().where("id > 0"))
+    assert contents(table) == [(1,)]
+    table.overwrite(spark.range(0))
+    assert contents(table) == []
 
-def test_appending_new_columns_rewrites_nothing(spark, tmp_path):
-    table = Table(spark, str(tmp_path), "widening.numbers").load_once(spark.range(1))
+
+def test_appending_new_columns_rewrites_nothing_and_survives_the_catalog(spark, tmp_path):
+    table = CatalogTable(spark, str(tmp_path), "id bigint", "widening.numbers")
+    table.load_once(spark.range(1))
     files = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*.parquet")}
-    table.append(spark.range(1, 2).withColumn("note", F.lit("new")))
-    assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [(0, None), (1, "new")]
+    table.append(spark.range(1, 2).select(F.lit("new").alias("note"), "id"))
+    registered_anew = CatalogTable(spark, str(tmp_path), "id bigint", "widening.again")
+    assert contents(table) == contents(registered_anew) == [(0, None), (1, "new")]
     assert all(path.stat().st_mtime_ns == written for path, written in files.items())
 
 
-def test_a_column_cannot_change_its_type(spark, tmp_path):
-    with pytest.raises(TypeError, match="stored as string"):
-        Table(spark, str(tmp_path)).create("id string").append(spark.range(1))
+def test_a_column_cannot_change_its_type(spark, table):
+    with pytest.raises(TypeError, match="stored as bigint"):
+        table.load_once(spark.range(1)).append(spark.range(1).select(F.col("id").cast("string")))
 
 
-def test_appended_rows_can_be_followed_until_a_rewrite(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
+def test_appended_rows_can_be_followed_until_a_rewrite(spark, table):
     for number in range(5):
         table.append(spark.range(number, number + 1))
-        assert table.latest().number == number + 1
+        assert table.version == number + 1
     assert rows_of(table.written_since(3)) == [(3,), (4,)]
     assert rows_of(table.written_since(5)) == []
     table.replace(table.read())

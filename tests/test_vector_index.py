@@ -3,10 +3,16 @@
 import pytest
 from pyspark.errors import PythonException
 
+from passagework.jobs.application import Application
 from passagework.jobs.chunk_maintenance import compact, merge_feed, upsert_files
+from passagework.jobs.index_upkeep import StaleIndexError, index_state, repair, wait_until_online
 from passagework.models.embedders import HashingEmbedder
+from passagework.operators.chunk_table import current_chunks
 from passagework.plans.indexing import reconcile_index
+from passagework.plans.retrieval import similarity_search
 from passagework.search.cell_index import CellIndex
+from passagework.search.keyword import KeywordIndex
+from passagework.search.single import SingleSearch
 from passagework.search.vector_index import BuildReport, ModelMismatchError, VectorIndex
 from passagework.sources.datasets import SCHEMAS
 from passagework.sources.tables import KeyedTable, Table
@@ -72,7 +78,7 @@ def test_a_failed_sync_leaves_the_index_searchable(spark, index, chunks):
     index.build(chunks)
     with pytest.raises(PythonException):
         index.sync_feed(feed_rows(spark, ("b", "bread", "delete", 1), ("c", "poison", "insert", 1)))
-    hits = index.similarity_search("Bread?", ["chunk_id", "content"], num_results=1)
+    hits = SingleSearch(index, chunks).search("Bread?", ["chunk_id", "content"], num_results=1)
     assert rows_of(hits) == [(1, "b::0", "bread", 1.0)]
     assert "commit_version" not in index.table.properties
 
@@ -161,3 +167,71 @@ def test_a_cell_index_follows_every_change_of_a_dense_index(spark, chunks, tmp_p
         change()
         cells.follow(index.table)
         assert rows_of(cells.entries(), *columns) == rows_of(index.table.read(), *columns)
+
+
+def test_a_failure_is_seen_by_a_later_session_until_a_sync_succeeds(spark, index, chunks):
+    def check():
+        return index_state(chunks, VectorIndex(spark, index.table.path))
+
+    with pytest.raises(StaleIndexError, match="UNKNOWN"):
+        wait_until_online(check, timeout=0)
+    index.build(chunks)
+    with pytest.raises(PythonException):
+        index.add_chunks(chunk_rows(spark, ("c", 0, "poison", 0)))
+    with pytest.raises(StaleIndexError, match="FAILED.*the embedder is down"):
+        wait_until_online(check, timeout=3600)
+    index.sync(chunks)
+    assert wait_until_online(check, timeout=0).indexed == 3
+
+
+def test_a_repair_embeds_each_lacking_text_once_and_then_has_nothing_to_do(spark, index, chunks):
+    index.build(chunks)
+    index.embedder.take_count()
+    texts = {"a": "bread", "c": "new", "d": "new"}
+    changed = chunk_rows(spark, *((source, 0, text, 2) for source, text in texts.items()))
+    with pytest.raises(ModelMismatchError):
+        repair(index.table, changed, HashingEmbedder(64))
+    with pytest.raises(PythonException):
+        repair(index.table, chunk_rows(spark, ("a", 0, "poison", 2)), index.embedder)
+    plans = [rows_of(repair(index.table, changed, index.embedder), "action") for _ in "12"]
+    assert plans == [[("delete",), ("delete",), ("embed",), ("embed",), ("reuse",)], []]
+    assert (index.embedder.take_count(), index.table.version) == (1, 2)
+
+
+def test_syncs_never_rewrite_and_posting_lists_follow_them(spark, chunks, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "MAX_MERGES", 1)
+    app = Application(spark, str(tmp_path), embedder=CountingEmbedder(spark), approximate=True)
+    for load in (chunks, *(chunk_rows(spark, ("b", 0, f"rye {n}", n)) for n in (2, 3))):
+        app.chunks.append(load)
+        app.sync()
+    assert len(app.index.table.latest().merged) == 2
+    app.compact()
+    assert (len(app.index.table.latest().parts), app.index.embedder.take_count()) == (1, 5)
+    hits = app.single_search().search("bread rye", ["content", "chunk_index", "content"], 2)
+    assert rows_of(hits) == [(1, "b::0", "rye 3", "0", 0.5), (2, "a::0", "apple", "0", 0.0)]
+    assert app.single_search().search("?").collect() == []
+    with pytest.raises(ValueError, match="no column embedding"):
+        app.single_search().search("rye", ["embedding"])
+
+
+def test_the_smoke_test_returns_any_chunk_column_once(spark, awkward_dir):
+    hits = similarity_search(spark, awkward_dir, columns=["chunk_id", "chunk_index"])
+    assert hits.columns == ["rank", "chunk_id", "chunk_index", "score", "display"]
+    assert hits.dropna().count() == 3
+
+
+def test_keywords_follow_a_feed_once_and_share_their_tokenizer(
+    spark, chunks, tmp_path, monkeypatch
+):
+    recent_letters = "\U00031350\U00031351"
+    keywords = KeywordIndex(spark, str(tmp_path)).build(current_chunks(chunks))
+    feed = feed_rows(spark, ("a", recent_letters, "update", 1), ("b", "bread", "delete", 1))
+    questions = question_rows(spark, "apple bread", recent_letters)
+    stop_after_write(monkeypatch)
+    with pytest.raises(InterruptedError):
+        keywords.sync_feed(feed)
+    assert rows_of(keywords.search(questions), "query_id", "chunk_id") == [(0, "a::0"), (0, "b::0")]
+    keywords.sync_feed(feed)
+    keywords.sync_feed(feed)
+    assert rows_of(keywords.search(questions), "query_id", "chunk_id") == [(1, "a::0")]
+    assert keywords.index.chunks.version == 2
