@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Unicode White_Space plus the information separators U+001C to U+001F. Needs the (?U) flag.
 _SPACE = r"\s\x1c-\x1f"
+# The same characters. Translating and splitting at them is far faster than matching words.
+_SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _WORD = rf"(?U)[^{_SPACE}]+"
 # The look-behind keeps a long inner run of white space from being scanned once per character.
 _PADDING = rf"(?U)\A[{_SPACE}]++|(?<![{_SPACE}])[{_SPACE}]++\z"
@@ -22,7 +24,8 @@ def decode_utf8(content: Column) -> Column:
 
 def words(text: Column | str) -> Column:
     """The runs of characters between white space, with case and punctuation."""
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    spaced = F.translate(text, _SPACE_CHARACTERS, " " * len(_SPACE_CHARACTERS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def has_words(text: Column | str) -> Column:

@@ -87,7 +87,7 @@ def generate_resumably(
 
 
 def first_attempts(calls: DataFrame) -> DataFrame:
-    """Calls with `event_id`, `query`, `outcome` and the shown `answer`, as rows for `retry_calls`."""
+    """Calls with `event_id`, `query`, `outcome` and `answer`, as rows for `retry_calls`."""
     reason = F.when(F.col("outcome").isin(*FAILED_OUTCOMES), F.col("answer"))
     attempts = calls.withColumns({"attempts": F.lit(1), "error": reason})
     return attempts.withColumnRenamed("outcome", "first_outcome")

@@ -53,7 +53,8 @@ def answer_indexed(
     questions, entries = stored_vectors(data)
     index = CellIndex(spark, f"{folder}/cell_index", probes).build(entries)
     answers = KeyedTable(spark, f"{folder}/answers", "query_id")
-    answer_questions(questions, VectorAnswerer(index, data.table("doc_chunks"), generation), answers)
+    answerer = VectorAnswerer(index, data.table("doc_chunks"), generation)
+    answer_questions(questions, answerer, answers)
     return listed_answers(answers.read())
 
 

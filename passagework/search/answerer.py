@@ -92,7 +92,8 @@ class VectorAnswerer:
     def answer(self, questions: DataFrame, *details: Column | str) -> DataFrame:
         """The rows with a non-null `query`, with its `result` or `error` in place of its vector."""
         asked = questions.dropna(subset="query")
-        texts, hits = asked.drop("embedding", "model_id"), self.cells.search(asked, self.k, "source")
+        texts = asked.drop("embedding", "model_id")
+        hits = self.cells.search(asked, self.k, "source")
         fetched = fetch_hit_columns(hits, self.chunks, "content", newest=True)
         found = with_passages(texts, fetched, "chunk_id", "source", "content", "score")
         return self.generation.apply(found).select(*texts.columns, "result", "error", *details)

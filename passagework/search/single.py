@@ -43,8 +43,8 @@ class SingleSearch:
         ranked = [dict(zip(_HITS.names, (rank, *hit))) for rank, hit in enumerate(found, 1)]
         hits = self.chunks.sparkSession.createDataFrame(pa.Table.from_pylist(ranked, _HITS))
         rows = current_chunks(self.chunks.where(F.col("chunk_id").isin([key for key, _ in found])))
-        described = hits.join(rows, "chunk_id", "left")
-        return described.select(hits["rank"], "chunk_id", *map(rows.__getitem__, wanted), hits.score)
+        shown = [hits["rank"], "chunk_id", *(rows[name] for name in wanted), hits["score"]]
+        return hits.join(rows, "chunk_id", "left").select(shown)
 
     def _nearest(self, query: str, k: int) -> list[tuple[str, float]]:
         question = self.chunks.sparkSession.range(1, numPartitions=1).toDF("query_id")

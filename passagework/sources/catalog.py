@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
+from hashlib import sha256
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +28,12 @@ class CatalogTable:
     own. `schema` is the columns that a new table starts with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, name: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, name: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = Folder(spark, path).qualified_path
-        self.name = name or f"passagework_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}.rows"
+        self.name = name or f"passagework_{sha256(self.path.encode()).hexdigest()[:16]}.rows"
         self._schema = schema
         self._identifier = ".".join(f"`{part.replace('`', '``')}`" for part in self.name.split("."))
         self._version_read: int | None = None

@@ -65,7 +65,8 @@ def scan_files(
 def hidden_files(spark: SparkSession, folder: str, unfinished: str | None = None) -> DataFrame:
     """The files that Spark's sources skip, because they or a folder start with '_' or '.'.
 
-    Tasks list them, one top-level folder each, and other tasks read them.
+    Tasks list them, one top-level folder each. Other tasks read them, but only those rows and
+    columns that a query goes on to use.
     """
     filesystem, root = Folder(spark, folder).for_tasks()
     expand = partial(_list_folders, filesystem=filesystem, root=root)
@@ -79,9 +80,15 @@ def hidden_files(spark: SparkSession, folder: str, unfinished: str | None = None
         partial(expand, recursive=True), _LISTING_SCHEMA
     )
     wanted = _finished(listed.where(F.col("path").rlike(_HIDDEN)).where("length > 0"), unfinished)
-    return wanted.repartition(task_slots(spark), "path").mapInArrow(
-        partial(_read_files, filesystem=filesystem, root=root), f"{_LISTING_SCHEMA}, content binary"
-    )
+
+    @F.arrow_udf("binary")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for paths in batches:
+            for path in paths.to_pylist():
+                with filesystem.open_input_file(f"{root}/{path}") as file:
+                    yield pa.array([file.read()])
+
+    return wanted.repartition(task_slots(spark), "path").withColumn("content", read("path"))
 
 
 def _finished(files: DataFrame, unfinished: str | None) -> DataFrame:
@@ -99,12 +106,3 @@ def _list_folders(
             for entries in batched(filesystem.get_file_info(selector), _ROWS_PER_BATCH):
                 rows = [(e.path[len(root) + 1 :], e.mtime, e.size) for e in entries]
                 yield pa.record_batch([list(column) for column in zip(*rows)], schema=_LISTING)
-
-
-def _read_files(
-    batches: Iterator[pa.RecordBatch], filesystem: fs.FileSystem, root: str
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, path in enumerate(batch["path"].to_pylist()):
-            with filesystem.open_input_file(f"{root}/{path}") as file:
-                yield batch.slice(row, 1).append_column("content", pa.array([file.read()]))

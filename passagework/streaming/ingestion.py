@@ -15,6 +15,8 @@ from passagework.sources.workspace import materialize
 from passagework.streaming.batches import Progress
 
 DEFAULT_INTERVAL = "5 minutes"
+# Every batch adds a list of paths that are done; beyond this many they are made into one.
+MAX_PATH_LISTS = 256
 
 
 class Ingestion:
@@ -86,4 +88,6 @@ class Ingestion:
             unrecorded = self.chunks.written_since(followed) or self.chunks.read()
             sources = unrecorded.select(F.col("source").alias("path")).distinct()
             self._done.append(sources, chunks_version=version)
+        if len(self._done.latest().parts) > MAX_PATH_LISTS:
+            self._done.replace(self._done.read().distinct())
         return self._done.read()

@@ -50,7 +50,7 @@ class LiveAnswers:
     def start(
         self, chunks: DataFrame, questions: DataFrame, every: str | None = None
     ) -> tuple[StreamingQuery, StreamingQuery]:
-        """Start indexing and answering. A batch of questions waits for the chunks that are there."""
+        """Start indexing and answering. Questions wait until the chunks that came are in."""
         no_versions = self._embedded(self.versions.spark.createDataFrame([], CHUNK_SCHEMA))
         self.versions.create(no_versions.schema, model_id=self._embedder.model_id)
         if (built_with := self.versions.properties["model_id"]) != self._embedder.model_id:
@@ -92,4 +92,5 @@ class LiveAnswers:
 
 def _versioned(chunks: DataFrame) -> DataFrame:
     instant = F.unix_micros("ingested_at")
-    return chunks.withColumns({"instant": instant, "version": F.concat_ws("@", "chunk_id", instant)})
+    version = F.concat_ws("@", "chunk_id", instant)
+    return chunks.withColumns({"instant": instant, "version": version})

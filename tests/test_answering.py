@@ -128,8 +128,9 @@ def test_answering_resumes_by_slices_and_a_retry_asks_only_what_failed(
 
 
 def test_each_retry_of_logged_calls_asks_a_failed_one_once(spark, answerer, generator, tmp_path):
-    logged = [(0, "pie", "answered", None), (1, "rye", "not_json", "?"), (2, "poison", "exception", "")]
-    rows = spark.createDataFrame(logged, "event_id long, query string, outcome string, answer string")
+    failed = [(1, "rye", "not_json", "?"), (2, "poison", "exception", "")]
+    columns = ["event_id", "query", "outcome", "answer"]
+    rows = spark.createDataFrame([(0, "pie", "answered", None), *failed], columns)
     calls = KeyedTable(spark, str(tmp_path / "calls"), "event_id").load_once(first_attempts(rows))
     for attempt in (2, 2, 3):
         retry_calls(calls, answerer, attempt)

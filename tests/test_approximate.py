@@ -150,9 +150,8 @@ def test_a_quarter_of_the_pairs_gives_nine_in_ten(spark, larger_sample_dir, tmp_
 
 
 def test_centres_are_trained_on_every_vector_and_their_number_is_honoured(spark, tmp_path):
-    rows = spark.range(20_000).selectExpr(
-        "string(id) AS chunk_id", "'s' AS source", "'m' AS model_id", "array(1F, id % 7) AS embedding"
-    )
+    rows = spark.range(20_000).selectExpr("string(id)", "'s'", "'m'", "array(1F, id % 7)")
+    rows = rows.toDF("chunk_id", "source", "model_id", "embedding")
     centre = CellIndex(spark, str(tmp_path), cells=1).build(rows).open(Ranking()).map.centres
     mean = directions(rows.toPandas()).mean(axis=0)
     assert centre[0] == pytest.approx(mean / np.linalg.norm(mean), abs=1e-6)
@@ -169,8 +168,8 @@ def test_indexed_answers_are_mostly_the_exact_ones_also_from_a_stream(spark, dat
     data = Dataset(spark, data_dir)
     answerer = VectorAnswerer(CellIndex(spark, f"{tmp_path}/cell_index"), data.table("doc_chunks"))
     streamed, rejects = (Table(spark, f"{tmp_path}/{name}") for name in ("streamed", "rejects"))
-    progress = Progress(f"{tmp_path}/progress")
-    start_answering(data.stream("questions"), answerer, streamed, rejects, progress).awaitTermination()
+    questions, progress = data.stream("questions"), Progress(f"{tmp_path}/progress")
+    start_answering(questions, answerer, streamed, rejects, progress).awaitTermination()
     assert rows_of(streamed.read(), "query_id", "result") == ours
 
 

@@ -154,7 +154,7 @@ def test_held_out_rows_do_not_influence_the_model(spark, awkward_dir, tmp_path,
     tampered = rows.withColumns({name: F.expr(change) for name, change in changes.items()})
     assert not tampered.exceptAll(rows).isEmpty()
     tampered.write.parquet(f"{data}/{table}.parquet")
-    before, after = (query(spark, folder).selectExpr(columns) for folder in (awkward_dir, str(data)))
+    before, after = (query(spark, each).selectExpr(columns) for each in (awkward_dir, str(data)))
     assert rows_of(before) == rows_of(after)
 
 

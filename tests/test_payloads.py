@@ -58,7 +58,7 @@ SHOWN = {
 
 
 def test_each_request_gets_its_verdict_in_any_session(spark):
-    requests = spark.newSession().createDataFrame(enumerate(VERDICTS), "request_id int, body string")
+    requests = spark.newSession().createDataFrame(enumerate(VERDICTS), ["request_id", "body"])
     assert {row.body: row[2:] for row in validate_requests(requests).collect()} == VERDICTS
 
 

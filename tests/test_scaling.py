@@ -83,7 +83,7 @@ def test_chains_and_hubs_become_components(spark, as_if_large, configure, links_
 def test_chunking_stays_in_the_jvm_and_splits_words_once(spark, sample_dir, capsys):
     plan = plan_of(ingestion.chunk_text_column(spark, sample_dir), capsys)
     assert "Python" not in plan
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("translate(") == 1
 
 
 def test_a_preview_does_not_sort_the_table(spark, sample_dir, capsys):
@@ -100,9 +100,8 @@ def test_pairs_of_questions_and_entries_are_never_joined(spark, sample_dir, caps
 
 def test_many_blocks_of_questions_meet_the_index_where_it_lies(spark, sample_dir, configure):
     data, ranking = Dataset(spark, sample_dir), Ranking()
-    questions, entries = (
-        data.table(name).where(has_direction("embedding")) for name in ("questions", "chunk_vectors")
-    )
+    tables = data.table("questions"), data.table("chunk_vectors")
+    questions, entries = (table.where(has_direction("embedding")) for table in tables)
     in_one_block = rows_of(nearest(questions, entries, ranking))
     configure(
         {"spark.passagework.blockRows": "8", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
