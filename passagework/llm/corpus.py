@@ -62,6 +62,10 @@ class Crowds:
         self._key = key
         self._parts = broadcast_if_small(store(rows.groupBy(key).agg(parts).where("parts > 1")), 32)
 
+    def exist(self) -> bool:
+        """Whether any value is crowded."""
+        return self._parts.count() > 0
+
     def with_parts(self, rows: DataFrame) -> DataFrame:
         """Add `parts`: into how many parts the rows of that key have to be split, mostly 1."""
         return rows.join(self._parts, self._key, "left").fillna({"parts": 1})

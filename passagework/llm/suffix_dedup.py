@@ -6,7 +6,8 @@ many times its size, so it is built in shards, and only where a repeat is possib
 1. Every window gets an anchor, a q-gram chosen from its own bytes. Equal windows have the same
    anchor, and so do runs of neighbouring windows, which travel together as one *fragment*.
 2. A fragment whose anchor occurs once in the corpus is alone in its bucket and needs no sorting.
-   Of the others, byte-identical ones are combined before the shuffle, and the earliest goes on.
+   In a bucket too large for a task, copies are combined before the shuffle, and what remains is
+   split by longer anchors, again and again if need be.
 3. Fragments are dealt out by anchor. Each task sorts their suffixes by bucket-pointer refinement
    and reports the earliest window of every final bucket.
 4. All other windows of those fragments have occurred before, and the bytes that they cover go.
@@ -18,11 +19,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passagework.llm.batches import binaries, bounds_of, flat_bytes, ranges, slices, true_runs
@@ -34,7 +36,10 @@ from passagework.sources.workspace import store
 WINDOWS_AT_ONCE = 1 << 15
 MAX_MIN_BYTES = 1 << 16
 SORTED_BYTES_AT_ONCE = 1 << 18
+# The first anchors have this share of a window's bytes: rare by chance, yet common to many windows.
+ANCHOR_SHARE = 0.32
 RUN_SCHEMA = "id bigint, start int, windows int"
+FRAGMENT_SCHEMA = f"{RUN_SCHEMA}, anchor bigint, data binary"
 
 
 @dataclass(frozen=True)
@@ -45,8 +50,7 @@ class SuffixDedup:
         min_bytes: a byte goes if a string of this length covers it that also starts earlier, in a
             document with a smaller id or before it in the same one. Strings may overlap, never
             cross documents, and are judged on the input.
-        bucket_bytes: an anchor whose distinct fragments are larger than this is split, by
-            dealing out each of its windows by all of its bytes.
+        bucket_bytes: an anchor whose fragments are larger than this in all is split.
     """
 
     min_bytes: int = 100
@@ -68,7 +72,7 @@ class SuffixDedup:
         texts = docs.select(F.col(id_col).cast("bigint"), data).toDF("id", "data")
         texts = one_per_id(texts, "id", "data")
         suspects = store(self._suspects(texts))
-        fragments = self._fragments(texts, suspects).repartition("anchor")
+        fragments = self._uncrowded(store(self._fragments(texts, suspects))).repartition("anchor")
         firsts = fragments.sortWithinPartitions("anchor").mapInArrow(self._firsts, RUN_SCHEMA)
         runs = F.collect_list(F.struct("start", "windows")).alias("firsts")
         judged = texts.join(suspects, "id", "left").join(
@@ -89,21 +93,25 @@ class SuffixDedup:
         return suspects.groupBy("id").agg(listed.alias("suspects"))
 
     def _fragments(self, texts: DataFrame, suspects: DataFrame) -> DataFrame:
-        """The earliest copy of each distinct fragment, under an anchor that is not crowded."""
-        start, size = F.col("start"), self.min_bytes
-        runs = texts.join(suspects, "id").select("id", "data", F.inline("suspects"))
-        own_bytes = F.substring("data", start + 1, F.col("windows") + size - 1)
-        fragments = store(_earliest(runs.withColumn("data", own_bytes)))
-
-        crowds = Crowds(fragments, "anchor", self.bucket_bytes, F.length("data"))
-        fragments, step = crowds.with_parts(fragments), F.col("step")
-        steps = F.explode(F.sequence(F.lit(0), F.length("data") - size))
-        window = F.substring("data", step + 1, size)
-        windows = fragments.where("parts > 1").withColumn("step", steps)
-        windows = windows.withColumns(
-            {"anchor": F.xxhash64(window), "data": window, "start": start + step}
-        )
-        return fragments.where("parts = 1").drop("parts").unionByName(_earliest(windows))
+        runs = texts.join(suspects, "id").select("id", F.inline("suspects"), "data")
+        return runs.withColumn("data", F.substring("data", F.col("start") + 1, self._size()))
+
+    def _uncrowded(self, fragments: DataFrame) -> DataFrame:
+        """Refine crowded anchors until none is left, or until they are whole windows."""
+        calm, anchor_bytes = [], self._first_anchor_bytes()
+        while anchor_bytes < self.min_bytes:
+            crowds = Crowds(fragments, "anchor", self.bucket_bytes, self._size())
+            if not crowds.exist():
+                break
+            marked = crowds.with_parts(fragments)
+            calm.append(marked.where("parts = 1").drop("parts"))
+            anchor_bytes = (anchor_bytes + self.min_bytes + 1) // 2
+            split = partial(self._split, anchor_bytes=anchor_bytes)
+            crowded = _earliest(marked.where("parts > 1"))
+            fragments = store(crowded.mapInArrow(split, FRAGMENT_SCHEMA))
+        else:
+            fragments = _earliest(fragments)
+        return reduce(DataFrame.unionByName, calm, fragments)
 
     def _anchored_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cut texts into runs of windows with one anchor.
@@ -113,11 +121,9 @@ class SuffixDedup:
         """
         for batch in batches:
             data, bounds = flat_bytes(batch["data"])
-            firsts = range(0, len(data) - self.min_bytes + 1, WINDOWS_AT_ONCE)
-            if not firsts:
+            if len(data) < self.min_bytes:
                 continue
-            found = [self._runs_from(data, bounds, first) for first in firsts]
-            starts, windows, anchor, moves = map(np.concatenate, zip(*found))
+            starts, windows, anchor, moves = self._runs_in(data, bounds, self._first_anchor_bytes())
             _, leaders, group, counts = np.unique(anchor, True, True, True)
             salt = (starts + 1).astype(np.int32)
             salt[leaders] = 0
@@ -126,23 +132,48 @@ class SuffixDedup:
             repeats = moves | (counts[group] > 1)
             yield pa.record_batch({**runs, "anchor": anchor, "salt": salt, "repeats": repeats})
 
-    def _runs_from(self, data: np.ndarray, bounds: np.ndarray, first: int) -> list[np.ndarray]:
+    def _split(
+        self, batches: Iterator[pa.RecordBatch], anchor_bytes: int
+    ) -> Iterator[pa.RecordBatch]:
+        """Cut fragments into the smaller ones that longer anchors make of them."""
+        for whole_batch in batches:
+            for batch in (whole_batch[rows] for rows in slices(whole_batch["data"])):
+                data, bounds = flat_bytes(batch["data"])
+                starts, windows, anchor, _ = self._runs_in(data, bounds, anchor_bytes)
+                sizes = windows + self.min_bytes - 1
+                own = binaries(data[ranges(starts, sizes)], bounds_of(sizes)).cast(pa.binary())
+                runs = _runs_of_fragments(batch, bounds, starts, windows)
+                yield pa.record_batch({**runs, "anchor": anchor, "data": own})
+
+    def _runs_in(self, data: np.ndarray, bounds: np.ndarray, anchor_bytes: int) -> list[np.ndarray]:
         """Start, length and anchor of each run, and whether it has that anchor in two places."""
-        part = data[first : first + WINDOWS_AT_ONCE + self.min_bytes - 1]
-        hashes, places = anchors(part, self.min_bytes, max(8 * self.min_bytes // 25, 1))
-        whole = np.ones(len(hashes), bool)
-        after, until = np.searchsorted(bounds, [first + 1, first + len(part)])
-        for border in bounds[after:until] - first:
-            whole[max(border - self.min_bytes + 1, 0) : border] = False
-        changes = np.flatnonzero(hashes[1:] != hashes[:-1]) + 1
-        borders = np.minimum(bounds[after:until] - first, len(hashes))
-        starts, ends = true_runs(whole, np.concatenate([changes, borders]))
-        return [first + starts, ends - starts, hashes[starts], places[starts] != places[ends - 1]]
+        found = []
+        for first in range(0, len(data) - self.min_bytes + 1, WINDOWS_AT_ONCE):
+            part = data[first : first + WINDOWS_AT_ONCE + self.min_bytes - 1]
+            hashes, places = anchors(part, self.min_bytes, anchor_bytes)
+            after, until = np.searchsorted(bounds, [first + 1, first + len(part)])
+            borders, whole = bounds[after:until] - first, np.ones(len(hashes), bool)
+            for border in borders:
+                whole[max(border - self.min_bytes + 1, 0) : border] = False
+            changes = np.flatnonzero(hashes[1:] != hashes[:-1]) + 1
+            starts, ends = true_runs(whole, np.append(changes, borders.clip(max=len(hashes))))
+            moves = places[starts] != places[ends - 1]
+            found.append((first + starts, ends - starts, hashes[starts], moves))
+        return list(map(np.concatenate, zip(*found)))
+
+    def _first_anchor_bytes(self) -> int:
+        return max(round(ANCHOR_SHARE * self.min_bytes), 1)
+
+    def _size(self) -> Column:
+        """The bytes of a fragment."""
+        return F.col("windows") + self.min_bytes - 1
 
     def _firsts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sort the suffixes of the fragments, and report the runs of windows that are new."""
         for fragments in _whole_anchors(batches):
             fragments = fragments.sort_by([("id", "ascending"), ("start", "ascending")])
+            copy_of = fragments["data"].dictionary_encode().indices
+            fragments = fragments.take(np.unique(copy_of, return_index=True)[1])
             data, bounds = flat_bytes(fragments["data"])
             windows = ranges(bounds[:-1], np.diff(bounds) - self.min_bytes + 1)
             buckets = bucket_pointers(data, self.min_bytes)[windows]
@@ -151,9 +182,7 @@ class SuffixDedup:
             is_new = np.zeros(len(data), bool)
             is_new[earliest[buckets]] = True
             starts, ends = true_runs(is_new, bounds)
-            rows = np.searchsorted(bounds, starts, "right") - 1
-            in_document = fragments["start"].to_numpy()[rows] + starts - bounds[rows]
-            yield pa.record_batch(_runs(fragments["id"].take(rows), in_document, ends - starts))
+            yield pa.record_batch(_runs_of_fragments(fragments, bounds, starts, ends - starts))
 
     def _cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Remove the bytes of every suspect window that is not the first of its kind."""
@@ -183,8 +212,8 @@ class SuffixDedup:
 
 
 def _earliest(fragments: DataFrame) -> DataFrame:
-    first = F.min(F.struct("id", "start")).alias("first")
-    return fragments.groupBy("anchor", "data").agg(first).select("anchor", "data", "first.*")
+    first = F.min(F.struct("id", "start", "windows")).alias("first")
+    return fragments.groupBy("anchor", "data").agg(first).select("first.*", "anchor", "data")
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,6 +234,15 @@ def _runs(ids: pa.Array, starts: np.ndarray, windows: np.ndarray) -> dict:
     return {"id": ids, "start": starts.astype(np.int32), "windows": windows.astype(np.int32)}
 
 
+def _runs_of_fragments(
+    fragments: pa.RecordBatch, bounds: np.ndarray, starts: np.ndarray, windows: np.ndarray
+) -> dict:
+    """Runs that start at these places among the fragments' bytes, placed in their documents."""
+    rows = np.searchsorted(bounds, starts, "right") - 1
+    in_document = fragments["start"].to_numpy()[rows] + starts - bounds[rows]
+    return _runs(fragments["id"].take(rows), in_document, windows)
+
+
 def _windows_of(runs: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
     """Where the windows of each document's runs start among the bytes of all the documents."""
     origin = np.repeat(bounds[:-1], pc.list_value_length(runs).fill_null(0).to_numpy())

@@ -6,7 +6,6 @@ def as_if_huge(as_if_large, configure):
     """Broadcast nothing, and keep every shuffle spread over several tasks."""
     configure(
         {
-            "spark.passagework.broadcastBytes": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.shuffle.partitions": "3",
         }
