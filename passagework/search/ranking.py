@@ -90,10 +90,12 @@ class Ranking:
         """Within a task, what `best` does across tasks."""
         order = [("score", "descending"), *((column, "ascending") for column in self.key)]
         ordered = candidates.sort_by(order)
-        rivals = ordered.select(["query_id", *filter(None, [self.one_per])]).to_pandas()
+        rivals = ordered.select(["query_id"]).flatten().to_pandas()
+        question = list(rivals.columns)
         if self.one_per:
-            rivals = rivals.drop_duplicates()
-        return ordered.take(rivals.groupby("query_id", sort=False).head(self.k).index.to_numpy())
+            rivals = rivals.assign(group=ordered[self.one_per].to_pandas()).drop_duplicates()
+        best = rivals.groupby(question, sort=False, dropna=False).head(self.k)
+        return ordered.take(best.index.to_numpy())
 
     def best(self, candidates: DataFrame) -> DataFrame:
         """Merge candidates into hits: `query_id`, `rank` from 1, key, carried columns, `score`."""
