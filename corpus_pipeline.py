@@ -58,7 +58,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group. Wordless texts are one group."""
+    """Keep the smallest `doc_id` of each SimHash group. Texts without words are one group."""
     groups = SimHash(shingle_words=3, max_distance=2).groups(docs)
     return _without(docs, groups.where("doc_id != component_id"))
 
