@@ -31,7 +31,9 @@ MAX_SIBLING_LINK_DENSITY = 0.25
 MAX_LINK_DENSITY = 0.75
 
 
-def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, html_col: str = "html", text_col: str = "text"
+) -> DataFrame:
     """Add to every page its article, one block of text to a line, in page order.
 
     Character references are decoded, and white space inside a block becomes one space. Null or

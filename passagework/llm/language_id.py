@@ -56,8 +56,8 @@ def train_language_model(
     the corpus; rarer words still count towards the n-grams, and are scored through them. Rows
     without a label or without words teach nothing, and repeated rows count each time.
     """
-    labelled = docs.select(F.col(lang_col).cast("string"), valid_text(text_col)).toDF("lang", "text")
-    words = store(_summed(labelled.dropna().mapInArrow(_count_words, COUNT_SCHEMA)))
+    labelled = docs.select(F.col(lang_col).cast("string"), valid_text(text_col)).dropna()
+    words = store(_summed(labelled.toDF("lang", "text").mapInArrow(_count_words, COUNT_SCHEMA)))
     ngrams = words.mapInArrow(partial(_count_ngrams, max_ngram=max_ngram), COUNT_SCHEMA)
     counts = words.union(store(_summed(ngrams)))
     totals = store(counts.groupBy("lang", "order").agg(F.sum("count").alias("total")))

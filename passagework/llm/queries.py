@@ -51,7 +51,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links at a cosine of 0.9 or more, its group, and whether it is kept."""
-    return EmbeddingDedup(threshold=0.9).groups(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return EmbeddingDedup(threshold=0.9).groups(vectors)
 
 
 def token_file_contents(
@@ -83,7 +84,9 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of the context's length, and report every piece."""
     return pack_for_training(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 

@@ -1,4 +1,4 @@
-"""Small corpora and brute-force helpers. All texts, corrupted ones too, are made up for the tests."""
+"""Small corpora and brute-force helpers. All texts, odd ones too, are made up for the tests."""
 
 import random
 

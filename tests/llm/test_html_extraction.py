@@ -14,7 +14,7 @@ from tests.comparing import rows_of
 
 FIRST = "The river rose overnight, flooding the lower fields, the road and the old mill."
 SECOND = "By noon, however, the water had gone down again, and the cleaning could begin."
-CHATTER = "<p>Well, well, I never, in all my years, saw such a thing, and that is the truth.</p>" * 9
+CHATTER = "<p>Well, well, I never, in all my years, saw such a thing, and that is true.</p>" * 9
 MENU = "<ul>" + '<li><a href="/">A link with a rather long, descriptive, text</a>' * 9 + "</ul>"
 BODY = f"<h1>Flood</h1><p>{FIRST}</p><p>Ok.</p><p>{SECOND}</p>"
 
