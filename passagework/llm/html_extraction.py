@@ -25,7 +25,9 @@ LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS = 25
 # A container that calls itself the content has its points multiplied by this, and gets a bonus.
 CONTENT_FACTOR, CONTENT_BONUS = 1.5, 25
-MIN_SIBLING_SHARE = 0.2
+# A sibling container needs the first share of the best score. Below so many points, which a
+# notice beside a short article would reach, it needs the second.
+MIN_SIBLING_SHARE, FEW_POINTS, WEAK_SIBLING_SHARE = 0.2, 10, 0.75
 MAX_SIBLING_LINK_DENSITY = 0.25
 # A list or container with more of its text in links is a menu, wherever it stands.
 MAX_LINK_DENSITY = 0.75
@@ -103,7 +105,9 @@ def _scores(elements: list[Element], blocks: list[Block]) -> dict[Element, float
         size, ancestor = len(block.text), container[block.element]
         earned = min(size / FULL_PARAGRAPH_CHARS, 1) + min(size / 100, 3)
         earned += sum(map(block.text.count, COMMAS))
-        for share in LEVEL_SHARES:
+        # A container with nothing else in it is itself the paragraph.
+        is_alone = ancestor is block.element and ancestor.chars == size
+        for share in (1, *LEVEL_SHARES) if is_alone else LEVEL_SHARES:
             points[ancestor] = points.get(ancestor, 0) + share * earned
             if not (ancestor := container[ancestor.parent]):
                 break
@@ -119,7 +123,8 @@ def _with_siblings(
     best: Element, elements: list[Element], scores: dict[Element, float]
 ) -> set[Element]:
     """The best container, or the article that it is a section of, and the siblings to keep."""
-    least, article = MIN_SIBLING_SHARE * scores[best], best
+    top, article = scores[best], best
+    least = max(MIN_SIBLING_SHARE * top, min(FEW_POINTS, WEAK_SIBLING_SHARE * top))
     while article and article.tag != "article":
         article = article.parent
     if article:

@@ -24,6 +24,8 @@ LAYOUTS = {
     "named": f'<div id="topMenu">{MENU}</div><div class="post">{BODY}</div>'
     f'<div class="user-comments">{CHATTER}</div><div class="cookie_notice">{FIRST}</div>',
     "unnamed": f"<div>{MENU}</div><div><div>{BODY}</div></div><div>All rights reserved</div>",
+    "short": f"<div>We use cookies, like everyone.</div><div>{BODY}</div><div>{MENU}</div>",
+    "divisions": f"{MENU}<div><div>Flood</div><div>{FIRST}</div><div>Ok.</div><div>{SECOND}",
     "bare": f"<title>Tab</title>{MENU}{BODY}<form><p>Sign up, now<input></form>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>Imprint</table>",
     "siblings": f"<h1>Flood</h1><div><p>{FIRST}</div><p>Ok.</p><div><div><p>{SECOND}</div></div>",
