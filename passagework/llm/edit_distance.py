@@ -6,6 +6,7 @@ Lengths and distances count code points. Everything here runs inside the JVM.
 from __future__ import annotations
 
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from passagework.functions.binding import let
 
 # The band of twice this many diagonals and one more, plus a carry, has to fit a signed long.
 MAX_DISTANCE = 30
+# A sketch has so many 64-bit words, over grams of so many characters.
+SKETCH_WORDS = 8
+GRAM_CHARS = 3
 
 
 def segment_keys(text: Column, length: Column, max_distance: int) -> Column:
@@ -38,21 +42,30 @@ def probe_keys(text: Column, length: Column, max_distance: int) -> Column:
     return F.array(*keys)
 
 
-def bigram_sketch(text: Column) -> Column:
-    """64 parity bits over the character pairs of a non-empty text. One edit flips 4 at most."""
+def parity_sketch(text: Column) -> Column:
+    """An array of bits, of which every character gram of a non-empty text flips one."""
 
-    def parities(wide: Column) -> Column:
-        def flip(bits: Column, at: Column) -> Column:
-            return bits.bitwiseXOR(_bit(F.hash(F.substring(wide, at, 8))))
+    def gram_hashes(wide: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(wide), F.lit(4))
+        return F.transform(starts, lambda at: F.hash(F.substring(wide, at, 4 * GRAM_CHARS)))
 
-        return F.aggregate(F.sequence(F.lit(1), F.length(wide), F.lit(4)), _long(0), flip)
+    def word(hashes: Column, number: int) -> Column:
+        own = F.filter(hashes, lambda each: each.bitwiseAND(64 * (SKETCH_WORDS - 1)) == 64 * number)
+        return F.aggregate(own, _long(0), lambda bits, each: bits.bitwiseXOR(_bit(each)))
 
-    return let(F.encode(text, "UTF-32"), parities)
+    return let(
+        let(F.encode(text, "UTF-32"), gram_hashes),
+        lambda hashes: F.array(*(word(hashes, number) for number in range(SKETCH_WORDS))),
+    )
 
 
-def may_be_close(left_sketch: Column, right_sketch: Column, max_distance: int) -> Column:
-    """False only if the sketches prove that the texts are more than `max_distance` edits apart."""
-    return F.bit_count(left_sketch.bitwiseXOR(right_sketch)) <= 4 * max_distance
+def may_be_close(left: Column, right: Column, max_distance: int) -> Column:
+    """False only if two sketches prove that their texts are over `max_distance` edits apart.
+
+    An edit removes at most GRAM_CHARS grams, and adds at most as many.
+    """
+    flips = (F.bit_count(left[word].bitwiseXOR(right[word])) for word in range(SKETCH_WORDS))
+    return reduce(add, flips) <= 2 * GRAM_CHARS * max_distance
 
 
 def banded_distance(left: Column, right: Column, max_distance: int) -> Column:

@@ -23,8 +23,8 @@ from passagework.llm.corpus import Crowds, one_per_id
 from passagework.llm.edit_distance import (
     MAX_DISTANCE,
     banded_distance,
-    bigram_sketch,
     may_be_close,
+    parity_sketch,
     probe_keys,
     segment_keys,
 )
@@ -124,20 +124,23 @@ class LineDedup:
         hashes = broadcast_if_small(store(found.select(ends).distinct()), 32)
         distinct = lines.join(hashes, "hash", "left_semi").groupBy("hash", "length", "line")
         suspects = distinct.agg(F.min("place").alias("place")).drop("hash")
-        return store(suspects.withColumn("sketch", bigram_sketch(F.col("line"))))
+        return store(suspects.withColumn("sketch", parity_sketch(F.col("line"))))
 
     def _candidate_pairs(self, lines: DataFrame) -> DataFrame:
-        index = self._keyed(lines, segment_keys, "place", "sketch")
-        probes = self._keyed(lines, probe_keys, "place", "sketch")
+        """Pair each line with the shorter ones that it finds, and the earlier ones as long."""
+        lines = lines.withColumn("rank", F.struct("length", "place"))
+        index = self._keyed(lines, segment_keys, "rank", "sketch")
+        probes = self._keyed(lines, probe_keys, "rank", "sketch")
         crowds = Crowds(index, "key", self.part_rows)
-        own_part = F.pmod(F.hash("place"), F.col("parts"))
+        own_part = F.pmod(F.hash("rank"), F.col("parts"))
         every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-        index = crowds.with_parts(index).select("key", own_part, "place", "sketch")
+        index = crowds.with_parts(index).select("key", own_part, "rank", "sketch")
         probes = crowds.with_parts(probes).withColumn("part", every_part)
         pairs = probes.join(index.toDF("key", "part", "other", "other_sketch"), ["key", "part"])
         plausible = may_be_close(F.col("sketch"), F.col("other_sketch"), self.max_distance)
-        pairs = pairs.where(plausible & (F.col("place") != F.col("other")))
-        ends = pairs.select(F.least("place", "other"), F.greatest("place", "other"))
+        pairs = pairs.where((F.col("rank") > F.col("other")) & plausible)
+        places = "rank.place", "other.place"
+        ends = pairs.select(F.least(*places), F.greatest(*places))
         return ends.toDF("earlier", "later").distinct()
 
     def _keyed(

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from passagework.llm.edit_distance import (
     banded_distance,
-    bigram_sketch,
     may_be_close,
+    parity_sketch,
     probe_keys,
     segment_keys,
 )
@@ -66,7 +66,7 @@ def test_the_distance_is_exact_and_no_filter_loses_a_close_pair(spark, limit):
     assert frame.where(wrong | asymmetric).collect() == []
 
     keys = segment_keys(short, F.length(short), limit), probe_keys(long, F.length(long), limit)
-    found = F.arrays_overlap(*keys) & may_be_close(bigram_sketch(short), bigram_sketch(long), limit)
+    found = F.arrays_overlap(*keys) & may_be_close(parity_sketch(short), parity_sketch(long), limit)
     close = frame.where((true <= limit) & (F.length(short) > limit))
     assert set(rows_of(close, found)) == {(True,)}
 
