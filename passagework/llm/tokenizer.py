@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -12,14 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from passagework.llm.batches import bounds_of, ranges
+from passagework.llm.batches import binaries, bounds_of, flat_bytes, ranges
 from passagework.llm.pretokens import PretokenTable, cut_pretokens, keys_of
 
 # Token ids are stored and returned as bytes of this type.
 ID_TYPE = np.dtype("<u4")
-# A worker's cache takes 32 MB for pre-tokens and up to 16 MB for their ids.
-CACHED_PRETOKENS = 700_000
-CACHED_IDS = 4_000_000
+# A worker's cache takes 64 MB for pre-tokens and up to 24 MB for their ids.
+CACHED_PRETOKENS = 1_400_000
+CACHED_IDS = 6_000_000
+PRETOKENS_PER_CALL = 256
 
 # The steps of word-end BPE files, in the terms of the `tokenizers` format.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -37,6 +39,9 @@ BYTE_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 ]
 
+# Maps texts to all their ids, end to end, and the number that each text has.
+Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -69,7 +74,7 @@ class Encoder:
     to respect word borders gets each text as a single pre-token: slower, but as exact.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], by_word: bool) -> None:
+    def __init__(self, encode: Encode, by_word: bool) -> None:
         self._encode, self._by_word = encode, by_word
         self._forget()
 
@@ -101,10 +106,9 @@ class Encoder:
         keys = keys_of(pretokens)
         spans = self._cache.find(keys)
         if (missed := np.flatnonzero(spans < 0)).size:
-            encoded = self._encode(pretokens.take(missed).cast(pa.large_string()).to_pylist())
-            lengths = np.fromiter(map(len, encoded), np.int64)
+            ids, lengths = self._encode(pretokens.take(missed))
             spans[missed] = (len(self._ids) + bounds_of(lengths)[:-1]) << 32 | lengths
-            self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), ID_TYPE))
+            self._ids = np.append(self._ids, ids)
             self._cache.add(keys[missed], spans[missed])
         return spans >> 32, spans & 0xFFFFFFFF
 
@@ -122,17 +126,57 @@ def _from_json(file: bytes) -> Encoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = tokenizer.encode_batch_fast(_strings(texts), add_special_tokens=False)
+        return _flattened([each.ids for each in encoded])
 
-    return Encoder(encode, _splits_at_words(json.loads(file)))
+    settings = json.loads(file)
+    by_word = _splits_at_words(settings)
+    if not (by_word and _spells_out_bytes(settings)):
+        return Encoder(encode, by_word)
+    sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+    token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
+    return Encoder(partial(_encode_joined, encode=encode, token_bytes=token_bytes), by_word)
 
 
 def _from_sentencepiece(file: bytes) -> Encoder:
     from sentencepiece import SentencePieceProcessor
 
-    processor = SentencePieceProcessor(model_proto=file)
-    return Encoder(lambda texts: processor.encode(texts, num_threads=1), by_word=False)
+    processor = SentencePieceProcessor(model_proto=file, num_threads=1)
+    return Encoder(lambda texts: _flattened(processor.encode(_strings(texts))), by_word=False)
+
+
+def _encode_joined(
+    pretokens: pa.Array, encode: Encode, token_bytes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Encode runs of pre-tokens as one text where it would be cut between them anyway.
+
+    That halves the library's time. The tokens' lengths in bytes then tell whose each id is.
+    """
+    data, bounds = flat_bytes(pretokens)
+    recut, _ = cut_pretokens(binaries(data, bounds[[0, -1]]))
+    ends_text = ~np.isin(bounds, flat_bytes(recut)[1])
+    ends_text[::PRETOKENS_PER_CALL] = ends_text[-1] = True
+    ids, _ = encode(binaries(data, bounds[ends_text]))
+    return ids, np.diff(np.searchsorted(bounds_of(token_bytes[ids]), bounds))
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    return texts.cast(pa.large_string()).to_pylist()
+
+
+def _flattened(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
+
+
+def _spells_out_bytes(settings: dict) -> bool:
+    """Whether every byte of a text shows as exactly one character of a token."""
+    model = settings["model"]
+    marks = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    if settings["normalizer"] or marks or model.get("type") != "BPE":
+        return False
+    return sum(len(token) == 1 for token in model["vocab"]) == 256
 
 
 def _splits_at_words(settings: dict) -> bool:
