@@ -14,10 +14,14 @@ ROWS_PER_TALLY = 400_000
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut non-null texts into runs of rows with about `size` bytes. No text is split."""
+    """Cut non-null texts into runs of rows with about `size` bytes. No text is split.
+
+    After the last run, the memory that Arrow has set aside for them goes back to the system.
+    """
     before = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     firsts = np.unique(before // size, return_index=True)[1].tolist()
-    return map(slice, firsts, [*firsts[1:], len(texts)])
+    yield from map(slice, firsts, [*firsts[1:], len(texts)])
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
