@@ -81,11 +81,29 @@ def join_lookup(
     return salted.join(replicated, [key, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(rows: DataFrame, row_bytes: Column | int) -> bool:
+    """Whether stored `rows` measure within the bound for a broadcast."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    return (rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= limit
+
+
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Measure stored `rows`, and mark them for broadcast only if they are within the bound."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    size = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(rows) if size <= limit else rows
+    return F.broadcast(rows) if fits_broadcast(rows, row_bytes) else rows
+
+
+class Lookup:
+    """A stored table to join by `key`: broadcast if it measures small, and else with salts."""
+
+    def __init__(self, table: DataFrame, key: str, row_bytes: Column | int) -> None:
+        self.table, self.key = table, key
+        self.is_small = fits_broadcast(table, row_bytes)
+
+    def join(self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join `rows` to the table. A large table has them read twice, to find their hot keys."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.key, how)
+        return join_lookup(rows, self.table, self.key, spread_by, how)
 
 
 def narrow_to_keys(

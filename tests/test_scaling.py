@@ -42,6 +42,15 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, skewed):
     assert largest_share(salted) < 0.25 < 1 / 3 < largest_share(plain)
 
 
+@pytest.mark.parametrize("row_bytes, is_small", [(32, True), (1 << 20, False)])
+def test_a_lookup_is_broadcast_or_else_salted(spark, skewed, capsys, row_bytes, is_small):
+    table = spark.range(1000).selectExpr("id AS key", "-id AS value")
+    joined = relational.Lookup(table, "key", row_bytes).join(skewed.repartition(8), ["id"], "left")
+    assert rows_of(joined) == rows_of(skewed.join(table, "key", "left"))
+    assert ("BroadcastHashJoin" in plan_of(joined, capsys)) == is_small
+    assert largest_share(joined) < 0.25
+
+
 def test_a_hot_group_is_windowed_in_several_tasks(skewed):
     windowed = (
         OrderedGroups.of(skewed, "key", ["id"])
