@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagework.operators.relational import broadcast_if_small, first_per_key
+from passagework.operators.relational import Lookup, first_per_key
 from passagework.session import task_slots
 from passagework.sources.filesystem import Folder
 from passagework.sources.workspace import store
@@ -59,13 +60,17 @@ class Crowds:
 
     def __init__(self, rows: DataFrame, key: str, part_size: int, weight: Column | int = 1) -> None:
         parts = F.ceil(F.sum(F.lit(weight)) / part_size).cast("int").alias("parts")
-        self._key = key
-        self._parts = broadcast_if_small(store(rows.groupBy(key).agg(parts).where("parts > 1")), 32)
+        self._parts = Lookup(store(rows.groupBy(key).agg(parts).where("parts > 1")), key, 32)
+
+    @cached_property
+    def most_parts(self) -> int:
+        """The parts of the most crowded value, or 1 if none is crowded."""
+        return self._parts.table.agg(F.max("parts")).first()[0] or 1
 
     def exist(self) -> bool:
         """Whether any value is crowded."""
-        return self._parts.count() > 0
+        return self.most_parts > 1
 
     def with_parts(self, rows: DataFrame) -> DataFrame:
         """Add `parts`: into how many parts the rows of that key have to be split, mostly 1."""
-        return rows.join(self._parts, self._key, "left").fillna({"parts": 1})
+        return self._parts.join(rows, rows.columns, "left").fillna({"parts": 1})

@@ -26,15 +26,15 @@ def segment_keys(text: Column, length: Column, max_distance: int) -> Column:
     return F.array(*(_key(text, length, segment, 0, max_distance) for segment in segments))
 
 
-def probe_keys(text: Column, length: Column, max_distance: int) -> Column:
-    """Keys of which one is a segment key of each close text that is not longer than this one.
+def probe_keys(text: Column, length: Column, max_distance: int, longer_too: bool = False) -> Column:
+    """Keys of which one is a segment key of each close text, by default of those not longer.
 
     Some untouched segment `i` has at most `i` edits before it and `max_distance - i` after it,
     which leaves few places to look for it (Li, Deng, Wang and Feng, 2011).
     """
     keys = [
         _key(text, length - shorter, segment, shift, max_distance)
-        for shorter in range(max_distance + 1)
+        for shorter in range(-max_distance if longer_too else 0, max_distance + 1)
         for segment in range(max_distance + 1)
         for shift in range(-segment, segment + 1)
         if abs(shorter - shift) <= max_distance - segment
@@ -42,6 +42,29 @@ def probe_keys(text: Column, length: Column, max_distance: int) -> Column:
     return F.array(*keys)
 
 
+def recut_keys(key: Column, text: Column, borders: Column, max_distance: int) -> Column:
+    """Like `segment_keys`, among the texts of one `key`, for the segments between `borders`.
+
+    The borders rise from 0 to the length of those texts. Segments may be uneven, or even empty.
+    """
+    segments = range(max_distance + 1)
+    return F.array(*(_recut_key(key, text, borders, segment, 0) for segment in segments))
+
+
+def recut_probe_keys(key: Column, text: Column, borders: Column, max_distance: int) -> Column:
+    """Like `probe_keys`, for `recut_keys`. Shifts that the two lengths rule out give nulls."""
+    surplus = F.length(text) - borders[max_distance + 1]
+    keys = [
+        F.when(
+            F.abs(surplus - shift) <= max_distance - segment,
+            _recut_key(key, text, borders, segment, shift),
+        )
+        for segment in range(max_distance + 1)
+        for shift in range(-segment, segment + 1)
+    ]
+    return F.array(*keys)
+
+
 def parity_sketch(text: Column) -> Column:
     """An array of bits, of which every character gram of a non-empty text flips one."""
 
@@ -94,6 +117,11 @@ def _key(text: Column, length: Column, segment: int, shift: int, max_distance: i
     return F.xxhash64(length, F.lit(segment), F.substring(text, start + shift + 1, end - start))
 
 
+def _recut_key(key: Column, text: Column, borders: Column, segment: int, shift: int) -> Column:
+    start, end = borders[segment], borders[segment + 1]
+    return F.xxhash64(key, F.lit(segment), F.substring(text, start + shift + 1, end - start))
+
+
 def _without_common_start(pair: Column) -> Column:
     shortest = F.least(F.length(pair[0]), F.length(pair[1]))
 

@@ -5,8 +5,8 @@ Close lines are found by a segment-partition edit join, in DataFrame operations
 1. Every line is cut into one segment more than edits are allowed, and indexed by its length and
    each segment. Every line probes that index with a few substrings. Only hashes are shuffled, and
    the index has one row per key, so this finds the lines that have a candidate without pairing any.
-2. The distinct ones among those lines are joined on the same keys. A parity sketch in the join
-   condition keeps the variants of one long line from becoming pairs.
+2. The distinct ones among those lines are joined on the same keys, by `SegmentJoin`, which keeps
+   the variants of one line from all becoming pairs.
 3. The pairs that remain are verified by a banded bit-parallel edit distance.
 """
 
@@ -19,16 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.binding import let
-from passagework.llm.corpus import Crowds, one_per_id
-from passagework.llm.edit_distance import (
-    MAX_DISTANCE,
-    banded_distance,
-    may_be_close,
-    parity_sketch,
-    probe_keys,
-    segment_keys,
-)
-from passagework.operators.relational import broadcast_if_small
+from passagework.llm.corpus import one_per_id
+from passagework.llm.edit_distance import MAX_DISTANCE, probe_keys, segment_keys
+from passagework.llm.segment_join import SegmentJoin
+from passagework.operators.relational import Lookup, join_lookup
 from passagework.sources.workspace import store
 
 
@@ -45,16 +39,18 @@ class LineDedup:
         max_distance: lines this many character edits apart, or fewer, are repeats.
         min_chars: a line shorter than this repeats only its exact copies, since a few edits turn
             any short line into any other.
-        part_rows: an index key with more lines than this is split over several tasks.
+        crowd_rows: an index key with more lines than this is split. It changes only the speed.
     """
 
     max_distance: int = 2
     min_chars: int = 20
-    part_rows: int = 4096
+    crowd_rows: int = 64
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_distance <= min(MAX_DISTANCE, self.min_chars - 1):
             raise ValueError(f"max_distance must be 0 to {MAX_DISTANCE} and below min_chars")
+        if self.crowd_rows < 1:
+            raise ValueError(f"crowd_rows must be positive, got {self.crowd_rows}")
 
     def apply(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Remove from every text the lines that repeat an earlier one; add `n_lines_removed`.
@@ -72,7 +68,7 @@ class LineDedup:
             F.xxhash64(line), F.xxhash64(F.lit(1), line), F.when(is_blank(line), F.col("place"))
         )
         firsts = copies.agg(F.min("place").alias("first")).select("first")
-        repeats = self._links(lines).select(F.col("later").alias("first")).distinct()
+        repeats = self._join(lines).repeats().toDF("first")
         kept = (
             firsts.join(repeats, "first", "left_anti")
             .groupBy(F.col("first.id").alias("id"))
@@ -95,59 +91,35 @@ class LineDedup:
     def links(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """All pairs of different lines that are repeats: `earlier`, `later` and their `distance`.
 
-        A line is named by its first occurrence, as a struct of `id` and `line_no` from 0.
+        A line is named by its first occurrence, as a struct of `id` and `line_no` from 0. Many
+        variants of one line have quadratically many pairs; `apply` does not list them.
         """
-        return self._links(_lines(one_per_id(docs, id_col, text_col), id_col, text_col))
+        return self._join(_lines(one_per_id(docs, id_col, text_col), id_col, text_col)).links()
 
-    def _links(self, lines: DataFrame) -> DataFrame:
+    def _join(self, lines: DataFrame) -> SegmentJoin:
         measured = lines.where(~is_blank(F.col("line"))).withColumn("length", F.length("line"))
         suspects = self._with_candidates(measured.where(F.col("length") >= self.min_chars))
-        pairs = self._candidate_pairs(suspects)
-        for end in ("earlier", "later"):
-            pairs = pairs.join(suspects.select("place", "line").toDF(end, f"{end}_line"), end)
-        distance = banded_distance(F.col("earlier_line"), F.col("later_line"), self.max_distance)
-        verified = pairs.select("earlier", "later", F.explode(F.array(distance)).alias("distance"))
-        return verified.where(F.col("distance") <= self.max_distance)
+        return SegmentJoin(suspects, self.max_distance, self.crowd_rows)
 
     def _with_candidates(self, lines: DataFrame) -> DataFrame:
         """The distinct lines that find another line in the index or are found by one."""
         lines = lines.withColumn("hash", F.xxhash64("line"))
         index = store(
-            self._keyed(lines, segment_keys, "hash")
+            self._keyed(lines, segment_keys)
             .groupBy("key")
             .agg(F.when(F.min("hash") == F.max("hash"), F.min("hash")).alias("sole_line"))
         )
-        probed = self._keyed(lines, probe_keys, "hash").join(index, "key")
+        probed = join_lookup(self._keyed(lines, probe_keys), index, "key", ["place"], "inner")
         # Lines that share a key each find it with a probe of their own.
         found = probed.where(~F.col("hash").eqNullSafe(F.col("sole_line")))
         ends = F.explode(F.array_compact(F.array("hash", "sole_line"))).alias("hash")
-        hashes = broadcast_if_small(store(found.select(ends).distinct()), 32)
-        distinct = lines.join(hashes, "hash", "left_semi").groupBy("hash", "length", "line")
-        suspects = distinct.agg(F.min("place").alias("place")).drop("hash")
-        return store(suspects.withColumn("sketch", parity_sketch(F.col("line"))))
-
-    def _candidate_pairs(self, lines: DataFrame) -> DataFrame:
-        """Pair each line with the shorter ones that it finds, and the earlier ones as long."""
-        lines = lines.withColumn("rank", F.struct("length", "place"))
-        index = self._keyed(lines, segment_keys, "rank", "sketch")
-        probes = self._keyed(lines, probe_keys, "rank", "sketch")
-        crowds = Crowds(index, "key", self.part_rows)
-        own_part = F.pmod(F.hash("rank"), F.col("parts"))
-        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-        index = crowds.with_parts(index).select("key", own_part, "rank", "sketch")
-        probes = crowds.with_parts(probes).withColumn("part", every_part)
-        pairs = probes.join(index.toDF("key", "part", "other", "other_sketch"), ["key", "part"])
-        plausible = may_be_close(F.col("sketch"), F.col("other_sketch"), self.max_distance)
-        pairs = pairs.where((F.col("rank") > F.col("other")) & plausible)
-        places = "rank.place", "other.place"
-        ends = pairs.select(F.least(*places), F.greatest(*places))
-        return ends.toDF("earlier", "later").distinct()
-
-    def _keyed(
-        self, lines: DataFrame, keys: Callable[[Column, Column, int], Column], *columns: str
-    ) -> DataFrame:
+        hashes = Lookup(store(found.select(ends).distinct()), "hash", 32)
+        distinct = hashes.join(lines, ["place"], "left_semi").groupBy("hash", "length", "line")
+        return distinct.agg(F.min("place").alias("place")).drop("hash")
+
+    def _keyed(self, lines: DataFrame, keys: Callable[[Column, Column, int], Column]) -> DataFrame:
         key = F.explode(keys(F.col("line"), F.col("length"), self.max_distance))
-        return lines.select(key.alias("key"), *columns)
+        return lines.select(key.alias("key"), "hash", "place")
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

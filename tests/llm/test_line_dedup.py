@@ -11,9 +11,12 @@ from passagework.llm.edit_distance import (
     may_be_close,
     parity_sketch,
     probe_keys,
+    recut_keys,
+    recut_probe_keys,
     segment_keys,
 )
 from passagework.llm.line_dedup import LineDedup
+from passagework.llm.segment_join import SegmentJoin
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_odd_keys
 
@@ -71,9 +74,44 @@ def test_the_distance_is_exact_and_no_filter_loses_a_close_pair(spark, limit):
     assert set(rows_of(close, found)) == {(True,)}
 
 
-def test_lines_go_exactly_if_an_earlier_one_is_close(spark, as_if_huge):
+@pytest.mark.parametrize("limit", [0, 2, 3])
+def test_any_borders_find_a_close_text_of_either_length(spark, limit):
+    draw, rows = random.Random(limit), []
+    for _ in range(2000):
+        held = "".join(draw.choices("abcdé😀", k=draw.randint(7, 30)))
+        borders = [0, *sorted(draw.choices(range(len(held) + 1), k=limit)), len(held)]
+        rows.append((held, edited(held, limit, draw), borders))
+    frame = spark.createDataFrame(rows, "held string, asking string, borders array<int>")
+    key, held, asking, borders = F.lit(7), *map(F.col, frame.columns)
+    probes = probe_keys(asking, F.length(asking), limit, longer_too=True)
+    even = F.arrays_overlap(segment_keys(held, F.length(held), limit), probes)
+    recut = recut_keys(key, held, borders, limit), recut_probe_keys(key, asking, borders, limit)
+    assert set(rows_of(frame, even, F.arrays_overlap(*recut))) == {(True, True)}
+
+
+def test_the_variants_of_a_template_are_not_all_paired(spark, monkeypatch):
+    draw, sizes, candidates = random.Random(0), [], SegmentJoin._candidates
+    numbers = [f"{draw.randrange(10**5):05}" for _ in range(400)]
+    orders = [f"Your order {number} has left our warehouse" for number in numbers]
+    all_close = [f"This entry is filed under {chr(0x4E00 + n)} in the index" for n in range(2000)]
+
+    def counted(*arguments):
+        pairs = candidates(*arguments)
+        sizes.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(SegmentJoin, "_candidates", counted)
+    lines = [*orders, *all_close]
+    cleaned = LineDedup(crowd_rows=8).apply(documents(spark, enumerate(lines)))
+    firsts = [n for n, own in enumerate(numbers) if all(distance(own, x) > 2 for x in numbers[:n])]
+    assert [key for key, text, _ in rows_of(cleaned) if text] == [*firsts, len(orders)]
+    assert len(sizes) > 1 and sum(sizes) < 20 * len(lines)
+
+
+def test_lines_go_exactly_if_an_earlier_one_is_close(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr("passagework.llm.segment_join.SHARES_PER_BLOCK", 1)
     rows = list(enumerate([*variant_documents(range(70)), *ODD_TEXTS, "one\none"], -5))
-    rules = LineDedup(max_distance=2, min_chars=8, part_rows=4)
+    rules = LineDedup(max_distance=2, min_chars=8, crowd_rows=2)
     docs = documents(spark, with_odd_keys(rows)[::-1], "id", "kept", "n_lines_removed", "row")
     cleaned = rules.apply(docs)
     assert cleaned.columns == docs.columns
@@ -81,9 +119,11 @@ def test_lines_go_exactly_if_an_earlier_one_is_close(spark, as_if_huge):
     assert rows_of(cleaned, "doc_id", "text", "n_lines_removed", "kept") == expected
 
 
-def test_links_are_all_close_pairs_of_different_lines(spark):
+def test_links_are_all_close_pairs_of_different_lines(spark, monkeypatch):
+    monkeypatch.setattr("passagework.llm.segment_join.SHARES_PER_BLOCK", 1)
     lines = sorted({line for text in variant_documents(range(40)) for line in text.split("\n")})
-    rules, rows = LineDedup(3, min_chars=6), [row for row in enumerate(lines) if row[1].strip()]
+    rules = LineDedup(3, min_chars=6, crowd_rows=2)
+    rows = [row for row in enumerate(lines) if row[1].strip()]
     close = ((a, b) for a, b in combinations(rows, 2) if are_repeats(a[1], b[1], rules))
     expected = [(a[0], b[0], distance(a[1], b[1])) for a, b in close]
     links = rules.links(documents(spark, rows))
