@@ -6,7 +6,9 @@ necessary prefix a single shingle, so only the rarest is joined on. Length and p
 thin out the candidates, and the rest are compared with the document shingle by shingle.
 
 The corpus is read once, in DataFrame operations alone, and only the places where it has a shingle
-of the benchmark are kept. Shingles are compared as text, so no hash collision can cause a hit.
+of the benchmark are kept. If the benchmark is too large to broadcast, a Bloom filter of fixed size
+thins out those places before they are shuffled, and common shingles are salted. Shingles are
+compared as text, so no hash collision can cause a hit.
 """
 
 from __future__ import annotations
@@ -16,8 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from passagework.llm.bloom_filter import mark_possible
 from passagework.llm.corpus import folded_words, one_per_id
-from passagework.operators.relational import broadcast_if_small
+from passagework.operators.relational import Lookup
 from passagework.sources.workspace import store
 
 # All of ASCII but its letters and digits.
@@ -61,7 +64,8 @@ class Decontamination:
 
         words = F.sequence("start", F.col("start") + F.size("window") + F.col("width") - 2)
         hits = (
-            occurrences.join(broadcast_if_small(windows, _bytes("window")), "window")
+            Lookup(windows, "window", _bytes("window"))
+            .join(occurrences, ["id", "start"])
             .groupBy("id")
             .agg(
                 F.sort_array(F.array_distinct(F.flatten(F.collect_set(words)))).alias("hit_words"),
@@ -91,9 +95,9 @@ class Decontamination:
 
     def _places(self, texts: DataFrame, windows: DataFrame) -> DataFrame:
         """The shingles that documents share with the benchmark, and the first of each document."""
-        known = store(windows.select("width", F.explode("window").alias("shingle")).distinct())
-        widths = sorted(known.agg(F.collect_set("width")).first()[0]) or [self.shingle_words]
-        known = broadcast_if_small(known, F.octet_length("shingle") + 64)
+        members = windows.select("width", F.explode("window")).toDF("known_width", "shingle")
+        known = Lookup(store(members.distinct()), "shingle", F.octet_length("shingle") + 64)
+        widths = sorted(windows.agg(F.collect_set("width")).first()[0]) or [self.shingle_words]
 
         def shingle(width: int) -> Column:
             words = (F.get("words", F.col("position") + step) for step in range(width))
@@ -108,8 +112,14 @@ class Decontamination:
             F.inline(F.array(*map(shingle, widths))),
         )
         is_first = (F.coalesce("position", F.lit(0)) == 0) & (F.col("width") == widths[0])
-        marked = shingles.join(known.withColumn("is_shared", F.lit(True)), known.columns, "left")
-        return marked.withColumn("is_first", is_first).where("is_shared OR is_first")
+        shingles = shingles.withColumn("is_first", is_first)
+        if not known.is_small:
+            possible = mark_possible(shingles, known.table, "shingle")
+            shingles = store(possible.where("is_possible OR is_first").drop("is_possible"))
+        # A shingle that the end of its text cuts short must not pass for a narrower one.
+        is_shared = F.col("width") == F.col("known_width")
+        marked = known.join(shingles, ["id", "position"], "left").withColumn("is_shared", is_shared)
+        return marked.where("is_shared OR is_first").drop("known_width")
 
 
 def _prefixes(windows: DataFrame, shared: DataFrame) -> DataFrame:
@@ -150,7 +160,7 @@ def _occurrences(runs: DataFrame, prefixes: DataFrame) -> DataFrame:
     long_enough = F.col("run_size") >= size
     in_position = (at >= offset) & (F.col("run_size") - at >= size - offset)
     contained = F.slice("context", at - offset - context_start + 1, size) == F.col("window")
-    candidates = probes.join(broadcast_if_small(prefixes, _bytes("window")), "shingle")
+    candidates = Lookup(prefixes, "shingle", _bytes("window")).join(probes, ["id", "at"])
     verified = candidates.where(F.when(long_enough & in_position, contained))
     return verified.select("id", "window", (F.col("run_start") + at - offset).alias("start"))
 
