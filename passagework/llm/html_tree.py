@@ -15,6 +15,7 @@ BLOCKS = HEADINGS | frozenset(
     "figcaption figure footer form header hgroup li main menu nav ol p pre section summary table "
     "tbody td tfoot th thead tr ul".split()
 )
+TABLE_HEADS = frozenset("th thead tr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NEVER_CONTENT = frozenset(
     "aside audio button canvas dialog footer iframe menu nav noscript object script select style "
@@ -40,7 +41,10 @@ BOILERPLATE_WORDS = frozenset(
     "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
-CONTENT_WORDS = frozenset("article content entry main post story".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
+CONTENT_WORDS = ARTICLE_WORDS | {"content", "main"}
+# Classes like "has-comments" or "tag-social" say what an element has or is about, not what it is.
+DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -116,7 +120,9 @@ class _TreeBuilder(HTMLParser):
             self._end_within(("p",), ("button", "noscript", "object", "svg", "template"))
         _, element, is_link, is_silent = self._open[-1]
         values = dict(attrs)
-        names = _names(values)
+        # The id of a heading is an anchor made of its own words.
+        is_anchor = "id" in values and (tag in HEADINGS or element.tag in HEADINGS)
+        names = _names(values | {"id": None} if is_anchor else values)
         is_silent = is_silent or tag in NEVER_CONTENT or _is_hidden(values)
         if tag in BLOCKS:
             self.end_block()
@@ -150,8 +156,8 @@ class _TreeBuilder(HTMLParser):
 
     def _is_suspect(self, tag: str, names: frozenset[str]) -> bool:
         signs = (names | {tag}) & BOILERPLATE_WORDS
-        # The header of an article holds its title; any other is the site's.
-        if self._depths["article"]:
+        # The header of an article or of a table holds titles; any other is the site's.
+        if signs and (self._depths["article"] or names & ARTICLE_WORDS or tag in TABLE_HEADS):
             signs -= {"header"}
         return tag == "form" or bool(signs) and tag not in ("body", "main", "h1")
 
@@ -172,7 +178,7 @@ class _TreeBuilder(HTMLParser):
 
 def _names(attributes: dict[str, str | None]) -> frozenset[str]:
     spelled = " ".join([attributes.get(name) or "" for name in ("class", "id", "role")])
-    return frozenset(map(str.lower, NAME_WORD.findall(spelled)))
+    return frozenset(map(str.lower, NAME_WORD.findall(DESCRIPTIVE_CLASS.sub("", spelled))))
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -36,6 +36,12 @@ LAYOUTS = {
     f'<section id="comments"><article>{CHATTER}</article></section></article>',
     "wrapped": f'<form><div class="has-sidebar"><div>{BODY}</div><div class="sidebar">{FIRST}',
     "unclosed": f"<div><h1>Flood</h2><p><b>{FIRST}<br><p>O</b>k.</i><![x[y]]><p>{SECOND}",
+    "tagged": '<article class="post tag-search category-social has-comments">'
+    f'{BODY}</article><div class="comments">{CHATTER}</div>',
+    "anchored": f'<div><h2 id="flood-notice"><span id="Flood_alert">Flood</span></h2><p>{FIRST}'
+    f'<p>Ok.<p>{SECOND}<h2 class="comments-title">Replies</h2></div>',
+    "titled": '<div class="site-header">Site</div><div><header class="entry-header"><h1>Flood</h1>'
+    f'</header><p>{FIRST}<table><tr class="header"><th>Ok.</table><p>{SECOND}</div>',
     "deep": "<div>" * 20_000 + BODY,
 }
 
