@@ -23,8 +23,12 @@ from passagework.llm.corpus import one_per_id
 from passagework.llm.edit_distance import MAX_DISTANCE, probe_keys, segment_keys
 from passagework.llm.segment_join import SegmentJoin
 from passagework.operators.relational import Lookup, join_lookup
+from passagework.session import shuffle_partitions
 from passagework.sources.workspace import store
 
+# A segment is hot if its lines would fill so many partitions of the index.
+HOT_PARTITIONS = 2
+
 
 def is_blank(text: Column) -> Column:
     """Whether a text has nothing but white space."""
@@ -104,12 +108,10 @@ class LineDedup:
     def _with_candidates(self, lines: DataFrame) -> DataFrame:
         """The distinct lines that find another line in the index or are found by one."""
         lines = lines.withColumn("hash", F.xxhash64("line"))
-        index = store(
-            self._keyed(lines, segment_keys)
-            .groupBy("key")
-            .agg(F.when(F.min("hash") == F.max("hash"), F.min("hash")).alias("sole_line"))
-        )
-        probed = join_lookup(self._keyed(lines, probe_keys), index, "key", ["place"], "inner")
+        sole_line = F.when(F.min("hash") == F.max("hash"), F.min("hash")).alias("sole_line")
+        by_segment = self._keyed(lines, segment_keys).groupBy("key")
+        index = store(by_segment.agg(sole_line, F.count("*").alias("lines")))
+        probed = _look_up(self._keyed(lines, probe_keys), index)
         # Lines that share a key each find it with a probe of their own.
         found = probed.where(~F.col("hash").eqNullSafe(F.col("sole_line")))
         ends = F.explode(F.array_compact(F.array("hash", "sole_line"))).alias("hash")
@@ -122,6 +124,14 @@ class LineDedup:
         return lines.select(key.alias("key"), "hash", "place")
 
 
+def _look_up(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Join by `key`. Finding salts costs a pass over the texts, so it takes a hot segment."""
+    share = index.agg(F.max("lines") / F.sum("lines")).first()[0] or 0
+    if share * shuffle_partitions(index.sparkSession) < HOT_PARTITIONS:
+        return probes.join(index, "key")
+    return join_lookup(probes, index, "key", ["place"], "inner")
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every `line` with its `place`, which orders the lines of the corpus."""
     numbered = F.posexplode(F.split(F.make_valid_utf8(text_col), "\n")).alias("line_no", "line")
