@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from passagework.llm.batches import slices
 from passagework.llm.corpus import valid_text
-from passagework.llm.html_tree import HEADINGS, Block, Element, parse_page
+from passagework.llm.html_tree import ARTICLE_WORDS, HEADINGS, Block, Element, parse_page
 
 CONTAINERS = frozenset("article body center div form html main section td".split())
 LISTINGS = CONTAINERS | {"dl", "ol", "table", "ul"}
+LANDMARKS = frozenset("article h1 main".split())
+# Names of lists that are often made of `article` elements, none of which is the page's own.
+SIDE_LIST_WORDS = frozenset("comment comments discussion related replies reply".split())
 COMMAS = ",،、，"
 # The share of a paragraph's points that each of the containers around it gets, from the inside.
 LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -57,10 +60,7 @@ def extract_main_text(
 def main_text(html: str) -> str:
     """The article of one page."""
     elements, blocks = parse_page(html)
-    _measure(elements, blocks)
-    _exclude_boilerplate(elements)
-    blocks = [block for block in blocks if not block.element.excluded]
-    _measure(elements, blocks)
+    blocks = _without_boilerplate(elements, blocks)
     scores = _scores(elements, blocks)
     if not scores:
         return ""
@@ -83,17 +83,33 @@ def _measure(elements: list[Element], blocks: list[Block]) -> None:
         element.parent.link_chars += element.link_chars
 
 
-def _exclude_boilerplate(elements: list[Element]) -> None:
-    """Exclude suspects and all below them, but for one that wraps the page and its only article."""
+def _without_boilerplate(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """The blocks outside suspects, with the elements measured by those alone.
+
+    If that leaves no landmark with any text, a suspect that holds one and over half of the page is
+    taken for a wrapper of the layout, and stays.
+    """
+    _measure(elements, blocks)
+    landmarks = {element for element in elements if element.tag in LANDMARKS and element.chars}
+    large = {e for e in elements if e.suspect and 2 * e.chars > elements[0].chars}
+    remaining = _outside_suspects(elements, blocks)
+    if any(landmark.chars for landmark in landmarks):
+        return remaining
+    holders = set(landmarks)
+    for element in reversed(elements[1:]):
+        if element in holders:
+            holders.add(element.parent)
+    for wrapper in large & holders:
+        wrapper.suspect = _is_side_list(wrapper)
+    return _outside_suspects(elements, blocks)
+
+
+def _outside_suspects(elements: list[Element], blocks: list[Block]) -> list[Block]:
     for element in elements[1:]:
         element.excluded = element.suspect or element.parent.excluded
-    landmarks = [e for e in elements if e.tag in ("article", "h1", "main") and e.chars]
-    if landmarks and all(landmark.excluded for landmark in landmarks):
-        wrapper = landmarks[0]
-        while wrapper := wrapper.parent:
-            wrapper.suspect &= 2 * wrapper.chars <= elements[0].chars
-        for element in elements[1:]:
-            element.excluded = element.suspect or element.parent.excluded
+    remaining = [block for block in blocks if not block.element.excluded]
+    _measure(elements, remaining)
+    return remaining
 
 
 def _scores(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
@@ -151,3 +167,7 @@ def _with_siblings(
 
 def _is_menu(element: Element) -> bool:
     return element.tag in LISTINGS and element.link_density > MAX_LINK_DENSITY
+
+
+def _is_side_list(element: Element) -> bool:
+    return bool(element.names & SIDE_LIST_WORDS) and not element.names & ARTICLE_WORDS

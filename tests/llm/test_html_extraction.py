@@ -42,6 +42,14 @@ LAYOUTS = {
     f'<p>Ok.<p>{SECOND}<h2 class="comments-title">Replies</h2></div>',
     "titled": '<div class="site-header">Site</div><div><header class="entry-header"><h1>Flood</h1>'
     f'</header><p>{FIRST}<table><tr class="header"><th>Ok.</table><p>{SECOND}</div>',
+    "wrapped in main": f'<main><div class="row sidebar-right"><article>{BODY}</article>'
+    f'<div class="sidebar">{FIRST}</div></div></main>',
+    "wrapped below a site title": '<header><h1>Site</h1></header><div class="content-sidebar-wrap">'
+    f'<article>{BODY}</article><div class="sidebar">{FIRST}</div></div>',
+    "comments as articles": f"<div>{BODY.replace('h1', 'h2')}</div>"
+    f'<section id="comments"><article>{CHATTER}</article></section>',
+    "teasers as articles": f"<div>{BODY.replace('h1', 'h2')}</div>"
+    f'<div class="related-posts"><article>{CHATTER}</article></div>',
     "deep": "<div>" * 20_000 + BODY,
 }
 
