@@ -34,6 +34,12 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(BLOCK_ROWS)))
 
 
+def count_scans(left: DataFrame, left_bytes: Column) -> int:
+    """Into how many bounded blocks `left` has to be cut, by its rows and `left_bytes` per row."""
+    rows, size = left.agg(F.count("*"), F.coalesce(F.sum(left_bytes), F.lit(0))).first()
+    return ceil(max(rows / (BLOCKS_PER_SCAN * block_rows(left.sparkSession)), size / BLOCK_BYTES))
+
+
 @dataclass(frozen=True)
 class Comparison:
     """A kernel over a left and a right block, its output schema, and each side's id columns.
@@ -53,9 +59,11 @@ class Comparison:
         `left` is measured first, in rows and in `left_bytes` per row, and cut into bounded blocks.
         One at a time is broadcast to a scan of `right`.
         """
+        return self.in_scans(left, right, count_scans(left, left_bytes))
+
+    def in_scans(self, left: DataFrame, right: DataFrame, scans: int) -> DataFrame:
+        """Like `between`, for a `left` that `count_scans` has measured already."""
         spark = left.sparkSession
-        rows, size = left.agg(F.count("*"), F.coalesce(F.sum(left_bytes), F.lit(0))).first()
-        scans = ceil(max(rows / (BLOCKS_PER_SCAN * block_rows(spark)), size / BLOCK_BYTES))
         if scans <= 1:
             return self._scan(spark.sparkContext.broadcast(left.toArrow()), right)
         folder = work_folder(spark)

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from passagework.functions.vectors import vector_bytes
-from passagework.operators.relational import top_per_key
-from passagework.search.blocks import Comparison
+from passagework.operators.relational import join_lookup, top_per_key
+from passagework.search.blocks import Comparison, count_scans
 from passagework.search.scorers import MakeScorer
 from passagework.search.top_k import BlockTopK
+from passagework.sources.workspace import store
 
 DEFAULT_K = 4
 
@@ -72,11 +73,26 @@ class Ranking:
         return 2 * self.k if self.different else self.k
 
     def search_all(self, questions: DataFrame, entries: DataFrame, scorer: MakeScorer) -> DataFrame:
-        """Score every question against every entry, and return the hits."""
+        """Score every question against every entry, and return the hits.
+
+        Each block of questions costs a scan of the entries. So if one block cannot hold them all,
+        questions that are equal in everything but their id are searched for once.
+        """
         questions = questions.select(self.question_columns)
-        entries = entries.select(self.entry_columns)
-        comparison = self.comparison(questions, entries, scorer)
-        return self.best(comparison.between(questions, entries, vector_bytes(questions)))
+        entries, size = entries.select(self.entry_columns), vector_bytes(questions)
+
+        def hits_of(asked: DataFrame, scans: int) -> DataFrame:
+            comparison = self.comparison(asked, entries, scorer)
+            return self.best(comparison.in_scans(asked, entries, scans))
+
+        if count_scans(questions, size) <= 1:
+            return hits_of(questions, 1)
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*self._shared_columns)), 256))
+        askers = store(questions.select("query_id", digest.alias("_asked")))
+        distinct = store(questions.withColumn("query_id", digest).dropDuplicates(["query_id"]))
+        hits = hits_of(distinct, count_scans(distinct, size))
+        shared = hits.withColumnRenamed("query_id", "_asked")
+        return join_lookup(askers, shared, "_asked", ["query_id"], "inner").select(hits.columns)
 
     def comparison(
         self, questions: DataFrame, entries: DataFrame, scorer: MakeScorer

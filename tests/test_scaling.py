@@ -9,6 +9,7 @@ from passagework.operators import relational
 from passagework.operators.components import connected_components
 from passagework.operators.ordered_groups import OrderedGroups
 from passagework.plans import chunk_table, ingestion, retrieval
+from passagework.search.blocks import Comparison
 from passagework.search.exact import nearest
 from passagework.search.ranking import Ranking
 from passagework.search.scorers import dense_cosine
@@ -120,3 +121,25 @@ def test_many_blocks_of_questions_meet_the_index_where_it_lies(spark, sample_dir
     # The index is one partition. Had it been cut or copied, each piece would offer its own best.
     assert candidates.count() == len(in_one_block)
     assert rows_of(ranking.best(candidates)) == in_one_block
+
+
+def test_equal_questions_share_one_search(spark, configure, monkeypatch):
+    def vectors(count, id_column, slope):
+        embedding = f"cast(array(1, {slope}) AS array<float>) AS embedding"
+        return spark.range(count).selectExpr(id_column, embedding, "string(id % 2) AS model_id")
+
+    questions = vectors(600, "id AS query_id", "id % 3")
+    entries = vectors(20, "string(id) AS chunk_id", "id / 7")
+    one_by_one = rows_of(nearest(questions, entries, Ranking()))
+    searched, in_scans = [], Comparison.in_scans
+
+    def recorded(comparison, left, right, scans):
+        searched.append((left.count(), scans))
+        return in_scans(comparison, left, right, scans)
+
+    configure({"spark.passagework.blockRows": "8"})
+    with monkeypatch.context() as patch:
+        patch.setattr(Comparison, "in_scans", recorded)
+        hits = nearest(questions, entries, Ranking())
+    assert searched == [(6, 1)]
+    assert rows_of(hits) == one_by_one and len(one_by_one) == 4 * 600
