@@ -9,6 +9,7 @@ from passagework.operators import relational
 from passagework.operators.components import connected_components
 from passagework.operators.ordered_groups import OrderedGroups
 from passagework.plans import chunk_table, ingestion, retrieval
+from passagework.search import keyword
 from passagework.search.blocks import Comparison
 from passagework.search.exact import nearest
 from passagework.search.ranking import Ranking
@@ -108,6 +109,25 @@ def test_pairs_of_questions_and_entries_are_never_joined(spark, sample_dir, caps
     assert "content_hash" not in plan
 
 
+def test_a_keyword_search_shuffles_its_postings_once(
+    spark, configure, tmp_path, monkeypatch, capsys
+):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans, materialize = [], keyword.materialize
+
+    def recorded(rows):
+        if "chunk_id" in rows.columns:
+            plans.append(plan_of(rows, capsys))
+        return materialize(rows)
+
+    monkeypatch.setattr(keyword, "materialize", recorded)
+    chunks = spark.sql("SELECT 'a::0' AS chunk_id, 'a lost badge' AS content")
+    index = keyword.KeywordIndex(spark, str(tmp_path)).build(chunks)
+    index.search(spark.sql("SELECT 0L AS query_id, 'badge' AS query"))
+    after_join, join, _ = plans[0].partition("SortMergeJoin")
+    assert join and "Aggregate" in after_join and "Exchange" not in after_join
+
+
 def test_many_blocks_of_questions_meet_the_index_where_it_lies(spark, sample_dir, configure):
     data, ranking = Dataset(spark, sample_dir), Ranking()
     tables = data.table("questions"), data.table("chunk_vectors")
