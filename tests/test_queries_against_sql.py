@@ -118,3 +118,18 @@ def test_on_awkward_tables(spark, awkward_dir, query):
 def test_a_rerun_in_one_work_folder_gives_the_same(spark, awkward_dir, tmp_path, query):
     query(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(query(spark, awkward_dir, str(tmp_path)), SQL_OF[query], awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        retrieval.retrieve_in_folder,
+        retrieval.retrieve_top_sources,
+        retrieval.retrieve_as_of,
+        retrieval.hybrid_search,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_questions_that_take_several_scans_get_the_same_hits(spark, sample_dir, configure, query):
+    configure({"spark.passagework.blockRows": "12"})
+    assert_matches_sql(query(spark, sample_dir), SQL_OF[query], sample_dir)
