@@ -55,7 +55,24 @@ def paired_cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return products / (row_lengths(left) * row_lengths(right))
 
 
+def cosines_at(
+    left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
+) -> np.ndarray:
+    """`paired_cosines` of the chosen rows, of which only a few are copied at a time."""
+    cosines, step = np.empty(len(left_rows)), max(CACHED_SCORES // 8 // max(left.shape[1], 1), 1)
+    for start in range(0, len(cosines), step):
+        part = slice(start, start + step)
+        cosines[part] = paired_cosines(left[left_rows[part]], right[right_rows[part]])
+    return cosines
+
+
 def row_slices(rows: int, columns: int) -> list[slice]:
     """Cut `rows` into strips whose product with `columns` vectors has about `CACHED_SCORES`."""
     height = min(max(CACHED_SCORES // max(columns, 1), 32), 128)
     return [slice(start, min(start + height, rows)) for start in range(0, rows, height)]
+
+
+def runs_of(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Cut items of these `sizes` into runs that exceed `limit` by less than their last item."""
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1)).tolist()
+    return list(map(slice, firsts, [*firsts[1:], len(sizes)]))

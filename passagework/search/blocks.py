@@ -8,7 +8,7 @@ table with itself, shuffle rows into tiles, by the hash of their id so that none
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil, isqrt
 
@@ -27,6 +27,11 @@ BLOCK_ROWS_SETTING = "spark.passagework.blockRows"
 BLOCK_BYTES = 64 << 20
 # A block that is broadcast to a scan may have this many times the rows, within BLOCK_BYTES.
 BLOCKS_PER_SCAN = 8
+# Arriving batches are joined into blocks of up to this size. A kernel needs several times as much.
+ARRIVING_BYTES = 16 << 20
+
+Sweep = Callable[[pa.Table, Iterable[pa.Table]], Iterable[pa.Table]]
+"""Maps one left block and all right blocks of a task to its output, in portions."""
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -40,18 +45,33 @@ def count_scans(left: DataFrame, left_bytes: Column) -> int:
     return ceil(max(rows / (BLOCKS_PER_SCAN * block_rows(left.sparkSession)), size / BLOCK_BYTES))
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Join consecutive batches as long as they stay within `rows` and `ARRIVING_BYTES`."""
+    held, count, size = [], 0, 0
+    for batch in batches:
+        if held and (count + batch.num_rows > rows or size + batch.nbytes > ARRIVING_BYTES):
+            yield pa.Table.from_batches(held)
+            held, count, size = [], 0, 0
+        held.append(batch)
+        count, size = count + batch.num_rows, size + batch.nbytes
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 @dataclass(frozen=True)
 class Comparison:
     """A kernel over a left and a right block, its output schema, and each side's id columns.
 
-    `merge` reduces the kernel's outputs for one left block to no more rows than one output has.
+    In a scan, a `sweep` takes the place of the kernel, and `finish` reduces the outputs of all
+    tasks before anything is stored.
     """
 
     kernel: Callable[[pa.Table, pa.Table], pa.Table]
     schema: StructType | str
     left_id: Sequence[str]
     right_id: Sequence[str]
-    merge: Callable[[pa.Table], pa.Table] | None = None
+    sweep: Sweep | None = None
+    finish: Callable[[DataFrame], DataFrame] | None = None
 
     def between(self, left: DataFrame, right: DataFrame, left_bytes: Column) -> DataFrame:
         """Let every left row meet every right row once, without shuffling `right`.
@@ -69,9 +89,10 @@ class Comparison:
         folder = work_folder(spark)
         for number, part in enumerate(stored_slices(left, self.left_id, scans)):
             block = spark.sparkContext.broadcast(part.toArrow())
-            self._scan(block, right).write.parquet(f"{folder}/{number}")
+            found = self._scan(block, right)
+            found.write.parquet(f"{folder}/{number}")
             block.destroy()
-        return spark.read.schema(self.schema).parquet(folder, recursiveFileLookup=True)
+        return spark.read.schema(found.schema).parquet(folder, recursiveFileLookup=True)
 
     def in_grids(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Let the rows of each grid meet.
@@ -103,20 +124,18 @@ class Comparison:
         )
 
     def _scan(self, block: Broadcast[pa.Table], right: DataFrame) -> DataFrame:
-        kernel, merge = self.kernel, self.merge
+        kernel, sweep, rows = self.kernel, self.sweep, block_rows(right.sparkSession)
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held: list[pa.Table] = []
-            for batch in batches:
-                held.append(kernel(block.value, pa.Table.from_batches([batch])))
-                if merge is None:
-                    yield from held.pop().to_batches()
-                elif len(held) > 1:
-                    held = [merge(pa.concat_tables(held))]
-            for best in held:
-                yield from best.to_batches()
-
-        return right.mapInArrow(compare, self.schema)
+            left, blocks = block.value, in_blocks(batches, rows)
+            for found in sweep(left, blocks) if sweep else (kernel(left, one) for one in blocks):
+                yield from found.to_batches()
+
+        if sweep:
+            # Every task reports on every left row, so their number must not grow with `right`.
+            right = right.coalesce(task_slots(right.sparkSession))
+        found = right.mapInArrow(compare, self.schema)
+        return self.finish(found) if self.finish else found
 
     def _in_tiles(
         self, left: DataFrame, left_tiles: Column, right: DataFrame, right_tiles: Column

@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passagework.functions.vectors import SCORE_DECIMALS, has_direction, unit
-from passagework.models.matrices import ArrowColumn, paired_cosines, to_matrix, unit_rows
-from passagework.operators.passages import fetch_hit_columns
+from passagework.functions.vectors import has_direction, unit
+from passagework.models.matrices import ArrowColumn, cosines_at, to_matrix, unit_rows
+from passagework.operators.relational import narrow_to_keys
+from passagework.search.grid import ID_BYTES, Grid
+from passagework.search.leaders import Leaders
 from passagework.search.ranking import DEFAULT_K, Ranking
 from passagework.search.scorers import DenseCosine, Scorer
 from passagework.sources.tables import Table
+from passagework.sources.workspace import store
 
 # The four levels that best represent a standard normal variable (Max, 1960).
 NORMAL_LEVELS = (-1.510, -0.4528, 0.4528, 1.510)
@@ -57,18 +63,39 @@ class CompressedIndex:
         By default the shortlist grows with the fourth root of the index size.
         """
         levels = np.array(self._codes.properties["levels"], np.float32)
-        candidates = candidates or max(MIN_CANDIDATES, ceil(2 * self.codes().count() ** 0.25))
+        count, spark = self.codes().count(), questions.sparkSession
+        listing = Ranking(max(candidates or max(MIN_CANDIDATES, ceil(2 * count**0.25)), k))
 
         def by_code(asked: ArrowColumn, codes: ArrowColumn) -> Scorer:
             return DenseCosine(to_matrix(asked), _decode(codes, levels))
 
-        asked = questions.where(has_direction("embedding"))
-        coded = self.codes().withColumnRenamed("code", "embedding")
-        listed = Ranking(max(candidates, k)).search_all(asked, coded, by_code)
-        confirmed = (
-            fetch_hit_columns(listed.select("query_id", "chunk_id"), entries, "embedding")
-            .join(asked.select("query_id", F.col("embedding").alias("asked")), "query_id")
-            .select("query_id", "chunk_id", _paired_cosine("asked", "embedding").alias("score"))
+        asked = questions.where(has_direction("embedding")).select(listing.question_columns)
+        coded = self.codes().withColumnRenamed("code", "embedding").select(listing.entry_columns)
+        asking, row_bytes = asked.count(), 4 * len(levels) + ID_BYTES
+        # Every shard sends a shortlist for every question, which weighs more than the codes do.
+        list_bytes = asking * (row_bytes + listing.k * ID_BYTES)
+        grid = Grid.of(spark, list_bytes, count * (len(levels) // 4 + ID_BYTES))
+        comparison = listing.comparison(asked, coded, by_code)
+        offered = grid.meet(
+            grid.in_every_shard(asked),
+            coded.withColumn("shard", grid.shard_of("chunk_id")),
+            ["query_id"],
+            comparison.sweep,
+            comparison.schema,
+        )
+        listed = store(listing.best(offered).select("query_id", "chunk_id"))
+
+        # A question's vector travels once to each shard, and not once with each candidate.
+        grid = Grid.of(spark, asking * row_bytes, count * row_bytes)
+        shard = grid.shard_of("chunk_id").alias("shard")
+        lists = listed.repartition("query_id").groupBy("query_id", shard)
+        lists = lists.agg(F.collect_list("chunk_id").alias("listed"))
+        confirmed = grid.meet(
+            lists.join(asked.select("query_id", "embedding"), "query_id"),
+            narrow_to_keys(entries, listed, "chunk_id").select("chunk_id", "embedding", shard),
+            ["query_id"],
+            partial(_confirm, rules=Ranking(k)),
+            comparison.schema,
         )
         return Ranking(k).best(confirmed)
 
@@ -101,12 +128,15 @@ def _decode(codes: ArrowColumn, levels: np.ndarray) -> np.ndarray:
     return levels[np.arange(len(levels)), digits[:, : len(levels)]]
 
 
-def _paired_cosine(left: str, right: str) -> Column:
-    """Like `functions.vectors.cosine`, rounded, and several times faster on many rows."""
-
-    @F.arrow_udf("double")
-    def paired(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        cosines = paired_cosines(to_matrix(lefts), to_matrix(rights))
-        return pa.array(np.round(cosines, SCORE_DECIMALS))
-
-    return paired(left, right)
+def _confirm(questions: pa.Table, blocks: Iterable[pa.Table], rules: Ranking) -> Iterator[pa.Table]:
+    """The best of the entries that each question has `listed`, by their true cosine."""
+    leaders, asked = Leaders(rules, questions.num_rows), to_matrix(questions["embedding"])
+    listed = questions["listed"].combine_chunks()
+    askers, keys = np.asarray(listed.value_parent_indices()), listed.flatten().dictionary_encode()
+    for block in blocks:
+        columns = pc.index_in(keys.dictionary, block["chunk_id"]).take(keys.indices)
+        rows, places = askers[np.asarray(columns.is_valid())], leaders.admit(block)["row"]
+        chosen, columns = np.unique(columns.drop_null(), return_inverse=True)
+        scores = cosines_at(asked, rows, to_matrix(block["embedding"].take(chosen)), columns)
+        leaders.offer(rows, np.asarray(places)[chosen][columns], scores)
+    return leaders.hits(questions["query_id"].combine_chunks())

@@ -48,8 +48,9 @@ def _link_block(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
         scorer = dense_cosine(asked["embedding"], held["embedding"])
         asked_at, held_at = (forest.positions(side["node"]) for side in (asked, held))
         for strip in row_slices(asked.num_rows, held.num_rows):
-            rough, refine = scorer.score(strip)
+            rough = scorer.rough(strip)
             close = np.flatnonzero(rough.max(axis=0) >= threshold - 2 * scorer.error[strip].max())
-            rows, columns = np.nonzero(np.round(refine(close), SCORE_DECIMALS) >= threshold)
+            cosines = np.round(scorer.refine(strip, close), SCORE_DECIMALS)
+            rows, columns = np.nonzero(cosines >= threshold)
             forest.link(asked_at[strip][rows], held_at[close][columns])
     return forest.links()

@@ -5,9 +5,8 @@ Each task contributes at most k candidates per question; a window merges them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +14,7 @@ from pyspark.sql.types import StructType
 from passagework.functions.vectors import vector_bytes
 from passagework.operators.relational import join_lookup, top_per_key
 from passagework.search.blocks import Comparison, count_scans
+from passagework.search.leaders import HIT_BYTES
 from passagework.search.scorers import MakeScorer
 from passagework.search.top_k import BlockTopK
 from passagework.sources.workspace import store
@@ -79,11 +79,12 @@ class Ranking:
         questions that are equal in everything but their id are searched for once.
         """
         questions = questions.select(self.question_columns)
-        entries, size = entries.select(self.entry_columns), vector_bytes(questions)
+        entries = entries.select(self.entry_columns)
+        size = vector_bytes(questions) + self.k * HIT_BYTES
 
         def hits_of(asked: DataFrame, scans: int) -> DataFrame:
-            comparison = self.comparison(asked, entries, scorer)
-            return self.best(comparison.in_scans(asked, entries, scans))
+            comparison = replace(self.comparison(asked, entries, scorer), finish=self.best)
+            return comparison.in_scans(asked, entries, scans)
 
         if count_scans(questions, size) <= 1:
             return hits_of(questions, 1)
@@ -100,18 +101,8 @@ class Ranking:
         """The block comparison that yields candidates for these tables."""
         returned = [questions.schema["query_id"], *entries.select(*self.key, *self.carry).schema]
         schema = StructType(returned).add("score", "double")
-        return Comparison(BlockTopK(self, scorer), schema, ["query_id"], self.key, self.merge)
-
-    def merge(self, candidates: pa.Table) -> pa.Table:
-        """Within a task, what `best` does across tasks."""
-        order = [("score", "descending"), *((column, "ascending") for column in self.key)]
-        ordered = candidates.sort_by(order)
-        rivals = ordered.select(["query_id"]).flatten().to_pandas()
-        question = list(rivals.columns)
-        if self.one_per:
-            rivals = rivals.assign(group=ordered[self.one_per].to_pandas()).drop_duplicates()
-        best = rivals.groupby(question, sort=False, dropna=False).head(self.k)
-        return ordered.take(best.index.to_numpy())
+        kernel = BlockTopK(self, scorer)
+        return Comparison(kernel, schema, ["query_id"], self.key, kernel.sweep)
 
     def best(self, candidates: DataFrame) -> DataFrame:
         """Merge candidates into hits: `query_id`, `rank` from 1, key, carried columns, `score`."""

@@ -1,6 +1,6 @@
 """Scores of a block of questions against a block of entries.
 
-All pairs are screened in single precision, which is more than twice as fast. Only the entries
+All pairs are screened in single precision, which is more than twice as fast. Only the pairs
 that may be hits are then scored in double precision.
 """
 
@@ -12,9 +12,18 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow.compute as pc
 
-from passagework.models.matrices import ArrowColumn, row_lengths, to_matrix, unit_rows
+from passagework.models.matrices import (
+    CACHED_SCORES,
+    ArrowColumn,
+    cosines_at,
+    row_lengths,
+    runs_of,
+    to_matrix,
+    unit_rows,
+)
 
-Refine = Callable[[np.ndarray], np.ndarray]
+Pairs = tuple[np.ndarray, np.ndarray]
+"""Rows of questions, and for each the row of an entry."""
 
 _EPSILON = float(np.finfo(np.float32).eps)
 
@@ -25,8 +34,11 @@ class Scorer(Protocol):
     error: np.ndarray
     """Per question, how far a rough score can be from the exact one."""
 
-    def score(self, strip: slice) -> tuple[np.ndarray, Refine]:
-        """Rough scores against all entries, and a function for exact ones of chosen entries."""
+    def rough(self, strip: np.ndarray) -> np.ndarray:
+        """Rough scores of these questions against all entries."""
+
+    def exact(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The exact score of each question in `rows` with its entry in `columns`."""
 
 
 MakeScorer = Callable[[ArrowColumn, ArrowColumn], Scorer]
@@ -36,20 +48,23 @@ class DenseCosine:
     """Cosines of dense vectors, as matrix products."""
 
     def __init__(self, questions: np.ndarray, entries: np.ndarray) -> None:
-        self._questions, self._question_lengths = questions, row_lengths(questions)
-        self._entries, self._entry_lengths = entries, row_lengths(entries)
+        self._questions, self._entries = questions, entries
         self._directions = np.ascontiguousarray(unit_rows(entries, np.float32).T)
         self.error = np.full(len(questions), cosine_error(entries.shape[1]))
 
-    def score(self, strip: slice) -> tuple[np.ndarray, Refine]:
+    def rough(self, strip: np.ndarray | slice) -> np.ndarray:
         """See `Scorer`."""
-        questions = self._questions[strip].astype(np.float64)
+        return unit_rows(self._questions[strip], np.float32) @ self._directions
 
-        def refine(chosen: np.ndarray) -> np.ndarray:
-            lengths = np.outer(self._question_lengths[strip], self._entry_lengths[chosen])
-            return questions @ self._entries[chosen].astype(np.float64).T / lengths
+    def exact(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """See `Scorer`."""
+        return cosines_at(self._questions, rows, self._entries, columns)
 
-        return unit_rows(questions, np.float32) @ self._directions, refine
+    def refine(self, strip: slice, chosen: np.ndarray) -> np.ndarray:
+        """Exact scores of all these questions against all `chosen` entries."""
+        questions, entries = self._questions[strip], self._entries[chosen]
+        lengths = np.outer(row_lengths(questions), row_lengths(entries))
+        return questions.astype(np.float64) @ entries.astype(np.float64).T / lengths
 
 
 class SparseProduct:
@@ -61,38 +76,41 @@ class SparseProduct:
 
     def __init__(self, questions: ArrowColumn, entries: ArrowColumn, cosine: bool = False) -> None:
         terms = pc.unique(pc.list_flatten(pc.struct_field(questions, "indices")))
-        self._cosine, self._entry_count, self._term_count = cosine, len(entries), len(terms)
+        self._cosine, self._entry_count = cosine, len(entries)
         self._asked = asked = _Elements.of(questions, terms, cosine)
         self._held = held = _Elements.of(entries, terms, cosine)
         by_term = np.asarray(pc.sort_indices(held.term))
         ends = np.cumsum(np.bincount(held.term, minlength=len(terms)))
         self._postings = [self._posting(elements) for elements in np.split(by_term, ends)]
+        # A last key beyond all others, so that every search ends at an element.
+        keys = held.term[by_term].astype(np.int64) * len(entries) + held.row[by_term]
+        self._keys = np.append(keys, len(terms) * len(entries))
+        self._values = np.append(held.value[by_term], 0)
         weights = np.bincount(asked.row, np.abs(asked.value), len(questions))
         highest_score = weights * np.abs(held.value).max(initial=0)
         self.error = (np.diff(asked.starts) + 2) * _EPSILON * highest_score
 
-    def score(self, strip: slice) -> tuple[np.ndarray, Refine]:
+    def rough(self, strip: np.ndarray) -> np.ndarray:
         """See `Scorer`."""
-        askers, terms, weights = self._asked.in_rows(np.arange(strip.start, strip.stop))
-        rough = np.zeros((strip.stop - strip.start, self._entry_count), np.float32)
+        askers, terms, weights = self._asked.in_rows(strip)
+        rough = np.zeros((len(strip), self._entry_count), np.float32)
         for asker, term, weight in zip(askers.tolist(), terms.tolist(), weights.tolist()):
             holders, values = self._postings[term]
             rough[asker][holders] += weight * values
         if not self._cosine:
             np.putmask(rough, rough == 0, -np.inf)
+        return rough
 
-        def refine(chosen: np.ndarray) -> np.ndarray:
-            used = np.unique(terms)
-            # All terms that the strip does not use share a last column, which has no weight.
-            column = np.full(self._term_count, len(used))
-            column[used] = np.arange(len(used))
-            left, right = (np.zeros((len(rows), len(used) + 1)) for rows in (rough, chosen))
-            left[askers, column[terms]] = weights
-            rows, held_terms, values = self._held.in_rows(chosen)
-            right[rows, column[held_terms]] = values
-            return left @ right.T
-
-        return rough, refine
+    def exact(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """See `Scorer`."""
+        scores, starts = np.empty(len(rows)), self._asked.starts
+        for run in runs_of(starts[rows + 1] - starts[rows], CACHED_SCORES // 8):
+            pairs, terms, weights = self._asked.in_rows(rows[run])
+            wanted = terms.astype(np.int64) * self._entry_count + columns[run][pairs]
+            found = np.searchsorted(self._keys, wanted)
+            products = weights * self._values[found] * (self._keys[found] == wanted)
+            scores[run] = np.bincount(pairs, products, run.stop - run.start)
+        return scores
 
     def _posting(self, elements: np.ndarray) -> tuple[np.ndarray | slice, np.ndarray]:
         """For a term that many entries hold, adding a whole row beats scattering its values."""
@@ -107,7 +125,7 @@ def cosine_error(width: int) -> float:
     return (width + 2) * _EPSILON
 
 
-def dense_cosine(questions: ArrowColumn, entries: ArrowColumn) -> Scorer:
+def dense_cosine(questions: ArrowColumn, entries: ArrowColumn) -> DenseCosine:
     """The cosine of dense vectors."""
     return DenseCosine(to_matrix(questions), to_matrix(entries))
 

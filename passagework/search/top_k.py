@@ -1,9 +1,11 @@
-"""The part of a search that runs inside a task: the best k entries of one block."""
+"""The part of a search that runs inside a task: the best k entries of the blocks that it meets."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from math import ceil
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -11,108 +13,135 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from passagework.functions.vectors import SCORE_DECIMALS
 from passagework.models.matrices import (
     CACHED_SCORES,
     ArrowColumn,
-    paired_cosines,
+    cosines_at,
     row_slices,
     to_matrix,
     unit_rows,
 )
-from passagework.search.scorers import MakeScorer, cosine_error
+from passagework.search.leaders import HITS_AT_ONCE, SCALE, Leaders
+from passagework.search.scorers import MakeScorer, Pairs, Scorer, cosine_error
 
 if TYPE_CHECKING:
     from passagework.search.ranking import Ranking
 
-_SCALE = 10.0**SCORE_DECIMALS
-_NO_MATCH = np.iinfo(np.int64).min
+# Dense entries are screened this many at a time, so that they stay in the CPU's cache.
+CACHED_ENTRIES = 2048
+
 _NULL_CODE, _UNASKED_CODE = -1, -2
 
+_Picks = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
+_Bars = list[tuple[np.ufunc, np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class BlockTopK:
-    """The kernel that applies the rules of a `Ranking` to two blocks."""
+    """The kernel that applies the rules of a `Ranking` to blocks of questions and entries."""
 
     rules: Ranking
     scorer: MakeScorer
 
     def __call__(self, questions: pa.Table, entries: pa.Table) -> pa.Table:
         """At most k rows per question: `query_id`, the entry's returned columns and `score`."""
-        rules = self.rules
-        questions = _numbered(questions.combine_chunks())
-        entries = _numbered(entries.sort_by([(column, "ascending") for column in rules.key]))
-        picks = [np.empty((3, 0), np.int64)]
-        pick = self._pick_among if rules.among else self._pick
-        for asked, held in scopes(questions, entries, rules.same):
-            picks += pick(asked, self._without_surplus_copies(held))
-        found = np.concatenate(picks, axis=1)
-        found = found[:, np.lexsort((found[1], -found[2], found[0]))]
-        rank = np.arange(found.shape[1]) - np.searchsorted(found[0], found[0])
-        asker, entry, scaled_score = found[:, rank < rules.k]
-        hits = entries.select([*rules.key, *rules.carry]).take(entry)
-        columns = [questions["query_id"].take(asker), *hits.columns, scaled_score / _SCALE]
-        return pa.table(columns, ["query_id", *hits.column_names, "score"])
-
-    def _pick(self, questions: pa.Table, entries: pa.Table) -> Iterator[np.ndarray]:
-        """Per strip of questions: question row, entry row and scaled score of each pick."""
-        k, count = self.rules.k, entries.num_rows
+        return pa.concat_tables(self.sweep(questions, [entries]))
+
+    def sweep(self, questions: pa.Table, blocks: Iterable[pa.Table]) -> Iterator[pa.Table]:
+        """The same over many blocks of entries. Each has to beat the best of the earlier ones."""
+        leaders = Leaders(self.rules, questions.num_rows)
+        askers = list(_askers(_numbered(questions.drop_columns("query_id")), self.rules.same))
+        pick = self._pick_among if self.rules.among else self._pick
+        is_cut = not (self.rules.among or pa.types.is_struct(questions["embedding"].type))
+        for block in blocks:
+            entries = leaders.admit(block)
+            for asked, wanted in askers:
+                held = self._without_surplus_copies(_admitted(entries, wanted))
+                numbers = np.asarray(asked["row"])
+                for part in _parts(held, CACHED_ENTRIES if is_cut else held.num_rows):
+                    places = np.asarray(part["row"])
+                    for rows, columns, scores in pick(asked, part, leaders.floors(numbers)):
+                        leaders.offer(numbers[rows], places[columns], scores)
+        return leaders.hits(questions["query_id"].combine_chunks())
+
+    def _pick(self, questions: pa.Table, entries: pa.Table, floors: np.ndarray) -> _Picks:
+        """In portions: question row, entry row and exact score of the pairs that may be hits."""
         scorer = self.scorer(questions["embedding"], entries["embedding"])
-        question_rows, entry_rows = np.asarray(questions["row"]), np.asarray(entries["row"])
         barred = self._barred(questions, entries)
+        margins = 3 * (scorer.error + 1 / SCALE)
+        strips = row_slices(questions.num_rows, entries.num_rows)
+        rows = (np.arange(strip.start, strip.stop) for strip in strips)
+        contenders = self._screen(scorer, rows, entries, barred, floors - margins, margins)
+        for rows, columns in _bundled(contenders):
+            for compare, asked, held in barred:
+                allowed = ~compare(asked[rows], held[columns])
+                rows, columns = rows[allowed], columns[allowed]
+            yield rows, columns, scorer.exact(rows, columns)
+
+    def _screen(
+        self,
+        scorer: Scorer,
+        strips: Iterable[np.ndarray],
+        entries: pa.Table,
+        barred: _Bars,
+        floors: np.ndarray,
+        margins: np.ndarray,
+    ) -> Iterator[Pairs]:
+        """Per strip of questions, the pairs with a rough score above their floor.
+
+        Where too many are, the floors are first raised to the best of these entries.
+        """
         groups, rivals = None, slice(None)
         if column := self.rules.one_per:
-            groups = _codes(entries[column], entries[column])[0]
-            rivals = np.unique(groups, return_index=True)[1]
-        for strip in row_slices(questions.num_rows, count):
-            rough, refine = scorer.score(strip)
-            for compare, asked, held in barred:
-                np.putmask(rough, compare(asked[strip, None], held), -np.inf)
-            margin = 3 * (scorer.error[strip] + 1 / _SCALE)
-            floor = (_at_most_kth_best(rough[:, rivals], k) - margin).astype(rough.dtype)
+            codes = _codes(entries[column], entries[column])[0]
+            _, rivals, groups = np.unique(codes, return_index=True, return_inverse=True)
+        for strip in strips:
+            rough = scorer.rough(strip)
+            floor = floors[strip].astype(rough.dtype)
             contends = rough > floor[:, None]
-            chosen = np.flatnonzero(contends.any(axis=0))
-            contends = contends[:, chosen]
-            # One integer orders by rounded score, then by key, however many scores are equal.
-            scaled = np.rint(np.where(contends, refine(chosen), 0) * _SCALE).astype(np.int64)
-            merit = np.where(contends, scaled * count + (count - 1 - chosen), _NO_MATCH)
+            if np.count_nonzero(contends) > 2 * self.rules.k * len(strip):
+                for compare, asked, held in barred:
+                    np.putmask(rough, compare(asked[strip, None], held), -np.inf)
+                bound = _at_most_kth_best(rough[:, rivals], self.rules.k) - margins[strip]
+                contends = rough > np.maximum(floor, bound.astype(rough.dtype))[:, None]
+            rows, columns = np.divmod(np.flatnonzero(contends), entries.num_rows)
             if groups is not None:
-                merit = _best_per_group(merit, groups[chosen])
-            if merit.shape[1] > k:
-                merit = np.partition(merit, -k, axis=1)[:, -k:]
-            rows, places = np.nonzero(merit != _NO_MATCH)
-            scores, from_end = np.divmod(merit[rows, places], count)
-            yield np.stack([question_rows[strip][rows], entry_rows[count - 1 - from_end], scores])
-
-    def _pick_among(self, questions: pa.Table, entries: pa.Table) -> Iterator[np.ndarray]:
+                scores, rivalry = rough[rows, columns], rows * len(rivals) + groups[columns]
+                tops = np.full(len(strip) * len(rivals), -np.inf, rough.dtype)
+                np.maximum.at(tops, rivalry, scores)
+                leads = scores > tops[rivalry] - margins[strip[rows]]
+                rows, columns = rows[leads], columns[leads]
+            yield strip[rows], columns
+
+    def _pick_among(self, questions: pa.Table, entries: pa.Table, floors: np.ndarray) -> _Picks:
         """Like `_pick`, for questions that each meet a few small groups of dense entries.
 
-        Every group raises its questions' floor, and only pairs above the last are confirmed.
+        Groups raise their questions' floor, and only pairs that stay above it are confirmed.
         """
         barred = self._barred(questions, entries)
         asked, held = to_matrix(questions["embedding"]), to_matrix(entries["embedding"])
         asked_units, held_units = unit_rows(asked, np.float32), unit_rows(held, np.float32)
         margin = 3 * cosine_error(asked.shape[1])
-        floor = np.full(len(asked), -np.inf, np.float32)
-        contenders = []
-        for rows, columns in _meetings(questions[self.rules.among], entries[self.rules.among]):
-            rough = (held_units[columns] @ asked_units[rows].T).T
-            for compare, own, other in barred:
-                rough[compare(own[rows, None], other[columns])] = -np.inf
-            bound = _at_most_kth_best(rough, self.rules.k, groups=0) - margin
-            floor[rows] = np.maximum(floor[rows], bound)
-            column, row = np.divmod(np.flatnonzero(rough.T > floor[rows]), len(rows))
-            contenders.append((rows[row], columns[column], rough[row, column]))
-        question_rows, entry_rows = np.asarray(questions["row"]), np.asarray(entries["row"])
-        for rows, columns, rough in contenders:
+        floor = (floors - margin).astype(np.float32)
+
+        def contenders() -> _Picks:
+            for rows, columns in _meetings(questions[self.rules.among], entries[self.rules.among]):
+                rough = held_units[columns] @ asked_units.take(rows, axis=0).T
+                near = np.flatnonzero(rough.max(axis=0) > floor[rows])
+                rows, rough = rows[near], rough.take(near, axis=1).T
+                for compare, own, other in barred:
+                    rough[compare(own[rows, None], other[columns])] = -np.inf
+                bound = _at_most_kth_best(rough, self.rules.k, groups=0) - margin
+                floor[rows] = np.maximum(floor[rows], bound)
+                column, row = np.divmod(np.flatnonzero(rough.T > floor[rows]), len(rows))
+                yield rows[row], columns[column], rough[row, column]
+
+        for rows, columns, rough in _bundled(contenders(), CACHED_SCORES):
             stays = rough > floor[rows]
             rows, columns = rows[stays], columns[stays]
-            scores = np.rint(paired_cosines(asked[rows], held[columns]) * _SCALE).astype(np.int64)
-            yield np.stack([question_rows[rows], entry_rows[columns], scores])
+            yield rows, columns, cosines_at(asked, rows, held, columns)
 
-    def _barred(
-        self, questions: pa.Table, entries: pa.Table
-    ) -> list[tuple[np.ufunc, np.ndarray, np.ndarray]]:
+    def _barred(self, questions: pa.Table, entries: pa.Table) -> _Bars:
         """Comparisons of a question's value with an entry's that rule the entry out."""
         if column := self.rules.different:
             return [(np.equal, *_codes(questions[column], entries[column]))]
@@ -129,8 +158,9 @@ class BlockTopK:
         They cannot change the result, but every one of them would have to be confirmed.
         """
         rules = self.rules
-        if rules.before or len(pc.unique(entries["fingerprint"])) > 0.9 * entries.num_rows:
+        if rules.before or len(pc.unique(entries["fingerprint"])) >= 0.9 * entries.num_rows:
             return entries
+        entries = entries.sort_by([(column, "ascending") for column in rules.key])
         alike = ["fingerprint", rules.among] if rules.among else ["fingerprint"]
         group = rules.one_per or rules.different
         copies = entries.select([*alike, *filter(None, (group, rules.up_to))]).to_pandas()
@@ -147,30 +177,70 @@ def scopes(
     questions: pa.Table, entries: pa.Table, same: Sequence[str]
 ) -> Iterator[tuple[pa.Table, pa.Table]]:
     """Split the questions by their values in `same`, each part with the entries it admits."""
-    if not (questions.num_rows and entries.num_rows):
+    for asked, wanted in _askers(questions, same):
+        if (held := _admitted(entries, wanted)).num_rows:
+            yield asked, held
+
+
+def _askers(
+    questions: pa.Table, same: Sequence[str]
+) -> Iterator[tuple[pa.Table, dict[str, pa.Scalar]]]:
+    """Split the questions by their values in `same`, each part with those that are not null."""
+    if not questions.num_rows:
         return
     if not same:
-        yield questions, entries
+        yield questions.combine_chunks(), {}
         return
-    asked, held = _codes(questions[same[0]], entries[same[0]])
-    for code in np.unique(asked):
-        admitted = entries if code == _NULL_CODE else entries.filter(held == code)
-        yield from scopes(questions.filter(asked == code), admitted, same[1:])
+    codes = _codes(questions[same[0]], questions[same[0]])[0]
+    for code in np.unique(codes):
+        part = questions.filter(codes == code)
+        own = {} if code == _NULL_CODE else {same[0]: part[same[0]][0]}
+        for asked, wanted in _askers(part, same[1:]):
+            yield asked, own | wanted
+
+
+def _admitted(entries: pa.Table, wanted: dict[str, pa.Scalar]) -> pa.Table:
+    matches = [pc.equal(entries[column], value) for column, value in wanted.items()]
+    return entries.filter(reduce(pc.and_, matches)) if matches else entries
+
 
+def _parts(rows: pa.Table, size: int) -> Iterator[pa.Table]:
+    """Equal parts of at most `size` rows."""
+    if rows.num_rows:
+        size = ceil(rows.num_rows / ceil(rows.num_rows / size))
+        yield from (rows.slice(start, size) for start in range(0, rows.num_rows, size))
 
-def _meetings(listed: ArrowColumn, values: ArrowColumn) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+
+def _bundled(
+    portions: Iterable[tuple[np.ndarray, ...]], size: int = HITS_AT_ONCE
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Join consecutive portions of parallel arrays until they have `size` elements."""
+    held, count = [], 0
+    for portion in portions:
+        held.append(portion)
+        count += len(portion[0])
+        if count >= size:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, count = [], 0
+    if count:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def _meetings(listed: ArrowColumn, values: ArrowColumn) -> Iterator[Pairs]:
     """Per value, the rows that list it, in bounded portions, with the rows that have it."""
-    askers = np.arange(len(listed)).repeat(pc.list_value_length(listed))
     wanted, held = np.asarray(pc.list_flatten(listed)), np.asarray(values)
-    for value in np.intersect1d(wanted, held):
+    within = np.flatnonzero((wanted >= held.min()) & (wanted <= held.max()))
+    askers = np.searchsorted(np.cumsum(pc.list_value_length(listed)), within, "right")
+    wanted = wanted[within]
+    for value in np.unique(held):
         rows, columns = askers[wanted == value], np.flatnonzero(held == value)
-        height = max(CACHED_SCORES // len(columns), 64)
+        height = max(CACHED_SCORES // 2 // len(columns), 64)
         for start in range(0, len(rows), height):
             yield rows[start : start + height], columns
 
 
 def _numbered(rows: pa.Table) -> pa.Table:
-    return rows.append_column("row", pa.array(np.arange(rows.num_rows)))
+    return rows.append_column("row", pa.array(np.arange(rows.num_rows, dtype=np.int32)))
 
 
 def _codes(asked: ArrowColumn, held: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
@@ -199,15 +269,8 @@ def _at_most_kth_best(scores: np.ndarray, k: int, groups: int = 256) -> np.ndarr
     There are at least 4k `groups`; more suit a matrix whose rows are contiguous.
     """
     rows, columns = scores.shape
-    if columns < k:
+    if columns < k or not rows:
         return np.full(rows, -np.inf, scores.dtype)
     groups = min(columns, max(4 * k, groups))
     maxima = scores[:, : columns - columns % groups].reshape(rows, -1, groups).max(axis=1)
     return np.partition(maxima, -k, axis=1)[:, -k]
-
-
-def _best_per_group(merit: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Each row's greatest value within each group of columns."""
-    order = np.argsort(groups)
-    starts = np.unique(groups[order], return_index=True)[1]
-    return np.maximum.reduceat(merit[:, order], starts, axis=1)

@@ -1,12 +1,14 @@
 """The search kernel against brute force, on small blocks that are full of copies and ties."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from passagework.models.matrices import dense_column, sparse_column
+from passagework.models.matrices import dense_column, sparse_column, unit_rows
+from passagework.search import leaders
 from passagework.search.ranking import Ranking
 from passagework.search.scorers import dense_cosine, sparse_cosine
 from passagework.search.top_k import BlockTopK
@@ -72,3 +74,48 @@ def test_the_kernel_equals_brute_force(name):
             )
             found = hits.select(["query_id", "chunk_id", "score"]).to_pydict().values()
             assert list(zip(*found)) == expected
+
+
+@pytest.mark.parametrize("name", RULES)
+def test_a_sweep_over_many_blocks_equals_brute_force(name, monkeypatch):
+    monkeypatch.setattr(leaders, "HITS_AT_ONCE", 16)
+    for seed in range(15):
+        random, rules = np.random.default_rng(seed), replace(RULES[name], k=seed % 5 + 1)
+        pool = random.integers(-2, 3, size=(40, 5)).astype(np.float32)
+        pool[:, 0] = 1
+        questions, asked = random_block(random, pool, 20)
+        entries, held = random_block(random, pool, 200)
+        cells = [random.permutation(4)[:size] for size in random.integers(5, size=20)]
+        questions = questions.append_column("query_id", [range(20)]).append_column("cell", [cells])
+        entries = entries.append_column("chunk_id", [random.permutation(200).astype(str)])
+        entries = entries.append_column("cell", [random.integers(4, size=200)])
+
+        cosines = unit_rows(asked) @ unit_rows(held).T
+        expected = list(brute_force(questions, entries, cosines, rules))
+        layouts = [(dense_column, dense_cosine), (sparse_column, sparse_cosine)]
+        for to_column, scorer in layouts[: 1 if rules.among else 2]:
+            embedded = entries.append_column("embedding", to_column(held))
+            portions = BlockTopK(rules, scorer).sweep(
+                questions.append_column("embedding", to_column(asked)),
+                (embedded.slice(start, 23) for start in range(0, 200, 23)),
+            )
+            found = pa.concat_tables(portions).select(["query_id", "chunk_id", "score"])
+            assert list(zip(*found.to_pydict().values())) == expected
+
+
+def test_long_shortlists_take_a_few_bytes_a_hit_however_long_the_ids():
+    random, rules = np.random.default_rng(0), Ranking(50, same=())
+    vectors = dense_column(random.normal(size=(20_000, 8)))
+    questions = pa.table({"query_id": np.arange(20_000), "embedding": vectors})
+    keys = [f"{n:0200d}" for n in range(1200)]
+    entries = pa.table({"chunk_id": keys, "embedding": vectors[:1200], "fingerprint": range(1200)})
+    blocks = (entries.slice(start, 400) for start in range(0, 1200, 400))
+    tracemalloc.start()
+    try:
+        portions = BlockTopK(rules, dense_cosine).sweep(questions, blocks)
+        counts, sizes = zip(*((part.num_rows, part.nbytes) for part in portions))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(counts) == 20_000 * 50
+    assert peak + max(sizes) < 50 * sum(counts)
