@@ -6,11 +6,16 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.formatting import GROUNDING_PROMPT, render_prompt
 from passagework.models.generators import ExtractiveGenerator, Generator, Prompt
+from passagework.models.portions import PORTION_BYTES, portions
+from passagework.session import limit_python_batches
+
+_OUTCOME_TYPE = pa.struct({"result": pa.string(), "error": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -31,12 +36,15 @@ class Generation:
 
         @F.arrow_udf("struct<result: string, error: string>")
         def generate(texts: pa.Array, questions: pa.Array, passages: pa.Array) -> pa.Array:
-            prompts = map(Prompt, texts.to_pylist(), questions.to_pylist(), passages.to_pylist())
+            columns, outcomes = (texts, questions, passages), []
             with ThreadPoolExecutor(self.concurrency) as pool:
                 each = pool.map if self.concurrency > 1 else map
-                outcomes = list(each(self._attempt, prompts))
-            return pa.array(outcomes, pa.struct({"result": pa.string(), "error": pa.string()}))
+                for run in portions(pc.binary_length(texts), self.concurrency * PORTION_BYTES):
+                    prompts = map(Prompt, *(column[run].to_pylist() for column in columns))
+                    outcomes.append(pa.array(list(each(self._attempt, prompts)), _OUTCOME_TYPE))
+            return pa.concat_arrays(outcomes)
 
+        limit_python_batches(rows.sparkSession)
         passages = F.array_compact("passages.content")
         prompt = render_prompt(passages, F.col("query"), self.template)
         outcome = generate.asNondeterministic()(prompt, "query", passages)

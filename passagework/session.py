@@ -17,6 +17,9 @@ DEFAULT_SETTINGS = {
     # Recording a Python call site for every column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Spark's default lets a batch of texts grow until a few copies of it fill a Python worker.
+PYTHON_BATCH_BYTES = 8 << 20
+PYTHON_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def build_session(
@@ -42,6 +45,15 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
             spark.conf.unset(name)
 
 
+def limit_python_batches(spark: SparkSession) -> None:
+    """Have wide rows reach Python in small batches, unless the user has chosen a size.
+
+    The setting stays, since Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(PYTHON_BATCH_SETTING, None) is None:
+        spark.conf.set(PYTHON_BATCH_SETTING, str(PYTHON_BATCH_BYTES))
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
