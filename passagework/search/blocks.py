@@ -2,8 +2,8 @@
 
 An exact search has to score every question against every entry. That is done as matrix products
 inside tasks: a kernel gets one bounded block of each side and returns only the few rows worth
-keeping. The index is scanned where it lies. Only searches that compare parts of both sides, or a
-table with itself, shuffle rows into tiles, by the hash of their id so that none can overfill.
+keeping. The index is scanned where it lies. Only a table that is compared with itself is shuffled
+into tiles, by the hash of its ids so that none can overfill.
 """
 
 from __future__ import annotations
@@ -94,22 +94,6 @@ class Comparison:
             block.destroy()
         return spark.read.schema(found.schema).parquet(folder, recursiveFileLookup=True)
 
-    def in_grids(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Let the rows of each grid meet.
-
-        Every row names its grid in the columns `left_blocks`, `right_blocks` and `first_tile`;
-        the grid's tiles are numbered from there, left block by left block.
-        """
-        first, height, width = map(F.col, ("first_tile", "left_blocks", "right_blocks"))
-        row_start = first + F.pmod(F.hash(*self.left_id), height) * width
-        column_start = first + F.pmod(F.hash(*self.right_id), width)
-        return self._in_tiles(
-            left,
-            F.sequence(row_start, row_start + width - 1),
-            right,
-            F.sequence(column_start, column_start + (height - 1) * width, width),
-        )
-
     def within(self, rows: DataFrame) -> DataFrame:
         """Let the rows of one table meet each other, using only half of the tiles."""
         spark = rows.sparkSession
@@ -145,7 +129,6 @@ class Comparison:
         # coalescing them and from hashing several into one task while other cores idle.
         left_groups, right_groups = (
             rows.withColumn("tile", F.explode(tiles))
-            .drop("first_tile", "left_blocks", "right_blocks")
             .repartitionById(partitions, "tile")
             .groupBy("tile")
             for rows, tiles in ((left, left_tiles), (right, right_tiles))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 
 import numpy as np
@@ -13,25 +13,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.vectors import SCORE_DECIMALS
-from passagework.models.matrices import row_slices, to_matrix, unit_rows
-from passagework.search.blocks import block_rows
-from passagework.session import task_slots
+from passagework.models.matrices import ArrowColumn, row_slices, to_matrix, unit_rows
+from passagework.search.grid import ID_BYTES, Grid
 
 # The map travels to every task, and may not list more pairs of model and cell than this.
 MAX_MAP_ROWS = 1 << 20
 
+# A little more than rounding can move a cosine.
+_ROUNDING = 0.501 / 10**SCORE_DECIMALS
+
 
 @dataclass(frozen=True)
 class CellMap:
     """The unit `centres`, and one row in `cells` for each model and cell that has entries.
 
     A row has `model_id`, `cell`, the number of `entries`, their `sole_source` if they all share
-    one, and the cell's `shard`. Small cells are packed into shards of about one block, so that a
-    question travels once for all the cells that it visits there.
+    one, and the cell's `shard`. Cells are packed into a few shards of about `shard_size` entries,
+    so that a question travels once for all the cells that it visits there.
     """
 
     centres: np.ndarray
     cells: pd.DataFrame
+    shard_size: int
 
     @classmethod
     def of(cls, entries: DataFrame, centres: np.ndarray) -> CellMap:
@@ -44,29 +47,73 @@ class CellMap:
         if len(cells) > MAX_MAP_ROWS:
             raise ValueError("too many models share this index; build one index per model")
         spark, sizes = entries.sparkSession, cells.groupby("cell")["entries"].sum()
-        shard_size = min(block_rows(spark), ceil(sizes.sum() / task_slots(spark)))
-        shards = (sizes.cumsum() - sizes) // max(shard_size, 1)
-        return cls(centres.astype(np.float32), cells.assign(shard=cells["cell"].map(shards)))
+        size = int(sizes.sum()) * (4 * centres.shape[1] + ID_BYTES)
+        shard_size = max(ceil(sizes.sum() / Grid.of(spark, size, size).shards), 1)
+        shards = (sizes.cumsum() - sizes) // shard_size
+        cells = cells.assign(shard=cells["cell"].map(shards))
+        return cls(centres.astype(np.float32), cells, shard_size)
 
     def route(self, avoided_source: Column, probes: Column) -> Column:
         """A question's `probes` nearest cells, as one struct per `shard` that it has to visit.
 
-        A struct lists the shard's wanted cells in `cell`, and counts their `entries`. Cells that
+        A struct counts the `entries` of the shard's wanted cells. It does not list those, as
+        they grow with the index: they are the cells that are no farther than `reach`. Cells that
         hold nothing of the question's model, or only its `avoided_source`, are passed over.
         """
 
-        @F.arrow_udf("array<struct<shard: bigint, cell: array<int>, entries: bigint>>")
+        @F.arrow_udf("array<struct<shard: bigint, reach: double, entries: bigint>>")
         def route(vectors: pa.Array, models: pa.Array, avoided: pa.Array, n: pa.Array) -> pa.Array:
-            visits = [np.empty((2, 0), int), *self._visits(vectors, models, avoided, np.asarray(n))]
-            return self._by_shard(*np.concatenate(visits, axis=1), len(vectors))
+            none = tuple(np.empty(0, kind) for kind in (int, int, float, int))
+            visits = [none, *self._visits(vectors, models, avoided, np.asarray(n))]
+            questions, *fields = map(np.concatenate, zip(*visits))
+            order = np.argsort(questions, kind="stable")
+            offsets = np.searchsorted(questions[order], np.arange(len(vectors) + 1))
+            structs = pa.StructArray.from_arrays(fields, ["shard", "reach", "entries"])
+            return pa.ListArray.from_arrays(offsets, structs.take(order))
 
         return route("embedding", "model_id", avoided_source, probes)
 
+    def only(self, cells: np.ndarray) -> CellMap:
+        """The part of the map that has these cells."""
+        return replace(self, cells=self.cells[self.cells["cell"].isin(cells)])
+
+    def reached(self, questions: pa.Table) -> pa.Array:
+        """The cells within each question's `reach`, but for those of its `avoided` source."""
+        reach, numbers = np.asarray(questions["reach"]), self.cells["cell"].to_numpy(np.int32)
+        lists = [pa.array([[]], pa.list_(pa.int32()))]
+        places, listed = np.zeros(len(reach), int), 1
+        described = questions.select(["embedding", "model_id", "avoided"]).columns
+        for rows, cells, farness in self._farness(*described):
+            wanted = _within(farness, reach[rows])
+            offsets = np.append(0, np.cumsum(np.count_nonzero(wanted, axis=1)))
+            columns = np.flatnonzero(wanted) % len(cells)
+            lists.append(pa.ListArray.from_arrays(offsets, numbers[cells][columns]))
+            places[rows], listed = listed + np.arange(len(rows)), listed + len(rows)
+        return pa.concat_arrays(lists).take(places)
+
     def _visits(
         self, vectors: pa.Array, models: pa.Array, avoided: pa.Array, probes: np.ndarray
-    ) -> Iterator[np.ndarray]:
-        """For each strip of questions, pairs of a question's row and a row of `cells` to visit."""
-        directions, models = unit_rows(to_matrix(vectors)), np.asarray(models)
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each strip of questions: question row, shard, reach and entries of every visit."""
+        shards, sizes = (self.cells[name].to_numpy(np.int64) for name in ("shard", "entries"))
+        for rows, cells, farness in self._farness(vectors, models, avoided):
+            last = np.minimum(probes[rows], len(cells)) - 1
+            reach = np.partition(farness, np.unique(last))[np.arange(len(rows)), last]
+            # Rounded, so that the other rows of the matrix product cannot tip a near tie.
+            reach = np.round(reach, SCORE_DECIMALS)
+            starts = np.flatnonzero(np.diff(shards[cells], prepend=-1))
+            entries = np.add.reduceat(_within(farness, reach) * sizes[cells], starts, axis=1)
+            row, column = np.nonzero(entries)
+            yield rows[row], shards[cells[starts[column]]], reach[row], entries[row, column]
+
+    def _farness(
+        self, vectors: ArrowColumn, models: ArrowColumn, avoided: ArrowColumn
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Strips of question rows, their model's rows of `cells`, and the negated cosines.
+
+        A cell that holds only the avoided source is infinitely far.
+        """
+        vectors, models = to_matrix(vectors), np.asarray(models)
         sole_source, sources = pd.factorize(self.cells["sole_source"])
         avoided_source = sources.get_indexer(avoided.to_pandas())
         for model, cells in self.cells.groupby("model_id").indices.items():
@@ -74,25 +121,10 @@ class CellMap:
             centres = self.centres[self.cells["cell"].to_numpy()[cells]].astype(np.float64)
             for strip in row_slices(len(asking), len(cells)):
                 rows = asking[strip]
-                is_avoided = (owners >= 0) & (owners == avoided_source[rows, None])
-                # Rounded, so that the other rows of the matrix product cannot tip a near tie.
-                farness = -np.round(directions[rows] @ centres.T, SCORE_DECIMALS)
-                farness[is_avoided] = np.inf
-                last = np.minimum(probes[rows], len(cells)) - 1
-                reach = np.partition(farness, np.unique(last))[np.arange(len(rows)), last]
-                row, column = np.nonzero((farness <= reach[:, None]) & ~is_avoided)
-                yield np.stack([rows[row], cells[column]])
-
-    def _by_shard(self, questions: np.ndarray, cells: np.ndarray, count: int) -> pa.Array:
-        """Nest pairs of question and row of `cells` by question, then by shard."""
-        order = np.argsort(questions, kind="stable")
-        questions, visits = questions[order], self.cells.iloc[cells[order]]
-        shards = visits["shard"].to_numpy(np.int64)
-        starts = np.flatnonzero(np.diff(questions, prepend=-1) | np.diff(shards, prepend=-1))
-        fields = {
-            "shard": shards[starts],
-            "cell": pa.ListArray.from_arrays(np.append(starts, len(visits)), visits["cell"]),
-            "entries": np.add.reduceat(visits["entries"].to_numpy(), starts),
-        }
-        offsets = np.searchsorted(questions[starts], np.arange(count + 1))
-        return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
+                farness = -unit_rows(vectors[rows]) @ centres.T
+                farness[(owners >= 0) & (owners == avoided_source[rows, None])] = np.inf
+                yield rows, cells, farness
+
+
+def _within(farness: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    return farness < reach[:, None] + _ROUNDING

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from math import ceil
 
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 
 from passagework.functions.vectors import has_direction
 from passagework.operators.relational import top_per_key
-from passagework.search.blocks import block_rows
 from passagework.search.cell_map import CellMap
+from passagework.search.grid import Grid
 from passagework.search.ranking import Ranking
 from passagework.search.scorers import dense_cosine
+from passagework.session import task_slots
 from passagework.sources.workspace import materialize
 
 # By default a question visits this share of the cells, but no fewer than so many.
@@ -25,6 +27,8 @@ MIN_PROBES = 20
 CROWDED = 16
 # Up to this many visited cells are named to the scan, which then skips the others' row groups.
 MAX_NAMED_CELLS = 10_000
+# Up to this many questions have their cells looked up beforehand, and share one lane.
+FEW_QUESTIONS = 256
 
 
 class CellSearch:
@@ -57,31 +61,57 @@ class CellSearch:
 
     def hits(self, routed: DataFrame) -> DataFrame:
         """Each question's best entries on its route."""
-        ranking = replace(self._ranking, among="cell")
-        visits = routed.select("*", F.inline("route")).select("shard", *ranking.question_columns)
-        by_shard, by_cell = self._grids(visits)
+        ranking, cell_map = replace(self._ranking, among="cell"), self.map
+        routed = routed.withColumn("avoided", self._avoided)
+        visits = routed.select("*", F.inline("route")).drop("route", "entries")
         entries = self._entries.select(ranking.entry_columns)
-        if len(by_cell) <= min(MAX_NAMED_CELLS, len(self.map.centres) / 2):
-            entries = entries.where(F.col("cell").isin(by_cell["cell"].to_pylist()))
-        as_frame = visits.sparkSession.createDataFrame
-        candidates = ranking.comparison(visits, entries, dense_cosine).in_grids(
-            visits.join(F.broadcast(as_frame(by_shard)), "shard"),
-            entries.join(F.broadcast(as_frame(by_cell)), "cell"),
+        by_shard, by_cell, pieces = self._pieces()
+        lanes = max(task_slots(routed.sparkSession) // pieces, 1)
+        if (cells := self._cells_of_few(routed)) is not None:
+            lanes = 1
+            if len(cells) <= min(MAX_NAMED_CELLS, len(cell_map.centres) / 2):
+                entries = entries.where(F.col("cell").isin(cells))
+        comparison = ranking.comparison(visits, entries, dense_cosine)
+
+        def sweep(questions: pa.Table, blocks: Iterable[pa.Table]) -> Iterator[pa.Table]:
+            if blocks := list(blocks):
+                here = cell_map.only(np.unique(pa.concat_tables(blocks)["cell"]))
+                listing = questions.append_column("cell", here.reached(questions))
+                yield from comparison.sweep(listing, blocks)
+
+        def placed(rows: DataFrame, places: pa.Table, key: str, piece: Column) -> DataFrame:
+            joined = rows.join(F.broadcast(rows.sparkSession.createDataFrame(places)), key)
+            return joined.withColumn("shard", piece).drop("first_piece", "pieces")
+
+        first, count = F.col("first_piece"), F.col("pieces")
+        candidates = Grid(lanes, pieces).meet(
+            placed(visits, by_shard, "shard", F.explode(F.sequence(first, first + count - 1))),
+            placed(entries, by_cell, "cell", first + F.pmod(F.hash(*ranking.key), count)),
+            ["query_id"],
+            sweep,
+            comparison.schema,
+            right_order="cell",
         )
         return ranking.best(candidates)
 
-    def _grids(self, visits: DataFrame) -> tuple[pa.Table, pa.Table]:
-        """Each visited shard's grid, by shard and by cell. Large or popular shards are split."""
-        limit, cells = block_rows(visits.sparkSession), self.map.cells
-        shards = visits.groupBy("shard").count().toArrow().to_pandas()
-        sizes = shards["shard"].map(cells.groupby("shard")["entries"].sum())
-        heights, widths = np.ceil(shards["count"] / limit), np.maximum(np.round(sizes / limit), 1)
-        tiles = heights * widths
-        by_shard = shards[["shard"]].assign(
-            left_blocks=heights, right_blocks=widths, first_tile=tiles.cumsum() - tiles
-        )
+    def _pieces(self) -> tuple[pa.Table, pa.Table, int]:
+        """Each shard's pieces, by shard and by cell, and their total. A huge cell makes several."""
+        cells = self.map.cells
+        sizes = cells.groupby("shard", as_index=False)["entries"].sum()
+        pieces = np.maximum(np.round(sizes["entries"] / self.map.shard_size), 1)
+        by_shard = sizes[["shard"]].assign(pieces=pieces, first_piece=pieces.cumsum() - pieces)
         by_cell = cells[["cell", "shard"]].drop_duplicates().merge(by_shard).drop(columns="shard")
-        return pa.table(by_shard.astype("int32")), pa.table(by_cell.astype("int32"))
+        total = max(int(pieces.sum()), 1)
+        return pa.table(by_shard.astype("int32")), pa.table(by_cell.astype("int32")), total
+
+    def _cells_of_few(self, routed: DataFrame) -> list[int] | None:
+        """All cells that the questions visit, or None if they are more than `FEW_QUESTIONS`."""
+        reach = F.get("route", 0)["reach"].alias("reach")
+        asking = routed.select("embedding", "model_id", "avoided", reach).dropna(subset="reach")
+        first = asking.limit(FEW_QUESTIONS + 1).toArrow()
+        if first.num_rows > FEW_QUESTIONS:
+            return None
+        return self.map.reached(first).flatten().unique().to_pylist()
 
     def _without_surplus_copies(self, cells: list[int]) -> DataFrame:
         """Leave out copies of a vector that lose every tie to copies with smaller ids."""
