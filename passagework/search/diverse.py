@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passagework.functions.vectors import SCORE_DECIMALS
-from passagework.models.matrices import to_matrix, unit_rows
+from passagework.models.matrices import CACHED_SCORES, runs_of, to_matrix, unit_rows
 from passagework.operators.passages import collect_passages, fetch_hit_columns
 from passagework.search.exact import nearest
 from passagework.search.ranking import DEFAULT_K, Ranking
+from passagework.session import limit_python_batches
 
 
 def retrieve_diverse(
@@ -24,16 +25,8 @@ def retrieve_diverse(
     The first pick is the nearest. Each later one has the highest gain: its score minus its
     greatest cosine with an earlier pick. `rank` is the order of picking.
     """
-
-    @F.arrow_udf("array<int>")
-    def pick(shortlists: pa.Array) -> pa.Array:
-        listed = shortlists.flatten()
-        scores = np.asarray(listed.field("score"))
-        directions = unit_rows(to_matrix(listed.field("embedding")))
-        bounds = np.concatenate([[0], np.cumsum(shortlists.value_lengths())])
-        picks = [_pick_diverse(scores[a:b], directions[a:b], k) for a, b in pairwise(bounds)]
-        return pa.array(picks, pa.list_(pa.int32()))
-
+    limit_python_batches(questions.sparkSession)
+    pick = F.arrow_udf(lambda shortlists: _pick_from_each(shortlists, k), "array<int>")
     hits = fetch_hit_columns(nearest(questions, entries, Ranking(candidates)), entries, "embedding")
     shortlists = collect_passages(hits, "score", "embedding", order="chunk_id")
     picked = F.col("passages")[F.col("place")]
@@ -45,6 +38,19 @@ def retrieve_diverse(
     )
 
 
+def _pick_from_each(shortlists: pa.Array, k: int) -> pa.Array:
+    """Only a few shortlists at a time have their vectors copied into double precision."""
+    listed, lengths = shortlists.flatten(), np.asarray(shortlists.value_lengths())
+    scores, vectors = np.asarray(listed.field("score")), to_matrix(listed.field("embedding"))
+    bounds, picks = np.append(0, np.cumsum(lengths)), []
+    for run in runs_of(lengths * vectors.shape[1], CACHED_SCORES // 4):
+        part = slice(bounds[run.start], bounds[run.stop])
+        own_scores, directions = scores[part], unit_rows(vectors[part])
+        for a, b in pairwise(bounds[run.start : run.stop + 1] - part.start):
+            picks.append(_pick_diverse(own_scores[a:b], directions[a:b], k))
+    return pa.array(picks, pa.list_(pa.int32()))
+
+
 def _pick_diverse(scores: np.ndarray, directions: np.ndarray, k: int) -> list[int]:
     """Positions of the picks; of equal gains the earlier position wins."""
     likeness = np.round(directions @ directions.T, SCORE_DECIMALS)
