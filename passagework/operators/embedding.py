@@ -13,6 +13,8 @@ from passagework.functions.text import has_words, strip
 from passagework.functions.vectors import DENSE_TYPE, SPARSE_TYPE
 from passagework.models.embedders import Embedder
 from passagework.models.matrices import dense_column, sparse_column
+from passagework.models.portions import text_portions
+from passagework.session import limit_python_batches
 
 TEXTS_PER_CALL = 4096
 
@@ -21,17 +23,19 @@ def embed(rows: DataFrame, embedder: Embedder, text: str = "content") -> DataFra
     """Add the `embedding` of a text column and the embedder's `model_id`.
 
     A null text gets a null vector and never reaches the model. Equal texts of a batch are
-    embedded once.
+    embedded once. A call to the model is bounded both in texts and in bytes.
     """
     to_column = sparse_column if embedder.sparse else dense_column
 
     @F.arrow_udf(SPARSE_TYPE if embedder.sparse else DENSE_TYPE)
     def embed_batch(texts: pa.Array) -> pa.Array:
         encoded = texts.dictionary_encode()
-        calls = batched(encoded.dictionary.to_pylist(), TEXTS_PER_CALL)
+        parts = text_portions(encoded.dictionary)
+        calls = (call for part in parts for call in batched(part.to_pylist(), TEXTS_PER_CALL))
         vectors = [to_column(np.asarray(embedder.embed(call))) for call in calls]
         return pa.concat_arrays([to_column(np.empty((0, 0))), *vectors]).take(encoded.indices)
 
+    limit_python_batches(rows.sparkSession)
     # Otherwise Spark would call the model again for each later filter on the vector.
     embedding = embed_batch.asNondeterministic()(text)
     return rows.withColumns({"embedding": embedding, "model_id": F.lit(embedder.model_id)})
