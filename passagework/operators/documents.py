@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passagework.functions.chunking import (
@@ -23,8 +23,10 @@ from passagework.functions.chunking import (
     labelled,
 )
 from passagework.functions.text import decode_utf8, folder_of, passage_words, words
+from passagework.models.portions import text_portions
 from passagework.models.splitters import Splitter
 from passagework.operators.relational import first_per_key, join_lookup
+from passagework.session import limit_python_batches
 
 Chunker = Callable[[Column], Column]
 
@@ -74,12 +76,19 @@ def splitter_column(splitter: Splitter) -> Chunker:
     """Make a Python splitter usable in `explode_chunks`. It is never called on null."""
     chunk_lists = pa.list_(pa.struct({"chunk_text": pa.string(), "chunk_index": pa.string()}))
 
-    @F.arrow_udf(CHUNK_LIST_TYPE)
-    def split(texts: pa.Array) -> pa.Array:
+    def split_portion(texts: pa.Array) -> pa.Array:
         chunks = [[] if text is None else list(splitter(text)) for text in texts.to_pylist()]
         return pa.array(chunks, chunk_lists)
 
-    return split
+    @F.arrow_udf(CHUNK_LIST_TYPE)
+    def split(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([split_portion(part) for part in text_portions(texts)])
+
+    def chunker(text: Column) -> Column:
+        limit_python_batches(SparkSession.active())
+        return split(text)
+
+    return chunker
 
 
 def audit_decoding(files: DataFrame) -> DataFrame:
