@@ -30,7 +30,9 @@ Strips = Iterator[tuple[np.ndarray, np.ndarray]]
 """Rows of questions, with their rough scores against all entries or against the first ones."""
 
 # Scoring a single pair costs about as much as this many places of a whole row of scores.
-PAIR_COST = 150
+PAIR_COST = 40
+# Adding a single posting costs about as much as this many multiplications of a matrix product.
+POSTING_COST = 500
 # Posting lists are ordered by value in this many steps.
 VALUE_STEPS = 255
 
@@ -213,16 +215,19 @@ class SparseProduct:
         return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], self._entry_count)
 
     def _rough(self, strip: np.ndarray, width: int) -> np.ndarray:
-        """Common terms are added up by a matrix product, and rare ones posting by posting."""
+        """Terms that many pairs share go into a matrix product, the others posting by posting."""
         askers, terms, weights = self._asked.in_rows(strip)
-        rare = terms < self._first_common
-        used, columns = np.unique(terms[~rare] - self._first_common, return_inverse=True)
+        used, term, asking = np.unique(terms, return_inverse=True, return_counts=True)
+        firsts = used * self._entry_count
+        starts, stops = np.searchsorted(self._keys, [firsts, firsts + width])
+        sharing = asking * (stops - starts)
+        is_shared = (used >= self._first_common) & (sharing * POSTING_COST > len(strip) * width)
         asked = np.zeros((len(strip), len(used)), np.float32)
-        asked[askers[~rare], columns] = weights[~rare]
-        rough = asked @ self._common[used, :width]
-        firsts = terms[rare] * self._entry_count
-        readers, postings = _spans(*np.searchsorted(self._keys, [firsts, firsts + width]))
-        places = (askers[rare] * width - firsts)[readers] + self._keys[postings]
+        asked[askers, term] = weights
+        rough = asked[:, is_shared] @ self._common[used[is_shared] - self._first_common, :width]
+        rare = ~is_shared[term]
+        readers, postings = _spans(starts[term[rare]], stops[term[rare]])
+        places = (askers * width - firsts[term])[rare][readers] + self._keys[postings]
         products = weights[rare][readers] * self._values[postings]
         np.add.at(rough.reshape(-1), places, products.astype(np.float32))
         if not self._cosine:
