@@ -14,6 +14,7 @@ from passagework.search.blocks import Comparison
 from passagework.search.exact import nearest
 from passagework.search.ranking import Ranking
 from passagework.search.scorers import dense_cosine
+from passagework.session import task_slots
 from passagework.sources.datasets import Dataset
 from passagework.sources.tables import Table
 from tests.comparing import rows_of
@@ -163,3 +164,13 @@ def test_equal_questions_share_one_search(spark, configure, monkeypatch):
         hits = nearest(questions, entries, Ranking())
     assert searched == [(6, 1)]
     assert rows_of(hits) == one_by_one and len(one_by_one) == 4 * 600
+
+
+def test_candidates_do_not_multiply_with_the_partitions_of_the_index(spark):
+    slots, ranking = task_slots(spark), Ranking(same=())
+    embedding = "cast(array(1, id) AS array<float>) AS embedding"
+    questions = spark.range(5).selectExpr("id AS query_id", embedding)
+    rows = spark.range(30 * slots, numPartitions=3 * slots)
+    sides = questions, rows.selectExpr("id AS chunk_id", embedding).select(ranking.entry_columns)
+    candidates = ranking.comparison(*sides, dense_cosine).between(*sides, F.lit(1))
+    assert candidates.count() == 5 * ranking.k * slots
