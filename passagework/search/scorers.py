@@ -7,9 +7,11 @@ that may be hits are then scored in double precision.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 
 from passagework.models.matrices import (
@@ -26,9 +28,15 @@ from passagework.models.matrices import (
 Pairs = tuple[np.ndarray, np.ndarray]
 """Rows of questions, and for each the row of an entry."""
 
-Strips = Iterator[tuple[np.ndarray, np.ndarray]]
-"""Rows of questions, with their rough scores against all entries or against the first ones."""
+Strips = Iterator[tuple[np.ndarray, int, np.ndarray]]
+"""Rows of questions, the row of an entry, and rough scores against a run of entries from there."""
 
+# Dense entries are screened this many at a time, so that they stay in the CPU's cache.
+CACHED_ENTRIES = 2048
+# The same for sets of slots. Their first runs are shorter, since their sizes differ most.
+CACHED_SETS = 1024
+# Sets are compared through a table of slots by entries, if that has at most this many bytes.
+MAX_TABLE_BYTES = 32 << 20
 # Scoring a single pair costs about as much as this many places of a whole row of scores.
 PAIR_COST = 40
 # Adding a single posting costs about as much as this many multiplications of a matrix product.
@@ -50,7 +58,10 @@ class Scorer(Protocol):
         """Per question, a score that k entries are known to reach before any is scored."""
 
     def screen(self, floors: np.ndarray) -> tuple[Iterator[Pairs], Strips]:
-        """Every pair whose score may exceed its question's floor, either singly or in a strip."""
+        """Every pair whose score may exceed its question's floor, either singly or in a strip.
+
+        The caller may raise the `floors` in place while it reads the strips.
+        """
 
     def exact(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """The exact score of each question in `rows` with its entry in `columns`."""
@@ -74,7 +85,7 @@ class DenseCosine:
     def screen(self, floors: np.ndarray) -> tuple[Iterator[Pairs], Strips]:
         """See `Scorer`."""
         strips = row_slices(len(self._questions), len(self._entries))
-        return iter(()), ((np.arange(s.start, s.stop), self.rough(s)) for s in strips)
+        return iter(()), ((np.arange(s.start, s.stop), 0, self.rough(s)) for s in strips)
 
     def rough(self, strip: slice) -> np.ndarray:
         """Rough scores of these questions against all entries."""
@@ -91,6 +102,61 @@ class DenseCosine:
         return questions.astype(np.float64) @ entries.astype(np.float64).T / lengths
 
 
+class SetCosine:
+    """Cosines of 0/1 vectors over a few slots, such as hashed words.
+
+    A table has one byte for each slot and entry. Adding up its rows for a question's slots counts
+    what the question shares with every entry, so no posting has to be sorted or multiplied.
+    """
+
+    def __init__(self, questions: _Sets, entries: _Sets, width: int) -> None:
+        self._asked, self._sizes = questions, entries.sizes
+        self._table = np.zeros((width, len(entries.sizes)), np.uint8)
+        for run in runs_of(entries.sizes, _AT_ONCE):
+            slots = entries.slot[entries.starts[run.start] : entries.starts[run.stop]]
+            self._table[slots, np.arange(run.start, run.stop).repeat(entries.sizes[run])] = 1
+        self.error = np.full(len(questions.sizes), 4 * _EPSILON)
+
+    def assured(self, k: int) -> float:
+        """See `Scorer`."""
+        return -np.inf
+
+    def screen(self, floors: np.ndarray) -> tuple[Iterator[Pairs], Strips]:
+        """See `Scorer`."""
+        return iter(()), self._strips(floors)
+
+    def exact(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """See `Scorer`."""
+        asked, shared = self._asked, np.empty(len(rows))
+        for run in runs_of(asked.sizes[rows], _AT_ONCE):
+            pairs, elements = _spans(asked.starts[rows[run]], asked.starts[rows[run] + 1])
+            shared[run] = np.bincount(pairs, self._table[asked.slot[elements], columns[run][pairs]])
+        return shared / np.sqrt(asked.sizes[rows] * self._sizes[columns])
+
+    def _strips(self, floors: np.ndarray) -> Strips:
+        sizes, count = self._asked.sizes, len(self._sizes)
+        own, other = ((1 / np.sqrt(side)).astype(np.float32) for side in (sizes, self._sizes))
+        largest_first = np.argsort(-sizes)
+        firsts = [0, CACHED_SETS // 4, CACHED_SETS // 2, *range(CACHED_SETS, count, CACHED_SETS)]
+        for first, stop in pairwise([*(first for first in firsts if first < count), count]):
+            table, scales = np.ascontiguousarray(self._table[:, first:stop]), other[first:stop]
+            height = CACHED_SCORES // 2 // max(stop - first, CACHED_SETS // 4)
+            for start in range(0, len(sizes), height):
+                rows = largest_first[start : start + height]
+                rough = self._shared(rows, table).astype(np.float32)
+                rough *= scales
+                rough *= own[rows, None]
+                yield rows, first, rough
+
+    def _shared(self, rows: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """How many slots these questions, ordered by falling size, share with each entry."""
+        slot, starts, sizes = self._asked.slot, self._asked.starts[rows], self._asked.sizes[rows]
+        shared = table.take(slot[starts], axis=0).astype(np.min_scalar_type(sizes[0]), copy=False)
+        for place, longer in enumerate(np.searchsorted(-sizes, -np.arange(1, sizes[0])), 1):
+            shared[:longer] += table.take(slot[starts[:longer] + place], axis=0)
+        return shared
+
+
 class SparseProduct:
     """Inner products of sparse vectors, whose indices may be numbers or words.
 
@@ -139,7 +205,7 @@ class SparseProduct:
         singly = np.flatnonzero(~in_strip & (pairs > 0))
         return (
             (self._pairs(singly[run], depths) for run in runs_of(pairs[singly], _AT_ONCE)),
-            ((strip, self._rough(strip, widths[strip].max())) for strip in strips),
+            ((strip, 0, self._rough(strip, widths[strip].max())) for strip in strips),
         )
 
     def exact(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -255,9 +321,37 @@ def dense_cosine(questions: ArrowColumn, entries: ArrowColumn) -> DenseCosine:
 
 def sparse_cosine(questions: ArrowColumn, entries: ArrowColumn) -> Scorer:
     """The cosine of sparse vectors."""
+    if (asked := _Sets.of(questions)) and (held := _Sets.of(entries)):
+        width = int(max(asked.slot.max(), held.slot.max())) + 1
+        if width * len(entries) <= MAX_TABLE_BYTES:
+            return SetCosine(asked, held, width)
     return SparseProduct(questions, entries, cosine=True)
 
 
+class _Sets(NamedTuple):
+    """The slots of 0/1 vectors, row by row, with each row's size and where it `starts`."""
+
+    slot: np.ndarray
+    sizes: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: ArrowColumn) -> _Sets | None:
+        """None unless each vector lists ascending slot numbers, all with the value 1."""
+        indices = pc.struct_field(vectors, "indices")
+        values = pc.list_flatten(pc.struct_field(vectors, "values"))
+        only_ones = pc.all(pc.equal(values, pa.scalar(1, values.type)), skip_nulls=False).as_py()
+        if not (only_ones and pa.types.is_integer(indices.type.value_type)):
+            return None
+        slot = np.asarray(pc.list_flatten(indices))
+        sizes = np.asarray(pc.list_value_length(indices), np.int64)
+        if not (sizes.all() and slot.min() >= 0):
+            return None
+        starts, ascends = np.append(0, np.cumsum(sizes)), slot[1:] > slot[:-1]
+        ascends[starts[1:-1] - 1] = True
+        return cls(slot, sizes, starts) if ascends.all() else None
+
+
 class _Elements(NamedTuple):
     """The elements of sparse vectors, row by row, with the position at which each row `starts`."""
 

@@ -22,14 +22,11 @@ from passagework.models.matrices import (
     unit_rows,
 )
 from passagework.search.leaders import HITS_AT_ONCE, SCALE, Leaders
-from passagework.search.scorers import MakeScorer, Pairs, Strips, cosine_error
+from passagework.search.scorers import CACHED_ENTRIES, MakeScorer, Pairs, Strips, cosine_error
 
 if TYPE_CHECKING:
     from passagework.search.ranking import Ranking
 
-# Dense entries are screened this many at a time, so that they stay in the CPU's cache.
-CACHED_ENTRIES = 2048
-
 _NULL_CODE, _UNASKED_CODE = -1, -2
 
 _Picks = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -85,8 +82,9 @@ class BlockTopK:
         margins = 3 * (scorer.error + 1 / SCALE)
         if not (barred or self.rules.one_per):
             floors = np.maximum(floors, scorer.assured(self.rules.k))
-        singly, strips = scorer.screen(floors - margins)
-        screened = self._screen(strips, entries, barred, floors - margins, margins)
+        floors = floors - margins
+        singly, strips = scorer.screen(floors)
+        screened = self._screen(strips, entries, barred, floors, margins)
         for rows, columns in _bundled(chain(singly, screened)):
             for compare, asked, held in barred:
                 allowed = ~compare(asked[rows], held[columns])
@@ -105,27 +103,26 @@ class BlockTopK:
 
         Where too many are, the floors are first raised to the best of these entries.
         """
-        groups = None
-        if column := self.rules.one_per:
-            codes = _codes(entries[column], entries[column])[0]
-            _, firsts, groups = np.unique(codes, return_index=True, return_inverse=True)
-        for strip, rough in strips:
-            floor, width = floors[strip].astype(rough.dtype), rough.shape[1]
+        column = self.rules.one_per
+        groups = _codes(entries[column], entries[column])[0] if column else None
+        for strip, first, rough in strips:
+            floor, run = floors[strip].astype(rough.dtype), slice(first, first + rough.shape[1])
             contends = rough > floor[:, None]
             if np.count_nonzero(contends) > 2 * self.rules.k * len(strip):
                 for compare, asked, held in barred:
-                    np.putmask(rough, compare(asked[strip, None], held[:width]), -np.inf)
-                rivals = slice(None) if groups is None else firsts[firsts < width]
+                    np.putmask(rough, compare(asked[strip, None], held[run]), -np.inf)
+                rivals = np.unique(groups[run], return_index=True)[1] if column else slice(None)
                 bound = _at_most_kth_best(rough[:, rivals], self.rules.k) - margins[strip]
-                contends = rough > np.maximum(floor, bound.astype(rough.dtype))[:, None]
-            rows, columns = np.divmod(np.flatnonzero(contends), width)
-            if groups is not None:
-                scores, rivalry = rough[rows, columns], rows * len(firsts) + groups[columns]
-                tops = np.full(len(strip) * len(firsts), -np.inf, rough.dtype)
+                floors[strip] = np.maximum(floors[strip], bound)
+                contends = rough > floors[strip, None].astype(rough.dtype)
+            rows, columns = np.divmod(np.flatnonzero(contends), rough.shape[1])
+            if column:
+                _, rivalry = np.unique((rows << 32) + groups[run][columns], return_inverse=True)
+                scores, tops = rough[rows, columns], np.full(len(rows), -np.inf, rough.dtype)
                 np.maximum.at(tops, rivalry, scores)
                 leads = scores > tops[rivalry] - margins[strip[rows]]
                 rows, columns = rows[leads], columns[leads]
-            yield strip[rows], columns
+            yield strip[rows], first + columns
 
     def _pick_among(self, questions: pa.Table, entries: pa.Table, floors: np.ndarray) -> _Picks:
         """Like `_pick`, for questions that each meet a few small groups of dense entries.
@@ -280,4 +277,5 @@ def _at_most_kth_best(scores: np.ndarray, k: int, groups: int = 256) -> np.ndarr
         return np.full(rows, -np.inf, scores.dtype)
     groups = min(columns, max(4 * k, groups))
     maxima = scores[:, : columns - columns % groups].reshape(rows, -1, groups).max(axis=1)
+    maxima[np.isnan(maxima)] = -np.inf
     return np.partition(maxima, -k, axis=1)[:, -k]
