@@ -80,6 +80,7 @@ class Leaders:
             return
         self._pool = self._pool.combine_chunks()
         questions, places, scores = map(np.concatenate, zip(*offers))
+        offers.clear()
         order = np.argsort(questions)
         firsts = np.flatnonzero(np.diff(questions[order], prepend=-1))
         for start, end in pairwise([*firsts[:: max(HITS_AT_ONCE // self._rules.k, 1)], len(order)]):

@@ -107,6 +107,12 @@ class BlockTopK:
         groups = _codes(entries[column], entries[column])[0] if column else None
         for strip, first, rough in strips:
             floor, run = floors[strip].astype(rough.dtype), slice(first, first + rough.shape[1])
+            # Negated, so that a score that is not a number cannot hide the others of its row.
+            near = np.flatnonzero(~(rough.max(axis=1) <= floor))
+            if not len(near):
+                continue
+            if 2 * len(near) < len(strip):
+                strip, floor, rough = strip[near], floor[near], rough[near]
             contends = rough > floor[:, None]
             if np.count_nonzero(contends) > 2 * self.rules.k * len(strip):
                 for compare, asked, held in barred:
@@ -115,7 +121,7 @@ class BlockTopK:
                 bound = _at_most_kth_best(rough[:, rivals], self.rules.k) - margins[strip]
                 floors[strip] = np.maximum(floors[strip], bound)
                 contends = rough > floors[strip, None].astype(rough.dtype)
-            rows, columns = np.divmod(np.flatnonzero(contends), rough.shape[1])
+            rows, columns = np.divmod(_true_places(contends), rough.shape[1])
             if column:
                 _, rivalry = np.unique((rows << 32) + groups[run][columns], return_inverse=True)
                 scores, tops = rough[rows, columns], np.full(len(rows), -np.inf, rough.dtype)
@@ -221,6 +227,8 @@ def _bundled(
     """Join consecutive portions of parallel arrays until they have `size` elements."""
     held, count = [], 0
     for portion in portions:
+        if not len(portion[0]):
+            continue
         held.append(portion)
         count += len(portion[0])
         if count >= size:
@@ -267,6 +275,14 @@ def _among_first_available(
     return ~copies.index.isin(behind.index)
 
 
+def _true_places(mask: np.ndarray) -> np.ndarray:
+    """`np.flatnonzero` of a mask that is mostly false, which is passed over eight at a time."""
+    packed = np.packbits(mask)
+    octets = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed[octets]).view(bool))
+    return octets[bits >> 3] << 3 | bits & 7
+
+
 def _at_most_kth_best(scores: np.ndarray, k: int, groups: int = 256) -> np.ndarray:
     """A close lower bound of each row's k-th best score, from the maxima of column groups.
 
