@@ -205,15 +205,15 @@ def _askers(
     """Split the questions by their values in `same`, each part with those that are not null."""
     if not questions.num_rows:
         return
-    if not same:
-        yield questions.combine_chunks(), {}
-        return
-    codes = _codes(questions[same[0]], questions[same[0]])[0]
-    for code in np.unique(codes):
-        part = questions.filter(codes == code)
-        own = {} if code == _NULL_CODE else {same[0]: part[same[0]][0]}
-        for asked, wanted in _askers(part, same[1:]):
-            yield asked, own | wanted
+    questions, parts = questions.combine_chunks(), [np.arange(questions.num_rows)]
+    for column in same:
+        codes = _codes(questions[column], questions[column])[0]
+        parts = [rows[np.argsort(codes[rows], kind="stable")] for rows in parts]
+        cuts = (np.split(rows, np.flatnonzero(np.diff(codes[rows])) + 1) for rows in parts)
+        parts = list(chain.from_iterable(cuts))
+    for rows in parts:
+        asked = questions.take(rows) if parts[1:] else questions
+        yield asked, {column: asked[column][0] for column in same if asked[column][0].is_valid}
 
 
 def _admitted(entries: pa.Table, wanted: dict[str, pa.Scalar]) -> pa.Table:

@@ -33,3 +33,15 @@ def test_a_vector_that_is_not_a_number_hides_no_other():
     questions = pa.table({"query_id": [0], "embedding": held[1:2]})
     hits = top_k.BlockTopK(Ranking(2, same=()), dense_cosine)(questions, entries)
     assert hits["chunk_id"].to_pylist() == [1, 2]
+
+
+def test_questions_are_copied_once_however_many_columns_limit_them():
+    rows = np.arange(20_000)
+    vectors = dense_column(np.ones((len(rows), 64)))
+    questions = pa.table({"embedding": vectors, "model_id": rows < 10, "folder": rows % 7})
+    before, parts, peak = pa.total_allocated_bytes(), [], 0
+    for asked, _ in top_k.scopes(questions, questions[:20], ["model_id", "folder"]):
+        parts.append(asked)
+        peak = max(peak, pa.total_allocated_bytes() - before)
+    assert len(parts) == 14 and sum(map(len, parts)) == len(rows)
+    assert peak < 1.5 * questions.nbytes
