@@ -85,10 +85,10 @@ class Comparison:
         """Like `between`, for a `left` that `count_scans` has measured already."""
         spark = left.sparkSession
         if scans <= 1:
-            return self._scan(spark.sparkContext.broadcast(left.toArrow()), right)
+            return self._scan(_broadcast(left), right)
         folder = work_folder(spark)
         for number, part in enumerate(stored_slices(left, self.left_id, scans)):
-            block = spark.sparkContext.broadcast(part.toArrow())
+            block = _broadcast(part)
             found = self._scan(block, right)
             found.write.parquet(f"{folder}/{number}")
             block.destroy()
@@ -136,3 +136,8 @@ class Comparison:
         return left_groups.cogroup(right_groups).applyInArrow(
             lambda left_block, right_block: kernel(left_block, right_block), self.schema
         )
+
+
+def _broadcast(block: DataFrame) -> Broadcast[pa.Table]:
+    """Send a bounded block in one piece, which spares every task a joined copy of its own."""
+    return block.sparkSession.sparkContext.broadcast(block.toArrow().combine_chunks())

@@ -4,9 +4,11 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from passagework.models.matrices import dense_column
 from passagework.search import top_k
+from passagework.search.blocks import Comparison
 from passagework.search.ranking import Ranking
 from passagework.search.scorers import dense_cosine
 
@@ -45,3 +47,12 @@ def test_questions_are_copied_once_however_many_columns_limit_them():
         peak = max(peak, pa.total_allocated_bytes() - before)
     assert len(parts) == 14 and sum(map(len, parts)) == len(rows)
     assert peak < 1.5 * questions.nbytes
+
+
+def test_a_block_reaches_the_tasks_in_one_piece(spark):
+    def pieces(left, right):
+        return pa.table({"pieces": [left["id"].num_chunks], "rows": [left.num_rows]})
+
+    comparison = Comparison(pieces, "pieces bigint, rows bigint", ["id"], ["id"])
+    sides = spark.range(40, numPartitions=4), spark.range(1, numPartitions=1)
+    assert comparison.between(*sides, F.lit(8)).collect() == [(1, 40)]
