@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,18 +26,13 @@ def effort_curve(
     are at least as good as their question's last exact hit, as a share of the exact hits.
     """
     search, full = index.open(Ranking(k)), len(cell_shares) + 1
-    probes = F.lit([ceil(share * len(search.map.centres)) for share in cell_shares])
-    attempts = questions.select("*", F.posexplode(probes).alias("position", "probes"))
-    attempt = F.struct("query_id", (F.col("position") + 1).alias("effort"))
-    routed = search.route(attempts.withColumn("query_id", attempt), F.col("probes"))
-
     exact = nearest(questions, index.entries(), Ranking(k))
-    hits = search.hits(routed).select("query_id.*", "score")
-    amounts = [
-        _good_hits(hits.union(exact.select("query_id", F.lit(full), "score")), full),
-        routed.select("query_id.effort", F.explode("route.entries").alias("pairs")),
-        _all_pairs(questions, index.entries()).withColumn("effort", F.lit(full)),
-    ]
+    hits = exact.select("query_id", F.lit(full).alias("effort"), "score")
+    pairs = _all_pairs(questions, index.entries()).select(F.lit(full).alias("effort"), "pairs")
+    if probes := [ceil(share * len(search.map.centres)) for share in cell_shares]:
+        routed = search.route_efforts(questions, probes)
+        hits = hits.union(search.scores_by_effort(routed))
+        pairs = pairs.union(routed.select(F.posexplode("pairs")).select(F.col("pos") + 1, "col"))
 
     def total(amount: str, effort: int) -> Column:
         return F.zeroifnull(F.sum(F.when(F.col("effort") == effort, F.col(amount))))
@@ -51,7 +45,7 @@ def effort_curve(
             F.try_divide(total("good", effort), total("good", full)).alias("recall"),
         )
 
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), amounts)
+    stacked = _good_hits(hits, full).unionByName(pairs, allowMissingColumns=True)
     curve = F.array(*map(point, range(1, full + 1)))
     return stacked.agg(curve.alias("curve")).select(F.inline("curve"))
 

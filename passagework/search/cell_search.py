@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from math import ceil
 
@@ -10,9 +10,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from passagework.functions.vectors import has_direction
+from passagework.models.matrices import to_matrix
 from passagework.operators.relational import top_per_key
+from passagework.search.blocks import Sweep
 from passagework.search.cell_map import CellMap
 from passagework.search.grid import Grid
 from passagework.search.ranking import Ranking
@@ -55,12 +58,69 @@ class CellSearch:
         At least k cells are visited, each with a candidate. So a question gets k hits whenever
         the index has as many candidates for it.
         """
-        route = self.map.route(self._avoided, F.greatest(probes, F.lit(self._ranking.k)))
         usable = questions.where(has_direction("embedding"))
-        return materialize(usable.select(*self._ranking.question_columns, route.alias("route")))
+        route = self._route(probes).alias("route")
+        return materialize(usable.select(*self._ranking.question_columns, route))
+
+    def route_efforts(self, questions: DataFrame, probes: Sequence[int]) -> DataFrame:
+        """Like `route` for the most `probes`, with the `reaches` and the `pairs` of each number.
+
+        The longest route includes the others, so a question travels once for all of them.
+        """
+        routes = F.array(*(self._route(F.lit(number)) for number in probes)).alias("routes")
+        columns = self._ranking.question_columns
+        routed = questions.where(has_direction("embedding")).select(*columns, routes)
+
+        def pairs(route: Column) -> Column:
+            return F.aggregate(route["entries"], F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+        return materialize(
+            routed.select(
+                *columns,
+                F.col("routes")[probes.index(max(probes))].alias("route"),
+                F.transform("routes", lambda route: F.get(route, 0)["reach"]).alias("reaches"),
+                F.transform("routes", pairs).alias("pairs"),
+            )
+        )
 
     def hits(self, routed: DataFrame) -> DataFrame:
         """Each question's best entries on its route."""
+        return self._ranking.best(self._meet(routed, *self._sweep(routed)))
+
+    def scores_by_effort(self, routed: DataFrame) -> DataFrame:
+        """After `route_efforts`: `query_id`, `effort` from 1 and `score` of the hits at each."""
+        within_reach = self._sweep(routed)[0]
+
+        def sweep(questions: pa.Table, blocks: Iterable[pa.Table]) -> Iterator[pa.Table]:
+            blocks, unbounded = list(blocks), questions.drop_columns(["reach", "reaches"])
+            for effort, reach in enumerate(to_matrix(questions["reaches"]).T, 1):
+                for found in within_reach(unbounded.append_column("reach", [reach]), blocks):
+                    efforts = np.full(found.num_rows, effort, np.int32)
+                    yield found.select(["query_id", "score"]).add_column(1, "effort", [efforts])
+
+        schema = StructType([routed.schema["query_id"]]).add("effort", "integer")
+        scores = self._meet(routed, sweep, schema.add("score", "double"))
+        best = top_per_key(scores, ["query_id", "effort"], F.desc("score"), n=self._ranking.k)
+        return best.drop("rank")
+
+    def _route(self, probes: Column) -> Column:
+        return self.map.route(self._avoided, F.greatest(probes, F.lit(self._ranking.k)))
+
+    def _sweep(self, routed: DataFrame) -> tuple[Sweep, StructType]:
+        """The search of the cells within each question's `reach`, and the schema of its hits."""
+        ranking, cell_map = replace(self._ranking, among="cell"), self.map
+        comparison = ranking.comparison(routed, self._entries, dense_cosine)
+
+        def sweep(questions: pa.Table, blocks: Iterable[pa.Table]) -> Iterator[pa.Table]:
+            if blocks := list(blocks):
+                here = cell_map.only(np.unique(pa.concat_tables(blocks)["cell"]))
+                listing = questions.append_column("cell", here.reached(questions))
+                yield from comparison.sweep(listing, blocks)
+
+        return sweep, comparison.schema
+
+    def _meet(self, routed: DataFrame, sweep: Sweep, schema: StructType) -> DataFrame:
+        """Sweep the questions over the shards on their route."""
         ranking, cell_map = replace(self._ranking, among="cell"), self.map
         routed = routed.withColumn("avoided", self._avoided)
         visits = routed.select("*", F.inline("route")).drop("route", "entries")
@@ -71,28 +131,20 @@ class CellSearch:
             lanes = 1
             if len(cells) <= min(MAX_NAMED_CELLS, len(cell_map.centres) / 2):
                 entries = entries.where(F.col("cell").isin(cells))
-        comparison = ranking.comparison(visits, entries, dense_cosine)
-
-        def sweep(questions: pa.Table, blocks: Iterable[pa.Table]) -> Iterator[pa.Table]:
-            if blocks := list(blocks):
-                here = cell_map.only(np.unique(pa.concat_tables(blocks)["cell"]))
-                listing = questions.append_column("cell", here.reached(questions))
-                yield from comparison.sweep(listing, blocks)
 
         def placed(rows: DataFrame, places: pa.Table, key: str, piece: Column) -> DataFrame:
             joined = rows.join(F.broadcast(rows.sparkSession.createDataFrame(places)), key)
             return joined.withColumn("shard", piece).drop("first_piece", "pieces")
 
         first, count = F.col("first_piece"), F.col("pieces")
-        candidates = Grid(lanes, pieces).meet(
+        return Grid(lanes, pieces).meet(
             placed(visits, by_shard, "shard", F.explode(F.sequence(first, first + count - 1))),
             placed(entries, by_cell, "cell", first + F.pmod(F.hash(*ranking.key), count)),
             ["query_id"],
             sweep,
-            comparison.schema,
+            schema,
             right_order="cell",
         )
-        return ranking.best(candidates)
 
     def _pieces(self) -> tuple[pa.Table, pa.Table, int]:
         """Each shard's pieces, by shard and by cell, and their total. A huge cell makes several."""

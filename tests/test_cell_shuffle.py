@@ -31,3 +31,19 @@ def test_a_question_is_copied_a_few_times_however_many_blocks_it_visits(spark, c
 def test_shards_multiply_only_to_stay_within_memory(spark):
     assert Grid.of(spark, 1000, 1000) == Grid.of(spark, SHARD_BYTES, SHARD_BYTES)
     assert Grid.of(spark, 1000, 500 * SHARD_BYTES).shards >= 500
+
+
+def test_a_question_travels_once_for_all_efforts(spark, tmp_path):
+    vectors = dense_column(np.random.default_rng(0).normal(size=(600, 8)))
+    rows = pa.table({"chunk_id": np.arange(600).astype(str), "embedding": vectors})
+    entries = spark.createDataFrame(rows).selectExpr("*", "chunk_id AS source", "'m' AS model_id")
+    questions = entries.where("chunk_id LIKE '%0'").withColumnRenamed("chunk_id", "query_id")
+    search = CellIndex(spark, str(tmp_path), training_passes=1).build(entries).open(Ranking())
+
+    routed = search.route_efforts(questions, [4, 20])
+    assert routed.count() == 60
+    scores = search.scores_by_effort(routed).collect()
+    for effort, probes in enumerate([4, 20], 1):
+        alone = search.hits(search.route(questions, F.lit(probes))).select("query_id", "score")
+        together = [(row.query_id, row.score) for row in scores if row.effort == effort]
+        assert sorted(together) == sorted(alone.collect())
