@@ -107,6 +107,8 @@ class SetCosine:
 
     A table has one byte for each slot and entry. Adding up its rows for a question's slots counts
     what the question shares with every entry, so no posting has to be sorted or multiplied.
+    A question skips the runs of entries that are too large to reach its floor even if they had all
+    its slots (Bayardo et al., 2007), which works best if the smallest entries come first.
     """
 
     def __init__(self, questions: _Sets, entries: _Sets, width: int) -> None:
@@ -141,12 +143,18 @@ class SetCosine:
         for first, stop in pairwise([*(first for first in firsts if first < count), count]):
             table, scales = np.ascontiguousarray(self._table[:, first:stop]), other[first:stop]
             height = CACHED_SCORES // 2 // max(stop - first, CACHED_SETS // 4)
-            for start in range(0, len(sizes), height):
-                rows = largest_first[start : start + height]
-                rough = self._shared(rows, table).astype(np.float32)
-                rough *= scales
-                rough *= own[rows, None]
-                yield rows, first, rough
+            # What one shared slot can add at most. The floors allow for its rounding.
+            gains = own * scales.max()
+            hopeful = largest_first[(sizes * gains > floors)[largest_first]]
+            for start in range(0, len(hopeful), height):
+                rows = hopeful[start : start + height]
+                shared = self._shared(rows, table)
+                near = np.flatnonzero(shared.max(axis=1) * gains[rows] > floors[rows])
+                if len(near):
+                    rows, rough = rows[near], shared[near].astype(np.float32)
+                    rough *= scales
+                    rough *= own[rows, None]
+                    yield rows, first, rough
 
     def _shared(self, rows: np.ndarray, table: np.ndarray) -> np.ndarray:
         """How many slots these questions, ordered by falling size, share with each entry."""

@@ -48,3 +48,12 @@ def test_hashed_words_take_a_few_bytes_a_posting():
     finally:
         tracemalloc.stop()
     assert peak < 16 * held.sum()
+
+
+def test_entries_too_large_to_reach_the_floor_are_not_scored():
+    held = np.ones((5000, 100))
+    held[:10, 4:] = 0
+    scorer = scorers.sparse_cosine(sparse_column(held[:1]), sparse_column(held))
+    _, strips = scorer.screen(np.array([0.5]))
+    [(_, first, rough)] = strips
+    assert first == 0 and np.flatnonzero(rough > 0.5).tolist() == list(range(10))
