@@ -45,8 +45,8 @@ def row_lengths(matrix: np.ndarray) -> np.ndarray:
 
 def unit_rows(matrix: np.ndarray, dtype: type = np.float64) -> np.ndarray:
     """Each row scaled to length 1; a zero row stays zero."""
-    lengths = row_lengths(matrix)
-    return (matrix / np.where(lengths > 0, lengths, 1)[:, None]).astype(dtype, copy=False)
+    lengths, units = row_lengths(matrix), np.empty_like(matrix, dtype)
+    return np.divide(matrix, np.where(lengths > 0, lengths, 1)[:, None], out=units)
 
 
 def paired_cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -241,9 +241,9 @@ def _bundled(
 def _meetings(listed: ArrowColumn, values: ArrowColumn) -> Iterator[Pairs]:
     """Per value, the rows that list it, in bounded portions, with the rows that have it."""
     wanted, held = np.asarray(pc.list_flatten(listed)), np.asarray(values)
-    within = np.flatnonzero((wanted >= held.min()) & (wanted <= held.max()))
-    askers = np.searchsorted(np.cumsum(pc.list_value_length(listed)), within, "right")
-    wanted = wanted[within]
+    lengths = np.asarray(pc.list_value_length(listed))
+    within = (wanted >= held.min()) & (wanted <= held.max())
+    askers, wanted = np.arange(len(lengths), dtype=np.int32).repeat(lengths)[within], wanted[within]
     for value in np.unique(held):
         rows, columns = askers[wanted == value], np.flatnonzero(held == value)
         height = max(CACHED_SCORES // 2 // len(columns), 64)

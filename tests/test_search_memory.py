@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from passagework.models.matrices import dense_column
+from passagework.models.matrices import dense_column, unit_rows
 from passagework.search import top_k
 from passagework.search.blocks import Comparison
 from passagework.search.ranking import Ranking
@@ -56,3 +56,15 @@ def test_a_block_reaches_the_tasks_in_one_piece(spark):
     comparison = Comparison(pieces, "pieces bigint, rows bigint", ["id"], ["id"])
     sides = spark.range(40, numPartitions=4), spark.range(1, numPartitions=1)
     assert comparison.between(*sides, F.lit(8)).collect() == [(1, 40)]
+
+
+def test_single_precision_directions_need_no_copy_in_double():
+    matrix = np.random.default_rng(0).normal(size=(20_000, 64)).astype(np.float32)
+    assert peak_of(lambda: unit_rows(matrix, np.float32)) < 1.5 * matrix.nbytes
+    assert np.array_equal(unit_rows(matrix, np.float32), unit_rows(matrix).astype(np.float32))
+
+
+def test_a_visit_to_a_cell_takes_a_few_bytes():
+    cells = pa.array(range(100), pa.int32())
+    listed = pa.array([range(100)] * 5000, pa.list_(pa.int32()))
+    assert peak_of(lambda: sum(1 for _ in top_k._meetings(listed, cells))) < 12 * 100 * 5000
