@@ -31,6 +31,8 @@ Pairs = tuple[np.ndarray, np.ndarray]
 Strips = Iterator[tuple[np.ndarray, int, np.ndarray]]
 """Rows of questions, the row of an entry, and rough scores against a run of entries from there."""
 
+Screened = tuple[Iterator[Pairs], Strips]
+
 # Dense entries are screened this many at a time, so that they stay in the CPU's cache.
 CACHED_ENTRIES = 2048
 # The same for sets of slots. Their first runs are shorter, since their sizes differ most.
@@ -57,10 +59,11 @@ class Scorer(Protocol):
     def assured(self, k: int) -> np.ndarray | float:
         """Per question, a score that k entries are known to reach before any is scored."""
 
-    def screen(self, floors: np.ndarray) -> tuple[Iterator[Pairs], Strips]:
+    def screen(self, floors: np.ndarray, ends: np.ndarray | None = None) -> Screened:
         """Every pair whose score may exceed its question's floor, either singly or in a strip.
 
-        The caller may raise the `floors` in place while it reads the strips.
+        The caller may raise the `floors` in place while it reads the strips. With `ends`, each
+        question may pass over the entries from that row on.
         """
 
     def exact(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -82,10 +85,9 @@ class DenseCosine:
         """See `Scorer`."""
         return -np.inf
 
-    def screen(self, floors: np.ndarray) -> tuple[Iterator[Pairs], Strips]:
+    def screen(self, floors: np.ndarray, ends: np.ndarray | None = None) -> Screened:
         """See `Scorer`."""
-        strips = row_slices(len(self._questions), len(self._entries))
-        return iter(()), ((np.arange(s.start, s.stop), 0, self.rough(s)) for s in strips)
+        return iter(()), self._strips(ends)
 
     def rough(self, strip: slice) -> np.ndarray:
         """Rough scores of these questions against all entries."""
@@ -101,6 +103,13 @@ class DenseCosine:
         lengths = np.outer(row_lengths(questions), row_lengths(entries))
         return questions.astype(np.float64) @ entries.astype(np.float64).T / lengths
 
+    def _strips(self, ends: np.ndarray | None) -> Strips:
+        for strip in row_slices(len(self._questions), len(self._entries)):
+            rows = np.arange(strip.start, strip.stop)
+            units = unit_rows(self._questions[strip], np.float32)
+            if end := len(self._entries) if ends is None else ends[strip].max():
+                yield rows, 0, units @ self._directions[:, :end]
+
 
 class SetCosine:
     """Cosines of 0/1 vectors over a few slots, such as hashed words.
@@ -123,7 +132,7 @@ class SetCosine:
         """See `Scorer`."""
         return -np.inf
 
-    def screen(self, floors: np.ndarray) -> tuple[Iterator[Pairs], Strips]:
+    def screen(self, floors: np.ndarray, ends: np.ndarray | None = None) -> Screened:
         """See `Scorer`."""
         return iter(()), self._strips(floors)
 
@@ -200,7 +209,7 @@ class SparseProduct:
             np.maximum.at(assured, asked.row[known], asked.value[known] * values)
         return assured
 
-    def screen(self, floors: np.ndarray) -> tuple[Iterator[Pairs], Strips]:
+    def screen(self, floors: np.ndarray, ends: np.ndarray | None = None) -> Screened:
         """See `Scorer`."""
         depths = self._depths(floors)
         pairs = np.bincount(self._asked.row, depths, len(floors))

@@ -47,7 +47,8 @@ class BlockTopK:
     def sweep(self, questions: pa.Table, blocks: Iterable[pa.Table]) -> Iterator[pa.Table]:
         """The same over many blocks of entries. Each has to beat the best of the earlier ones."""
         leaders = Leaders(self.rules, questions.num_rows)
-        askers = list(_askers(_numbered(questions.drop_columns("query_id")), self.rules.same))
+        numbered = _numbered(questions.drop_columns("query_id"))
+        askers = list(_askers(numbered, self.rules.same, self.rules.up_to))
         pick = self._pick_among if self.rules.among else self._pick
         for turn, block in enumerate(blocks):
             entries = leaders.admit(block)
@@ -72,6 +73,8 @@ class BlockTopK:
             # Nothing can be skipped without floors, and the shortest entries give high ones.
             opening = entries.num_rows // 8 if is_first else 0
             return [part for part in (entries[:opening], entries[opening:]) if part.num_rows]
+        if column := self.rules.up_to:
+            entries = entries.sort_by(column, null_placement="at_start")
         size = ceil(entries.num_rows / ceil(entries.num_rows / CACHED_ENTRIES))
         return [entries.slice(start, size) for start in range(0, entries.num_rows, size)]
 
@@ -83,7 +86,7 @@ class BlockTopK:
         if not (barred or self.rules.one_per):
             floors = np.maximum(floors, scorer.assured(self.rules.k))
         floors = floors - margins
-        singly, strips = scorer.screen(floors)
+        singly, strips = scorer.screen(floors, self._ends(questions, entries))
         screened = self._screen(strips, entries, barred, floors, margins)
         for rows, columns in _bundled(chain(singly, screened)):
             for compare, asked, held in barred:
@@ -158,6 +161,14 @@ class BlockTopK:
             rows, columns = rows[stays], columns[stays]
             yield rows, columns, cosines_at(asked, rows, held, columns)
 
+    def _ends(self, questions: pa.Table, entries: pa.Table) -> np.ndarray | None:
+        """Per question, the row from which all entries exceed its `up_to`."""
+        if not (column := self.rules.up_to):
+            return None
+        asked, held = (np.asarray(rows[column], np.float64) for rows in (questions, entries))
+        least_from_here = np.minimum.accumulate(np.where(np.isnan(held), -np.inf, held)[::-1])[::-1]
+        return np.searchsorted(least_from_here, asked, "right")
+
     def _barred(self, questions: pa.Table, entries: pa.Table) -> _Bars:
         """Comparisons of a question's value with an entry's that rule the entry out."""
         if column := self.rules.different:
@@ -200,19 +211,20 @@ def scopes(
 
 
 def _askers(
-    questions: pa.Table, same: Sequence[str]
+    questions: pa.Table, same: Sequence[str], order: str | None = None
 ) -> Iterator[tuple[pa.Table, dict[str, pa.Scalar]]]:
     """Split the questions by their values in `same`, each part with those that are not null."""
     if not questions.num_rows:
         return
-    questions, parts = questions.combine_chunks(), [np.arange(questions.num_rows)]
+    questions = questions.combine_chunks()
+    parts = [np.asarray(pc.sort_indices(questions[order])) if order else np.arange(len(questions))]
     for column in same:
         codes = _codes(questions[column], questions[column])[0]
         parts = [rows[np.argsort(codes[rows], kind="stable")] for rows in parts]
         cuts = (np.split(rows, np.flatnonzero(np.diff(codes[rows])) + 1) for rows in parts)
         parts = list(chain.from_iterable(cuts))
     for rows in parts:
-        asked = questions.take(rows) if parts[1:] else questions
+        asked = questions.take(rows) if order or parts[1:] else questions
         yield asked, {column: asked[column][0] for column in same if asked[column][0].is_valid}
 
 
