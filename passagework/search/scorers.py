@@ -78,7 +78,7 @@ class DenseCosine:
 
     def __init__(self, questions: np.ndarray, entries: np.ndarray) -> None:
         self._questions, self._entries = questions, entries
-        self._directions = np.ascontiguousarray(unit_rows(entries, np.float32).T)
+        self._directions = unit_rows(entries, np.float32)
         self.error = np.full(len(questions), cosine_error(entries.shape[1]))
 
     def assured(self, k: int) -> float:
@@ -91,7 +91,7 @@ class DenseCosine:
 
     def rough(self, strip: slice) -> np.ndarray:
         """Rough scores of these questions against all entries."""
-        return unit_rows(self._questions[strip], np.float32) @ self._directions
+        return unit_rows(self._questions[strip], np.float32) @ self._directions.T
 
     def exact(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """See `Scorer`."""
@@ -104,11 +104,12 @@ class DenseCosine:
         return questions.astype(np.float64) @ entries.astype(np.float64).T / lengths
 
     def _strips(self, ends: np.ndarray | None) -> Strips:
-        for strip in row_slices(len(self._questions), len(self._entries)):
+        for strip in row_slices(len(self._questions), CACHED_ENTRIES):
             rows = np.arange(strip.start, strip.stop)
             units = unit_rows(self._questions[strip], np.float32)
-            if end := len(self._entries) if ends is None else ends[strip].max():
-                yield rows, 0, units @ self._directions[:, :end]
+            directions = self._directions if ends is None else self._directions[: ends[strip].max()]
+            for first in range(0, len(directions), CACHED_ENTRIES):
+                yield rows, first, units @ directions[first : first + CACHED_ENTRIES].T
 
 
 class SetCosine:

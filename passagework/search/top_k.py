@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
-from math import ceil
+from itertools import chain, pairwise
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -75,8 +74,10 @@ class BlockTopK:
             return [part for part in (entries[:opening], entries[opening:]) if part.num_rows]
         if column := self.rules.up_to:
             entries = entries.sort_by(column, null_placement="at_start")
-        size = ceil(entries.num_rows / ceil(entries.num_rows / CACHED_ENTRIES))
-        return [entries.slice(start, size) for start in range(0, entries.num_rows, size)]
+        # Floors rise fast at first, so they are renewed whenever the entries seen have doubled.
+        doublings = ((entries.num_rows - 1) // CACHED_ENTRIES).bit_length() if is_first else 0
+        borders = [0, *(CACHED_ENTRIES << step for step in range(doublings)), entries.num_rows]
+        return [entries[start:stop] for start, stop in pairwise(borders)]
 
     def _pick(self, questions: pa.Table, entries: pa.Table, floors: np.ndarray) -> _Picks:
         """In portions: question row, entry row and exact score of the pairs that may be hits."""

@@ -40,3 +40,18 @@ def test_later_entries_are_not_scored():
     expected[np.asarray(questions["time"])[:, None] < np.asarray(entries["time"])] = -np.inf
     assert kernel(questions, entries)["chunk_id"].to_pylist() == best_four(expected)
     assert sum(scored) < 0.6 * expected.size
+
+
+def test_questions_are_scaled_once_for_a_whole_block(monkeypatch):
+    questions, entries, scaled = table(0, 50, "query_id"), table(1, 41_000, "chunk_id"), []
+
+    def counted(matrix, dtype):
+        scaled.append(len(matrix))
+        return unit_rows(matrix, dtype)
+
+    monkeypatch.setattr(scorers, "unit_rows", counted)
+    blocks = entries[:1000], entries[1000:21_000], entries[21_000:]
+    portions = BlockTopK(Ranking(same=()), scorers.dense_cosine).sweep(questions, blocks)
+    found = pa.concat_tables(portions)["chunk_id"].to_pylist()
+    assert found == best_four(cosines(questions, entries))
+    assert scaled.count(50) == len(blocks)
