@@ -83,6 +83,7 @@ class LiveAnswers:
         ends = versions.select("version", successor.alias("replaced")).dropna()
         ends = broadcast_if_small(materialize(ends), F.octet_length("version") + 48)
         entries = versions.join(ends, "version", "left").fillna(END_OF_TIME, "replaced")
+        entries = _current_during(entries, questions)
         timed = questions.withColumns({"instant": asked_at, "replaced": asked_at})
         hits = nearest(materialize(embed(timed, self._embedder, "query")), entries, self._ranking)
         fetched = fetch_hit_columns(hits, versions, "source", "content", key="version")
@@ -90,6 +91,17 @@ class LiveAnswers:
         return self._generation.apply(prompts)
 
 
+def _current_during(entries: DataFrame, questions: DataFrame) -> DataFrame:
+    """Leave out versions that were replaced before the first question, or came after the last."""
+    asked_at = F.unix_micros("asked_at")
+    first, last = questions.agg(
+        F.min(F.coalesce(asked_at, F.lit(-END_OF_TIME))),
+        F.max(F.coalesce(asked_at, F.lit(END_OF_TIME))),
+    ).first()
+    is_outside = (F.col("replaced") <= first) | (F.col("instant") > last)
+    return entries.where(~is_outside.eqNullSafe(True))
+
+
 def _versioned(chunks: DataFrame) -> DataFrame:
     instant = F.unix_micros("ingested_at")
     version = F.concat_ws("@", "chunk_id", instant)
