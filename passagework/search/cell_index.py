@@ -21,7 +21,7 @@ from passagework.search.cell_search import CellSearch
 from passagework.search.clustering import Cells, train_cells
 from passagework.search.ranking import DEFAULT_K, Ranking
 from passagework.sources.tables import DELETED, KeyedTable, Table
-from passagework.sources.workspace import materialize
+from passagework.sources.workspace import materialize, store
 
 log = logging.getLogger(__name__)
 
@@ -133,7 +133,7 @@ def _filed(entries: DataFrame, centres: np.ndarray) -> DataFrame:
     """The entries with their `cell`."""
     cell = Cells(centres, centres).membership("embedding")["cell"].alias("cell")
     filed = entries.select("chunk_id", "source", "model_id", "embedding", cell)
-    return _in_cell_order(materialize(filed))
+    return _in_cell_order(store(filed))
 
 
 def _in_cell_order(filed: DataFrame) -> DataFrame:

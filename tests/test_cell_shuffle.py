@@ -1,11 +1,13 @@
 """What a cell search shuffles for a question does not grow with the index."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from passagework.models.matrices import dense_column
-from passagework.search.cell_index import CellIndex
+from passagework.search.cell_index import CellIndex, _filed
 from passagework.search.exact import nearest
 from passagework.search.grid import SHARD_BYTES, Grid
 from passagework.search.ranking import Ranking
@@ -47,3 +49,14 @@ def test_a_question_travels_once_for_all_efforts(spark, tmp_path):
         alone = search.hits(search.route(questions, F.lit(probes))).select("query_id", "score")
         together = [(row.query_id, row.score) for row in scores if row.effort == effort]
         assert sorted(together) == sorted(alone.collect())
+
+
+def test_filed_entries_wait_for_their_sort_in_compressed_files(spark):
+    entries = spark.range(5000, numPartitions=1).selectExpr(
+        "concat(repeat('folder/', 30), id) AS chunk_id",
+        "repeat('folder/', 30) AS source",
+        "'m' AS model_id",
+        "cast(array(1, id) AS array<float>) AS embedding",
+    )
+    files = _filed(entries, np.eye(2)).inputFiles()
+    assert 0 < sum(Path(name.removeprefix("file:")).stat().st_size for name in files) < 5000 * 100
