@@ -17,9 +17,11 @@ from passagework.search.blocks import Comparison, count_scans
 from passagework.search.leaders import HIT_BYTES
 from passagework.search.scorers import MakeScorer
 from passagework.search.top_k import BlockTopK
-from passagework.sources.workspace import store
+from passagework.sources.workspace import for_rereading, store
 
 DEFAULT_K = 4
+# Above this share of distinct questions, merging the equal ones is not worth its shuffles.
+MOSTLY_DISTINCT = 0.9
 
 
 @dataclass(frozen=True)
@@ -76,7 +78,8 @@ class Ranking:
         """Score every question against every entry, and return the hits.
 
         Each block of questions costs a scan of the entries. So if one block cannot hold them all,
-        questions that are equal in everything but their id are searched for once.
+        questions that are equal in everything but their id are searched for once. Those with an
+        `up_to` value seldom are equal, and so are counted before they are merged.
         """
         questions = questions.select(self.question_columns)
         entries = entries.select(self.entry_columns)
@@ -86,8 +89,12 @@ class Ranking:
             comparison = replace(self.comparison(asked, entries, scorer), finish=self.best)
             return comparison.in_scans(asked, entries, scans)
 
-        if count_scans(questions, size) <= 1:
+        if (scans := count_scans(questions, size)) <= 1:
             return hits_of(questions, 1)
+        if self.up_to:
+            entries = for_rereading(entries)
+            if self._need_no_merging(questions):
+                return hits_of(questions, scans)
         digest = F.unhex(F.sha2(F.to_json(F.struct(*self._shared_columns)), 256))
         askers = store(questions.select("query_id", digest.alias("_asked")))
         distinct = store(questions.withColumn("query_id", digest).dropDuplicates(["query_id"]))
@@ -112,6 +119,12 @@ class Ranking:
         hits = top_per_key(candidates, ["query_id"], *order, n=self.k)
         return hits.select("query_id", "rank", *self.key, *self.carry, "score")
 
+    def _need_no_merging(self, questions: DataFrame) -> bool:
+        """Whether few questions are equal, and each has an id of its own to rank its hits under."""
+        ids, asked = map(F.count_distinct, ("query_id", F.xxhash64(*self._shared_columns)))
+        rows = F.count("*")
+        return questions.agg((ids == rows) & (asked > MOSTLY_DISTINCT * rows)).first()[0]
+
     @property
     def _shared_columns(self) -> list[str]:
         compared = filter(None, (self.among, self.different, self.up_to, self.before))

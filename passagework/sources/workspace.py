@@ -40,6 +40,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def for_rereading(rows: DataFrame) -> DataFrame:
+    """`rows` for several jobs to read: materialized if each would otherwise repartition them."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return materialize(rows) if "Repartition" in plan else rows
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as a Parquet table: compressed, measured and readable by column.
 
