Embedding near-dedup: keep the graph walk within the CPU cache

Symptom: Grouping embeddings took 2,189 CPU seconds per GB, 1,601 of them in Python.
Evidence: Building and searching the graphs took 35 task seconds for 51,282 vectors. Most of it was memory traffic: a table of visits with a byte per query and node, and all neighbours of a block gathered at once.
Fix: Recognise a repeated node from the beam itself, and gather and multiply vectors in small runs. Graphs, beams and the recall audit follow the same rules.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 302 -> 277 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9039 -> 6085 s, shuffle 7.29 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 45 -> 32 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 0.6 GB of input CPU 310 -> 268 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 67 -> 68 MB.

@@ -6,6 +6,7 @@ Insertions and searches advance a whole block of vectors in step, as array opera
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,8 @@ DEGREE = 12
 BUILD_BEAM = 32
 BLOCK_ROWS = 512
 PAIRS_AT_ONCE = 1 << 12
+# Vectors are gathered this many bytes at a time, so that they are multiplied in the CPU's cache.
+CACHED_BYTES = 1 << 18
 NO_NODE = -1
 # A place in a beam is one integer that sorts by distance: distance, node, and a bit for "expanded".
 EMPTY_PLACE = np.iinfo(np.int64).max
@@ -79,22 +82,19 @@ class Hnsw:
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int
     ) -> np.ndarray:
         """Expand each query's best unexpanded node until its best `width` are all expanded."""
-        rows = np.arange(len(queries))
-        seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[:, NO_NODE] = seen[rows, entries] = True
+        rows, best = np.arange(len(queries)), np.zeros(len(queries), np.int64)
         beams = np.full((len(queries), width), EMPTY_PLACE)
         beams[:, :1] = self._places(queries, entries[:, None])
         while rows.size:
-            beam = beams[rows]
-            best = np.arange(len(rows)), (beam & 1).argmin(axis=1)
-            around = layer[(beam[best] & 0xFFFFFFFF) >> 1]
-            beam[best] |= 1
-            places = self._places(queries[rows], around)
-            places[seen[rows[:, None], around]] = EMPTY_PLACE
-            seen[rows[:, None], around] = True
-            beams[rows] = beam = np.sort(np.hstack([beam, places]))[:, :width]
-            rows = rows[~(beam & 1).all(axis=1)]
-        return np.where(beams == EMPTY_PLACE, NO_NODE, (beams & 0xFFFFFFFF) >> 1)
+            beams[rows, best] |= 1
+            beam, around = beams.take(rows, axis=0), layer.take(_nodes(beams[rows, best]), axis=0)
+            places = self._places(queries.take(rows, axis=0), around)
+            places[around == NO_NODE] = EMPTY_PLACE
+            beams[rows] = beam = _best_of(beam, places)
+            best = (beam & 1).argmin(axis=1)
+            goes_on = beams[rows, best] & 1 == 0
+            rows, best = rows[goes_on], best[goes_on]
+        return _nodes(beams)
 
     def _insert(self, block: np.ndarray) -> None:
         """Link new nodes into the lowest layer so far, in both directions."""
@@ -124,8 +124,9 @@ class Hnsw:
         cosines = self._cosines(self.vectors[nodes], candidates)
         order = np.argsort(-cosines)
         candidates, cosines = (np.take_along_axis(x, order, 1) for x in (candidates, cosines))
-        vectors = self.vectors[candidates]
-        shadows = vectors @ vectors.transpose(0, 2, 1) > cosines[:, None, :]
+        shadows = np.empty((*candidates.shape, candidates.shape[1]), bool)
+        for some, vectors in self._gathered(candidates):
+            shadows[some] = vectors @ vectors.transpose(0, 2, 1) > cosines[some, None, :]
         passed_over = candidates == NO_NODE
         for place in range(candidates.shape[1] - 1):
             is_chosen = ~passed_over[:, place, None]
@@ -152,8 +153,17 @@ class Hnsw:
         links[(links[:, :, None] == layer[:, None, :]).any(axis=2)] = NO_NODE
         return links
 
+    def _gathered(self, nodes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Runs of the rows of `nodes`, each with about `CACHED_BYTES` of their vectors."""
+        step = max(CACHED_BYTES // (nodes.shape[1] * self.vectors[0].nbytes), 1)
+        for first in range(0, len(nodes), step):
+            some = slice(first, first + step)
+            yield some, self.vectors.take(nodes[some], axis=0)
+
     def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        cosines = (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
+        cosines = np.empty(nodes.shape, np.float32)
+        for some, vectors in self._gathered(nodes):
+            np.matmul(vectors, queries[some, :, None], out=cosines[some, :, None])
         cosines[nodes == NO_NODE] = -np.inf
         return cosines
 
@@ -163,6 +173,26 @@ class Hnsw:
         return distances << 32 | nodes << 1
 
 
+def _nodes(places: np.ndarray) -> np.ndarray:
+    """The node in each place of a beam, and NO_NODE for an empty one."""
+    return places.astype(np.int32) >> 1
+
+
+def _best_of(beams: np.ndarray, offers: np.ndarray) -> np.ndarray:
+    """The beams with those of their `offers` that beat the worst place and are not in them yet.
+
+    A node that was met before is either still in the beam or too far to enter it, so visits need
+    not be recorded. The `offers` are used up.
+    """
+    width, better = beams.shape[1], np.flatnonzero(offers < beams[:, -1:])
+    held = _nodes(beams).take(better // offers.shape[1], axis=0)
+    repeated = np.flatnonzero(held == _nodes(offers.take(better))[:, None]) // width
+    offers.put(better[repeated], EMPTY_PLACE)
+    both = np.hstack([beams, offers])
+    both.sort()
+    return both[:, :width]
+
+
 def pair_products(
     left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
 ) -> np.ndarray:

@@ -1,10 +1,12 @@
 """Graph search against all cosines."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from passagework.llm.embedding_dedup import EmbeddingDedup
-from passagework.llm.hnsw import Hnsw
+from passagework.llm.hnsw import NO_NODE, Hnsw
 from tests.comparing import rows_of
 from tests.llm.corpora import components
 
@@ -35,6 +37,39 @@ def brute_force(vectors):
     return [(key, linked[key].sum() - 1, root, key == root) for key, root in roots.items()]
 
 
+def walk(graph, query, beam):
+    """The textbook search for one query, with a set of visited nodes."""
+    best = [0]
+    for layer in graph.layers:
+        width, seen, expanded = beam if layer is graph.layers[-1] else 1, {NO_NODE, *best}, set()
+        while waiting := [node for node in best if node not in expanded]:
+            expanded.add(waiting[0])
+            new = set(layer[waiting[0]]) - seen
+            seen |= new
+            best = sorted([*best, *new], key=lambda n: (-graph.vectors[n] @ query, n))[:width]
+    return best + [NO_NODE] * (beam - len(best))
+
+
+@pytest.mark.parametrize("count, beam", [(1, 4), (9, 16), (900, 1), (900, 16)])
+def test_a_block_of_queries_finds_what_each_would_alone(count, beam):
+    # These cosines are exact, and full of ties.
+    vectors = np.random.default_rng(0).choice(np.float32([-0.125, 0.125]), (count + 60, 64))
+    graph, queries = Hnsw.of(vectors[:count]), vectors[-70:]
+    assert graph.nearest(queries, beam).tolist() == [walk(graph, q, beam) for q in queries]
+
+
+def test_a_search_needs_less_than_a_byte_for_each_query_and_node():
+    vectors = units(planted(4000))
+    graph, queries = Hnsw.of(vectors), vectors[:512]
+    tracemalloc.start()
+    try:
+        graph.nearest(queries, 16)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < len(queries) * len(vectors)
+
+
 def test_every_node_can_be_reached_and_the_beam_does_not_limit_the_matches():
     vectors = units(planted(700, width=8))
     asked, found = Hnsw.of(vectors).within(vectors[:1], least=-2, beam=1)
