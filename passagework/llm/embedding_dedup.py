Embedding near-dedup: join vectors to their groups by a hash

Symptom: The last join was the costliest JVM stage of grouping embeddings.
Evidence: It took 5 of 13 JVM seconds for 51,282 vectors. It sorted both sides by whole float arrays, which Spark normalizes in every comparison.
Fix: Join on a 64-bit hash of the vector, then compare the vectors once so that collisions cannot change a result.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 302 -> 277 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9039 -> 6085 s, shuffle 7.29 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 45 -> 32 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 0.6 GB of input CPU 310 -> 268 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 67 -> 68 MB.

@@ -79,7 +79,7 @@ class EmbeddingDedup:
         parents = connected_components(reports.where("parent < node").select("node", "parent"))
         known = distinct.join(counts, "node", "left").join(parents, "node", "left")
         component = F.coalesce("parent", "node", "id")
-        return join_lookup(vectors, known, "vector", ["id"]).select(
+        return _join_by_vector(vectors, known).select(
             F.col("id").alias(id_col),
             (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
             component.alias("component_id"),
@@ -161,6 +161,18 @@ def _if_comparable(vector: Column) -> Column:
     return F.when(finite & F.exists(vector, lambda x: x != 0), vector)
 
 
+def _join_by_vector(vectors: DataFrame, known: DataFrame) -> DataFrame:
+    """Add the columns of `known`, which has one row for each non-null `vector`.
+
+    A join on arrays of floats normalizes both arrays in every comparison of its sorts. So rows meet
+    by a hash, and the vectors are compared once, to drop collisions.
+    """
+    digest = F.when(F.col("vector").isNotNull(), F.xxhash64("vector"))
+    known = known.withColumn("digest", digest).withColumnRenamed("vector", "match")
+    joined = join_lookup(vectors.withColumn("digest", digest), known, "digest", ["id"])
+    return joined.where(F.col("vector").eqNullSafe(F.col("match")))
+
+
 def _graph_schema(sharded: DataFrame) -> str:
     columns = ", ".join(f"{name} {kind}" for name, kind in sharded.dtypes)
     return f"{columns}, order bigint, links array<array<int>>"

@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from passagework.llm.embedding_dedup import EmbeddingDedup
 from passagework.llm.hnsw import NO_NODE, Hnsw
@@ -108,5 +109,21 @@ def test_copies_count_as_links_and_odd_vectors_link_with_nothing(spark, as_if_hu
     assert rows_of(groups) == brute_force(vectors) + alone
 
 
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_copies_are_joined_without_sorting_by_vector(
+    spark, as_if_huge, monkeypatch, capsys, hashes_collide
+):
+    if hashes_collide:
+        xxhash64 = F.xxhash64
+        monkeypatch.setattr(F, "xxhash64", lambda *columns: F.pmod(xxhash64(*columns), F.lit(2)))
+    vectors = [[0.0, 1.0], [-0.0, 1.0], [1.0, -0.0], [-1.0, 0.0], None, None, [0.0, 0.0]]
+    groups = EmbeddingDedup().groups(table(spark, enumerate(vectors)))
+    alone = [(key, 0, key, True) for key in range(2, 7)]
+    assert rows_of(groups) == [(0, 1, 0, True), (1, 1, 0, False), *alone]
+    groups.explain()
+    sorts = [line for line in capsys.readouterr().out.splitlines() if "Sort [" in line]
+    assert sorts and not any("vector" in line for line in sorts)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert EmbeddingDedup().groups(table(spark, [])).collect() == []
